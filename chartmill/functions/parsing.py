@@ -64,15 +64,19 @@ def _as_iso_text(text: Column, layout: str) -> Column:
     pieces = re.split(f"({'|'.join(_ISO_FIELDS)})", layout)
     if not {"yyyy", "MM", "dd"} <= set(pieces):
         raise ValueError(f"A date format needs yyyy, MM and dd: {layout!r}")
-    shape = r"\A" + "".join(map(_piece_pattern, pieces)) + r"\z"
+    fits = text.rlike(r"\A" + "".join(map(_piece_pattern, pieces)) + r"\z")
     if _ISO_FORMAT.startswith(layout.replace("T", " ")):
-        return F.when(text.rlike(shape), text)
+        return F.when(fits, text)
+    fields = "".join(
+        f"(?<{piece}>.{{{len(piece)}}})" if piece in _ISO_FIELDS else re.escape(piece)
+        for piece in pieces
+    )
     iso = "".join(f"{lead}${{{field}}}" for field, lead in _ISO_FIELDS.items() if field in pieces)
-    return F.when(text.rlike(shape), F.regexp_replace(text, shape, iso))
+    return F.when(fits, F.regexp_replace(text, fields, iso))
 
 
 def _piece_pattern(piece: str) -> str:
     if piece not in _ISO_FIELDS:
         return re.escape(piece)
     no_year_zero = "(?!0000)" if piece == "yyyy" else ""
-    return f"{no_year_zero}(?<{piece}>[0-9]{{{len(piece)}}})"
+    return no_year_zero + r"\d" * len(piece)

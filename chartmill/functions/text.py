@@ -73,8 +73,9 @@ def title_case(text: Column | str) -> Column:
 
 
 def clean_name(text: Column | str) -> Column:
-    """A personal name without padding, in title case."""
-    return title_case(strip(text))
+    """A personal name without padding, in title case. Only null gives null."""
+    # Spelling out when the result is null lets the optimiser test that without cleaning the name.
+    return F.when(F.isnotnull(text), F.coalesce(title_case(strip(text)), F.lit("")))
 
 
 def normalize_code(text: Column | str) -> Column:

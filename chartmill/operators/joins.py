@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.columns import quoted
 
+_MAX_PARTITIONS = 2**24
+
 
 def lookup(
     rows: DataFrame,
@@ -22,19 +24,17 @@ def lookup(
     """Join `table` to `rows` on equal `on` columns and the optional condition `where`.
 
     Adaptive execution splits a hot key over many tasks only when both sides of the join come
-    straight from a shuffle. A side that has just been aggregated on the join key would skip its
-    shuffle and so pin the hot key to one task. Null-safe equality hashes the key in another form,
-    which keeps both shuffles and with them the split. There is no broadcast hint: Spark broadcasts
-    `table` only when its size allows.
+    straight from a shuffle. A `table` that has just been aggregated or joined on the same key
+    would skip its shuffle, and so pin the hot key to one task; here it never does. There is no
+    broadcast hint: Spark broadcasts `table` only when its size allows.
     """
     theirs = {name: f"_lookup_{position}" for position, name in enumerate(on)}
-    tests = [f"{quoted(name)} <=> {other}" for name, other in theirs.items()]
-    if not nulls_match:
-        tests += [f"{other} IS NOT NULL" for other in theirs.values()]
-    condition = F.expr(" AND ".join(tests))
+    equals = "<=>" if nulls_match else "="
+    condition = F.expr(" AND ".join(f"{quoted(name)} {equals} {theirs[name]}" for name in on))
     if where is not None:
         condition &= where
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    other = _forget_partitioning(table.withColumnsRenamed(theirs))
+    return rows.join(other, condition, how).drop(*theirs.values())
 
 
 def mark_members(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -63,3 +63,8 @@ def lookup_as_of(
     periods = history.withColumn("_until", F.lead(since).over(in_order))
     in_force = (day >= F.col(since)) & (F.isnull("_until") | (day < F.col("_until")))
     return lookup(rows, periods, on, how, where=in_force).drop("_until")
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Merge no partitions and move no rows, but keep the planner from relying on their layout."""
+    return rows.coalesce(_MAX_PARTITIONS)

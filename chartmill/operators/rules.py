@@ -46,44 +46,45 @@ class Rule:
 
 @dataclass(frozen=True)
 class Verdicts:
-    """The outcome of `rules`: `rows` is every row of `source`, tagged with those it failed."""
+    """The outcome of `rules`: `rows` is every row of `source`, tagged by each rule."""
 
     source: DataFrame
     rows: DataFrame
     rules: tuple[Rule, ...]
+    independent: bool = False
 
     def failed(self, name: str) -> Column:
-        """Whether a row of `rows` failed the rule called `name`."""
-        return F.col(_flag([rule.name for rule in self.rules].index(name)))
+        """Whether a row of `rows` reached and failed the rule called `name`."""
+        return F.expr(self._failure([rule.name for rule in self.rules].index(name)))
 
     def kept(self) -> DataFrame:
         """The rows that failed no ERROR rule."""
-        return self.rows.where(_passed(self.rules)).drop(*self._flags())
+        return self.rows.where(_passed(self.rules)).drop(*self._tags())
 
     def quarantined(self) -> DataFrame:
         """One row per failure of a row under a rule, with `quarantine_rule` and `severity`."""
         failures = ", ".join(
-            f"IF({flag}, struct({sql_strings([rule.name, rule.severity])}), NULL)"
-            for flag, rule in zip(self._flags(), self.rules)
+            f"IF({self._failure(at)}, struct({sql_strings([rule.name, rule.severity])}), NULL)"
+            for at, rule in enumerate(self.rules)
         )
         return (
-            self.rows.where(" OR ".join(self._flags()))
+            self.rows.where(" OR ".join(self._tags()))
             .selectExpr("*", f"inline(array({failures})) AS (quarantine_rule, severity)")
             .where("quarantine_rule IS NOT NULL")
-            .drop(*self._flags())
+            .drop(*self._tags())
         )
 
     def outcomes(self, name: str, passed: str) -> DataFrame:
-        """Every row once, with the first rule that it failed, or else `passed`, in column `name`."""
-        cases = (F.when(F.col(flag), rule.name) for flag, rule in zip(self._flags(), self.rules))
-        return self.rows.withColumn(name, F.coalesce(*cases, F.lit(passed))).drop(*self._flags())
+        """Every row once, with the first rule that it failed, or else `passed`, as `name`."""
+        cases = (F.when(F.col(tag), rule.name) for tag, rule in zip(self._tags(), self.rules))
+        return self.rows.withColumn(name, F.coalesce(*cases, F.lit(passed))).drop(*self._tags())
 
     def counts(self, by: Sequence[str] = ()) -> DataFrame:
         """The rows that each rule saw and failed, zeros included, in all or per group of `by`."""
         tallies = ", ".join(
-            f"struct({position + 1}, {sql_strings([rule.name, rule.severity])},"
-            f" count_if({_passed(self.rules[:position])}), count_if({_flag(position)}))"
-            for position, rule in enumerate(self.rules)
+            f"struct({at + 1}, {sql_strings([rule.name, rule.severity])},"
+            f" count_if({self._reached(at)}), count_if({self._failure(at)}))"
+            for at, rule in enumerate(self.rules)
         )
         totals = self.rows.groupBy(*by).agg(F.expr(f"array({tallies}) AS _tallies"))
         return totals.selectExpr(
@@ -102,8 +103,14 @@ class Verdicts:
         finally:
             self.rows.unpersist()
 
-    def _flags(self) -> list[str]:
-        return [_flag(position) for position in range(len(self.rules))]
+    def _reached(self, position: int) -> str:
+        return _passed(() if self.independent else self.rules[:position])
+
+    def _failure(self, position: int) -> str:
+        return f"{self._reached(position)} AND {_tag(position)}"
+
+    def _tags(self) -> list[str]:
+        return [_tag(position) for position in range(len(self.rules))]
 
 
 def apply_rules(source: DataFrame, rules: Sequence[Rule], *, independent: bool = False) -> Verdicts:
@@ -112,14 +119,16 @@ def apply_rules(source: DataFrame, rules: Sequence[Rule], *, independent: bool =
         raise ValueError("At least one rule is needed.")
     rows = source
     for position, rule in enumerate(rules):
-        in_play = F.expr(_passed(() if independent else rules[:position]))
-        condition = F.expr(rule.condition) if isinstance(rule.condition, str) else rule.condition
-        verdict = in_play & condition.eqNullSafe(True)
+        if isinstance(rule.condition, str):
+            offends = F.expr(f"({rule.condition}) <=> true")
+        else:
+            offends = rule.condition.eqNullSafe(True)
         if rule.prepare:
-            rows = rule.prepare(rows, in_play).withColumn(_flag(position), verdict).drop(EVIDENCE)
+            in_play = F.expr(_passed(() if independent else rules[:position]))
+            rows = rule.prepare(rows, in_play).withColumn(_tag(position), offends).drop(EVIDENCE)
         else:
-            rows = rows.withColumn(_flag(position), verdict)
-    return Verdicts(source, rows, tuple(rules))
+            rows = rows.withColumn(_tag(position), offends)
+    return Verdicts(source, rows, tuple(rules), independent)
 
 
 def not_null(name: str, columns: Sequence[str], severity: str = ERROR) -> Rule:
@@ -160,7 +169,7 @@ def not_before_parent(
 
     `parents` has one row per key. Its other columns stay on the rows, which saves a second join.
     """
-    too_early = F.col(column) < F.col(parent_column)
+    too_early = f"{quoted(column)} < {quoted(parent_column)}"
     return Rule(name, too_early, severity, lambda rows, _: lookup(rows, parents, on))
 
 
@@ -186,11 +195,12 @@ def not_listed(name: str, barred: DataFrame, on: Sequence[str], severity: str =
     return Rule(name, EVIDENCE, severity, lambda rows, _: mark_members(rows, barred, on, EVIDENCE))
 
 
-def _flag(position: int) -> str:
-    return f"_failed_{position}"
+def _tag(position: int) -> str:
+    """The column that says whether a rule's condition holds, had the row reached it or not."""
+    return f"_offends_{position}"
 
 
 def _passed(rules: Sequence[Rule]) -> str:
     """SQL for "failed none of the ERROR rules" among these first rules of a chain."""
-    tests = [f"NOT {_flag(at)}" for at, rule in enumerate(rules) if rule.severity == ERROR]
+    tests = [f"NOT {_tag(at)}" for at, rule in enumerate(rules) if rule.severity == ERROR]
     return " AND ".join(tests) or "true"

@@ -24,6 +24,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cache is read a few times and dropped; encoding its text would triple the cost of filling it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # The streams remember every key they have seen, which outgrows an executor's heap.

@@ -15,10 +15,19 @@ from chartmill.parallel import run_together
 from chartmill.scratch import materialize
 from chartmill.session import apply_runtime_settings
 
+# Whatever the cluster's defaults, a write replaces all partitions and marks its success.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
+# Ends the name of a change set that takes the place of all earlier ones.
+_CONSOLIDATED = "-all"
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path`, even by no rows, and return it as stored."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.options(**_WRITE_OPTIONS)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -45,6 +54,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._changes_dir = f"{path}/_changes"
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -77,8 +87,17 @@ class KeyedTable:
         if delete is not None:
             removals = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        number = len(self._change_sets())
-        write_table(changes.withColumn("_change", F.lit(number)), self._change_path(number))
+        self._add_change_set(changes)
+
+    def consolidate(self, beyond: int = 32) -> None:
+        """Once there are more than `beyond` change sets, add one that takes the place of them all.
+
+        This keeps reading quick for a table that is merged into all the time. Unlike `compact` it
+        removes nothing, so it is as safe as a merge.
+        """
+        if len(self._change_sets()) > beyond:
+            changes = self._changes()
+            self._add_change_set(self._latest(changes, changes), _CONSOLIDATED)
 
     def compact(self) -> None:
         """Fold the changes into the snapshot. Nothing else may use the table meanwhile."""
@@ -86,25 +105,33 @@ class KeyedTable:
             write_table(materialize(self.read(), "compacted"), self.path)
 
     def _current(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._latest(rows.where("_deleted IS NOT true"), changes).drop("_deleted")
+
+    def _latest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Those of `rows` whose key no later one of `changes` names."""
         latest = changes.groupBy(*self.key).agg(F.max("_change").alias("_latest"))
-        return (
-            lookup(rows.where("_deleted IS NOT true"), latest, self.key, nulls_match=True)
-            .where("_change <=> _latest")
-            .drop("_change", "_latest", "_deleted")
-        )
+        dated = lookup(rows, latest, self.key, nulls_match=True)
+        return dated.where("_change <=> _latest").drop("_change", "_latest")
 
     def _changes(self) -> DataFrame | None:
         change_sets = self._change_sets()
         return self.spark.read.parquet(*change_sets, mergeSchema=True) if change_sets else None
 
-    def _change_path(self, number: int) -> str:
-        return f"{self.path}/_changes/{number:08d}"
+    def _add_change_set(self, changes: DataFrame, suffix: str = "") -> None:
+        names = files.list_names(self.spark, self._changes_dir)
+        number = int(names[-1].removesuffix(_CONSOLIDATED)) + 1 if names else 0
+        numbered = changes.withColumn("_change", F.lit(number))
+        write_table(numbered, f"{self._changes_dir}/{number:08d}{suffix}")
 
     def _change_sets(self) -> list[str]:
-        """The completed change sets. Only the last can be unfinished; the next merge redoes it."""
-        written = len(files.list_names(self.spark, f"{self.path}/_changes"))
-        paths = [self._change_path(number) for number in range(written)]
-        return paths if not paths or self._is_complete(paths[-1]) else paths[:-1]
+        """The completed change sets back to the last consolidated one."""
+        in_force = []
+        for name in reversed(files.list_names(self.spark, self._changes_dir)):
+            if self._is_complete(f"{self._changes_dir}/{name}"):
+                in_force.append(f"{self._changes_dir}/{name}")
+                if name.endswith(_CONSOLIDATED):
+                    break
+        return in_force
 
     def _is_complete(self, path: str) -> bool:
         return files.exists(self.spark, f"{path}/_SUCCESS")

@@ -53,12 +53,26 @@ def read_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
     loose = spark.read.load(
         input_dir, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True
     )
-    return loose.selectExpr(
-        "xxhash64(path) AS workbook_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    contents = loose.selectExpr(
+        "_metadata.file_path AS url",
         "CAST(modificationTime AS timestamp_ntz) AS received_at",
         "content AS file_bytes",
     )
+    # Spark lists files of no bytes but gives no row for them, and they must be rejected visibly.
+    urls = pa.table({"url": pa.array(loose.inputFiles(), pa.string())})
+    path = F.expr("url_decode(replace(parse_url(url, 'PATH'), '+', '%2B')) AS path")
+    read = contents.select(path)
+    empty = spark.createDataFrame(urls).select(path).join(read, "path", "left_anti")
+    return (
+        contents.select(path, "received_at", "file_bytes")
+        .union(empty.selectExpr("path", "localtimestamp()", "X''"))
+        .selectExpr(
+            "xxhash64(path) AS workbook_id",
+            "substring_index(path, '/', -1) AS file_name",
+            "received_at",
+            "file_bytes",
+        )
+    )
 
 
 def unpack(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:

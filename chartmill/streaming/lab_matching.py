@@ -22,18 +22,19 @@ from chartmill.sources.extracts import read_entity
 from chartmill.streaming import feeds
 
 MATCH_WINDOW_DAYS = 7
+BATCH_COLUMNS = ("lab_batch", "visit_batch")
 
 _WINDOW = f"INTERVAL {MATCH_WINDOW_DAYS * 24} HOURS"
 
 
 def match_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stream's results. `matched_in` is the batch that made a match, null for unmatched labs."""
-    key = ["visit_id", "lab_received_at", "matched_in"]
+    """The stream's results, with the batches in which each lab and its visit, if any, arrived."""
+    key = ["visit_id", "lab_received_at", *BATCH_COLUMNS]
     return stored_table(spark, output_dir, "lab_visit_matches", key)
 
 
 def match_labs(labs: DataFrame, visits: DataFrame, how: str = "left") -> DataFrame:
-    """Join labs to the visit rows with their id that were received within the window of them.
+    """Join journalled labs to the visit rows with their id that were received within the window.
 
     The join is also on the fortnight of receipt, so the rows of one busy id are spread over time
     and compared only with their neighbours.
@@ -44,6 +45,7 @@ def match_labs(labs: DataFrame, visits: DataFrame, how: str = "left") -> DataFra
         "test_name",
         "test_value",
         "received_at AS lab_received_at",
+        "batch AS lab_batch",
         f"{fortnight('received_at')} AS period",
     )
     first, last = (fortnight(f"received_at {sign} {_WINDOW}") for sign in "-+")
@@ -51,6 +53,7 @@ def match_labs(labs: DataFrame, visits: DataFrame, how: str = "left") -> DataFra
         "visit_id",
         "provider_id",
         "received_at AS visit_received_at",
+        "batch AS visit_batch",
         f"explode(sequence({first}, {last})) AS period",
     )
     near = F.expr(f"abs(lab_received_at - visit_received_at) <= {_WINDOW}")
@@ -84,12 +87,8 @@ def start_lab_matching(
             nearby.where(f"is_lab AND batch < {batch_id}"), new.where("NOT is_lab"), "inner"
         )
         results.merge(
-            of_new_labs.union(of_old_labs).selectExpr(
-                "*",
-                "visit_received_at IS NOT NULL AS matched",
-                f"IF(matched, {batch_id}L, NULL) AS matched_in",
-            ),
-            delete=of_old_labs.selectExpr("*", "bigint(NULL) AS matched_in"),
+            of_new_labs.union(of_old_labs).withColumn("matched", F.isnotnull("visit_batch")),
+            delete=of_old_labs.withColumn("visit_batch", F.lit(None).cast("bigint")),
         )
 
     return feeds.start_stream(arrivals, publish, f"{output_dir}/checkpoints/lab_matching", every)
@@ -109,7 +108,7 @@ def stream_lab_visit_match(
         feeds.day_received(),
         lambda: start_lab_matching(spark, labs_dir, visits_dir, output_dir),
     )
-    return match_table(spark, output_dir).read().drop("matched_in")
+    return match_table(spark, output_dir).read().drop(*BATCH_COLUMNS)
 
 
 def _within_window_of(journal: DataFrame, new: DataFrame) -> DataFrame:

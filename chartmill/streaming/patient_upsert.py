@@ -49,6 +49,7 @@ def start_patient_upsert(
     def publish(batch: DataFrame, _batch_id: int) -> None:
         touched = materialize(batch, "patient-tallies", spark)
         sightings.merge(touched.where("valid").drop("valid"), delete=touched.where("NOT valid"))
+        sightings.consolidate()
         latest = (
             sightings.read()
             .join(touched, "patient_id_hash", "left_semi")

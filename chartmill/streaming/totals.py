@@ -26,4 +26,5 @@ def add_to_totals(
         *((F.max if name in maxima else F.sum)(name).alias(name) for name in figures),
         F.expr(f"bool_or(last_batch IS NULL) AND coalesce(max(last_batch), -1) < {batch_id} AS due"),
     )
-    totals.merge(combined.where("due").selectExpr(*totals.key, *figures, f"{batch_id}L AS last_batch"))
+    totals.merge(combined.where("due").drop("due").selectExpr("*", f"{batch_id}L AS last_batch"))
+    totals.consolidate()

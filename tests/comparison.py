@@ -27,7 +27,7 @@ def sql_rows(folder: str | Path, name: str) -> list[dict]:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with all columns or the named ones."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_table(result)
     values = (table.column(name).to_pylist() for name in columns or table.column_names)
     return in_order(zip(*values))
 
@@ -42,7 +42,7 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_rows(result: DataFrame, expected, *columns: str) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected, *columns: str) -> None:
     """Check that `result` holds exactly the `expected` rows, floats to nine digits."""
     actual, expected = rows_of(result, *columns), in_order(expected)
     for mine, theirs in zip(actual, expected):
@@ -50,11 +50,15 @@ def assert_rows(result: DataFrame, expected, *columns: str) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, name: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, name: str) -> None:
     """Check the columns and rows of `result` against the library's SQL statement `name`."""
-    expected = run_sql(folder, plain_sql.statement(name))
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    actual, expected = _as_table(result), run_sql(folder, plain_sql.statement(name))
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, rows_of(expected))
+
+
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def _same(mine, theirs) -> bool:
