@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.parsing import parse_number
 from chartmill.functions.text import normalize_code
-from chartmill.operators.joins import lookup
+from chartmill.plans.star import Star
 
 COMPLETED = "COMPLETED"
 MISSED = ("CANCELLED", "NO SHOW")
 
+# The patient's hash at half its size, for reports that shuffle it but don't show it.
+PACKED_PATIENT = "unhex(patient_id_hash)"
+
 
 def has_status(*statuses: str) -> Column:
     """Whether a visit has one of `statuses`, whatever its case and padding; null without one."""
@@ -34,19 +37,10 @@ def code_details(dim_icd: DataFrame, *columns: str) -> DataFrame:
     return dim_icd.groupBy("icd_code").agg(*(F.min(name).alias(name) for name in columns))
 
 
-def with_lab_count(visits: DataFrame, labs: DataFrame, *more: Column) -> DataFrame:
-    """Add each visit's `lab_count` and any `more` aggregates of its labs, without adding rows."""
-    per_visit = labs.groupBy("visit_id").agg(F.count("*").alias("lab_count"), *more)
-    return visits.join(per_visit, "visit_id", "left").fillna({"lab_count": 0})
-
-
-def with_demographics(visits: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add the patient's normalised `gender` and their `age_years` on the day of the visit."""
-    known = patients.select(
-        "patient_id_hash",
-        normalize_code("gender").alias("gender"),
-        F.col("date_of_birth").alias("_born"),
-    )
-    birthday_ahead = "month(visit_date) * 100 + day(visit_date) < month(_born) * 100 + day(_born)"
-    age = F.expr(f"year(visit_date) - year(_born) - int({birthday_ahead})")
-    return lookup(visits, known, ["patient_id_hash"]).withColumn("age_years", age).drop("_born")
+def visits_with_demographics(star: Star) -> DataFrame:
+    """The valid visits with their patient's normalised `gender` and `age_years` on that day."""
+    born = "_person.date_of_birth"
+    birthday_ahead = f"(month(visit_date), day(visit_date)) < (month({born}), day({born}))"
+    age = F.expr(f"year(visit_date) - year({born}) - int({birthday_ahead})")
+    demographics = {"gender": normalize_code("_person.gender"), "age_years": age}
+    return star.visits_with_patient().withColumns(demographics).drop("_person")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import code_details
+from chartmill.analytics.common import PACKED_PATIENT, code_details
 from chartmill.operators.cooccurrence import frequent_pairs
 from chartmill.operators.joins import lookup
 from chartmill.plans.star import open_star
@@ -13,7 +13,7 @@ from chartmill.scratch import materialize
 
 
 def top_diagnoses_by_location(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
-    """The most frequent listed diagnoses of each site and quarter, with their share of its visits."""
+    """The most frequent listed diagnoses of each site and quarter, with their share of visits."""
     star = open_star(spark, folder)
     counts = (
         star.fact_visit.where("icd_valid_flag")
@@ -38,7 +38,7 @@ def diagnosis_pairs(spark: SparkSession, folder: str, min_patients: int = 3) ->
     diagnosed = open_star(spark, folder).fact_visit.where(
         "icd_valid_flag AND patient_id_hash IS NOT NULL"
     )
-    holdings = diagnosed.selectExpr("patient_id_hash AS owner", "icd_code AS item").distinct()
+    holdings = diagnosed.selectExpr(f"{PACKED_PATIENT} AS owner", "icd_code AS item").distinct()
     holdings = materialize(holdings, "patient-codes")
     patients = holdings.select(F.count_distinct("owner").cast("double")).scalar()
     by_chance = F.col("owners_a").cast("double") * F.col("owners_b")

@@ -41,6 +41,7 @@ def match_follow_ups(visits: DataFrame, settings: RunSettings = DEFAULTS) -> Dat
         .selectExpr("*", "date_add(due_date, offset) AS day")
         .where("day > visit_day")
     )
+    run_day = settings.run_time.date()
     plan = ("visit_id", "patient_id_hash", "visit_day", "due_date")
     return (
         lookup(chances, first_of_day, ["patient_id_hash", "day"])
@@ -51,7 +52,7 @@ def match_follow_ups(visits: DataFrame, settings: RunSettings = DEFAULTS) -> Dat
             "answer.visit_id AS follow_up_visit_id",
             "datediff(answer.visit_date, due_date) AS days_late",
             f"""CASE WHEN answer IS NOT NULL THEN 'KEPT'
-                     WHEN due_date + {GRACE_DAYS} >= DATE '{settings.run_time.date()}' THEN 'PENDING'
+                     WHEN due_date + {GRACE_DAYS} >= DATE '{run_day}' THEN 'PENDING'
                      ELSE 'MISSED' END AS outcome""",
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import numeric_results
+from chartmill.analytics.common import numeric_results, visits_with_demographics
 from chartmill.functions.parsing import parse_number
 from chartmill.functions.text import normalize_code
 from chartmill.operators.joins import lookup
@@ -22,7 +22,7 @@ def lab_use_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """How often each test is ordered for each listed code, and its lift over all such visits."""
     star = open_star(spark, folder)
     visits = star.fact_visit.where("icd_valid_flag")
-    labs = star.labs_with("icd_code", "icd_valid_flag").where("icd_valid_flag")
+    labs = star.labs_of(visits.select("visit_id", "icd_code"))
     # A visit also counts once under a null test, which gives its code's total in the same pass.
     mentions = labs.select("icd_code", "test_name").union(visits.selectExpr("icd_code", "NULL"))
     counts = materialize(mentions.groupBy("icd_code", "test_name").count(), "orders")
@@ -40,9 +40,10 @@ def lab_use_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 def lab_positivity_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly share of positive results of each test, beside that of the week before."""
-    results = open_star(spark, folder).labs_with("visit_date")
+    star = open_star(spark, folder)
     weekly = (
-        results.withColumn("finding", normalize_code("test_value"))
+        star.labs_of(star.fact_visit.select("visit_id", "visit_date"))
+        .withColumn("finding", normalize_code("test_value"))
         .where("finding IN ('POSITIVE', 'NEGATIVE')")
         .groupBy("test_name", F.trunc("visit_date", "week").alias("week_start"))
         .agg(F.expr("count(*) AS results"), F.expr("count_if(finding = 'POSITIVE') AS positives"))
@@ -56,8 +57,7 @@ def lab_positivity_weekly(spark: SparkSession, folder: str) -> DataFrame:
 def lab_value_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Range, mean, exact median and spread of the numeric results per test and gender."""
     star = open_star(spark, folder)
-    genders = star.dim_patient.select("patient_id_hash", normalize_code("gender").alias("gender"))
-    values = lookup(star.fact_lab, genders, ["patient_id_hash"]).select(
+    values = star.labs_of(visits_with_demographics(star).select("visit_id", "gender")).select(
         "test_name", "gender", parse_number(F.col("test_value")).alias("value")
     )
     values = materialize(values, "lab-values")
@@ -85,7 +85,9 @@ def lab_value_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def lab_value_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each numeric result beside the patient's previous one; a `jump` often means a unit slip."""
-    labs = open_star(spark, folder).labs_with("visit_date").where("patient_id_hash IS NOT NULL")
+    star = open_star(spark, folder)
+    visits = star.fact_visit.select("visit_id", "patient_id_hash", "visit_date")
+    labs = star.labs_of(visits.where("patient_id_hash IS NOT NULL"))
     compared = look_back(
         numeric_results(labs),
         "previous",
@@ -107,6 +109,22 @@ def lab_value_change(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def implausible_lab_values(spark: SparkSession, folder: str, factor: float = 20) -> DataFrame:
+    """The positive results over `factor` times above or below their test's median: likely slips.
+
+    No standard rule looks at a value's size, and unlike `lab_value_change` this needs no earlier
+    result of the patient. Tests whose median isn't positive have no scale and are left out.
+    """
+    star = open_star(spark, folder)
+    results = numeric_results(star.labs_of(star.fact_visit.select("visit_id"))).drop("test_value")
+    results = materialize(results, "lab-values")
+    medians = materialize(exact_median(results, ["test_name"], "result_value", "median"), "medians")
+    compared = lookup(results, medians.where("median > 0"), ["test_name"], "inner").selectExpr(
+        *results.columns, "median AS median_value", "try_divide(result_value, median) AS ratio"
+    )
+    return compared.where((F.col("ratio") > 0) & ~F.col("ratio").between(1 / factor, factor))
+
+
 def approx_lab_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """Each test's median and central 95% range, off by `1 / accuracy` of its results at most."""
     sketched = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import completed_visits, with_lab_count
+from chartmill.analytics.common import PACKED_PATIENT, completed_visits
 from chartmill.operators.joins import lookup
 from chartmill.plans.star import open_star
 from chartmill.scratch import materialize
@@ -22,8 +22,10 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     star = open_star(spark, folder)
     # Each visit is tallied once under its provider and once under its code, if that is listed.
     tallies = (
-        star.fact_visit.selectExpr(
+        star.with_lab_count(star.fact_visit.where("patient_id_hash IS NOT NULL"))
+        .selectExpr(
             "patient_id_hash",
+            "lab_count",
             "struct(visit_date, visit_id, icd_code) AS visit",
             "stack(2, provider_id, NULL, NULL, IF(icd_valid_flag, icd_code, NULL))"
             " AS (provider_id, diagnosis)",
@@ -31,6 +33,7 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("patient_id_hash", "provider_id", "diagnosis")
         .agg(
             F.expr("count(provider_id) AS visits"),
+            F.expr("sum(IF(provider_id IS NULL, 0, lab_count)) AS labs"),
             F.expr("min(visit.visit_date) AS first_visit_at"),
             F.expr("max(visit) AS latest"),
         )
@@ -39,23 +42,19 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("sum(visits) AS visits"),
         F.expr("count(provider_id) AS providers"),
         F.expr("count(diagnosis) AS diagnoses"),
+        F.expr("sum(labs) AS labs"),
         F.expr("min(first_visit_at) AS first_visit_at"),
         F.expr("max(latest) AS latest"),
         F.expr("min(struct(-visits, provider_id)).provider_id AS main_provider_id"),
     )
-    labs = star.fact_lab.groupBy("patient_id_hash").agg(F.count("*").alias("labs"))
     counts = ("visits", "providers", "diagnoses", "labs")
-    return (
-        star.dim_patient.join(histories, "patient_id_hash", "left")
-        .join(labs, "patient_id_hash", "left")
-        .selectExpr(
-            "patient_id_hash",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
-            "first_visit_at",
-            "latest.visit_date AS last_visit_at",
-            "main_provider_id",
-            "latest.icd_code AS last_icd_code",
-        )
+    return star.dim_patient.join(histories, "patient_id_hash", "left").selectExpr(
+        "patient_id_hash",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        "first_visit_at",
+        "latest.visit_date AS last_visit_at",
+        "main_provider_id",
+        "latest.icd_code AS last_icd_code",
     )
 
 
@@ -63,10 +62,10 @@ def patient_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each quarter's new patients who complete a visit in each later quarter."""
     quarters = (
         completed_visits(open_star(spark, folder).fact_visit)
-        .select("patient_id_hash", F.trunc("visit_date", "quarter").alias("quarter"))
+        .selectExpr(f"{PACKED_PATIENT} AS patient", "trunc(visit_date, 'quarter') AS quarter")
         .distinct()
     )
-    first = F.min("quarter").over(Window.partitionBy("patient_id_hash"))
+    first = F.min("quarter").over(Window.partitionBy("patient"))
     active = (
         quarters.withColumn("cohort_quarter", first)
         .groupBy("cohort_quarter", "quarter")
@@ -93,7 +92,7 @@ def care_episodes(spark: SparkSession, folder: str, gap_days: int = EPISODE_GAP_
     star = open_star(spark, folder)
     span = F.floor(F.unix_date(F.to_date("visit_date")) / (gap_days + 1))
     stints = (
-        with_lab_count(completed_visits(star.fact_visit), star.fact_lab)
+        star.with_lab_count(completed_visits(star.fact_visit))
         .groupBy("patient_id_hash", span.alias("span"), "provider_id")
         .agg(
             F.expr("min(struct(visit_date, visit_id, icd_code)) AS first"),

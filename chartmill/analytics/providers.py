@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chartmill.analytics.common import (
     COMPLETED,
     MISSED,
+    PACKED_PATIENT,
     completed_visits,
     has_status,
-    with_lab_count,
 )
 from chartmill.operators.joins import lookup
 from chartmill.plans.star import open_star
@@ -26,7 +26,7 @@ def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     star = open_star(spark, folder)
     visits = F.count("*")
     monthly = (
-        with_lab_count(star.fact_visit, star.fact_lab)
+        star.with_lab_count(star.fact_visit)
         .groupBy("provider_id", F.trunc("visit_date", "month").alias("visit_month"))
         .agg(
             visits.alias("visits"),
@@ -49,15 +49,15 @@ def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def return_visits_72h(spark: SparkSession, folder: str) -> DataFrame:
     """Per provider, how often a completed visit is followed by another within 72 hours."""
     visits = completed_visits(open_star(spark, folder).fact_visit).selectExpr(
-        "patient_id_hash",
+        f"{PACKED_PATIENT} AS patient",
         "provider_id",
         "icd_code",
         "bigint(visit_date - TIMESTAMP_NTZ '0001-01-01 00:00:00') AS second",
         f"second DIV {RETURN_WINDOW_SECONDS} AS span",
     )
     visits = materialize(visits, "completed-visits")
-    marked = _mark_returns(visits, visits, ["patient_id_hash"], "returned")
-    marked = _mark_returns(marked, visits, ["patient_id_hash", "icd_code"], "same_code")
+    marked = _mark_returns(visits, visits, ["patient"], "returned")
+    marked = _mark_returns(marked, visits, ["patient", "icd_code"], "same_code")
     return marked.groupBy("provider_id").agg(
         F.expr("count(*) AS index_visits"),
         F.expr("count_if(returned) AS returned_visits"),
@@ -78,7 +78,11 @@ def _mark_returns(rows: DataFrame, visits: DataFrame, keys: Sequence[str], flag:
             *keys, "stack(2, span, second, NULL, span - 1, NULL, second) AS (span, own, next)"
         )
         .groupBy(*keys, "span")
-        .agg(F.max("own").alias("last_own"), F.min("next").alias("first_next"), F.count("*").alias("n"))
+        .agg(
+            F.max("own").alias("last_own"),
+            F.min("next").alias("first_next"),
+            F.count("*").alias("n"),
+        )
         .where("last_own IS NOT NULL AND n > 1")
     )
     followed = F.expr(f"last_own > second OR first_next <= second + {RETURN_WINDOW_SECONDS}")

@@ -1,6 +1,7 @@
 -- needs: fact_visit, code_details
 SELECT location, visit_quarter,
-       (row_number() OVER (PARTITION BY location, visit_quarter ORDER BY visits DESC, icd_code))::int
+       (row_number() OVER (
+           PARTITION BY location, visit_quarter ORDER BY visits DESC, icd_code))::int
        AS place,
        icd_code, icd_description, visits,
        visits / sum(visits) OVER (PARTITION BY location, visit_quarter) AS share

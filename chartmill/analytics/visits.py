@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import code_details, with_demographics, with_lab_count
+from chartmill.analytics.common import PACKED_PATIENT, code_details, visits_with_demographics
 from chartmill.functions.text import normalize_code
 from chartmill.operators.joins import lookup
-from chartmill.plans.star import Star, open_star
-from chartmill.scratch import scratch_dir
+from chartmill.plans.star import open_star
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import write_table
 
 # The tests that get a column of their own in the flat view.
@@ -26,7 +26,12 @@ def visit_star_view(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(F.col("test_name") == test, F.col("test_value"))).alias(name)
         for name, test in KEY_TESTS.items()
     )
-    return with_lab_count(_described_visits(star), star.fact_lab, *results)
+    shown = ("visit_id", "provider_id", "visit_date", "icd_code", "patient_id_hash")
+    visits = visits_with_demographics(star).select(*shown, "gender", "age_years")
+    codes = code_details(star.dim_icd, "icd_description", "chapter")
+    return lookup(star.with_lab_count(visits, *results), codes, ["icd_code"]).select(
+        *visits.columns, "icd_description", "chapter", "lab_count", *KEY_TESTS
+    )
 
 
 def visit_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,11 +39,12 @@ def visit_cube(spark: SparkSession, folder: str) -> DataFrame:
 
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions, in this order, where a row spans them.
     """
+    star = open_star(spark, folder)
     dimensions = ("visit_year", "age_band", "gender", "chapter")
     # A visit counts once for its patient and once for its provider. Collapsing each member's
     # visits first keeps both distinct counts to one expansion of far fewer rows.
     members = (
-        _described_visits(open_star(spark, folder))
+        lookup(visits_with_demographics(star), code_details(star.dim_icd, "chapter"), ["icd_code"])
         .selectExpr(
             "year(visit_date) AS visit_year",
             """CASE WHEN age_years < 18 THEN '0-17' WHEN age_years < 40 THEN '18-39'
@@ -46,8 +52,7 @@ def visit_cube(spark: SparkSession, folder: str) -> DataFrame:
                AS age_band""",
             "gender",
             "chapter",
-            """stack(2, true, unhex(patient_id_hash), false, binary(provider_id))
-               AS (is_patient, member)""",
+            f"stack(2, true, {PACKED_PATIENT}, false, binary(provider_id)) AS (is_patient, member)",
         )
         .where("member IS NOT NULL")
         .groupBy(*dimensions, "is_patient", "member")
@@ -111,7 +116,7 @@ def billing_rollup(spark: SparkSession, folder: str) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("visits", "unpriced_visits", "charges", "refunds")),
     )
     return totals.selectExpr(
-        "CASE spanned WHEN 0 THEN 'month' WHEN 1 THEN 'location' ELSE 'currency' END AS rollup_level",
+        "decode(spanned, 0, 'month', 1, 'location', 'currency') AS rollup_level",
         *levels,
         "visits",
         "unpriced_visits",
@@ -137,7 +142,7 @@ def approx_distinct_patients(
             F.hll_sketch_agg("patient_id_hash", _SKETCH_PRECISION).alias("patients"),
         )
     )
-    path = f"{output_dir or scratch_dir(spark, 'run')}/summaries/patient_sketches"
+    path = f"{output_or_scratch(spark, output_dir)}/summaries/patient_sketches"
     level = "get(array('location_year', 'location', 'year', 'all'), int(grouping_id()))"
     return (
         write_table(sketches, path)
@@ -149,11 +154,3 @@ def approx_distinct_patients(
         )
         .select("rollup_level", "location", "visit_year", "visits", "approx_patients")
     )
-
-
-def _described_visits(star: Star) -> DataFrame:
-    visits = star.fact_visit.select(
-        "visit_id", "provider_id", "visit_date", "icd_code", "patient_id_hash"
-    )
-    codes = code_details(star.dim_icd, "icd_description", "chapter")
-    return lookup(with_demographics(visits, star.dim_patient), codes, ["icd_code"])

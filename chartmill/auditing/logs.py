@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.parsing import parse_timestamp
 from chartmill.operators.sequences import look_back
-from chartmill.scratch import materialize, scratch_dir
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks import audit
 from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_input
@@ -79,7 +79,11 @@ def summarize_runs(events: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
     opens_run = _starts_run(F.lag("last.action").over(across), F.col("first.action"))
     blocks = (
         stretches.groupBy("log_id", "block")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("stretch").alias("cuts"))
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("stretch").alias("cuts"),
+        )
         .withColumn("new_runs", opens_run.cast("int") + F.col("cuts"))
         .select("log_id", "block", (F.sum("new_runs").over(across) - F.col("cuts")).alias("offset"))
     )
@@ -140,13 +144,14 @@ def audit_log_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     The table is partitioned by `is_event`, which sets the damaged lines aside with their text.
     """
     parsed = parse_lines(read_input(spark, input_dir, "audit_lines"))
-    path = f"{output_dir or scratch_dir(spark, 'run')}/audit_history"
+    path = f"{output_or_scratch(spark, output_dir)}/audit_history"
     return write_table(parsed, path, ["is_event"]).select(*parsed.columns).drop("damaged_text")
 
 
 def audit_run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild the runs of each log, to show which ones stopped early and where."""
-    return summarize_runs(parse_lines(read_input(spark, input_dir, "audit_lines")).where("is_event"))
+    lines = read_input(spark, input_dir, "audit_lines")
+    return summarize_runs(parse_lines(lines).where("is_event"))
 
 
 def audit_rule_trend(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -179,7 +184,8 @@ def _stretches(events: DataFrame, lines_per_block: int) -> DataFrame:
 
 def _starts_run(previous: Column, action: Column) -> Column:
     """A run opens with its DETECT events, or with its INGEST if it has none."""
-    return previous.isNull() | (action.isin(audit.DETECT, audit.INGEST) & (previous != audit.DETECT))
+    opens = action.isin(audit.DETECT, audit.INGEST)
+    return previous.isNull() | (opens & (previous != audit.DETECT))
 
 
 def _block(lines_per_block: int) -> Column:

@@ -6,10 +6,10 @@ from chartmill.analytics import diagnoses, follow_ups, labs, patients, providers
 from chartmill.auditing import logs
 from chartmill.identity import clusters, disclosure, linkage
 from chartmill.intake import deliveries, workbooks
-from chartmill.jobs import batch, encryption, tables
+from chartmill.jobs import batch, encryption, spreadsheets, tables
 from chartmill.maintenance import code_notices, corrections, patient_history
 from chartmill.models import charges, diagnosis_codes, lab_names, missed_visits, segments
-from chartmill.quality import code_repair, profiling, quarantine_review, rule_reports
+from chartmill.quality import code_repair, integrity, profiling, quarantine_review, rule_reports
 from chartmill.streaming import (
     daily_volume,
     lab_matching,
@@ -25,6 +25,7 @@ _FUNCTIONS = (
     batch.batch_run_restart,
     encryption.encrypted_export,
     encryption.encrypted_quarantine_rekey,
+    spreadsheets.spreadsheet_export,
     tables.normalize_nulls,
     tables.clean_patients,
     tables.clean_visits,
@@ -54,6 +55,7 @@ _FUNCTIONS = (
     workbooks.workbook_batch_run,
     code_repair.invalid_code_candidates,
     profiling.datatype_check,
+    profiling.date_format_profile,
     profiling.column_profile,
     profiling.frequent_keys,
     quarantine_review.orphan_visits,
@@ -63,12 +65,15 @@ _FUNCTIONS = (
     rule_reports.custom_rule_chain,
     rule_reports.independent_rule_report,
     rule_reports.site_quality_scorecard,
+    integrity.star_integrity_check,
     logs.audit_log_load,
     logs.audit_run_summary,
     logs.audit_rule_trend,
     clusters.patient_identity_clusters,
     disclosure.identifier_leak_scan,
+    disclosure.redacted_visit_reasons,
     disclosure.reidentification_risk,
+    disclosure.generalized_birth_dates,
     linkage.probabilistic_patient_linkage,
     code_notices.code_revalidation,
     corrections.visit_corrections_upsert,
@@ -76,6 +81,7 @@ _FUNCTIONS = (
     corrections.provider_metrics_refresh,
     patient_history.patient_history_merge,
     patient_history.visit_patient_version,
+    patient_history.extract_change_summary,
     daily_volume.stream_daily_volume,
     lab_matching.stream_lab_visit_match,
     patient_upsert.stream_patient_upsert,
@@ -89,6 +95,7 @@ _FUNCTIONS = (
     labs.lab_positivity_weekly,
     labs.lab_value_stats,
     labs.lab_value_change,
+    labs.implausible_lab_values,
     labs.approx_lab_quantiles,
     patients.patient_summary,
     patients.patient_cohort_retention,

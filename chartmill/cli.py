@@ -11,6 +11,7 @@ from pathlib import Path
 from chartmill.catalog import JOBS
 from chartmill.layout import TABLE_KEYS
 from chartmill.plans.settings import DEFAULTS, RunSettings
+from chartmill.scratch import scratch_space
 from chartmill.session import build_session
 from chartmill.sinks.encrypted import EncryptedCopy
 from chartmill.sinks.tables import stored_table, write_table, write_tables
@@ -45,11 +46,13 @@ def _run(options: argparse.Namespace) -> None:
             date_formats=tuple(options.date_format or DEFAULTS.date_formats),
             compat=options.compat,
         )
-    result = job(build_session(options.master), options.input, **arguments)
-    if options.save:
-        write_table(result, options.save)
-    else:
-        result.show(options.show, truncate=40)
+    spark = build_session(options.master)
+    with scratch_space(spark):
+        result = job(spark, options.input, **arguments)
+        if options.save:
+            write_table(result, options.save)
+        else:
+            result.show(options.show, truncate=40)
 
 
 def _decrypt(options: argparse.Namespace) -> None:
@@ -61,7 +64,8 @@ def _compact(options: argparse.Namespace) -> None:
     if not options.key_column and options.table not in TABLE_KEYS:
         raise SystemExit(f"{options.table} is no table of a batch run, so it needs --key-column.")
     spark = build_session(options.master)
-    stored_table(spark, options.output_dir, options.table, options.key_column).compact()
+    table = stored_table(spark, options.output_dir, options.table, options.key_column)
+    table.compact_to(options.target)
 
 
 def _key_file(path: str) -> bytes:
@@ -100,9 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     decrypt.add_argument("output_dir", help="folder for the restored tables")
     decrypt.add_argument("--key-file", dest="key", type=_key_file, required=True)
 
-    compact = commands.add_parser("compact", help="fold a table's changes into its snapshot")
+    compact = commands.add_parser("compact", help="copy a changed table as plain Parquet")
     compact.set_defaults(command=_compact)
     compact.add_argument("output_dir", help="the output folder that holds the table")
     compact.add_argument("table", help="the table's name, such as fact_visit")
+    compact.add_argument("target", help="folder for the copy")
     compact.add_argument("--key-column", action="append", help="a key column; repeatable")
     return parser

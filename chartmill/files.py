@@ -1,7 +1,11 @@
-"""Questions about paths on any file system that Spark can read."""
+"""Paths on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +23,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether the two paths are one, or one lies below the other, however they are spelt."""
+    resolved = (_resolve(spark, path) for path in (first, second))
+    outer, inner = sorted(f"{system.makeQualified(location)}/" for system, location in resolved)
+    return inner.startswith(outer)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at `path`, or of all files below it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in `parent`, and remove that folder when the block ends."""
+    path = f"{parent.rstrip('/')}/chartmill-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,6 +15,9 @@ DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy")
 INTEGER_PATTERN = r"\A-?[0-9]{1,15}\z"
 NUMBER_PATTERN = r"\A-?[0-9]{1,15}(?:\.[0-9]{1,15})?\z"
 
+# From narrowest to widest. A column has the widest type that any of its values needs.
+TEXT_TYPES = ("empty", "bigint", "double", "string")
+
 # The fields that a date format may use, each with the separator before it in ISO notation.
 _ISO_FIELDS = {"yyyy": "", "MM": "-", "dd": "-", "HH": " ", "mm": ":", "ss": ":", "SSSSSS": "."}
 _ISO_FORMAT = "".join(separator + field for field, separator in _ISO_FIELDS.items())
@@ -43,6 +46,17 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text).cast("double")
 
 
+def common_type(text: Column) -> Column:
+    """Aggregate texts to the narrowest of `TEXT_TYPES` that fits them all. Nulls fit any."""
+    needed = (
+        F.when(text.isNull(), TEXT_TYPES.index("empty"))
+        .when(text.rlike(INTEGER_PATTERN), TEXT_TYPES.index("bigint"))
+        .when(text.rlike(NUMBER_PATTERN), TEXT_TYPES.index("double"))
+        .otherwise(TEXT_TYPES.index("string"))
+    )
+    return F.get(F.lit(list(TEXT_TYPES)), F.max(needed))
+
+
 def split_csv(line: Column) -> Column:
     """Split one RFC 4180 record into its values, the empty ones as null.
 

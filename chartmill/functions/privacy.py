@@ -1,12 +1,20 @@
-"""Pseudonymise direct identifiers."""
+"""Pseudonymise direct identifiers, and find and mask them in free text."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NAME_MASK = "*****"
 
+# A word has no letter or digit directly beside it.
+_WORD_START = r"(\A|[^\p{L}\p{Nd}])"
+_WORD_END = r"(?![\p{L}\p{Nd}])"
+
 
 def mask_name(name: Column) -> Column:
     """The initial and a mask of fixed length, which hides the name's own. Empty names give null."""
@@ -19,4 +27,36 @@ def hash_id(identifier: Column) -> Column:
     It is unsalted so that separate runs link up. Anyone who can guess an id can therefore confirm
     it: the result is a pseudonym and not anonymous.
     """
-    return F.sha2(identifier.cast("string"), 256)
+    digest = F.sha2(identifier.cast("string"), 256)
+    # Spelling out when the result is null lets the optimiser test that without hashing.
+    return F.when(identifier.isNotNull(), F.coalesce(digest, F.lit("")))
+
+
+def mentions(text: Column, term: Column) -> Column:
+    """Whether lower-case `text` holds lower-case `term` as a word. Never null."""
+    # Only the rare texts that contain the term at all pay for compiling its pattern.
+    return F.when((term != "") & text.contains(term), F.rlike(text, _word(term))).otherwise(False)
+
+
+def redact(text: Column, terms: Sequence[Column]) -> Column:
+    """Mask each of the lower-case `terms` wherever `text` holds it as a word, in any case.
+
+    The result is null in the rare case that a term survives, as one with unusual case rules may.
+    """
+
+    def reveals(candidate: Column) -> Column:
+        return reduce(or_, (mentions(F.lower(candidate), term) for term in terms))
+
+    def mask(so_far: Column, term: Column) -> Column:
+        return F.regexp_replace(so_far, F.concat(F.lit("(?iu)"), _word(term)), f"$1{NAME_MASK}")
+
+    present = F.filter(F.array(*terms), lambda term: term != "")
+    # Longest first, so that no term is left half masked by another that it contains.
+    ordered = F.array_sort(present, lambda a, b: F.length(b) - F.length(a))
+    masked = F.aggregate(ordered, text, mask, lambda result: F.when(~reveals(result), result))
+    return F.when(reveals(text), masked).otherwise(text)
+
+
+def _word(term: Column) -> Column:
+    """A pattern for `term` as a word. Lower case cannot hold the mark that ends the quotation."""
+    return F.concat(F.lit(rf"{_WORD_START}\Q"), term, F.lit(rf"\E{_WORD_END}"))

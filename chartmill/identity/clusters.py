@@ -59,6 +59,8 @@ def _links(patients: DataFrame) -> DataFrame:
         "node", *block, F.explode(one_edit_keys(F.col("other"))).alias("key")
     )
     spellings = materialize(spellings, "spellings")
-    smallest = spellings.groupBy(*block, "key").agg(F.min("node").alias("a"), F.count("*").alias("n"))
+    smallest = spellings.groupBy(*block, "key").agg(
+        F.min("node").alias("a"), F.count("*").alias("n")
+    )
     tied = lookup(spellings, smallest.where("n > 1"), [*block, "key"], "inner")
     return tied.selectExpr("a", "node AS b")

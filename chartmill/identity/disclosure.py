@@ -1,16 +1,16 @@
-"""What the curated tables still reveal about patients after masking and hashing."""
+"""What the curated tables still reveal after masking and hashing, and how to reveal less."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.functions.text import sql_strings, strip
-from chartmill.operators.rules import apply_rules
-from chartmill.plans import cleaning
+from chartmill.functions.privacy import mentions, redact
+from chartmill.functions.text import normalize_code, sql_strings, strip
+from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
-from chartmill.plans.validation import validate, visit_rules
+from chartmill.plans.validation import validate
 
 # What an outsider might know about a patient, as expressions over `dim_patient`.
 ATTRIBUTE_SETS = {
@@ -19,15 +19,13 @@ ATTRIBUTE_SETS = {
     "birth_year": ("year(date_of_birth)", "gender"),
 }
 
-_WORD_CHARACTER = r"\p{L}\p{Nd}"
-
-
-def mentions(text: Column, term: Column) -> Column:
-    """Whether lower-case `text` holds lower-case `term` with no letter or digit beside it."""
-    # Lower case cannot contain the \E that ends a quotation. Only rare hits compile a pattern.
-    before, after = rf"(?:\A|[^{_WORD_CHARACTER}])\Q", rf"\E(?![{_WORD_CHARACTER}])"
-    on_its_own = F.rlike(text, F.concat(F.lit(before), term, F.lit(after)))
-    return F.when((term != "") & text.contains(term), on_its_own).otherwise(False)
+# How precisely a birth may be released, finest first, each with the first day of its period.
+BIRTH_PRECISIONS = {
+    "day": "date_of_birth",
+    "month": "trunc(date_of_birth, 'month')",
+    "year": "trunc(date_of_birth, 'year')",
+    "decade": "make_date(greatest(year(date_of_birth) - year(date_of_birth) % 10, 1), 1, 1)",
+}
 
 
 def identifier_leak_scan(
@@ -37,19 +35,26 @@ def identifier_leak_scan(
 
     The scan needs the raw extracts. Its result repeats no name, id or text.
     """
-    checked = validate(spark, input_dir, settings)
-    patients = checked.births(
-        F.lower("first_name").alias("_first_name"), F.lower("last_name").alias("_last_name")
-    )
-    visits = cleaning.standardize_visits(checked.extracts.visits, settings)
-    valid = apply_rules(visits, visit_rules(patients, checked.codes)).kept()
+    visits, identifiers = _visits_with_identifiers(spark, input_dir, settings)
     reason = F.lower("reason_for_visit")
-    return valid.select(
+    hits = (mentions(reason, term).alias(f"has_{name}") for name, term in identifiers.items())
+    return visits.select("visit_id", *hits).where("has_id OR has_first_name OR has_last_name")
+
+
+def redacted_visit_reasons(
+    spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """Each valid visit's reason with its own patient's id and names masked, fit to be shared.
+
+    It removes everything that `identifier_leak_scan` finds, but not what the text says of others.
+    """
+    visits, identifiers = _visits_with_identifiers(spark, input_dir, settings)
+    shareable = redact(F.col("reason_for_visit"), list(identifiers.values()))
+    return visits.withColumn("shareable", shareable).selectExpr(
         "visit_id",
-        mentions(reason, F.lower(strip("patient_id"))).alias("has_id"),
-        mentions(reason, F.col("_first_name")).alias("has_first_name"),
-        mentions(reason, F.col("_last_name")).alias("has_last_name"),
-    ).where("has_id OR has_first_name OR has_last_name")
+        "shareable AS reason_for_visit",
+        "NOT shareable <=> reason_for_visit AS redacted",
+    )
 
 
 def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +76,46 @@ def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
     )
     everyone = F.sum("patients").over(Window.partitionBy("attribute_set"))
     return sizes.withColumn("share", F.col("patients") / everyone)
+
+
+def generalized_birth_dates(spark: SparkSession, folder: str, min_group: int = 5) -> DataFrame:
+    """Blur each patient's birth just enough that `min_group` patients of their gender share it.
+
+    Those whose day is too rare are pooled by month, the rest by year and then by decade.
+    `born_from` is the first day of the period that `birth_precision` names, and `group_size` counts
+    the patients released with the same values. Whoever is left is released with nothing but nulls.
+    """
+    group = ["date_of_birth", "gender"]
+    patients = open_star(spark, folder).dim_patient.select(
+        "patient_id_hash", "date_of_birth", normalize_code("gender").alias("gender")
+    )
+    periods = {f"_{name}": F.expr(start) for name, start in BIRTH_PRECISIONS.items()}
+    # One row per day and gender, so the calendar bounds each window.
+    days = patients.groupBy(*group).count().withColumns(periods).repartition("gender", "_decade")
+    days = days.withColumn("release", F.lit(None))
+    for name in BIRTH_PRECISIONS:
+        period = Window.partitionBy("gender", "_decade", f"_{name}")
+        size = F.expr("sum(IF(release IS NULL, count, 0))").over(period)
+        release = F.expr(f"struct('{name}' AS birth_precision, _{name} AS born_from, size)")
+        days = days.withColumn("size", size).withColumn(
+            "release", F.coalesce("release", F.when(F.col("size") >= min_group, release))
+        )
+    return lookup(patients, days.select(*group, "release"), group, nulls_match=True).selectExpr(
+        "patient_id_hash",
+        "release.birth_precision",
+        "release.born_from",
+        "IF(release IS NULL, NULL, gender) AS gender",
+        "release.size AS group_size",
+    )
+
+
+def _visits_with_identifiers(
+    spark: SparkSession, input_dir: str, settings: RunSettings
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The valid visits, and what identifies the patient of each, in lower case."""
+    names = (F.lower(name).alias(f"_{name}") for name in ("first_name", "last_name"))
+    return validate(spark, input_dir, settings).visits_inheriting(*names).kept(), {
+        "id": F.lower(strip("patient_id")),
+        "first_name": F.col("_first_name"),
+        "last_name": F.col("_last_name"),
+    }

@@ -27,7 +27,7 @@ from chartmill.operators.graphs import connected_components
 from chartmill.operators.joins import lookup
 from chartmill.plans.cleaning import standardize_patients
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.scratch import materialize, scratch_dir
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity
 
@@ -95,7 +95,7 @@ def probabilistic_patient_linkage(
     earlier = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
     records = earlier.select(*PATIENTS.columns, "extract_date").unionByName(current, True)
     linked, rates = link_records(standardize_patients(records, settings))
-    write_table(rates, f"{output_dir or scratch_dir(spark, 'run')}/models/patient_linkage")
+    write_table(rates, f"{output_or_scratch(spark, output_dir)}/models/patient_linkage")
     return linked.select(
         "extract_date",
         hash_id(F.col("patient_id")).alias("patient_id_hash"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN
+from chartmill.functions.parsing import common_type
 from chartmill.functions.text import normalize_code, null_if_missing, sql_strings
 from chartmill.layout import ENTITIES, ICD
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.audit import AuditTrail
 from chartmill.sinks.tables import write_table
 from chartmill.sources import sheets
@@ -16,9 +16,6 @@ from chartmill.sources.extracts import read_input
 
 SHEET = ("delivery_id", "sheet_name")
 
-# From narrowest to widest. A column has the widest type that any of its values needs.
-COLUMN_TYPES = ("empty", "bigint", "double", "string")
-
 
 def list_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each delivery and entity, the sheets that bear its name once padding is ignored."""
@@ -40,7 +37,7 @@ def detect_embedded_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell for every sheet whether it is CSV text in one column, and audit those that are."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     _, described = _open(spark, input_dir)
     layouts = described.select(*SHEET, "width", "embedded_csv")
     stored = write_table(layouts, f"{output_dir}/intake/sheet_layouts")
@@ -49,7 +46,7 @@ def detect_embedded_csv(
 
 
 def parse_embedded_csv(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split each line of the CSV sheets by its own sheet's header, exposing ragged and broken ones."""
+    """Split the lines of each CSV sheet by its own header, exposing ragged and broken ones."""
     rows, described = _open(spark, input_dir)
     records = sheets.read_records(rows, described.where("embedded_csv"), SHEET)
     return records.select(*SHEET, "row_no", "status", "field_values")
@@ -73,7 +70,7 @@ def resolve_code_column(
     code_lists = sheets.locate_columns(sheets.check_headers(described))
     write_table(
         code_lists.where("size(absent) > 0").select(*SHEET, "column_names"),
-        f"{output_dir or scratch_dir(spark, 'run')}/intake/sheets_without_codes",
+        f"{output_or_scratch(spark, output_dir)}/intake/sheets_without_codes",
     )
     records = sheets.read_records(rows, code_lists.where("size(absent) = 0"), SHEET)
     return (
@@ -97,19 +94,10 @@ def infer_column_types(spark: SparkSession, input_dir: str) -> DataFrame:
     records = records.union(described.select(*SHEET, "names", F.array()))
     cells = records.selectExpr(*SHEET, "posexplode(arrays_zip(names, field_values)) AS (at, cell)")
     value = null_if_missing(F.col("cell.field_values"))
-    needed = (
-        F.when(value.isNull(), COLUMN_TYPES.index("empty"))
-        .when(value.rlike(INTEGER_PATTERN), COLUMN_TYPES.index("bigint"))
-        .when(value.rlike(NUMBER_PATTERN), COLUMN_TYPES.index("double"))
-        .otherwise(COLUMN_TYPES.index("string"))
-    )
     return (
         cells.where("cell.names IS NOT NULL")
         .groupBy(*SHEET, F.expr("at + 1 AS column_no"), F.expr("cell.names AS column_name"))
-        .agg(
-            F.count(value).alias("present"),
-            F.get(F.lit(list(COLUMN_TYPES)), F.max(needed)).alias("inferred_type"),
-        )
+        .agg(F.count(value).alias("present"), common_type(value).alias("inferred_type"))
     )
 
 

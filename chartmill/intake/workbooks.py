@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import with_lab_count
 from chartmill.functions.text import sql_strings
 from chartmill.jobs.batch import FinishedRun, key_or_trial_key, run_batch
 from chartmill.layout import ENTITIES, QUARANTINE_KEYS
@@ -19,7 +18,7 @@ from chartmill.parallel import run_together
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import STANDARD_RULES, Validation
-from chartmill.scratch import materialize, scratch_dir
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.audit import AuditTrail
 from chartmill.sinks.tables import write_table, write_tables
 from chartmill.sources.workbooks import Intake, entity_table, read_workbooks, unpack
@@ -29,7 +28,7 @@ def workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Every non-empty row of every sheet as text. Unreadable files go to `intake/unreadable`."""
     listing, rows = unpack(read_workbooks(spark, input_dir))
     unreadable = listing.where("damage IS NOT NULL")
-    write_table(unreadable, f"{output_dir or scratch_dir(spark, 'run')}/intake/unreadable")
+    write_table(unreadable, f"{output_or_scratch(spark, output_dir)}/intake/unreadable")
     return rows.where("row_no > 0").drop("sheet_no")
 
 
@@ -45,7 +44,7 @@ def workbook_ingest(
 
     Nothing is dropped or corrected, and each record says which file and row it came from.
     """
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     intake = Intake(read_workbooks(spark, input_dir))
     records, trail = run_together(
         spark,
@@ -53,8 +52,9 @@ def workbook_ingest(
         lambda: _report_intake(intake, output_dir),
     )
     origin = ("workbook_id", "row_no", "malformed", "source_text")
+    staged = f"{output_dir}/staged"
     writes = (
-        partial(write_table, entity_table(records, kind, *origin), f"{output_dir}/staged/{kind.name}")
+        partial(write_table, entity_table(records, kind, *origin), f"{staged}/{kind.name}")
         for kind in ENTITIES
     )
     run_together(spark, *writes)
@@ -72,7 +72,7 @@ def workbook_validation_summary(
 
     The quarantine tables name each failing row's workbook, so that it can go back to its site.
     """
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     intake = Intake(read_workbooks(spark, input_dir))
     extracts = intake.extracts("workbook_id", "row_no")
     with Validation(extracts, settings, scope=["workbook_id"]).cached() as checked:
@@ -109,10 +109,10 @@ def workbook_batch_run(
     key: bytes | None = None,
 ) -> DataFrame:
     """Pool all sites' workbooks into one star; list its visits with surname and number of labs."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     workbooks = read_workbooks(spark, input_dir)
-    tables = run_workbook_batch(workbooks, output_dir, key_or_trial_key(key), settings).tables
-    visits = tables["fact_visit"].select(
+    star = run_workbook_batch(workbooks, output_dir, key_or_trial_key(key), settings).star
+    visits = star.fact_visit.select(
         "visit_id",
         "provider_id",
         "visit_date",
@@ -121,8 +121,8 @@ def workbook_batch_run(
         "billable_amount",
         settings.patient_key,
     )
-    surnames = tables["dim_patient"].select(settings.patient_key, "last_name")
-    return with_lab_count(lookup(visits, surnames, [settings.patient_key]), tables["fact_lab"])
+    surnames = star.dim_patient.select(settings.patient_key, "last_name")
+    return star.with_lab_count(lookup(visits, surnames, [settings.patient_key]))
 
 
 def _report_intake(intake: Intake, output_dir: str) -> AuditTrail:

@@ -11,7 +11,7 @@ from chartmill.layout import CURATED, CURATED_KEYS, ENCRYPTED, QUARANTINE, QUARA
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import Validation, validate
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.encrypted import EncryptedCopy
 
 
@@ -23,7 +23,7 @@ def encrypted_export(
     key: bytes | None = None,
 ) -> DataFrame:
     """Store the seven curated tables encrypted, and return `fact_visit` as restored from there."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     copy = EncryptedCopy(spark, f"{output_dir}/{ENCRYPTED}/{CURATED}", key_or_trial_key(key))
     _encrypt(validate(spark, input_dir, settings), CURATED_KEYS, copy)
     return copy.read()["fact_visit"]
@@ -41,7 +41,7 @@ def encrypted_quarantine_rekey(
 
     Returns the quarantined patients as restored with `new_key`.
     """
-    folder = f"{output_dir or scratch_dir(spark, 'run')}/{ENCRYPTED}"
+    folder = f"{output_or_scratch(spark, output_dir)}/{ENCRYPTED}"
     first = EncryptedCopy(spark, f"{folder}/{QUARANTINE}", key_or_trial_key(key))
     second = EncryptedCopy(spark, f"{folder}/{QUARANTINE}_rekeyed", key_or_trial_key(new_key))
     _encrypt(validate(spark, input_dir, settings), QUARANTINE_KEYS, first)

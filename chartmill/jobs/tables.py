@@ -17,7 +17,7 @@ from chartmill.plans import cleaning
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import Validation, validate
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity, read_extracts
 
@@ -124,7 +124,7 @@ def dim_icd(
 ) -> DataFrame:
     """Store the diagnosis dimension: the whole code list, with its codes normalised."""
     codes = cleaning.standardize_codes(read_entity(spark, input_dir, ICD), settings)
-    return write_table(codes, table_path(output_dir or scratch_dir(spark, "run"), "dim_icd"))
+    return write_table(codes, table_path(output_or_scratch(spark, output_dir), "dim_icd"))
 
 
 def fact_visit(
@@ -173,4 +173,4 @@ def _rebuild(
     name: str, spark: SparkSession, input_dir: str, output_dir: str | None, settings: RunSettings
 ) -> DataFrame:
     rows = PlannedStar(validate(spark, input_dir, settings)).table(name)
-    return write_table(rows, table_path(output_dir or scratch_dir(spark, "run"), name))
+    return write_table(rows, table_path(output_or_scratch(spark, output_dir), name))

@@ -10,7 +10,7 @@ from chartmill.plans.cleaning import standardize_codes
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import validate
-from chartmill.scratch import materialize, scratch_dir
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.tables import stored_table, write_tables
 from chartmill.sources.extracts import read_input
 
@@ -44,7 +44,7 @@ def code_revalidation(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Store the visit fact, apply the code notices to it, and list the visits whose flag flips."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     star = PlannedStar(validate(spark, input_dir, settings))
     write_tables(spark, star.tables(["fact_visit"]), output_dir)
     return apply_code_notices(read_input(spark, input_dir, "icd_changes"), output_dir)

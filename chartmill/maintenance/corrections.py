@@ -6,8 +6,6 @@ repeated at will. The jobs below them first store the tables they need from the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,9 @@ from chartmill.parallel import run_together
 from chartmill.plans import validation
 from chartmill.plans.cleaning import standardize_visits
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import PlannedStar, visit_fact
+from chartmill.plans.star import PlannedStar, visit_fact, visits_per_provider
 from chartmill.plans.validation import Validation
-from chartmill.scratch import materialize, scratch_dir
+from chartmill.scratch import cached, materialize, output_or_scratch
 from chartmill.sinks.tables import stored_table, write_tables
 from chartmill.sources.extracts import read_entity
 
@@ -42,8 +40,8 @@ def upsert_corrections(corrections: DataFrame, checked: Validation, output_dir:
     quarantine = stored_table(spark, output_dir, "corrections_quarantine", ["correction_id"])
     standard = validation.visit_rules(checked.births(), checked.codes)
     rules = [rule for rule in standard if rule.name != validation.DUPLICATE_RECORD]
-    rows = standardize_visits(corrections.distinct(), checked.settings)
-    with apply_rules(rows, rules).cached() as judged:
+    judged = apply_rules(standardize_visits(corrections.distinct(), checked.settings), rules)
+    with cached(judged.rows):
         winners = (
             visit_fact(judged, checked.settings)
             .groupBy("visit_id")
@@ -129,7 +127,10 @@ def visit_corrections_upsert(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Store the visit fact, upsert the corrections, and return it with each `correction_id`."""
-    output_dir = _store_and_correct(spark, input_dir, output_dir, settings)
+    output_dir = output_or_scratch(spark, output_dir)
+    checked = validation.validate(spark, input_dir, settings)
+    with cached(checked.patients.rows):
+        _store_and_correct(checked, input_dir, output_dir)
     return stored_table(spark, output_dir, "fact_visit").read()
 
 
@@ -140,8 +141,9 @@ def quarantine_reprocess(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Correct the visits, then retry the quarantined lab results and release those that pass."""
-    tables = ("fact_lab", "labs_quarantine")
-    output_dir = _store_and_correct(spark, input_dir, output_dir, settings, tables)
+    output_dir = output_or_scratch(spark, output_dir)
+    with validation.validate(spark, input_dir, settings).cached() as checked:
+        _store_and_correct(checked, input_dir, output_dir, "fact_lab", "labs_quarantine")
     return reprocess_labs(spark, output_dir, settings)
 
 
@@ -152,25 +154,24 @@ def provider_metrics_refresh(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Correct the visits, bring the provider totals up to date, and show who gained and lost."""
-    output_dir = _store_and_correct(spark, input_dir, output_dir, settings, ["provider_metrics"])
+    output_dir = output_or_scratch(spark, output_dir)
+    checked = validation.validate(spark, input_dir, settings)
+    with cached(checked.patients.rows):
+        uncorrected = _store_and_correct(checked, input_dir, output_dir)
+    write_tables(spark, {"provider_metrics": visits_per_provider(uncorrected)}, output_dir)
     return refresh_provider_metrics(spark, output_dir)
 
 
 def _store_and_correct(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None,
-    settings: RunSettings,
-    other_tables: Sequence[str] = (),
-) -> str:
-    """Store `fact_visit` and `other_tables`, apply the corrections, and return the folder."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    checked: Validation, input_dir: str, output_dir: str, *other_tables: str
+) -> DataFrame:
+    """Store `fact_visit` and `other_tables`, apply the corrections; return the fact as it was."""
+    spark = checked.codes.sparkSession
     corrections = read_entity(spark, input_dir, VISITS, "visit_corrections")
-    checked = validation.validate(spark, input_dir, settings)
-    with checked.cached() if other_tables else checked.patients.cached():
-        write_tables(spark, PlannedStar(checked).tables(["fact_visit", *other_tables]), output_dir)
-        upsert_corrections(corrections, checked, output_dir)
-    return output_dir
+    tables = PlannedStar(checked).tables(["fact_visit", *other_tables])
+    stored = write_tables(spark, tables, output_dir)
+    upsert_corrections(corrections, checked, output_dir)
+    return stored["fact_visit"]
 
 
 def _not_superseded(corrections: DataFrame, stored: DataFrame) -> DataFrame:

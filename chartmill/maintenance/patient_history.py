@@ -16,7 +16,7 @@ from chartmill.plans import validation
 from chartmill.plans.cleaning import standardize_patients
 from chartmill.plans.settings import DEFAULTS, END_OF_TIME, RunSettings
 from chartmill.plans.star import patient_attributes
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import cached, output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 
@@ -32,7 +32,7 @@ def judge_extracts(extracts: DataFrame) -> Verdicts:
 
 def observations(judged: Verdicts) -> DataFrame:
     """Each valid extract row, pseudonymised, as a state that holds from `effective_from`."""
-    return judged.kept().select(*patient_attributes(), F.col("extract_date").alias("effective_from"))
+    return judged.kept().select(*patient_attributes(), F.expr("extract_date AS effective_from"))
 
 
 def versions(states: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ def merge_extracts(extracts: DataFrame, output_dir: str) -> KeyedTable:
     key = ["patient_id_hash", "effective_from"]
     history = stored_table(spark, output_dir, "dim_patient_history", key)
     quarantine = stored_table(spark, output_dir, "patient_extracts_quarantine", ["extract_date"])
-    with judge_extracts(extracts).cached() as judged:
+    judged = judge_extracts(extracts)
+    with cached(judged.rows):
         run_together(
             spark,
             lambda: history.merge(_changed_versions(observations(judged), history)),
@@ -80,7 +81,7 @@ def patient_history_merge(
     first_increment: date = FIRST_INCREMENT,
 ) -> DataFrame:
     """Load the history before `first_increment`, merge the later extracts in, and return it all."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
     earlier = F.col("extract_date") < F.lit(first_increment)
     merge_extracts(extracts.where(earlier), output_dir)
@@ -112,6 +113,32 @@ def visit_patient_version(
     )
 
 
+def extract_change_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per extract, its rows that are quarantined, new, changed or merely sent again.
+
+    It shows what a merge would do, and exposes a faulty extract by its share of changes.
+    """
+    extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
+    tracked = F.struct(*TRACKED)
+    previous = F.lag(tracked).over(Window.partitionBy("patient_id_hash").orderBy("effective_from"))
+    valid = (
+        observations(judge_extracts(extracts))
+        .withColumn("previous", previous)
+        .groupBy(F.col("effective_from").alias("extract_date"))
+        .agg(
+            F.count_if(F.isnull("previous")).alias("new_rows"),
+            F.count_if(F.col("previous") != tracked).alias("changed_rows"),
+            F.count_if(F.col("previous") == tracked).alias("resent_rows"),
+        )
+    )
+    delivered = extracts.groupBy("extract_date").agg(F.count("*").alias("row_count"))
+    return (
+        delivered.join(valid, "extract_date", "left")
+        .fillna(0)
+        .selectExpr("*", "row_count - new_rows - changed_rows - resent_rows AS quarantined_rows")
+    )
+
+
 def _changed_versions(states: DataFrame, history: KeyedTable) -> DataFrame:
     if not history.exists():
         return versions(states)

@@ -10,9 +10,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import COMPLETED, has_status, with_lab_count
+from chartmill.analytics.common import COMPLETED, has_status
 from chartmill.functions.text import normalize_code
-from chartmill.models.training import TRAINING_CUTOFF, before, fit_and_reload, model_path
+from chartmill.models.training import (
+    TRAINING_CUTOFF,
+    before,
+    fit_and_reload,
+    model_path,
+    pool_examples,
+)
 from chartmill.plans.star import Star, open_star
 from chartmill.scratch import materialize
 
@@ -26,7 +32,7 @@ def billing_features(star: Star, cutoff: datetime, currency: str) -> DataFrame:
         & (normalize_code("currency") == currency)
         & (F.col("billable_amount") > 0)
     )
-    return with_lab_count(billed, star.fact_lab).select(
+    return star.with_lab_count(billed).select(
         "visit_id",
         "billable_amount",
         "icd_code",
@@ -51,13 +57,13 @@ def charge_model(
     positive, and a few huge bills don't drag them up. Unseen codes and sites have a factor of 1.
     """
     visits = materialize(billing_features(open_star(spark, folder), cutoff, currency), "bills")
-    training, later = visits.where("training"), visits.where("NOT training")
-    examples = training.count()
+    training, examples = pool_examples(visits.where("training"), FEATURES)
+    later = visits.where("NOT training")
     if not examples:
         return later.selectExpr("visit_id", "billable_amount", "double(NULL) AS expected_amount")
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**16)
     regression = LinearRegression(
-        regParam=1 / examples, standardization=False, solver="l-bfgs", tol=1e-4, maxIter=30
+        weightCol="weight", regParam=1 / examples, standardization=False, tol=1e-4, maxIter=30
     )
     path = model_path(spark, output_dir, "charges")
     model = fit_and_reload(Pipeline(stages=[hasher, regression]), training, path)

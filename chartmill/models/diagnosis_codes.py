@@ -54,7 +54,7 @@ def diagnosis_code_model(
     output_dir: str | None = None,
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Learn from the earlier, validly coded visits; suggest a code for every other with a reason."""
+    """Learn from earlier, validly coded visits; suggest a code for every other with a reason."""
     visits = open_star(spark, folder).fact_visit.where("reason_for_visit IS NOT NULL")
     training = (F.col("icd_valid_flag") & before(cutoff)).alias("training")
     visits = materialize(
@@ -62,7 +62,8 @@ def diagnosis_code_model(
         "reasons",
     )
     model = write_table(
-        fit_decision_list(visits.where("training")), model_path(spark, output_dir, "diagnosis_codes")
+        fit_decision_list(visits.where("training")),
+        model_path(spark, output_dir, "diagnosis_codes"),
     )
     return suggest_codes(visits.where("NOT training"), model)
 

@@ -126,7 +126,8 @@ def _weigh(candidates: DataFrame, histograms: DataFrame) -> DataFrame:
     binned = histograms.where("bin IS NOT NULL")
     everything = binned.select(F.sum("results")).scalar()
     overall = binned.groupBy("bin").agg(F.sum("results").alias("all_in_bin"))
-    observed = lookup(binned, overall, ["bin"]).withColumn("usual", F.col("all_in_bin") / everything)
+    usual = F.col("all_in_bin") / everything
+    observed = lookup(binned, overall, ["bin"]).withColumn("usual", usual)
     compared = lookup(
         lookup(candidates, observed, ["name"]),
         binned.toDF("standard", "bin", "in_bin"),

@@ -11,8 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import COMPLETED, MISSED, has_status, with_demographics
-from chartmill.models.training import TRAINING_CUTOFF, before, fit_and_reload, model_path
+from chartmill.analytics.common import COMPLETED, MISSED, has_status, visits_with_demographics
+from chartmill.models.training import (
+    TRAINING_CUTOFF,
+    before,
+    fit_and_reload,
+    model_path,
+    pool_examples,
+)
 from chartmill.operators.joins import lookup
 from chartmill.plans.star import Star, open_star
 from chartmill.scratch import materialize
@@ -27,8 +33,8 @@ def booking_features(star: Star, cutoff: datetime) -> DataFrame:
     A patient's record comes from their training visits. A training visit is left out of its own
     patient's record, which would otherwise give its outcome away.
     """
-    decided = star.fact_visit.where(has_status(COMPLETED, *MISSED))
-    visits = with_demographics(decided, star.dim_patient).select(
+    decided = visits_with_demographics(star).where(has_status(COMPLETED, *MISSED))
+    visits = decided.select(
         "visit_id",
         "patient_id_hash",
         "location",
@@ -65,8 +71,8 @@ def missed_visit_model(
 ) -> DataFrame:
     """Fit and save a logistic regression, and give each later visit its `probability` of a miss."""
     visits = booking_features(open_star(spark, folder), cutoff)
-    training, later = visits.where("training"), visits.where("NOT training")
-    examples = training.count()
+    training, examples = pool_examples(visits.where("training"), ["missed", *CATEGORIES, *MEASURES])
+    later = visits.where("NOT training")
     if not examples:
         return later.select("visit_id", "missed", F.lit(0.5).alias("probability"))
     # Hashing needs no list of sites and gives an unseen one no weight. The penalty is that of a
@@ -77,7 +83,9 @@ def missed_visit_model(
         outputCol="features",
         numFeatures=2**14,
     )
-    regression = LogisticRegression(regParam=8 / examples, standardization=False, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=8 / examples, standardization=False, tol=1e-4
+    )
     path = model_path(spark, output_dir, "missed_visits")
     model = fit_and_reload(Pipeline(stages=[hasher, regression]), training, path)
     return model.transform(later).select(

@@ -21,10 +21,8 @@ Centre = tuple[float, ...]
 def usage_features(star: Star, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Each patient's age in units of 10,000 days and the logarithms of their visits and labs."""
     patient = "patient_id_hash"
-    facts = (
-        star.dim_patient.selectExpr(patient, "date_of_birth", "0 AS visits", "0 AS labs")
-        .union(star.fact_visit.selectExpr(patient, "NULL", "1", "0"))
-        .union(star.fact_lab.selectExpr(patient, "NULL", "0", "1"))
+    facts = star.dim_patient.selectExpr(patient, "date_of_birth", "0 AS visits", "0 AS labs").union(
+        star.with_lab_count(star.fact_visit).selectExpr(patient, "NULL", "1", "lab_count")
     )
     age_days = F.datediff(F.lit(settings.run_time.date()), F.max("date_of_birth"))
     return (
@@ -68,7 +66,7 @@ def patient_segments(
     settings: RunSettings = DEFAULTS,
     segments: int = 5,
 ) -> DataFrame:
-    """Assign each patient to a `segment`, numbered by age, and store each segment's mean and size."""
+    """Assign each patient to a `segment`, numbered by age, and store each one's mean and size."""
     points = materialize(usage_features(open_star(spark, folder, settings), settings), "usage")
     centres = find_centres(points, segments)
     assigned = points.withColumn("segment", _nearest(centres)["segment"] if centres else F.lit(0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.parsing import timestamp_literal
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import materialize, output_or_scratch
 
 # Models learn from the visits before this time and are judged on the later ones.
 TRAINING_CUTOFF = datetime(2025, 7, 1)
@@ -22,7 +23,20 @@ def before(cutoff: datetime) -> Column:
 
 def model_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where the model `name` is saved: in `output_dir`, by default a new scratch folder."""
-    return f"{output_dir or scratch_dir(spark, 'run')}/models/{name}"
+    return f"{output_or_scratch(spark, output_dir)}/models/{name}"
+
+
+def pool_examples(examples: DataFrame, features: Sequence[str]) -> tuple[DataFrame, int]:
+    """Each combination of `features` with its mean `label` and `weight`, and the total weight.
+
+    A linear model fitted to these rows is the one that the examples give, but its many passes no
+    longer grow with the number of visits.
+    """
+    pooled = examples.groupBy(*features).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
+    pooled = materialize(pooled, "examples")
+    return pooled, pooled.select(F.sum("weight")).first()[0] or 0
 
 
 def fit_and_reload(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel:

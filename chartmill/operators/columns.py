@@ -1,4 +1,4 @@
-"""Operators on a table's columns as a whole: names, presence and missing values."""
+"""Operators on a table's columns as a whole: names, presence, missing values and types."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chartmill.functions.parsing import common_type
 from chartmill.functions.text import MISSING_TOKENS, WHITE_SPACE, sql_strings
 
 
@@ -56,3 +58,16 @@ def missing_to_null(rows: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) ->
         return name
 
     return rows.selectExpr(*(without_missing(quoted(name), kind) for name, kind in rows.dtypes))
+
+
+def infer_types(rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Turn the text columns that hold only numbers into numeric ones, after one pass over all rows.
+
+    Name ids in `keep`, so that they stay text and keep their leading zeros.
+    """
+    names = {name for name, kind in rows.dtypes if kind == "string"}.difference(keep)
+    if not names:
+        return rows
+    found = rows.select(*(common_type(F.col(quoted(name))).alias(name) for name in names)).first()
+    numeric = {name: found[name] for name in names if found[name] in ("bigint", "double")}
+    return rows.withColumns({name: F.col(quoted(name)).cast(to) for name, to in numeric.items()})

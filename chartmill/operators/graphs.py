@@ -28,7 +28,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     finished: list[DataFrame] = []
     for _ in range(_MAX_DOUBLINGS):
         paths = reduce(DataFrame.union, finished, unfinished)
-        onward = paths.select(F.col("node").alias("last"), F.struct(*paths.columns[1:]).alias("next"))
+        onward = paths.select(F.expr("node AS last"), F.struct(*paths.columns[1:]).alias("next"))
         jumped = lookup(unfinished, onward, ["last"]).selectExpr(
             "node",
             "coalesce(next.last, last) AS last",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.operators.joins import lookup
+from chartmill.scratch import materialize
 
 
 def exact_median(
@@ -25,6 +26,8 @@ def exact_median(
     brackets = numbers.groupBy(*keys).agg(
         F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
     )
+    # Once their size is known, a few brackets go to the rows instead of the rows to them.
+    brackets = materialize(brackets, "brackets")
     side = F.expr("CASE WHEN _value < _bracket[0] THEN -1 WHEN _value > _bracket[1] THEN 1 END")
     # A side is represented by its innermost value, which in a small group may be a middle one.
     steps = (

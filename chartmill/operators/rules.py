@@ -6,8 +6,7 @@ the quarantine and the counts are views of that frame, so no row can be lost bet
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +21,10 @@ WARN = "WARN"
 
 # A working column that a rule's `prepare` may add; it is dropped once the rule has been judged.
 EVIDENCE = "_evidence"
+# After `unique_collapsing`, the number of source rows that a row stands for.
+COPIES = "_copies"
+
+_TAG_PREFIX = "_offends_"
 
 
 @dataclass(frozen=True)
@@ -32,12 +35,14 @@ class Rule:
     that fails an ERROR rule is removed and seen by no later rule. A row that fails a WARN rule is
     copied to the quarantine and goes on. A rule that looks beyond the row itself has a `prepare`
     step, which takes the rows and a test for those still in play and joins on what it needs.
+    Only if the rule `collapses` repeats may that step change the number of rows.
     """
 
     name: str
     condition: Column | str
     severity: str = ERROR
     prepare: Callable[[DataFrame, Column], DataFrame] | None = None
+    collapses: bool = False
 
     def __post_init__(self) -> None:
         if self.severity not in (ERROR, WARN):
@@ -59,10 +64,12 @@ class Verdicts:
 
     def kept(self) -> DataFrame:
         """The rows that failed no ERROR rule."""
-        return self.rows.where(_passed(self.rules)).drop(*self._tags())
+        return self.rows.where(_passed(self.rules)).drop(*self._tags(), COPIES)
 
     def quarantined(self) -> DataFrame:
         """One row per failure of a row under a rule, with `quarantine_rule` and `severity`."""
+        if self._is_collapsed():
+            raise ValueError("Repeats were collapsed, so not every failing row is at hand.")
         failures = ", ".join(
             f"IF({self._failure(at)}, struct({sql_strings([rule.name, rule.severity])}), NULL)"
             for at, rule in enumerate(self.rules)
@@ -83,7 +90,7 @@ class Verdicts:
         """The rows that each rule saw and failed, zeros included, in all or per group of `by`."""
         tallies = ", ".join(
             f"struct({at + 1}, {sql_strings([rule.name, rule.severity])},"
-            f" count_if({self._reached(at)}), count_if({self._failure(at)}))"
+            f" {self._count(self._reached(at))}, {self._count(self._failure(at))})"
             for at, rule in enumerate(self.rules)
         )
         totals = self.rows.groupBy(*by).agg(F.expr(f"array({tallies}) AS _tallies"))
@@ -91,17 +98,21 @@ class Verdicts:
             *by, "inline(_tallies) AS (rule_no, rule, severity, rows_checked, violations)"
         )
 
-    @contextmanager
-    def cached(self) -> Iterator[Verdicts]:
-        """Judge each row only once, however many outputs are written within the block.
+    def combinations(self) -> DataFrame:
+        """The `row_count` of each list of `failed_rules` that occurs, the empty one included."""
+        names = (F.when(self.failed(rule.name), rule.name) for rule in self.rules)
+        tagged = self.rows.groupBy(*self._tags()).agg(F.expr(f"{self._count('true')} AS row_count"))
+        return tagged.groupBy(F.array_compact(F.array(*names)).alias("failed_rules")).agg(
+            F.sum("row_count").alias("row_count")
+        )
+
+    def _count(self, condition: str) -> str:
+        if self._is_collapsed():
+            return f"coalesce(sum(IF({condition}, {COPIES}, 0)), 0)"
+        return f"count_if({condition})"
 
-        The cache keeps its lineage, so partitions lost with an executor are recomputed.
-        """
-        self.rows.persist()
-        try:
-            yield self
-        finally:
-            self.rows.unpersist()
+    def _is_collapsed(self) -> bool:
+        return any(rule.collapses for rule in self.rules)
 
     def _reached(self, position: int) -> str:
         return _passed(() if self.independent else self.rules[:position])
@@ -119,6 +130,9 @@ def apply_rules(source: DataFrame, rules: Sequence[Rule], *, independent: bool =
         raise ValueError("At least one rule is needed.")
     rows = source
     for position, rule in enumerate(rules):
+        only_removals = all(r.severity == ERROR and not r.collapses for r in rules[:position])
+        if rule.collapses and (independent or not only_removals):
+            raise ValueError(f"{rule.name} collapses rows and can only follow plain ERROR rules.")
         if isinstance(rule.condition, str):
             offends = F.expr(f"({rule.condition}) <=> true")
         else:
@@ -152,6 +166,24 @@ def unique(
     return Rule(name, f"{EVIDENCE} IS NOT NULL", severity, mark_repeats)
 
 
+def unique_collapsing(name: str, key: Sequence[str]) -> Rule:
+    """The ERROR rule `unique` for callers who want the kept rows or counts, but no quarantine.
+
+    The rows of a repeated key collapse into one that counts them. This takes a single aggregation,
+    where marking every row takes a second scan and a join.
+    """
+
+    def collapse(rows: DataFrame, _in_play: Column) -> DataFrame:
+        group = [*key, *(column for column in rows.columns if column.startswith(_TAG_PREFIX))]
+        others = (column for column in rows.columns if column not in group)
+        values = (F.first(quoted(column)).alias(column) for column in others)
+        collapsed = rows.groupBy(*group).agg(F.count("*").alias(COPIES), *values)
+        return collapsed.select(*map(quoted, rows.columns), COPIES)
+
+    tests = [f"{COPIES} > 1", *(f"{quoted(column)} IS NOT NULL" for column in key)]
+    return Rule(name, " AND ".join(tests), ERROR, collapse, collapses=True)
+
+
 def not_after(name: str, column: str, limit: Column, severity: str = ERROR) -> Rule:
     """Fail rows whose `column` is strictly later than `limit`."""
     return Rule(name, F.col(column) > limit, severity)
@@ -197,7 +229,7 @@ def not_listed(name: str, barred: DataFrame, on: Sequence[str], severity: str =
 
 def _tag(position: int) -> str:
     """The column that says whether a rule's condition holds, had the row reached it or not."""
-    return f"_offends_{position}"
+    return f"{_TAG_PREFIX}{position}"
 
 
 def _passed(rules: Sequence[Rule]) -> str:

@@ -61,5 +61,6 @@ def _text(column: str, settings: RunSettings) -> Column:
 def _moment(column: str, settings: RunSettings) -> Column:
     moment = parse_timestamp(F.col(column), settings.date_formats)
     if settings.compat:
-        return F.when(moment.between(*map(timestamp_literal, NANOSECOND_RANGE)), moment)
-    return moment
+        moment = F.when(moment.between(*map(timestamp_literal, NANOSECOND_RANGE)), moment)
+    # Spark copies a plain expression into each filter that tests it, but runs a generator once.
+    return F.explode(F.array(moment))

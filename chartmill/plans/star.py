@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from chartmill import files
 from chartmill.functions.privacy import hash_id, mask_name
-from chartmill.layout import CURATED
+from chartmill.layout import CURATED, LABS, TABLE_KEYS
 from chartmill.operators.joins import lookup
 from chartmill.operators.rules import Verdicts
 from chartmill.plans import validation
 from chartmill.plans.settings import DEFAULTS, END_OF_TIME, RunSettings
 from chartmill.plans.validation import Validation
-from chartmill.sinks.tables import stored_table
+from chartmill.scratch import scratch_dir
+from chartmill.session import widen_shuffles
+from chartmill.sinks.tables import stored_table, write_tables
 
 
 def patient_attributes(settings: RunSettings = DEFAULTS) -> list[Column]:
@@ -104,10 +106,24 @@ class Star:
         """One row per valid visit and test."""
         return self.table("fact_lab")
 
-    def labs_with(self, *columns: str) -> DataFrame:
-        """`fact_lab` with these `columns` of each lab's row in `fact_visit`."""
-        visits = self.fact_visit.select("visit_id", *columns)
-        return lookup(self.fact_lab.drop(*columns), visits, ["visit_id"], "inner")
+    def visits_with_patient(self) -> DataFrame:
+        """`fact_visit` with the struct `_person`: the valid patient's birth date and gender."""
+        person = F.struct("date_of_birth", "gender").alias("_person")
+        patients = self.dim_patient.select("patient_id_hash", person)
+        return lookup(self.fact_visit, patients, ["patient_id_hash"])
+
+    def labs_of(self, visits: DataFrame) -> DataFrame:
+        """Test and value of the valid labs of some valid `visits`, with their visit's columns."""
+        return lookup(self._results(), visits, ["visit_id"], "inner")
+
+    def with_lab_count(self, visits: DataFrame, *more: Column) -> DataFrame:
+        """Add to valid `visits` their `lab_count` and any `more` aggregates of their valid labs."""
+        per_visit = self._results().groupBy("visit_id").agg(F.count("*").alias("lab_count"), *more)
+        return visits.join(per_visit, "visit_id", "left").fillna({"lab_count": 0})
+
+    def _results(self) -> DataFrame:
+        """The valid labs, and possibly others that no valid visit would join."""
+        return self.fact_lab.select(*LABS.columns)
 
 
 class PlannedStar(Star):
@@ -119,7 +135,7 @@ class PlannedStar(Star):
             "dim_provider": lambda: provider_dimension(self.fact_visit),
             "dim_icd": lambda: checked.codes,
             "fact_visit": lambda: visit_fact(checked.visits, checked.settings),
-            "fact_lab": lambda: lab_fact(checked.labs, checked.settings),
+            "fact_lab": lambda: lab_fact(checked.labs_in_brief(), checked.settings),
             "provider_metrics": lambda: visits_per_provider(self.fact_visit),
             "diagnosis_metrics": lambda: visits_per_diagnosis(self.fact_visit),
             "patients_quarantine": lambda: validation.quarantined_patients(checked.patients),
@@ -129,13 +145,19 @@ class PlannedStar(Star):
         super().__init__(lambda name: plans[name]())
         self._checked = checked
 
-    def labs_with(self, *columns: str) -> DataFrame:
+    def visits_with_patient(self) -> DataFrame:
         """As for any star, but carried by the join that validation makes anyway."""
-        return lab_fact(self._checked.labs_inheriting(*columns), self._checked.settings)
+        person = F.expr("struct(date(date_of_birth) AS date_of_birth, gender) AS _person")
+        return visit_fact(self._checked.visits_inheriting(person), self._checked.settings)
+
+    def _results(self) -> DataFrame:
+        """The caller's join to valid visits applies the last rule, so visits are judged once."""
+        return self._checked.sound_results().select(*LABS.columns)
 
 
 def stored_star(spark: SparkSession, output_dir: str) -> Star:
     """The tables that a run wrote to `output_dir`, with the changes merged into them since."""
+    widen_shuffles(spark, files.stored_bytes(spark, f"{output_dir}/{CURATED}"))
     return Star(lambda name: stored_table(spark, output_dir, name).read())
 
 
@@ -147,3 +169,17 @@ def open_star(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
     if files.exists(spark, f"{folder}/{CURATED}"):
         return stored_star(spark, folder)
     return PlannedStar(validation.validate(spark, folder, settings))
+
+
+def computed_star(
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = DEFAULTS,
+    names: Iterable[str] = TABLE_KEYS,
+) -> Star:
+    """Like `open_star`, for jobs that read many tables: raw extracts are validated only once."""
+    if files.exists(spark, f"{folder}/{CURATED}"):
+        return stored_star(spark, folder)
+    with validation.validate(spark, folder, settings).cached() as checked:
+        tables = write_tables(spark, PlannedStar(checked).tables(names), scratch_dir(spark, "star"))
+    return Star(tables.__getitem__)

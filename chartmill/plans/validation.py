@@ -7,7 +7,7 @@ an ERROR cascades from a visit to its labs. A visit of an unknown patient is no
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,7 @@ from chartmill.operators import rules
 from chartmill.operators.rules import ERROR, WARN, Rule, Verdicts, apply_rules
 from chartmill.plans import cleaning
 from chartmill.plans.settings import DEFAULTS, RunSettings
+from chartmill.scratch import cached
 from chartmill.sources.extracts import Extracts, read_extracts
 
 NULL_VIOLATION = "NULL_VIOLATION"
@@ -73,15 +74,26 @@ def visit_rules(births: DataFrame, codes: DataFrame, scope: Sequence[str] = ())
     ]
 
 
-def lab_rules(visits: DataFrame, scope: Sequence[str] = ()) -> list[Rule]:
-    """The rules for standardised labs. Each lab inherits the columns of its row in `visits`."""
+def result_rules(scope: Sequence[str] = (), *, collapse: bool = False) -> list[Rule]:
+    """The rules that standardised labs must pass whatever their visit.
+
+    With `collapse` they are cheaper to apply, but give no quarantine.
+    """
+    unique = rules.unique_collapsing if collapse else rules.unique
     return [
         rules.not_null(NULL_VIOLATION, LAB_ESSENTIALS),
-        rules.unique(DUPLICATE_RECORD, [*scope, "visit_id", "test_name"]),
-        rules.has_parent(ORPHAN_VISIT_ID, visits, [*scope, "visit_id"]),
+        unique(DUPLICATE_RECORD, [*scope, "visit_id", "test_name"]),
     ]
 
 
+def lab_rules(
+    visits: DataFrame, scope: Sequence[str] = (), *, collapse: bool = False
+) -> list[Rule]:
+    """All rules for standardised labs. Each lab inherits the columns of its row in `visits`."""
+    has_visit = rules.has_parent(ORPHAN_VISIT_ID, visits, [*scope, "visit_id"])
+    return [*result_rules(scope, collapse=collapse), has_visit]
+
+
 def valid_visits(visits: Verdicts) -> DataFrame:
     """The visits that failed no ERROR rule, with `icd_code` normalised."""
     return visits.kept().withColumn("icd_code", F.col("normal_code")).drop("normal_code")
@@ -122,6 +134,7 @@ class Validation:
         self.extracts = extracts
         self.settings = settings
         self.scope = tuple(scope)
+        self._is_cached = False
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -138,22 +151,26 @@ class Validation:
     @cached_property
     def visits(self) -> Verdicts:
         """The verdicts on the visits."""
-        rows = cleaning.standardize_visits(self.extracts.visits, self.settings)
-        return apply_rules(rows, visit_rules(self.births(), self.codes, self.scope))
+        return self.visits_inheriting()
 
     @cached_property
     def labs(self) -> Verdicts:
         """The verdicts on the labs. `_patient` is the curated patient key of the lab's visit."""
-        return self.labs_inheriting()
+        return self._judge_labs(collapse=False)
 
-    def labs_inheriting(self, *columns: str) -> Verdicts:
-        """The verdicts on the labs, each of which also takes these `columns` of its valid visit."""
-        rows = cleaning.standardize_labs(self.extracts.labs, self.settings).drop(*columns)
-        patient = "_patient_hash" if self.settings.hash_ids else "patient_id"
-        visits = valid_visits(self.visits).selectExpr(
-            *self.scope, "visit_id", f"{patient} AS _patient", *columns
-        )
-        return apply_rules(rows, lab_rules(visits, self.scope))
+    def labs_in_brief(self) -> Verdicts:
+        """The verdicts on the labs in the cheapest form that gives the kept rows and the counts."""
+        return self.labs if self._is_cached else self._judge_labs(collapse=True)
+
+    def sound_results(self) -> DataFrame:
+        """The labs that are valid if their visit is."""
+        rows = cleaning.standardize_labs(self.extracts.labs, self.settings)
+        return apply_rules(rows, result_rules(self.scope, collapse=True)).kept()
+
+    def visits_inheriting(self, *columns: Column) -> Verdicts:
+        """The verdicts on the visits, each of which also takes `columns` of its valid patient."""
+        rows = cleaning.standardize_visits(self.extracts.visits, self.settings)
+        return apply_rules(rows, visit_rules(self.births(*columns), self.codes, self.scope))
 
     def births(self, *extra: Column) -> DataFrame:
         """What visits need of each valid patient: `_born_at`, `_patient_hash` and any `extra`."""
@@ -165,15 +182,12 @@ class Validation:
             *extra,
         )
 
-    def verdicts(self) -> dict[str, Verdicts]:
-        """The verdicts by entity name, parents first."""
-        return {"patients": self.patients, "visits": self.visits, "labs": self.labs}
-
     def summary(self) -> DataFrame:
         """The rows that each of the ten rules saw and failed, for each scope that has rows."""
+        judged = {"patients": self.patients, "visits": self.visits, "labs": self.labs_in_brief()}
         counts = (
             verdicts.counts(self.scope).withColumn("entity", F.lit(entity))
-            for entity, verdicts in self.verdicts().items()
+            for entity, verdicts in judged.items()
         )
         order = sql_strings(f"{entity} {rule}" for entity, rule, _ in STANDARD_RULES)
         return reduce(DataFrame.union, counts).selectExpr(
@@ -189,10 +203,18 @@ class Validation:
     @contextmanager
     def cached(self) -> Iterator[Validation]:
         """Judge each row only once, however many outputs are written within the block."""
-        with ExitStack() as caches:
-            for verdicts in self.verdicts().values():
-                caches.enter_context(verdicts.cached())
-            yield self
+        with cached(self.patients.rows, self.visits.rows, self.labs.rows):
+            self._is_cached = True
+            try:
+                yield self
+            finally:
+                self._is_cached = False
+
+    def _judge_labs(self, collapse: bool) -> Verdicts:
+        rows = cleaning.standardize_labs(self.extracts.labs, self.settings)
+        patient = "_patient_hash" if self.settings.hash_ids else "patient_id"
+        visits = self.visits.kept().selectExpr(*self.scope, "visit_id", f"{patient} AS _patient")
+        return apply_rules(rows, lab_rules(visits, self.scope, collapse=collapse))
 
 
 def validate(spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS) -> Validation:

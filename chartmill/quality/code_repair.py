@@ -16,8 +16,8 @@ def invalid_code_candidates(spark: SparkSession, folder: str) -> DataFrame:
     A code that differs only by a dot is best, then the one used most, then the smallest.
     """
     star = open_star(spark, folder)
-    mentions = star.fact_visit.selectExpr("icd_code", "1 AS visits", "NOT icd_valid_flag AS invalid")
-    mentions = mentions.unionByName(
+    used = star.fact_visit.selectExpr("icd_code", "1 AS visits", "NOT icd_valid_flag AS invalid")
+    mentions = used.unionByName(
         star.dim_icd.selectExpr("icd_code", "0 AS visits", "true AS listed"),
         allowMissingColumns=True,
     )

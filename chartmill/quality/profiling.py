@@ -13,12 +13,12 @@ from chartmill.functions.text import normalize_code, null_if_missing, sql_string
 from chartmill.layout import LABS, PATIENTS, VISITS
 from chartmill.operators.columns import missing_to_null, quoted
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.sources.extracts import read_extracts
+from chartmill.sources.extracts import Extracts, read_extracts
 
 # Per entity, the column that names a record and the type that other columns should have.
 TYPED_COLUMNS = {
-    "patients": ("patient_id", {"date_of_birth": "date"}),
-    "visits": (
+    PATIENTS: ("patient_id", {"date_of_birth": "date"}),
+    VISITS: (
         "visit_id",
         {"visit_date": "date", "follow_up_date": "date", "billable_amount": "number"},
     ),
@@ -27,31 +27,40 @@ KEY_COLUMNS = {VISITS: ("patient_id", "provider_id", "icd_code"), LABS: ("visit_
 
 # A sketch of this many counters miscounts a value by less than 0.05% of its column's rows.
 _SKETCH_COUNTERS = 6000
+# The sketches of this many tasks are merged first, so that no task merges those of a whole table.
+_SKETCHES_PER_MERGE = 1000
 
 
 def datatype_check(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """List the values that are present but not of their type, which cleaning turns into nulls."""
-    extracts = read_extracts(spark, input_dir)
-    cells = []
-    for entity, (record_id, types) in TYPED_COLUMNS.items():
-        rows = missing_to_null(getattr(extracts, entity))
-        checks = ", ".join(
-            f"struct('{name}' AS column_name, '{kind}' AS expected_type, {name} AS raw_value)"
-            for name, kind in types.items()
-            if name in rows.columns
-        )
-        cells.append(
-            rows.selectExpr(
-                f"'{entity}' AS entity", f"{record_id} AS record_id", f"inline(array({checks}))"
-            )
-        )
     value = F.col("raw_value")
     unparsable = F.when(
         F.col("expected_type") == "date", parse_timestamp(value, settings.date_formats).isNull()
     ).otherwise(parse_number(value).isNull())
-    return reduce(DataFrame.union, cells).where(value.isNotNull() & unparsable)
+    return _typed_cells(read_extracts(spark, input_dir)).where(unparsable)
+
+
+def date_format_profile(
+    spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """Count the ways in which each date column is written, to show the formats that runs lack.
+
+    A `shape` has 9 for each digit and `a` for each run of letters, as in `99 a 9999`. A shape with
+    no `parsed_rows` calls for a new date format; one with only some holds impossible dates.
+    """
+    value = F.col("raw_value")
+    shape = F.regexp_replace(F.translate(value, "012345678", "9" * 9), r"\p{L}+", "a")
+    return (
+        _typed_cells(read_extracts(spark, input_dir))
+        .where("expected_type = 'date'")
+        .groupBy("entity", "column_name", shape.alias("shape"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count(parse_timestamp(value, settings.date_formats)).alias("parsed_rows"),
+        )
+    )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -64,6 +73,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     # One null counted zero times gives each column of an empty table its row.
     nothing = rows.sparkSession.sql(f"SELECT explode(array({sql_strings(names)})), NULL, 0L")
     present = F.col("present")
+    padded = strip(present) != present
     spellings = (
         values.union(nothing)
         .withColumn("present", null_if_missing(F.col("value")))
@@ -72,7 +82,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.expr("sum(count) AS row_count"),
             F.expr("sum(IF(value IS NULL, count, 0)) AS null_rows"),
             F.expr("sum(IF(value IS NOT NULL AND present IS NULL, count, 0)) AS token_rows"),
-            F.sum(F.when(strip(present) != present, F.col("count")).otherwise(0)).alias("padded_rows"),
+            F.sum(F.when(padded, F.col("count")).otherwise(0)).alias("padded_rows"),
             F.expr("count(present) AS distinct_values"),
             F.expr("max(length(present)) AS max_length"),
         )
@@ -89,9 +99,7 @@ def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every text column of the patient, visit and lab extracts."""
     extracts = read_extracts(spark, input_dir)
     profiles = (
-        profile_columns(getattr(extracts, entity.name)).selectExpr(
-            f"'{entity.table}' AS table_name", "*"
-        )
+        profile_columns(extracts.table(entity)).selectExpr(f"'{entity.table}' AS table_name", "*")
         for entity in (PATIENTS, VISITS, LABS)
     )
     return reduce(DataFrame.union, profiles)
@@ -105,19 +113,27 @@ def frequent_keys(spark: SparkSession, input_dir: str, min_share: float = 0.0075
     """
     extracts = read_extracts(spark, input_dir)
     cells = (
-        _cells(missing_to_null(getattr(extracts, entity.name)), names).selectExpr(
+        _cells(missing_to_null(extracts.table(entity)), names).selectExpr(
             f"'{entity.table}' AS table_name", "*"
         )
         for entity, names in KEY_COLUMNS.items()
     )
     places = int(1 / min_share) + 1
+    counters = max(_SKETCH_COUNTERS, 10 * places)
+    merged = f"approx_top_k_combine(sketch, {counters})"
     return (
         reduce(DataFrame.union, cells)
         .where("value IS NOT NULL")
+        .withColumn("part", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+        .groupBy("table_name", "column_name", "part")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"),
+            F.expr("count(*) AS n"),
+        )
         .groupBy("table_name", "column_name")
         .agg(
-            F.expr(f"approx_top_k(value, {places}, {max(_SKETCH_COUNTERS, 10 * places)}) AS top"),
-            F.expr("count(*) AS present_rows"),
+            F.expr(f"approx_top_k_estimate({merged}, {places}) AS top"),
+            F.expr("sum(n) AS present_rows"),
         )
         .selectExpr(
             "table_name", "column_name", "inline(top) AS (key_value, approx_rows)", "present_rows"
@@ -126,6 +142,21 @@ def frequent_keys(spark: SparkSession, input_dir: str, min_share: float = 0.0075
     )
 
 
+def _typed_cells(extracts: Extracts) -> DataFrame:
+    """One row per value that is present in a column which should not be mere text."""
+    cells = []
+    for entity, (record_id, types) in TYPED_COLUMNS.items():
+        rows = missing_to_null(extracts.table(entity))
+        checks = ", ".join(
+            f"struct('{name}' AS column_name, '{kind}' AS expected_type, {name} AS raw_value)"
+            for name, kind in types.items()
+            if name in rows.columns
+        )
+        record = (f"'{entity.name}' AS entity", f"{record_id} AS record_id")
+        cells.append(rows.selectExpr(*record, f"inline(array({checks}))"))
+    return reduce(DataFrame.union, cells).where("raw_value IS NOT NULL")
+
+
 def _cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row with `column_name` and `value` per row and named column."""
     return rows.unpivot([], [quoted(name) for name in names], "column_name", "value")

@@ -124,9 +124,9 @@ def quarantine_review_sample(spark: SparkSession, folder: str, size: int = 25) -
 
 
 def _removal_causes(star: Star, entity: str) -> DataFrame:
-    """Per removed id, its `removed_rows` and, as `cause`, the latest rule that one of them failed."""
+    """Per removed id, its `removed_rows` and, as `cause`, the latest rule that one failed."""
     order = sql_strings(rule for owner, rule, _ in validation.STANDARD_RULES if owner == entity)
-    latest = f"element_at(array({order}), int(max(array_position(array({order}), quarantine_rule))))"
+    latest = f"get(array({order}), int(max(array_position(array({order}), quarantine_rule))) - 1)"
     return (
         star.table(f"{entity}_quarantine")
         .where(F.col("severity") == ERROR)

@@ -14,7 +14,7 @@ from chartmill.operators.rules import WARN, Rule, apply_rules, not_after, not_nu
 from chartmill.parallel import run_together
 from chartmill.plans import cleaning, validation
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import cached, output_or_scratch
 from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity
 
@@ -42,10 +42,11 @@ def custom_rule_chain(
 
     The kept rows, the quarantine and each rule's count are stored under `custom_rules`.
     """
-    folder = f"{output_dir or scratch_dir(spark, 'run')}/custom_rules"
+    folder = f"{output_or_scratch(spark, output_dir)}/custom_rules"
     visits = cleaning.standardize_visits(read_entity(spark, input_dir, VISITS), settings)
     chain = scheduling_rules(settings) if rules is None else rules
-    with apply_rules(visits, chain).cached() as verdicts:
+    verdicts = apply_rules(visits, chain)
+    with cached(verdicts.rows):
         quarantine, _, _ = run_together(
             spark,
             lambda: write_table(verdicts.quarantined(), f"{folder}/quarantine"),
@@ -60,15 +61,17 @@ def independent_rule_report(
 ) -> DataFrame:
     """Count rows by all the rules they fail, to show the defects that a first failure hides."""
     checked = validation.validate(spark, input_dir, settings)
-    outcomes = []
-    for entity, ordered in checked.verdicts().items():
-        verdicts = apply_rules(ordered.source, ordered.rules, independent=True)
-        names = (F.when(verdicts.failed(rule.name), rule.name) for rule in verdicts.rules)
-        failed = F.concat_ws("+", *names).alias("failed")
-        outcomes.append(verdicts.rows.select(F.lit(entity).alias("entity"), failed))
-    counted = reduce(DataFrame.union, outcomes).groupBy("entity", "failed").count()
-    return counted.selectExpr(
-        "entity", "IF(failed = '', 'NONE', failed) AS failed_rules", "count AS row_count"
+    ordered = {"patients": checked.patients, "visits": checked.visits, "labs": checked.labs}
+    counts = (
+        apply_rules(verdicts.source, verdicts.rules, independent=True)
+        .combinations()
+        .withColumn("entity", F.lit(entity))
+        for entity, verdicts in ordered.items()
+    )
+    return reduce(DataFrame.union, counts).selectExpr(
+        "entity",
+        "IF(size(failed_rules) = 0, 'NONE', array_join(failed_rules, '+')) AS failed_rules",
+        "row_count",
     )
 
 
@@ -83,11 +86,12 @@ def site_quality_scorecard(
         "before_birth_rows": validation.VISIT_BEFORE_DOB,
         "invalid_code_rows": validation.INVALID_ICD_CODE,
     }
+    errors = F.col("null_rows") + F.col("duplicate_rows") + F.col("before_birth_rows")
     return (
         visits.rows.groupBy("location", F.expr("trunc(received_at, 'month') AS received_month"))
         .agg(
             F.count("*").alias("row_count"),
             *(F.count_if(visits.failed(rule)).alias(name) for name, rule in counted.items()),
         )
-        .selectExpr("*", "(null_rows + duplicate_rows + before_birth_rows) / row_count AS error_rate")
+        .withColumn("error_rate", errors / F.col("row_count"))
     )

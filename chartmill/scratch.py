@@ -1,18 +1,45 @@
-"""Intermediate tables, kept in shared storage so that they outlive any executor."""
+"""Intermediate results that several steps share, kept so that they survive a lost executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill import files
 from chartmill.session import is_local
 
+_OPEN_SPACE = "spark.chartmill.scratchSpace"
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a new, unused folder below the one that `spark.checkpoint.dir` names."""
-    return f"{_shared_root(spark).rstrip('/')}/chartmill/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_OPEN_SPACE, "") or f"{_shared_root(spark).rstrip('/')}/chartmill"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's output folder or, for a trial without one, a new scratch folder."""
+    return output_dir or scratch_dir(spark, "run")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's scratch tables in a new folder, and remove it when the block ends.
+
+    Scratch tables can be large and can hold unmasked records. A job's result may still read from
+    them, so it must be used within the block.
+    """
+    outer = spark.conf.get(_OPEN_SPACE, "")
+    with files.temporary_folder(spark, _shared_root(spark)) as folder:
+        spark.conf.set(_OPEN_SPACE, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_SPACE, outer)
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -27,6 +54,23 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(*chain: DataFrame) -> Iterator[None]:
+    """Compute a chain of frames, each built on the one before, once for all uses within the block.
+
+    The caches are filled on entry, or else outputs written side by side would each compute them.
+    They keep their lineage, so partitions lost with an executor are recomputed.
+    """
+    try:
+        for rows in chain:
+            rows.persist()
+        chain[-1].count()
+        yield
+    finally:
+        for rows in reversed(chain):
+            rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

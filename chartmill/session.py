@@ -1,4 +1,4 @@
-"""The Spark settings that the jobs rely on."""
+"""The Spark settings that the jobs rely on. Whatever a session's owner has set is left alone."""
 
 from __future__ import annotations
 
@@ -18,24 +18,40 @@ STARTUP_SETTINGS = {
 RUNTIME_SETTINGS = {
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress well, so its partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Both limits are compared with measured shuffle sizes. Larger sides are sorted and merged.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A cache is read a few times and dropped; encoding its text would triple the cost of filling it.
+    # A cache is read a few times and dropped; encoding its text would triple its cost.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
-# The streams remember every key they have seen, which outgrows an executor's heap.
+# On one machine a table of a few megabytes should still keep every core busy.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+}
+
 CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # The streams remember every key they have seen, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Stored bytes grow about tenfold as rows in memory, so this keeps a task to some hundred megabytes.
+STORED_BYTES_PER_PARTITION = 32 * 2**20
+# Beyond this, tracking the shuffle's blocks costs more than letting tasks spill.
+MAX_SHUFFLE_PARTITIONS = 2**17
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWN_INITIAL_PARTITIONS = "spark.chartmill.initialPartitionNum"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,16 +66,36 @@ def build_session(
 
 
 def apply_runtime_settings(spark: SparkSession) -> None:
-    """Give the session the library's defaults, leaving alone whatever its owner has set."""
+    """Give the session the library's defaults."""
     if is_local(spark):
-        extra = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = str(spark.sparkContext.defaultParallelism)
+        extra = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores}
     else:
         extra = CLUSTER_SETTINGS
-    for name, value in {**RUNTIME_SETTINGS, **extra}.items():
+    for name, value in (RUNTIME_SETTINGS | extra).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Let shuffles start with enough partitions for a table of this size.
+
+    The number only ever grows. Adaptive execution merges the partitions of smaller shuffles again.
+    """
+    if spark.conf.get(_INITIAL_PARTITIONS, None) != spark.conf.get(_OWN_INITIAL_PARTITIONS, None):
+        return
+    needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+        spark.conf.set(_OWN_INITIAL_PARTITIONS, needed)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

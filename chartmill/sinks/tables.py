@@ -12,7 +12,6 @@ from chartmill import files
 from chartmill.layout import TABLE_KEYS, table_path
 from chartmill.operators.joins import lookup
 from chartmill.parallel import run_together
-from chartmill.scratch import materialize
 from chartmill.session import apply_runtime_settings
 
 # Whatever the cluster's defaults, a write replaces all partitions and marks its success.
@@ -45,8 +44,8 @@ class KeyedTable:
 
     The folder holds an ordinary Parquet snapshot. Each `merge` adds a numbered set of changes under
     `_changes`, which counts once its write has succeeded, so a failed merge leaves the table as it
-    was. `read` applies the changes. Plain Parquet readers see the snapshot alone until `compact`
-    folds the changes into it. A table has one writer at a time.
+    was. `read` applies the changes. Plain Parquet readers see the snapshot alone; `compact_to`
+    writes the current rows for them. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
@@ -64,19 +63,31 @@ class KeyedTable:
         """The rows as of the last full write, without the changes since."""
         return self.spark.read.parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the last write that named it."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows: for each key, those of the last write that named it.
+
+        With `among`, a table of some key columns, only the rows with those values are worked out.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return lookup(rows, among, among.columns, "left_semi", nulls_match=True)
+
         changes = self._changes()
         if changes is None:
-            return self.snapshot()
-        if not self._is_complete(self.path):
-            return self._current(changes, changes)
-        return self._current(self.snapshot().unionByName(changes, True), changes)
+            return wanted(self.snapshot())
+        rows = changes = wanted(changes)
+        if self._is_complete(self.path):
+            rows = wanted(self.snapshot()).unionByName(changes, allowMissingColumns=True)
+        return self._current(rows, changes)
 
     def changed(self) -> DataFrame:
         """Those of the current rows that a merge has written since the snapshot."""
         changes = self._changes()
-        return self.snapshot().where("false") if changes is None else self._current(changes, changes)
+        if changes is None:
+            return self.snapshot().where("false")
+        return self._current(changes, changes)
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """In one step, remove the stored rows with a key in `rows` or `delete`, and add `rows`.
@@ -92,17 +103,19 @@ class KeyedTable:
     def consolidate(self, beyond: int = 32) -> None:
         """Once there are more than `beyond` change sets, add one that takes the place of them all.
 
-        This keeps reading quick for a table that is merged into all the time. Unlike `compact` it
-        removes nothing, so it is as safe as a merge.
+        This keeps reading quick for a table that is merged into all the time. It removes nothing,
+        so it is as safe as a merge.
         """
         if len(self._change_sets()) > beyond:
             changes = self._changes()
             self._add_change_set(self._latest(changes, changes), _CONSOLIDATED)
 
-    def compact(self) -> None:
-        """Fold the changes into the snapshot. Nothing else may use the table meanwhile."""
-        if self._change_sets():
-            write_table(materialize(self.read(), "compacted"), self.path)
+    def compact_to(self, path: str) -> KeyedTable:
+        """Write the current rows as a table without changes. This one stays as it is."""
+        if files.overlap(self.spark, self.path, path):
+            raise ValueError("The compacted table needs a folder of its own.")
+        write_table(self.read(), path)
+        return KeyedTable(self.spark, path, self.key)
 
     def _current(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return self._latest(rows.where("_deleted IS NOT true"), changes).drop("_deleted")

@@ -2,33 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill import files
-from chartmill.layout import ENTITIES, Entity, accepted_names
+from chartmill.layout import ICD, LABS, PATIENTS, VISITS, Entity, accepted_names
 from chartmill.operators.columns import first_column, normalize_headers
-from chartmill.parallel import run_together
-from chartmill.session import apply_runtime_settings
+from chartmill.session import apply_runtime_settings, widen_shuffles
 
 
-@dataclass(frozen=True)
 class Extracts:
-    """The four source tables, with normalised headers and the values as delivered."""
+    """The four source tables, with normalised headers and the values as delivered.
 
-    patients: DataFrame
-    visits: DataFrame
-    labs: DataFrame
-    icd: DataFrame
+    Each is opened when it is first used, so a job needs only the tables that it reads.
+    """
+
+    def __init__(self, open_table: Callable[[Entity], DataFrame]) -> None:
+        self.table = cache(open_table)
+
+    @property
+    def patients(self) -> DataFrame:
+        """The patient sheet."""
+        return self.table(PATIENTS)
+
+    @property
+    def visits(self) -> DataFrame:
+        """The encounters."""
+        return self.table(VISITS)
+
+    @property
+    def labs(self) -> DataFrame:
+        """The lab results."""
+        return self.table(LABS)
+
+    @property
+    def icd(self) -> DataFrame:
+        """The list of diagnosis codes."""
+        return self.table(ICD)
 
 
 def read_extracts(spark: SparkSession, input_dir: str) -> Extracts:
-    """Open all four source tables, failing at once if one lacks a required column."""
-    readers = (partial(read_entity, spark, input_dir, entity) for entity in ENTITIES)
-    return Extracts(*run_together(spark, *readers))
+    """The source tables in `input_dir`. Opening one fails if it lacks a required column."""
+    return Extracts(partial(read_entity, spark, input_dir))
 
 
 def read_entity(
@@ -56,11 +74,11 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     CSV values may hold line breaks, so a CSV file is not split: deliver large tables in many files.
     """
     apply_runtime_settings(spark)
-    stem = f"{input_dir}/{table}"
-    if not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv"):
-        rows = spark.read.csv(
-            f"{stem}.csv", header=True, escape='"', multiLine=True, enforceSchema=False
-        )
+    path, csv_path = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}.csv"
+    if not files.exists(spark, path) and files.exists(spark, csv_path):
+        path = csv_path
+        rows = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
     else:
-        rows = spark.read.parquet(f"{stem}.parquet")
+        rows = spark.read.parquet(path)
+    widen_shuffles(spark, files.stored_bytes(spark, path))
     return normalize_headers(rows, table)

@@ -16,7 +16,7 @@ from chartmill import files
 from chartmill.functions.text import sql_strings
 from chartmill.layout import ENTITIES, Entity
 from chartmill.scratch import materialize
-from chartmill.session import apply_runtime_settings
+from chartmill.session import apply_runtime_settings, shuffle_partitions, widen_shuffles
 from chartmill.sources import sheets, xlsx
 from chartmill.sources.extracts import Extracts, read_input
 
@@ -50,6 +50,7 @@ def read_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
     if files.exists(spark, f"{input_dir}/workbooks.parquet"):
         return read_input(spark, input_dir, "workbooks")
     apply_runtime_settings(spark)
+    widen_shuffles(spark, files.stored_bytes(spark, input_dir))
     loose = spark.read.load(
         input_dir, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True
     )
@@ -101,9 +102,7 @@ def unpack(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     # Decoding costs far more than moving the bytes, so the files are first dealt out evenly.
     spark = workbooks.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     dealt = workbooks.select("workbook_id", "file_name", "file_bytes")
     decoded = dealt.repartition(tasks, "workbook_id").mapInArrow(decode, from_arrow_schema(schema))
     unpacked = materialize(decoded, "unpacked")
@@ -153,7 +152,7 @@ class Intake:
     def extracts(self, *origin: str) -> Extracts:
         """The records as the four source tables, keeping the `origin` columns of `records`."""
         records = materialize(self.records().select("entity", "field_values", *origin), "records")
-        return Extracts(*(entity_table(records, entity, *origin) for entity in ENTITIES))
+        return Extracts(lambda entity: entity_table(records, entity, *origin))
 
 
 def entity_table(records: DataFrame, entity: Entity, *origin: str) -> DataFrame:

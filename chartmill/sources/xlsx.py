@@ -1,4 +1,4 @@
-"""Read the cell texts of one XLSX file. This runs inside tasks and imports nothing of the package."""
+"""Read the cell texts of one XLSX file. This runs in tasks and imports nothing of the package."""
 
 from __future__ import annotations
 
@@ -30,6 +30,8 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _MAX_COLUMNS = 16384
 
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+# How a text stands for a character that XML cannot carry.
+_CHARACTER_CODE = re.compile(r"_x((?i:00[01][0-9A-F]|005F|FFF[EF]))_")
 
 SheetRow = tuple[int, list[str | None]]
 
@@ -121,12 +123,16 @@ class Workbook:
 def _rich_text(item: Element) -> str:
     """A string's text with its formatted runs joined and its phonetic hints left out."""
     return "".join(
-        (child.text or "") if child.tag.endswith("}t") else _rich_text(child)
+        _decode(child.text or "") if child.tag.endswith("}t") else _rich_text(child)
         for child in item
         if child.tag.endswith(("}t", "}r"))
     )
 
 
+def _decode(text: str) -> str:
+    return _CHARACTER_CODE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+
+
 def _date_styles(styles: Element) -> set[str]:
     """The positions of the cell styles whose number format shows a date or time."""
     shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)

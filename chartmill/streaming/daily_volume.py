@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.layout import VISITS
 from chartmill.plans.cleaning import standardize_visits
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 from chartmill.streaming import feeds
@@ -66,7 +66,7 @@ def stream_daily_volume(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the visit extract through the counting stream and return the final counts."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     landing_dir = f"{output_dir}/landing/visits"
     feeds.replay(
         {landing_dir: read_entity(spark, input_dir, VISITS)},

@@ -3,7 +3,8 @@
 A watermarked stream join would drop the rows of a feed that falls behind, hold back the last
 week's unmatched labs, and keep a catch-all visit's labs in one state partition. Instead both feeds
 are journalled by month, and each batch is joined to the part of the journal within a week of it.
-A lab without a visit is published at once as unmatched, and withdrawn if its visit follows.
+Results are only appended. A lab without a visit is published at once as unmatched, and readers
+pass over that row once a later batch has matched the lab.
 """
 
 from __future__ import annotations
@@ -12,25 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartmill.layout import LABS, VISITS
+from chartmill.layout import LABS, VISITS, table_path
 from chartmill.operators.columns import missing_to_null
 from chartmill.operators.joins import lookup
 from chartmill.plans.cleaning import standardize_labs
-from chartmill.scratch import scratch_dir
-from chartmill.sinks.tables import KeyedTable, stored_table, write_table
+from chartmill.scratch import output_or_scratch
+from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity
 from chartmill.streaming import feeds
 
 MATCH_WINDOW_DAYS = 7
-BATCH_COLUMNS = ("lab_batch", "visit_batch")
 
 _WINDOW = f"INTERVAL {MATCH_WINDOW_DAYS * 24} HOURS"
+_RESULTS = "lab_visit_matches"
+_RESULT_SCHEMA = """visit_id string, test_name string, test_value string,
+    lab_received_at timestamp_ntz, provider_id string, visit_received_at timestamp_ntz,
+    matched boolean, belated boolean"""
 
 
-def match_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stream's results, with the batches in which each lab and its visit, if any, arrived."""
-    key = ["visit_id", "lab_received_at", *BATCH_COLUMNS]
-    return stored_table(spark, output_dir, "lab_visit_matches", key)
+def read_matches(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stream's results so far: each matching pair, and each lab that is still without one."""
+    results = spark.read.schema(_RESULT_SCHEMA).parquet(table_path(output_dir, _RESULTS))
+    lab = ["visit_id", "lab_received_at"]
+    matched_since = results.where("belated").select(*lab).distinct()
+    waiting = lookup(results.where("NOT matched"), matched_since, lab, "left_anti")
+    return results.where("matched").union(waiting).drop("belated", "batch")
 
 
 def match_labs(labs: DataFrame, visits: DataFrame, how: str = "left") -> DataFrame:
@@ -45,7 +52,6 @@ def match_labs(labs: DataFrame, visits: DataFrame, how: str = "left") -> DataFra
         "test_name",
         "test_value",
         "received_at AS lab_received_at",
-        "batch AS lab_batch",
         f"{fortnight('received_at')} AS period",
     )
     first, last = (fortnight(f"received_at {sign} {_WINDOW}") for sign in "-+")
@@ -53,7 +59,6 @@ def match_labs(labs: DataFrame, visits: DataFrame, how: str = "left") -> DataFra
         "visit_id",
         "provider_id",
         "received_at AS visit_received_at",
-        "batch AS visit_batch",
         f"explode(sequence({first}, {last})) AS period",
     )
     near = F.expr(f"abs(lab_received_at - visit_received_at) <= {_WINDOW}")
@@ -64,7 +69,7 @@ def start_lab_matching(
     spark: SparkSession, labs_dir: str, visits_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Start matching the labs that land in `labs_dir` to the visits that land in `visits_dir`."""
-    results = match_table(spark, output_dir)
+    results_dir = table_path(output_dir, _RESULTS)
     journal_dir = f"{output_dir}/journals/lab_matching"
     labs = standardize_labs(feeds.read_feed(spark, labs_dir, feeds.LAB_FEED))
     visits = missing_to_null(feeds.read_feed(spark, visits_dir, feeds.VISIT_FEED))
@@ -86,10 +91,10 @@ def start_lab_matching(
         of_old_labs = match_labs(
             nearby.where(f"is_lab AND batch < {batch_id}"), new.where("NOT is_lab"), "inner"
         )
-        results.merge(
-            of_new_labs.union(of_old_labs).withColumn("matched", F.isnotnull("visit_batch")),
-            delete=of_old_labs.withColumn("visit_batch", F.lit(None).cast("bigint")),
-        )
+        results = of_new_labs.selectExpr(
+            "*", "visit_received_at IS NOT NULL AS matched", "false AS belated"
+        ).union(of_old_labs.selectExpr("*", "true", "true"))
+        write_table(results, f"{results_dir}/batch={batch_id}")
 
     return feeds.start_stream(arrivals, publish, f"{output_dir}/checkpoints/lab_matching", every)
 
@@ -98,7 +103,7 @@ def stream_lab_visit_match(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay both extracts through the stream; return each matching pair and each lone lab."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     labs_dir, visits_dir = f"{output_dir}/landing/labs", f"{output_dir}/landing/visits"
     feeds.replay(
         {
@@ -108,11 +113,11 @@ def stream_lab_visit_match(
         feeds.day_received(),
         lambda: start_lab_matching(spark, labs_dir, visits_dir, output_dir),
     )
-    return match_table(spark, output_dir).read().drop(*BATCH_COLUMNS)
+    return read_matches(spark, output_dir)
 
 
 def _within_window_of(journal: DataFrame, new: DataFrame) -> DataFrame:
-    """The journal rows that could match a new one, as a filter that prunes months and row groups."""
+    """The journal rows that could match a new one, as a filter that skips the other months."""
     first, last = new.selectExpr(
         f"string(min(received_at) - {_WINDOW})", f"string(max(received_at) + {_WINDOW})"
     ).first()

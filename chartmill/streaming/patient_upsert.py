@@ -15,7 +15,7 @@ from chartmill.layout import PATIENTS
 from chartmill.plans.cleaning import standardize_patients
 from chartmill.plans.star import patient_attributes
 from chartmill.plans.validation import PATIENT_ESSENTIALS
-from chartmill.scratch import materialize, scratch_dir
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 from chartmill.streaming import feeds
@@ -51,8 +51,7 @@ def start_patient_upsert(
         sightings.merge(touched.where("valid").drop("valid"), delete=touched.where("NOT valid"))
         sightings.consolidate()
         latest = (
-            sightings.read()
-            .join(touched, "patient_id_hash", "left_semi")
+            sightings.read(among=touched.select("patient_id_hash"))
             .groupBy("patient_id_hash")
             .agg(F.expr("max_by(struct(*), extract_date) AS latest"))
         )
@@ -65,7 +64,7 @@ def stream_patient_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay `patient_extracts` through the stream in stored order, and return the final table."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     landing_dir = f"{output_dir}/landing/patients"
     feeds.replay(
         {landing_dir: read_entity(spark, input_dir, PATIENTS, "patient_extracts")},

@@ -24,7 +24,7 @@ def add_to_totals(
         rows = rows.unionByName(totals.read())
     combined = rows.groupBy(*totals.key).agg(
         *((F.max if name in maxima else F.sum)(name).alias(name) for name in figures),
-        F.expr(f"bool_or(last_batch IS NULL) AND coalesce(max(last_batch), -1) < {batch_id} AS due"),
+        F.expr(f"bool_or(last_batch IS NULL) AND nvl(max(last_batch), -1) < {batch_id} AS due"),
     )
     totals.merge(combined.where("due").drop("due").selectExpr("*", f"{batch_id}L AS last_batch"))
     totals.consolidate()

@@ -19,7 +19,7 @@ from chartmill.plans.cleaning import standardize_visits
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import visit_fact
 from chartmill.plans.validation import DUPLICATE_RECORD, INVALID_ICD_CODE
-from chartmill.scratch import materialize, scratch_dir
+from chartmill.scratch import cached, materialize, output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table, write_table
 from chartmill.streaming import feeds
 
@@ -71,7 +71,8 @@ def start_visit_validation(
 
         repeats = not_listed(DUPLICATE_RECORD, repeated, ["visit_id"])
         rules = [repeats if rule.name == DUPLICATE_RECORD else rule for rule in standard_rules]
-        with apply_rules(rows.where(is_new).union(partners).drop("batch"), rules).cached() as judged:
+        judged = apply_rules(rows.where(is_new).union(partners).drop("batch"), rules)
+        with cached(judged.rows):
             run_together(
                 spark,
                 lambda: fact.merge(visit_fact(judged, settings).drop("arrival"), delete=reopened),
@@ -101,7 +102,7 @@ def stream_visit_validation(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Replay the visit extract through the validating stream and return each row's outcome."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     landing_dir = f"{output_dir}/landing/visits"
     checked = validation.validate(spark, input_dir, settings)
     births = materialize(checked.births(), "births")

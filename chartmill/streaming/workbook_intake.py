@@ -18,7 +18,7 @@ from chartmill.parallel import run_together
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import Validation
-from chartmill.scratch import scratch_dir
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table, write_table
 from chartmill.sources.workbooks import Intake, read_workbooks
 from chartmill.streaming import feeds
@@ -74,7 +74,7 @@ def stream_workbook_intake(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Replay the delivered workbooks through the stream and return the provider totals."""
-    output_dir = output_dir or scratch_dir(spark, "run")
+    output_dir = output_or_scratch(spark, output_dir)
     landing_dir = f"{output_dir}/landing/workbooks"
     feeds.replay(
         {landing_dir: read_workbooks(spark, input_dir)},

@@ -73,7 +73,8 @@ def visit(visit_id, patient_id="P1", visit_date="2024-01-10", **others) -> dict:
         "visit_status": "Completed",
         "received_at": RECEIVED,
     }
-    return usual | {"visit_id": visit_id, "patient_id": patient_id, "visit_date": visit_date} | others
+    given = {"visit_id": visit_id, "patient_id": patient_id, "visit_date": visit_date}
+    return usual | given | others
 
 
 def lab(visit_id, test_name="Glucose", test_value="95", received_at=RECEIVED) -> tuple:

@@ -59,7 +59,11 @@ class HostileTables:
                 for code in [*CODES[:2], *CODES[3:7], "D1", "SS1", None]
             ],
             "icd_changes": [
-                (self.dirty(CODES), self.dirty(["ADD", "RETIRE"], ["add"]), self.pick([*months, None]))
+                (
+                    self.dirty(CODES),
+                    self.dirty(["ADD", "RETIRE"], ["add"]),
+                    self.pick([*months, None]),
+                )
                 for _ in range(60)
             ],
             "patient_extracts": [
@@ -116,7 +120,7 @@ class HostileTables:
     def lab(self) -> tuple:
         """A lab row."""
         name = self.dirty(["glucose", "Glucose", "glucose ", "Flu A", "Eiweiß", "EIWEISS"], ["NAN"])
-        return (self.visit_id(), name, self.dirty(VALUES), self.received_at())
+        return (self.visit_id(), name, self.dirty(VALUES, ["400", "0.04"]), self.received_at())
 
     def visit_id(self) -> str | None:
         """An id from a pool small enough for twins, or the catch-all id."""
@@ -130,7 +134,8 @@ class HostileTables:
         """The sheet rows of one delivery."""
         rows = []
         for name in self.random.sample([*HEADERS, *(f"{name}\t" for name in HEADERS)], 4):
-            header = [self.dirty([c], [f" {c.upper()}", "gender", 'x"']) for c in HEADERS[name.strip()]]
+            columns = HEADERS[name.strip()]
+            header = [self.dirty([c], [f" {c.upper()}", "gender", 'x"']) for c in columns]
             pool = self.pick([CELLS[:2], CELLS[:3], CELLS[:9], CELLS])
             lines = [[], header] if self.random.random() < 0.9 else [[None, ""]]
             for _ in range(self.random.randrange(5)):

@@ -20,6 +20,7 @@ ROWS_WITHOUT_INPUT = {
     "batch_run_restart": 3,
     "column_profile": 19,
     "emr_batch_run": 10,
+    "star_integrity_check": 16,
     "validation_summary": 10,
     "validation_summary_compat": 10,
 }
@@ -37,7 +38,8 @@ def folders(tmp_path_factory, sample_dir) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The result of each selected case. Small jobs mostly wait, so several run at a time."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
 
         def start(name: str, kind: str) -> Future:

@@ -38,7 +38,8 @@ def finished(spark, tmp_path_factory) -> tuple[str, str]:
     input_dir = write_folder(tmp_path_factory.mktemp("in"), **tables)
     shuffled = {name: random.Random(0).sample(rows, len(rows)) for name, rows in tables.items()}
     output_dir = str(tmp_path_factory.mktemp("out"))
-    emr_batch_run(spark, write_folder(tmp_path_factory.mktemp("in"), **shuffled), output_dir, key=KEY)
+    shuffled_dir = write_folder(tmp_path_factory.mktemp("in"), **shuffled)
+    emr_batch_run(spark, shuffled_dir, output_dir, key=KEY)
     return input_dir, output_dir
 
 
@@ -73,7 +74,8 @@ def test_a_second_run_replaces_the_tables_and_adds_events(spark, tmp_path):
     emr_batch_run(spark, write_folder(tmp_path / "dirty", **EDGE_CASES), output_dir, key=KEY)
     first_events = rows_of(read_events(spark, output_dir))
 
-    sizes = emr_batch_run(spark, write_folder(tmp_path / "clean", **CLEAN_INPUT), output_dir, key=KEY)
+    clean_dir = write_folder(tmp_path / "clean", **CLEAN_INPUT)
+    sizes = emr_batch_run(spark, clean_dir, output_dir, key=KEY)
 
     assert_rows(sizes, [("curated", 1)] * 7 + [("quarantine", 0)] * 3, "layer", "row_count")
     assert "severity" in open_star(spark, output_dir).table("labs_quarantine").columns

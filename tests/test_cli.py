@@ -47,7 +47,7 @@ def test_compaction_shows_corrections_to_plain_readers(tmp_path):
     output = ["--output", f"{tmp_path}/out", "--save", f"{tmp_path}/result"]
 
     main(["run", "visit_corrections_upsert", input_dir, *output])
-    main(["compact", f"{tmp_path}/out", "fact_visit"])
+    main(["compact", f"{tmp_path}/out", "fact_visit", f"{tmp_path}/compacted"])
 
-    for path in ("result", "out/curated/fact_visit"):
+    for path in ("result", "compacted"):
         assert rows_of(pq.read_table(tmp_path / path), "provider_id") == [("PR2",)]

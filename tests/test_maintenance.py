@@ -7,16 +7,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chartmill.jobs.batch import emr_batch_run
 from chartmill.layout import PATIENTS, VISITS
 from chartmill.maintenance import corrections
 from chartmill.maintenance.code_notices import apply_code_notices, code_revalidation
 from chartmill.maintenance.patient_history import merge_extracts
+from chartmill.plans.settings import RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import validate
+from chartmill.quality.integrity import star_integrity_check
 from chartmill.sinks.tables import stored_table, write_tables
 from chartmill.sources.extracts import read_entity, read_input
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.folders import visit, write_folder
+from tests.folders import KEY, lab, patient, visit, write_folder
 from tests.hostile import HostileTables
 
 
@@ -105,3 +108,31 @@ def test_code_notices_change_nothing_but_the_flag(spark, input_dir, output_dir):
     assert code_revalidation(spark, input_dir, output_dir).count() == len(flips) > 0
     assert apply_code_notices(read_input(spark, input_dir, "icd_changes"), output_dir).isEmpty()
     assert_rows(stored_table(spark, output_dir, "fact_visit").read(), expected)
+
+
+def test_the_integrity_check_finds_tables_that_were_left_behind(spark, tmp_path, output_dir):
+    input_dir = write_folder(
+        tmp_path / "in",
+        raw_patients=[patient("P1"), patient("P2")],
+        raw_visits=[visit("V1"), visit("V2", provider_id="PR2")],
+        raw_labs=[lab("V1"), lab("V2")],
+        raw_icd=[("I10",)],
+    )
+    emr_batch_run(spark, input_dir, output_dir, RunSettings(mask_names=False), KEY)
+    fact = stored_table(spark, output_dir, "fact_visit")
+    moved = {"provider_id": F.lit("PR3"), "patient_id_hash": F.lit("nobody")}
+    fact.merge(fact.read().where("visit_id = 'V1'").withColumns(moved), delete=fact.read())
+
+    assert_rows(
+        star_integrity_check(spark, output_dir).where("violations > 0"),
+        [
+            ("dim_patient", "UNMASKED_NAME", 2, 2),
+            ("dim_provider", "PROVIDER_WITHOUT_VISIT", 2, 2),
+            ("fact_visit", "UNKNOWN_PATIENT", 1, 1),
+            ("fact_visit", "UNKNOWN_PROVIDER", 1, 1),
+            ("fact_lab", "UNKNOWN_VISIT", 2, 1),
+            ("fact_lab", "OTHER_PATIENT_THAN_VISIT", 2, 2),
+            ("provider_metrics", "WRONG_TOTAL", 2, 2),
+            ("diagnosis_metrics", "WRONG_TOTAL", 1, 1),
+        ],
+    )

@@ -66,7 +66,9 @@ def test_expected_charges_beat_the_median(spark, sample_dir, visits):
     ]
     median = np.median([v["billable_amount"] for v in billed if v["visit_date"] < TRAINING_CUTOFF])
     scored = charge_model(spark, sample_dir).toArrow()
-    later = [(v["visit_id"], v["billable_amount"]) for v in billed if v["visit_date"] >= TRAINING_CUTOFF]
+    later = [
+        (v["visit_id"], v["billable_amount"]) for v in billed if v["visit_date"] >= TRAINING_CUTOFF
+    ]
     assert_rows(scored, later, "visit_id", "billable_amount")
     amount, expected = scored["billable_amount"].to_numpy(), scored["expected_amount"].to_numpy()
     assert (expected > 0).all() and np.isfinite(expected).all()
@@ -75,7 +77,8 @@ def test_expected_charges_beat_the_median(spark, sample_dir, visits):
 
 def test_one_example_is_enough_to_expect_a_charge(spark, tmp_path):
     billed = {"currency": "usd", "billable_amount": "80"}
-    rows = [visit("V1", **billed), visit("V2", "P9", LATER, icd_code=None, location="New", **billed)]
+    unlike = visit("V2", "P9", LATER, icd_code=None, location="New", **billed)
+    rows = [visit("V1", **billed), unlike]
     assert_rows(charge_model(spark, write_folder(tmp_path, raw_visits=rows)), [("V2", 80.0, 80.0)])
 
 
@@ -120,7 +123,8 @@ def test_segments_are_tight_and_stable(spark, sample_dir, tmp_path):
     segment = segmented["segment"].to_numpy()
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    assert ((points - means[segment]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segment]) ** 2).sum() <= 0.4 * spread
     assert (distances.argmin(axis=1) == segment).mean() >= 0.95
     profiles = [(n, int((segment == n).sum()), *means[n]) for n in range(5)]
     assert_rows(pq.read_table(tmp_path / "models/patient_segments"), profiles)
@@ -185,7 +189,11 @@ def test_people_are_found_again_under_other_ids(spark, tmp_path):
 
     firsts, lasts = made_up_names(400), made_up_names(1500)
     people = [
-        (draw.choice(firsts), draw.choice(lasts), date(1940, 1, 1) + timedelta(draw.randrange(29_000)))
+        (
+            draw.choice(firsts),
+            draw.choice(lasts),
+            date(1940, 1, 1) + timedelta(draw.randrange(29_000)),
+        )
         for _ in range(2000)
     ]
     # A third of all are strangers who share a stand-in first name and birth date.
@@ -201,7 +209,7 @@ def test_people_are_found_again_under_other_ids(spark, tmp_path):
     unnumbered = [(n, *slips[n % 4](*people[n])) for n in range(400, 480)]
     folder = write_folder(
         tmp_path,
-        raw_patients=[(key, first, last, str(born)) for key, (_, first, last, born) in records.items()],
+        raw_patients=[(key, *names, str(born)) for key, (_, *names, born) in records.items()],
         patient_extracts=[
             (None, first, last, str(born), None, date.fromordinal(n))
             for n, first, last, born in unnumbered

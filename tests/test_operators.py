@@ -41,6 +41,16 @@ def test_nan_is_missing_like_a_token(spark):
     assert_rows(columns.missing_to_null(rows, ["?"]), [(None, None, 0), ("NA", 1.5, 1)])
 
 
+def test_only_wholly_numeric_text_columns_become_numbers(spark):
+    rows = spark.sql(
+        """VALUES ('007', '1', '1', '1', string(NULL)), ('008', NULL, '-2.5', ' 2', NULL)
+           AS t(id, `whole.number`, part, padded, absent)"""
+    )
+    typed = columns.infer_types(rows, keep=["id"])
+    assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double", "string", "string"]
+    assert_rows(typed, [("007", 1, 1.0, "1", None), ("008", None, -2.5, " 2", None)])
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = spark.sql("VALUES ('a'), ('b'), (NULL) AS t(key)")
     table = spark.sql("VALUES ('a', 1), (NULL, 2) AS t(key, value)")
@@ -51,7 +61,8 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_as_of_takes_the_change_on_its_own_day(spark):
-    rows = spark.createDataFrame([("a", date(2024, 1, day)) for day in (1, 2, 4, 5)], "k string, d date")
+    days = [("a", date(2024, 1, day)) for day in (1, 2, 4, 5)]
+    rows = spark.createDataFrame(days, "k string, d date")
     changes = [("a", date(2024, 1, 2), "old"), ("a", date(2024, 1, 5), "new")]
     history = spark.createDataFrame(changes, "k string, since date, state string")
     found = lookup_as_of(rows, history, ["k"], F.col("d"), "since").select(F.day("d"), "state")
@@ -61,14 +72,17 @@ def test_as_of_takes_the_change_on_its_own_day(spark):
 @pytest.mark.parametrize(("depth", "block_size"), [(1, 1), (1, 7), (3, 4), (5, 40), (5, 10_000)])
 def test_looking_back_in_blocks_equals_one_window(spark, depth, block_size):
     draw = random.Random(depth)
-    values = [(draw.choice(["hot", "hot", "hot", "b", None]), at, draw.randrange(99)) for at in range(400)]
+    keys = ["hot", "hot", "hot", "b", None]
+    values = [(draw.choice(keys), at, draw.randrange(99)) for at in range(400)]
     rows = spark.createDataFrame(values, "key string, at int, value int")
 
     def recent(window):
         return F.collect_list("value").over(window.rowsBetween(-depth, -1))
 
     block = F.floor(F.col("at") / block_size)
-    blocked = look_back(rows, "recent", recent, keys=["key"], order=["at"], block=block, depth=depth)
+    blocked = look_back(
+        rows, "recent", recent, keys=["key"], order=["at"], block=block, depth=depth
+    )
     whole = rows.withColumn("recent", recent(Window.partitionBy("key").orderBy("at")))
     assert_rows(blocked, rows_of(whole))
 

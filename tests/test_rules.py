@@ -7,11 +7,11 @@ from datetime import date, datetime
 
 import pytest
 
-from chartmill.operators.rules import WARN, Rule, apply_rules, not_null, unique
+from chartmill.operators.rules import WARN, Rule, apply_rules, not_null, unique, unique_collapsing
 from chartmill.plans.settings import RunSettings
 from chartmill.plans.star import open_star
 from chartmill.plans.validation import validate
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.folders import EDGE_CASES, patient, visit, write_folder
 
 
@@ -35,7 +35,9 @@ def star(spark, edge_dir):
 
 
 def test_warnings_go_on_and_errors_end_a_row(spark):
-    rows = spark.sql("VALUES (1, -1), (2, -200), (2, 5), (3, NULL), (4, 7), (4, 7) AS t(id, amount)")
+    rows = spark.sql(
+        "VALUES (1, -1), (2, -200), (2, 5), (3, NULL), (4, 7), (4, 7) AS t(id, amount)"
+    )
     chain = [
         Rule("NEGATIVE", "amount < 0", WARN),
         Rule("it's HUGE", "abs(amount) > 100"),
@@ -46,7 +48,8 @@ def test_warnings_go_on_and_errors_end_a_row(spark):
     assert_rows(verdicts.kept(), [(1, -1), (2, 5), (3, None)])
     assert_rows(
         verdicts.quarantined(),
-        [(1, -1, "NEGATIVE", "WARN"), (2, -200, "NEGATIVE", "WARN"), (2, -200, "it's HUGE", "ERROR")]
+        [(1, -1, "NEGATIVE", "WARN"), (2, -200, "NEGATIVE", "WARN")]
+        + [(2, -200, "it's HUGE", "ERROR")]
         + [(4, 7, "TWIN", "ERROR")] * 2,
     )
     figures = ("rule_no", "rows_checked", "violations")
@@ -55,6 +58,22 @@ def test_warnings_go_on_and_errors_end_a_row(spark):
     assert_rows(independent, [(1, 6, 2), (2, 6, 1), (3, 6, 4), (4, 6, 0)], *figures)
 
 
+def test_collapsing_repeats_changes_neither_kept_rows_nor_counts(spark):
+    rows = spark.sql(
+        """VALUES (1, -1), (2, -200), (2, 5), (3, -4), (3, 4), (4, 7), (4, 7), (5, NULL), (6, 50)
+           AS t(id, `net.amount`)"""
+    )
+    huge, negative = Rule("HUGE", "abs(`net.amount`) > 9"), Rule("MINUS", "`net.amount` < 0", WARN)
+    full = apply_rules(rows, [huge, unique("TWIN", ["id"]), negative])
+    collapsed = apply_rules(rows, [huge, unique_collapsing("TWIN", ["id"]), negative])
+    assert_rows(collapsed.kept(), rows_of(full.kept()))
+    assert_rows(collapsed.counts(), rows_of(full.counts()))
+    with pytest.raises(ValueError, match="collapsed"):
+        collapsed.quarantined()
+    with pytest.raises(ValueError, match="only follow plain ERROR"):
+        apply_rules(rows, [negative, unique_collapsing("TWIN", ["id"])])
+
+
 def test_a_chain_must_make_sense(spark):
     with pytest.raises(ValueError, match="severity"):
         Rule("ODD", "true", "FATAL")
@@ -102,7 +121,8 @@ def test_visits_of_unknown_patients_and_codes_stay(star):
         ("V7", "I10", True, None),
         ("V8", None, False, None),
     ]
-    assert_rows(star.fact_visit, expected, "visit_id", "icd_code", "icd_valid_flag", "patient_id_hash")
+    shown = ("visit_id", "icd_code", "icd_valid_flag", "patient_id_hash")
+    assert_rows(star.fact_visit, expected, *shown)
 
 
 def test_quarantined_visits_show_what_their_rule_saw(star):

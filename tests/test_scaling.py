@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+import shutil
 from types import SimpleNamespace
 
 import pytest
 
 from chartmill import scratch
+from chartmill.catalog import JOBS
 from chartmill.plans.star import open_star
-from chartmill.session import apply_runtime_settings
+from chartmill.session import apply_runtime_settings, shuffle_partitions, widen_shuffles
 
 
 def final_plan(rows, capsys) -> str:
@@ -65,6 +67,42 @@ def test_a_report_pays_only_for_the_columns_and_rules_it_needs(spark, sample_dir
         assert needless not in plan
 
 
+@pytest.mark.parametrize("name", ["visit_star_view", "lab_positivity_weekly", "lab_value_change"])
+def test_a_lab_report_scans_labs_and_judges_visits_only_once(spark, sample_dir, name, capsys):
+    JOBS[name](spark, sample_dir).explain("formatted")
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", capsys.readouterr().out)
+    assert [scanned.count(table) for table in ("raw_labs", "raw_visits")] == [1, 2]
+
+
+def test_a_job_needs_only_the_tables_that_it_reads(spark, sample_dir, tmp_path):
+    shutil.copy(f"{sample_dir}/raw_patients.parquet", tmp_path)
+    assert not JOBS["dim_patient"](spark, str(tmp_path)).isEmpty()
+
+
+def test_shuffles_widen_with_the_input_unless_the_owner_has_sized_them(spark):
+    session, widths = spark.newSession(), []
+    for stored_bytes in (2**20, 2**40, 2**30, 100 * 2**40):
+        widen_shuffles(session, stored_bytes)
+        widths.append(shuffle_partitions(session))
+    assert widths == [8, 32_768, 32_768, 131_072]
+
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "50")
+    widen_shuffles(session, 2**40)
+    assert shuffle_partitions(session) == 50
+
+
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    earlier = scratch.materialize(session.range(3), "earlier")
+    with scratch.scratch_space(session):
+        assert scratch.materialize(session.range(5), "inner").count() == 5
+        assert list(tmp_path.rglob("inner-*"))
+    assert not list(tmp_path.rglob("inner-*"))
+    assert earlier.count() == 3
+
+
 def test_settings_of_the_session_owner_are_left_alone(spark):
     session, name = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     session.conf.set(name, "7.0")

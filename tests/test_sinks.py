@@ -99,8 +99,8 @@ def test_the_old_key_does_not_open_a_rekeyed_quarantine(spark, tmp_path):
 @pytest.fixture
 def table(spark, tmp_path):
     rows = spark.sql("VALUES ('a', 1), ('a', 1), ('b', 2), ('c', 3), (NULL, 4) AS t(key, value)")
-    write_table(rows, str(tmp_path))
-    return KeyedTable(spark, str(tmp_path), ["key"])
+    write_table(rows, f"{tmp_path}/table")
+    return KeyedTable(spark, f"{tmp_path}/table", ["key"])
 
 
 def test_the_last_write_of_a_key_wins(spark, table):
@@ -109,14 +109,28 @@ def test_the_last_write_of_a_key_wins(spark, table):
         delete=spark.sql("VALUES ('b'), ('d') AS t(key)"),
     )
     assert_rows(table.read(), [("a", 5), ("c", 3), ("d", 7), (None, 6)])
-    table.merge(spark.sql("VALUES ('b', 8, 'x'), ('b', 8, 'x'), ('a', 9, 'y') AS t(key, value, new)"))
+    wider = spark.sql("VALUES ('b', 8, 'x'), ('b', 8, 'x'), ('a', 9, 'y') AS t(key, value, new)")
+    table.merge(wider)
     changed = [("a", 9, "y"), ("b", 8, "x"), ("b", 8, "x"), ("d", 7, None), (None, 6, None)]
     assert_rows(table.changed(), changed)
 
-    table.compact()
+    compacted = table.compact_to(f"{table.path}-compacted")
 
-    assert_rows(pq.read_table(table.path), [*changed, ("c", 3, None)])
-    assert table.changed().isEmpty()
+    assert_rows(pq.read_table(compacted.path), [*changed, ("c", 3, None)])
+    assert compacted.changed().isEmpty()
+
+
+@pytest.mark.parametrize("spelling", ["{}", "file:{}/", "{}/..", "{}/inner"])
+def test_compaction_never_overwrites_its_own_input(table, spelling):
+    with pytest.raises(ValueError, match="folder of its own"):
+        table.compact_to(spelling.format(table.path))
+
+
+def test_some_keys_can_be_read_alone(spark, table):
+    wanted = spark.sql("VALUES ('a'), ('b'), ('b'), (NULL) AS t(key)")
+    assert_rows(table.read(among=wanted), [("a", 1), ("a", 1), ("b", 2), (None, 4)])
+    table.merge(spark.sql("VALUES ('a', 5), ('d', 6) AS t(key, value)"), wanted.where("key = 'b'"))
+    assert_rows(table.read(among=wanted), [("a", 5), (None, 4)])
 
 
 def test_consolidated_changes_still_hide_what_they_deleted(spark, table):

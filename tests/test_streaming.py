@@ -92,7 +92,8 @@ def test_a_visit_stops_being_late_when_its_timely_row_arrives(spark, tables, tmp
         lambda: daily_volume.start_daily_volume(spark, f"{tmp_path}/raw_visits", out),
     )
     counts = daily_volume.volume_table(spark, out).read().drop("last_batch")
-    assert_matches_sql(counts, write_folder(tmp_path / "in", raw_visits=visits), "stream_daily_volume")
+    input_dir = write_folder(tmp_path / "in", raw_visits=visits)
+    assert_matches_sql(counts, input_dir, "stream_daily_volume")
 
 
 def test_labs_match_visits_whichever_comes_first(spark, tables, input_dir, tmp_path):
@@ -104,8 +105,7 @@ def test_labs_match_visits_whichever_comes_first(spark, tables, input_dir, tmp_p
             spark, f"{tmp_path}/raw_labs", f"{tmp_path}/raw_visits", out
         ),
     )
-    matches = lab_matching.match_table(spark, out).read().drop(*lab_matching.BATCH_COLUMNS)
-    assert_matches_sql(matches, input_dir, "stream_lab_visit_match")
+    assert_matches_sql(lab_matching.read_matches(spark, out), input_dir, "stream_lab_visit_match")
 
 
 def test_a_patient_falls_back_when_a_twin_arrives(spark, tables, input_dir, tmp_path):

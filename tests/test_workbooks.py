@@ -78,9 +78,11 @@ def delivered(tmp_path_factory, sites) -> str:
 
 
 def test_every_kind_of_cell_gives_its_text(spark, tmp_path):
-    shared = "<si><t> pad </t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x</t></rPh></si><si/>"
+    shared = """<si><t> pad </t></si>
+        <si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x</t></rPh></si><si/>"""
     rows = """
-        <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c t="s"><v>2</v></c></row>
+        <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c>
+            <c t="s"><v>2</v></c></row>
         <row><c><v>1010000001</v></c><c t="b"><v>1</v></c><c t="e"><v>#N/A</v></c></row>
         <row r="7"><c t="str"><f>A2</f><v>sum</v></c><c><f>1/8</f><v>0.125</v></c></row>
         <row r="8"><c s="1"><v>45000.999999</v></c><c s="2"><v>2</v></c><c s="3"><v>2</v></c></row>

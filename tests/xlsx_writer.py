@@ -34,7 +34,9 @@ def text_rows(rows: list[list[str | None]]) -> str:
 def workbook(sheets: dict[str, str], shared: str = "", options: str = "") -> bytes:
     """A file with these sheets' row XML. Its inner files are numbered against the sheet order."""
     targets = [f"/xl/worksheets/sheet{len(sheets) - at}.xml" for at in range(len(sheets))]
-    listed = "".join(f'<sheet name={quoteattr(name)} r:id="r{at}"/>' for at, name in enumerate(sheets))
+    listed = "".join(
+        f'<sheet name={quoteattr(name)} r:id="r{at}"/>' for at, name in enumerate(sheets)
+    )
     parts = {
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": (
