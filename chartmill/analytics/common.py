@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.parsing import parse_number
+from chartmill.functions.parsing import computed_once, parse_number
 from chartmill.functions.text import normalize_code
 from chartmill.plans.star import Star
 
 COMPLETED = "COMPLETED"
 MISSED = ("CANCELLED", "NO SHOW")
 
-# The patient's hash at half its size, for reports that shuffle it but don't show it.
+# The patient's hash at half its size, for reports that shuffle it more than once.
 PACKED_PATIENT = "unhex(patient_id_hash)"
 
 
@@ -28,7 +28,7 @@ def completed_visits(visits: DataFrame) -> DataFrame:
 
 def numeric_results(labs: DataFrame) -> DataFrame:
     """The lab results that are plain numbers, with that number as `result_value`."""
-    valued = labs.withColumn("result_value", parse_number(F.col("test_value")))
+    valued = labs.withColumn("result_value", computed_once(parse_number(F.col("test_value"))))
     return valued.where("result_value IS NOT NULL")
 
 

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from chartmill.analytics.common import PACKED_PATIENT, code_details
 from chartmill.operators.cooccurrence import frequent_pairs
 from chartmill.operators.joins import lookup
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
 from chartmill.scratch import materialize
 
 
-def top_diagnoses_by_location(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
+def top_diagnoses_by_location(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, places: int = 5
+) -> DataFrame:
     """The most frequent listed diagnoses of each site and quarter, with their share of visits."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     counts = (
         star.fact_visit.where("icd_valid_flag")
         .groupBy("location", F.trunc("visit_date", "quarter").alias("visit_quarter"), "icd_code")
@@ -33,9 +36,11 @@ def top_diagnoses_by_location(spark: SparkSession, folder: str, places: int = 5)
     )
 
 
-def diagnosis_pairs(spark: SparkSession, folder: str, min_patients: int = 3) -> DataFrame:
+def diagnosis_pairs(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, min_patients: int = 3
+) -> DataFrame:
     """Pairs of listed codes that `min_patients` or more share; a lift above 1 beats chance."""
-    diagnosed = open_star(spark, folder).fact_visit.where(
+    diagnosed = open_star(spark, folder, settings).fact_visit.where(
         "icd_valid_flag AND patient_id_hash IS NOT NULL"
     )
     holdings = diagnosed.selectExpr(f"{PACKED_PATIENT} AS owner", "icd_code AS item").distinct()

@@ -11,6 +11,7 @@ from chartmill.functions.text import normalize_code
 from chartmill.operators.joins import lookup
 from chartmill.operators.medians import exact_median
 from chartmill.operators.sequences import look_back
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
 from chartmill.scratch import materialize
 
@@ -18,9 +19,11 @@ USUAL_RANGE = {"low_value": 0.025, "median_value": 0.5, "high_value": 0.975}
 JUMP_FACTOR = 2
 
 
-def lab_use_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+def lab_use_by_diagnosis(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """How often each test is ordered for each listed code, and its lift over all such visits."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     visits = star.fact_visit.where("icd_valid_flag")
     labs = star.labs_of(visits.select("visit_id", "icd_code"))
     # A visit also counts once under a null test, which gives its code's total in the same pass.
@@ -38,9 +41,11 @@ def lab_use_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lab_positivity_weekly(spark: SparkSession, folder: str) -> DataFrame:
+def lab_positivity_weekly(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The weekly share of positive results of each test, beside that of the week before."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     weekly = (
         star.labs_of(star.fact_visit.select("visit_id", "visit_date"))
         .withColumn("finding", normalize_code("test_value"))
@@ -54,9 +59,11 @@ def lab_positivity_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.withColumn("previous_positivity", week_before)
 
 
-def lab_value_stats(spark: SparkSession, folder: str) -> DataFrame:
+def lab_value_stats(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Range, mean, exact median and spread of the numeric results per test and gender."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     values = star.labs_of(visits_with_demographics(star).select("visit_id", "gender")).select(
         "test_name", "gender", parse_number(F.col("test_value")).alias("value")
     )
@@ -83,9 +90,11 @@ def lab_value_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lab_value_change(spark: SparkSession, folder: str) -> DataFrame:
+def lab_value_change(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Each numeric result beside the patient's previous one; a `jump` often means a unit slip."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     visits = star.fact_visit.select("visit_id", "patient_id_hash", "visit_date")
     labs = star.labs_of(visits.where("patient_id_hash IS NOT NULL"))
     compared = look_back(
@@ -109,13 +118,15 @@ def lab_value_change(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def implausible_lab_values(spark: SparkSession, folder: str, factor: float = 20) -> DataFrame:
+def implausible_lab_values(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, factor: float = 20
+) -> DataFrame:
     """The positive results over `factor` times above or below their test's median: likely slips.
 
     No standard rule looks at a value's size, and unlike `lab_value_change` this needs no earlier
     result of the patient. Tests whose median isn't positive have no scale and are left out.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     results = numeric_results(star.labs_of(star.fact_visit.select("visit_id"))).drop("test_value")
     results = materialize(results, "lab-values")
     medians = materialize(exact_median(results, ["test_name"], "result_value", "median"), "medians")
@@ -125,10 +136,12 @@ def implausible_lab_values(spark: SparkSession, folder: str, factor: float = 20)
     return compared.where((F.col("ratio") > 0) & ~F.col("ratio").between(1 / factor, factor))
 
 
-def approx_lab_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
+def approx_lab_quantiles(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, accuracy: int = 1000
+) -> DataFrame:
     """Each test's median and central 95% range, off by `1 / accuracy` of its results at most."""
     sketched = (
-        numeric_results(open_star(spark, folder).fact_lab)
+        numeric_results(open_star(spark, folder, settings).fact_lab)
         .groupBy("test_name")
         .agg(
             F.count("*").alias("numeric_results"),

@@ -11,34 +11,36 @@ from pyspark.sql import functions as F
 
 from chartmill.analytics.common import PACKED_PATIENT, completed_visits
 from chartmill.operators.joins import lookup
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
 from chartmill.scratch import materialize
 
 EPISODE_GAP_DAYS = 30
 
 
-def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
+def patient_summary(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """One row per patient, visits or not, with their visit, diagnosis and lab history."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     # Each visit is tallied once under its provider and once under its code, if that is listed.
     tallies = (
         star.with_lab_count(star.fact_visit.where("patient_id_hash IS NOT NULL"))
         .selectExpr(
-            "patient_id_hash",
-            "lab_count",
-            "struct(visit_date, visit_id, icd_code) AS visit",
-            "stack(2, provider_id, NULL, NULL, IF(icd_valid_flag, icd_code, NULL))"
-            " AS (provider_id, diagnosis)",
+            f"{PACKED_PATIENT} AS patient",
+            """stack(2, provider_id, NULL, struct(visit_date, visit_id, icd_code), lab_count,
+                        NULL, IF(icd_valid_flag, icd_code, NULL), NULL, NULL)
+               AS (provider_id, diagnosis, visit, labs)""",
         )
-        .groupBy("patient_id_hash", "provider_id", "diagnosis")
+        .groupBy("patient", "provider_id", "diagnosis")
         .agg(
-            F.expr("count(provider_id) AS visits"),
-            F.expr("sum(IF(provider_id IS NULL, 0, lab_count)) AS labs"),
+            F.expr("count(visit) AS visits"),
+            F.expr("sum(labs) AS labs"),
             F.expr("min(visit.visit_date) AS first_visit_at"),
             F.expr("max(visit) AS latest"),
         )
     )
-    histories = tallies.groupBy("patient_id_hash").agg(
+    histories = tallies.groupBy("patient").agg(
         F.expr("sum(visits) AS visits"),
         F.expr("count(provider_id) AS providers"),
         F.expr("count(diagnosis) AS diagnoses"),
@@ -48,7 +50,8 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("min(struct(-visits, provider_id)).provider_id AS main_provider_id"),
     )
     counts = ("visits", "providers", "diagnoses", "labs")
-    return star.dim_patient.join(histories, "patient_id_hash", "left").selectExpr(
+    patients = star.dim_patient.withColumn("patient", F.expr(PACKED_PATIENT))
+    return patients.join(histories, "patient", "left").selectExpr(
         "patient_id_hash",
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
         "first_visit_at",
@@ -58,10 +61,12 @@ def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def patient_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def patient_cohort_retention(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The share of each quarter's new patients who complete a visit in each later quarter."""
     quarters = (
-        completed_visits(open_star(spark, folder).fact_visit)
+        completed_visits(open_star(spark, folder, settings).fact_visit)
         .selectExpr(f"{PACKED_PATIENT} AS patient", "trunc(visit_date, 'quarter') AS quarter")
         .distinct()
     )
@@ -83,17 +88,22 @@ def patient_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def care_episodes(spark: SparkSession, folder: str, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
+def care_episodes(
+    spark: SparkSession,
+    folder: str,
+    settings: RunSettings = DEFAULTS,
+    gap_days: int = EPISODE_GAP_DAYS,
+) -> DataFrame:
     """Group each patient's completed visits into episodes separated by more than `gap_days`.
 
     The calendar is cut into spans too short to hold such a gap, so all visits of a span share an
     episode, and only one row per patient and span is ever put in order.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     span = F.floor(F.unix_date(F.to_date("visit_date")) / (gap_days + 1))
     stints = (
         star.with_lab_count(completed_visits(star.fact_visit))
-        .groupBy("patient_id_hash", span.alias("span"), "provider_id")
+        .groupBy(F.expr(f"{PACKED_PATIENT} AS patient"), span.alias("span"), "provider_id")
         .agg(
             F.expr("min(struct(visit_date, visit_id, icd_code)) AS first"),
             F.expr("max(visit_date) AS ended_at"),
@@ -102,16 +112,16 @@ def care_episodes(spark: SparkSession, folder: str, gap_days: int = EPISODE_GAP_
         )
     )
     stints = materialize(stints, "stints")
-    spans = stints.groupBy("patient_id_hash", "span").agg(
+    spans = stints.groupBy("patient", "span").agg(
         F.min("first.visit_date").alias("started_at"), F.max("ended_at").alias("ended_at")
     )
-    in_order = Window.partitionBy("patient_id_hash").orderBy("span")
+    in_order = Window.partitionBy("patient").orderBy("span")
     gaps = spans.withColumn("gap", F.datediff("started_at", F.lag("ended_at").over(in_order)))
     episode_no = F.count_if(F.col("gap") > gap_days).over(in_order) + 1
-    numbered = gaps.select("patient_id_hash", "span", episode_no.alias("episode_no"))
+    numbered = gaps.select("patient", "span", episode_no.alias("episode_no"))
     return (
-        lookup(stints, numbered, ["patient_id_hash", "span"], "inner")
-        .groupBy("patient_id_hash", "episode_no")
+        lookup(stints, numbered, ["patient", "span"], "inner")
+        .groupBy("patient", "episode_no")
         .agg(
             F.expr("min(first).visit_date AS started_at"),
             F.expr("max(ended_at) AS ended_at"),
@@ -120,4 +130,5 @@ def care_episodes(spark: SparkSession, folder: str, gap_days: int = EPISODE_GAP_
             F.expr("sum(labs) AS labs"),
             F.expr("min(first).icd_code AS first_icd_code"),
         )
+        .selectExpr("lower(hex(patient)) AS patient_id_hash", "* EXCEPT (patient)")
     )

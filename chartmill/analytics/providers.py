@@ -15,15 +15,18 @@ from chartmill.analytics.common import (
     has_status,
 )
 from chartmill.operators.joins import lookup
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
 from chartmill.scratch import materialize
 
 RETURN_WINDOW_SECONDS = 72 * 3600
 
 
-def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def provider_scorecard(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Per provider and month: volume and its rank, completion, coding quality and lab use."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     visits = F.count("*")
     monthly = (
         star.with_lab_count(star.fact_visit)
@@ -46,9 +49,11 @@ def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(monthly, ranks, ["visit_month", "visits"], "inner")
 
 
-def return_visits_72h(spark: SparkSession, folder: str) -> DataFrame:
+def return_visits_72h(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Per provider, how often a completed visit is followed by another within 72 hours."""
-    visits = completed_visits(open_star(spark, folder).fact_visit).selectExpr(
+    visits = completed_visits(open_star(spark, folder, settings).fact_visit).selectExpr(
         f"{PACKED_PATIENT} AS patient",
         "provider_id",
         "icd_code",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartmill.analytics.common import PACKED_PATIENT, code_details, visits_with_demographics
 from chartmill.functions.text import normalize_code
 from chartmill.operators.joins import lookup
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import write_table
@@ -19,9 +20,11 @@ KEY_TESTS = {"glucose": "GLUCOSE", "sodium": "SODIUM", "flu_a": "FLU A"}
 _SKETCH_PRECISION = 14
 
 
-def visit_star_view(spark: SparkSession, folder: str) -> DataFrame:
+def visit_star_view(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """The star flattened to one row per visit, with its patient, diagnosis and key lab results."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     results = (
         F.max(F.when(F.col("test_name") == test, F.col("test_value"))).alias(name)
         for name, test in KEY_TESTS.items()
@@ -34,12 +37,12 @@ def visit_star_view(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def visit_cube(spark: SparkSession, folder: str) -> DataFrame:
+def visit_cube(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Exact visits, patients and providers by year, age band, gender and chapter, with subtotals.
 
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions, in this order, where a row spans them.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     dimensions = ("visit_year", "age_band", "gender", "chapter")
     # A visit counts once for its patient and once for its provider. Collapsing each member's
     # visits first keeps both distinct counts to one expansion of far fewer rows.
@@ -78,10 +81,12 @@ def visit_cube(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def location_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+def location_daily_volume(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Each site's daily load beside its seven-day mean and the same weekday 52 weeks before."""
     daily = (
-        open_star(spark, folder)
+        open_star(spark, folder, settings)
         .fact_visit.groupBy("location", F.to_date("visit_date").alias("visit_day"))
         .agg(F.count("*").alias("visits"), F.count_distinct("provider_id").alias("providers"))
     )
@@ -95,9 +100,9 @@ def location_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def billing_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def billing_rollup(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Charges and refunds per currency, site and month. Currencies are never added together."""
-    visits = open_star(spark, folder).fact_visit.select(
+    visits = open_star(spark, folder, settings).fact_visit.select(
         normalize_code("currency").alias("currency"),
         "location",
         F.trunc("visit_date", "month").alias("visit_month"),
@@ -126,7 +131,10 @@ def billing_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_patients(
-    spark: SparkSession, folder: str, output_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Estimate the distinct patients per site, per year, per both and overall.
 
@@ -134,7 +142,7 @@ def approx_distinct_patients(
     levels merge the stored sketches, so a patient seen in several places still counts once.
     """
     sketches = (
-        open_star(spark, folder)
+        open_star(spark, folder, settings)
         .fact_visit.where("patient_id_hash IS NOT NULL")
         .groupBy("location", F.year("visit_date").alias("visit_year"))
         .agg(

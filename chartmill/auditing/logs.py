@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartmill.functions.parsing import parse_timestamp
+from chartmill.functions.parsing import computed_once, parse_timestamp
 from chartmill.operators.sequences import look_back
 from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks import audit
@@ -41,13 +41,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "count": F.when(counts_rule & details.rlike(_RULE_COUNT), F.split(details, _SEPARATOR)),
         }
     )
-    judged = split.withColumn(
-        "is_event",
+    well_formed = (
         details.isNotNull()
         & F.isnotnull("event_time")
         & action.isin(*audit.ACTIONS)
-        & (~counts_rule | F.isnotnull("count")),
+        & (~counts_rule | F.isnotnull("count"))
     )
+    judged = split.withColumn("is_event", computed_once(well_formed))
     parsed = {
         "event_time": F.col("event_time"),
         "user_name": user_name,

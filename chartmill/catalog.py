@@ -79,6 +79,7 @@ _FUNCTIONS = (
     corrections.visit_corrections_upsert,
     corrections.quarantine_reprocess,
     corrections.provider_metrics_refresh,
+    corrections.star_corrections_refresh,
     patient_history.patient_history_merge,
     patient_history.visit_patient_version,
     patient_history.extract_change_summary,

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of `folder`; none if there is no such folder."""
     file_system, location = _resolve(spark, folder)

@@ -26,6 +26,14 @@ _ISO_FORMAT = "".join(separator + field for field, separator in _ISO_FIELDS.item
 _CSV_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
+def computed_once(value: Column) -> Column:
+    """A costly `value` for `withColumn` that later filters test without computing it again.
+
+    Spark copies a plain expression into each filter that it moves ahead, but runs a generator once.
+    """
+    return F.explode(F.array(value))
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """The wall-clock time `moment`, unaffected by the session's time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ')}'")

@@ -1,4 +1,9 @@
-"""Turn "at most one edit apart" into an equality that joins and groupings can use."""
+"""Turn "at most one edit apart" into an equality that joins and groupings can use.
+
+An edit inserts, deletes or replaces one code point. A text has one key for each slot in which a
+wildcard can stand: over a character, between two, or at either end. Two texts share a key exactly
+when they are at most one edit apart, so a key's texts can be linked without comparing them.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +14,19 @@ _DIGEST_LENGTH = 64
 
 
 def one_edit_keys(text: Column) -> Column:
-    """Keys that two texts share exactly when they are at most one edit apart.
-
-    An edit inserts, deletes or replaces one code point. Each key stands for the text with a
-    wildcard, put either over one character or between two, and is written as the wildcard's
-    position and the remaining characters. All texts with a common key are within one edit of each
-    other, so a key's texts can be linked without comparing them in pairs.
-    """
-
-    def key(slot: Column) -> Column:
-        before = F.shiftright(slot, 1)
-        rest = F.concat(F.left(text, before), F.substr(text, slot - before + 1))
-        # Digests keep the keys of a very long text from growing with the square of its length.
-        short = F.when(F.length(rest) < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256))
-        return F.concat_ws(":", before, short)
-
-    return F.transform(F.sequence(F.lit(0), F.length(text) * 2), key)
+    """All keys of `text`. On large tables it is faster to explode `edit_slots` for `edit_key`."""
+    return F.transform(edit_slots(text), lambda slot: edit_key(text, slot))
+
+
+def edit_slots(text: Column) -> Column:
+    """The numbers of the slots of `text`, from 0."""
+    return F.sequence(F.lit(0), F.length(text) * 2)
+
+
+def edit_key(text: Column, slot: Column) -> Column:
+    """The key for one slot: the wildcard's position and the remaining characters."""
+    before = F.shiftright(slot, 1)
+    rest = F.concat(F.left(text, before), F.substr(text, slot - before + 1))
+    # Digests keep the keys of a very long text from growing with the square of its length.
+    is_short = F.length(text) - slot % 2 < _DIGEST_LENGTH
+    return F.concat_ws(":", before, F.when(is_short, rest).otherwise(F.sha2(rest, 256)))

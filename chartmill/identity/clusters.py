@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.privacy import hash_id
-from chartmill.functions.spelling import one_edit_keys
+from chartmill.functions.spelling import edit_key, edit_slots
 from chartmill.operators.graphs import connected_components
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
@@ -54,13 +56,22 @@ def _links(patients: DataFrame) -> DataFrame:
         "born",
         "stack(2, 1, first_name, last_name, 2, last_name, first_name) AS (side, same, other)",
     )
-    shared = entries.groupBy(*block).count().where("count > 1")
-    spellings = lookup(entries, shared, block, "left_semi").select(
-        "node", *block, F.explode(one_edit_keys(F.col("other"))).alias("key")
-    )
-    spellings = materialize(spellings, "spellings")
+    name = F.col("other")
+    spellings = _with_company(entries, block).withColumn("slot", F.explode(edit_slots(name)))
+    spellings = spellings.select("node", *block, edit_key(name, F.col("slot")).alias("key"))
+    spellings = materialize(_with_company(spellings, [*block, "key"]), "spellings")
     smallest = spellings.groupBy(*block, "key").agg(
         F.min("node").alias("a"), F.count("*").alias("n")
     )
     tied = lookup(spellings, smallest.where("n > 1"), [*block, "key"], "inner")
     return tied.selectExpr("a", "node AS b")
+
+
+def _with_company(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Drop the rows that are alone in their `group`, which most are, by counting short digests.
+
+    Groups whose digests collide are merely kept, so no link is lost.
+    """
+    digested = rows.withColumn("digest", F.xxhash64(*group))
+    shared = materialize(digested.groupBy("digest").count().where("count > 1"), "shared")
+    return lookup(digested, shared, ["digest"], "left_semi").drop("digest")

@@ -57,7 +57,9 @@ def redacted_visit_reasons(
     )
 
 
-def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+def reidentification_risk(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """How many patients hide in groups of each size, for each set of exported attributes.
 
     Those in groups of size 1 are singled out by the attributes alone.
@@ -67,7 +69,7 @@ def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
         for name, values in ATTRIBUTE_SETS.items()
     )
     sizes = (
-        open_star(spark, folder)
+        open_star(spark, folder, settings)
         .dim_patient.selectExpr(f"stack({len(ATTRIBUTE_SETS)}, {views}) AS (attribute_set, known)")
         .groupBy("attribute_set", "known")
         .agg(F.count("*").alias("group_size"))
@@ -78,7 +80,9 @@ def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.withColumn("share", F.col("patients") / everyone)
 
 
-def generalized_birth_dates(spark: SparkSession, folder: str, min_group: int = 5) -> DataFrame:
+def generalized_birth_dates(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, min_group: int = 5
+) -> DataFrame:
     """Blur each patient's birth just enough that `min_group` patients of their gender share it.
 
     Those whose day is too rare are pooled by month, the rest by year and then by decade.
@@ -86,7 +90,7 @@ def generalized_birth_dates(spark: SparkSession, folder: str, min_group: int = 5
     the patients released with the same values. Whoever is left is released with nothing but nulls.
     """
     group = ["date_of_birth", "gender"]
-    patients = open_star(spark, folder).dim_patient.select(
+    patients = open_star(spark, folder, settings).dim_patient.select(
         "patient_id_hash", "date_of_birth", normalize_code("gender").alias("gender")
     )
     periods = {f"_{name}": F.expr(start) for name, start in BIRTH_PRECISIONS.items()}

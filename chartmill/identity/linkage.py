@@ -10,17 +10,19 @@ truly have a second one of each kind, its `rate`, is learned without labels by
 expectation-maximisation: it is the part of the observed agreements that chance cannot explain.
 Weak evidence thus stops counting by itself as the population grows, and stand-in names or birth
 dates never count. Candidates are handled as groups and never as pairs.
+
+Registrations and groups go by 64-bit digests, which collide far more rarely than the model errs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.privacy import hash_id
-from chartmill.functions.spelling import one_edit_keys
+from chartmill.functions.spelling import edit_key, edit_slots
 from chartmill.functions.text import null_if_empty
 from chartmill.layout import PATIENTS
 from chartmill.operators.graphs import connected_components
@@ -33,13 +35,15 @@ from chartmill.sources.extracts import read_entity
 
 FIELDS = ("first_name", "last_name", "date_of_birth")
 
-# Agreeing registrations beyond this many are taken as evidence of a stand-in, not of one person.
-PLAUSIBLE_REGISTRATIONS = 8
+# Agreeing records beyond this many are taken as evidence of a stand-in, not of one person.
+PLAUSIBLE_RECORDS = 8
 
 _PATTERN = ["field", "agreement", "has_id"]
-_BLOCK = ["field", "value_1", "value_2"]
 _EM_STEPS = 200
 
+# The slots of a value's two forms that are not `near` ones, whose slots are numbered from 0.
+_DIFFERENT, _EQUAL = -2, -1
+
 
 def link_records(records: DataFrame, min_probability: float = 0.9) -> tuple[DataFrame, DataFrame]:
     """Resolve standardised patient `records` into people.
@@ -51,10 +55,9 @@ def link_records(records: DataFrame, min_probability: float = 0.9) -> tuple[Data
     known = {name: null_if_empty(F.col(name)) for name in FIELDS[:2]}
     known["date_of_birth"] = F.to_date("date_of_birth").cast("string")
     records = records.withColumns({f"_{name}": value for name, value in known.items()})
-    # The prefix sorts after every hex digit, so a person is named after a real id where possible.
-    nameless = F.concat(F.lit("x"), F.sha2(F.to_json(F.struct(*(f"_{f}" for f in FIELDS))), 256))
-    records = records.withColumn("node", F.coalesce(hash_id(F.col("patient_id")), nameless))
-    records = materialize(records, "records")
+    content = F.to_json(F.struct(*(f"_{name}" for name in FIELDS)))
+    node = F.xxhash64(hash_id(F.coalesce("patient_id", content)))
+    records = materialize(records.withColumn("node", node), "records")
 
     profiles = records.selectExpr(
         "node", "patient_id IS NOT NULL AS has_id", *(f"_{name} AS {name}" for name in FIELDS)
@@ -107,51 +110,36 @@ def probabilistic_patient_linkage(
 
 def _candidates(profiles: DataFrame, population: int) -> DataFrame:
     """For each registration and way of agreeing with others, a `partner` and the `chance`."""
-    turns = [FIELDS[at:] + FIELDS[:at] for at in range(len(FIELDS))]
-    views = ", ".join(f"'{name}', {name}" for turn in turns for name in turn)
-    entries = profiles.selectExpr(
-        "node",
-        "has_id",
-        f"stack(3, {views}) AS (field, value, field_1, value_1, field_2, value_2)",
-    )
+    entries = _entries(profiles)
     shares = materialize(
         entries.where("value IS NOT NULL")
         .groupBy("field", "value")
-        .agg((F.count_distinct("node") / max(population, 1)).alias("share")),
+        .agg((F.count("*") / max(profiles.count(), 1)).alias("share")),
         "value-shares",
     )
-    blocks = entries.groupBy(*_BLOCK, "field_1", "field_2").agg(F.count_distinct("node").alias("n"))
-    blocks = blocks.where("n > 1")
-    for side in (1, 2):
-        agreed = [f"field_{side}", f"value_{side}"]
-        blocks = lookup(blocks, shares.toDF(*agreed, f"share_{side}"), agreed, "inner")
-    blocks = blocks.selectExpr(*_BLOCK, "share_1 * share_2 AS block_share")
-
-    forms = F.inline(_forms(F.col("field"), F.col("value")))
-    members = materialize(lookup(entries, blocks, _BLOCK, "inner").select("*", forms), "members")
-    form = ["field", "agreement", "form"]
-    form_shares = (
-        lookup(shares.select("*", forms), members.select(*form).distinct(), form, "left_semi")
-        .groupBy(*form)
-        .agg(F.sum("share").alias("form_share"))
-    )
-    group = [*_BLOCK, "agreement", "form"]
-    groups = (
-        members.groupBy(*group)
+    members = materialize(lookup(entries, _blocks(entries, shares), ["block"], "inner"), "members")
+    members = _with_forms(members)
+    groups = materialize(
+        members.groupBy("block", "form", F.expr("agreement = 'near' AS near"))
         .agg(
-            F.expr("count(DISTINCT node) AS nodes"),
+            F.expr("count(*) AS records"),
             F.expr("min(node) AS lowest"),
             F.expr("max(node) AS highest"),
-            F.expr("min(value) != max(value) AS varied"),
+            F.expr("min(hash(value)) != max(hash(value)) AS varied"),
         )
-        .where("nodes > 1 AND (agreement != 'near' OR varied)")
+        .where("lowest != highest AND (varied OR NOT near)"),
+        "groups",
     )
-    found = lookup(members, lookup(groups, form_shares, form), group, "inner").selectExpr(
+    forms = lookup(_with_forms(shares), groups.select("form").distinct(), ["form"], "left_semi")
+    form_shares = materialize(forms.groupBy("form").agg(F.sum("share").alias("share")), "forms")
+    grouped = materialize(lookup(members, groups, ["block", "form"], "left_semi"), "grouped")
+    described = lookup(groups, form_shares, ["form"])
+    found = lookup(grouped, described, ["block", "form"], "inner").selectExpr(
         "node",
         *_PATTERN,
         "IF(node = lowest, highest, lowest) AS partner",
-        f"""greatest({population} * block_share * coalesce(form_share, 1),
-                     nodes - {PLAUSIBLE_REGISTRATIONS}) AS chance""",
+        f"""greatest({population} * block_share * coalesce(share, 1),
+                     records - {PLAUSIBLE_RECORDS}) AS chance""",
     )
     # One partner per way of agreeing, the least likely by chance, bounds a registration's rows.
     strongest = found.groupBy("node", *_PATTERN).agg(F.expr("min(struct(chance, partner)) AS best"))
@@ -164,18 +152,51 @@ def _candidates(profiles: DataFrame, population: int) -> DataFrame:
     )
 
 
-def _forms(field: Column, value: Column) -> Column:
-    """The `(agreement, form)` pairs of a value. Values agree in a way when they share its form."""
+def _entries(profiles: DataFrame) -> DataFrame:
+    """Each profile once per `field`, with its `value` and the `block` that the other two make."""
+    views = []
+    for field in FIELDS:
+        others = (name for name in FIELDS if name != field)
+        digests = (f"IF({name} IS NULL, NULL, xxhash64('{name}', {name}))" for name in others)
+        views += [f"'{field}'", field, *digests]
+    return profiles.selectExpr(
+        "node", "has_id", f"stack(3, {', '.join(views)}) AS (field, value, other_1, other_2)"
+    ).withColumn("block", F.expr("other_1 ^ other_2"))
+
+
+def _blocks(entries: DataFrame, shares: DataFrame) -> DataFrame:
+    """The blocks of several registrations, with the `block_share` of strangers expected in each."""
+    blocks = (
+        entries.where("block IS NOT NULL")
+        .groupBy("other_1", "other_2")
+        .agg(F.expr("min(node) != max(node) AS shared"))
+        .where("shared")
+    )
+    for side in (1, 2):
+        share = shares.selectExpr(f"xxhash64(field, value) AS other_{side}", f"share AS _{side}")
+        blocks = lookup(blocks, share, [f"other_{side}"])
+    return blocks.selectExpr("other_1 ^ other_2 AS block", "_1 * _2 AS block_share")
 
-    def pair(agreement: str, form: Column) -> Column:
-        return F.struct(F.lit(agreement).alias("agreement"), form.cast("string").alias("form"))
 
-    year = F.year(value.try_cast("date"))
-    years = F.array(year, year + 1).cast("array<string>")
-    near = F.when(field == "date_of_birth", years).otherwise(one_edit_keys(value))
-    anything = F.array(pair("different", F.lit("")))
-    close = F.array_append(F.transform(near, lambda form: pair("near", form)), pair("equal", value))
-    return F.when(value.isNull(), anything).otherwise(F.concat(anything, close))
+def _with_forms(values: DataFrame) -> DataFrame:
+    """Each row once per `agreement` and `form`. Values agree in a way when they share its form."""
+    value, slot, is_date = F.col("value"), F.col("slot"), F.col("field") == "date_of_birth"
+    near_slots = F.when(is_date, F.lit([0, 1])).otherwise(edit_slots(value))
+    slots = F.when(value.isNull(), F.lit([_DIFFERENT])).otherwise(
+        F.concat(F.lit([_DIFFERENT, _EQUAL]), near_slots)
+    )
+    agreement = F.when(slot == _DIFFERENT, "different").when(slot == _EQUAL, "equal")
+    shown = (
+        F.when(slot == _DIFFERENT, "")
+        .when(slot == _EQUAL, value)
+        .when(is_date, (F.year(value.try_cast("date")) + slot).cast("string"))
+        .otherwise(edit_key(value, slot))
+    )
+    return (
+        values.withColumn("slot", F.explode(slots))
+        .withColumn("agreement", agreement.otherwise("near"))
+        .withColumn("form", F.xxhash64("field", "agreement", shown))
+    )
 
 
 def _learn_rates(candidates: DataFrame, population: dict[bool, int]) -> DataFrame:

@@ -89,10 +89,12 @@ def resolve_code_column(
 def infer_column_types(spark: SparkSession, input_dir: str) -> DataFrame:
     """The narrowest type that fits all values of each sheet column, to show where schemas drift."""
     rows, described = _open(spark, input_dir)
-    # Each sheet also gets one record without values, so that columns with no data are reported.
-    records = sheets.read_records(rows, described, SHEET).select(*SHEET, "names", "field_values")
-    records = records.union(described.select(*SHEET, "names", F.array()))
-    cells = records.selectExpr(*SHEET, "posexplode(arrays_zip(names, field_values)) AS (at, cell)")
+    # The header counts as a record without values, so that columns with no data are reported.
+    cells = (
+        sheets.read_records(rows, described, SHEET, with_header=True)
+        .withColumn("field_values", F.expr("IF(row_no = header_row, array(), field_values)"))
+        .selectExpr(*SHEET, "posexplode(arrays_zip(names, field_values)) AS (at, cell)")
+    )
     value = null_if_missing(F.col("cell.field_values"))
     return (
         cells.where("cell.names IS NOT NULL")

@@ -27,9 +27,10 @@ from chartmill.sources.workbooks import Intake, entity_table, read_workbooks, un
 def workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every non-empty row of every sheet as text. Unreadable files go to `intake/unreadable`."""
     listing, rows = unpack(read_workbooks(spark, input_dir))
-    unreadable = listing.where("damage IS NOT NULL")
-    write_table(unreadable, f"{output_or_scratch(spark, output_dir)}/intake/unreadable")
-    return rows.where("row_no > 0").drop("sheet_no")
+    path = f"{output_or_scratch(spark, output_dir)}/intake/unreadable"
+    unreadable = write_table(listing.where("damage IS NOT NULL"), path)
+    filled = rows.where("row_no > 0").drop("sheet_no")
+    return lookup(filled, unreadable, ["workbook_id"], "left_anti")
 
 
 def workbook_intake_check(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from chartmill.operators.joins import lookup_as_of
 from chartmill.plans.cleaning import standardize_codes
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import PlannedStar
+from chartmill.plans.star import store_missing
 from chartmill.plans.validation import validate
 from chartmill.scratch import materialize, output_or_scratch
-from chartmill.sinks.tables import stored_table, write_tables
+from chartmill.sinks.tables import stored_table
 from chartmill.sources.extracts import read_input
 
 
@@ -43,8 +43,10 @@ def code_revalidation(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the visit fact, apply the code notices to it, and list the visits whose flag flips."""
+    """Apply the code notices to the stored visit fact, and list the visits whose flag flips.
+
+    If `output_dir` has no visit fact yet, it is first built from the raw extracts.
+    """
     output_dir = output_or_scratch(spark, output_dir)
-    star = PlannedStar(validate(spark, input_dir, settings))
-    write_tables(spark, star.tables(["fact_visit"]), output_dir)
+    store_missing(validate(spark, input_dir, settings), output_dir)
     return apply_code_notices(read_input(spark, input_dir, "icd_changes"), output_dir)

@@ -1,25 +1,27 @@
 """Apply the replacement visit rows of `visit_corrections`, and carry their effects onward.
 
 The steps work on the stored tables of an output folder, write only what changes and can be
-repeated at will. The jobs below them first store the tables they need from the raw extracts.
+repeated at will. The jobs below them first build any table that the folder still lacks.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.layout import LABS, VISITS
 from chartmill.operators.columns import quoted
+from chartmill.operators.joins import lookup
 from chartmill.operators.rules import ERROR, apply_rules
 from chartmill.parallel import run_together
-from chartmill.plans import validation
+from chartmill.plans import star, validation
 from chartmill.plans.cleaning import standardize_visits
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import PlannedStar, visit_fact, visits_per_provider
 from chartmill.plans.validation import Validation
 from chartmill.scratch import cached, materialize, output_or_scratch
-from chartmill.sinks.tables import stored_table, write_tables
+from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 
 RELEASED = "RELEASED"
@@ -43,7 +45,7 @@ def upsert_corrections(corrections: DataFrame, checked: Validation, output_dir:
     judged = apply_rules(standardize_visits(corrections.distinct(), checked.settings), rules)
     with cached(judged.rows):
         winners = (
-            visit_fact(judged, checked.settings)
+            star.visit_fact(judged, checked.settings)
             .groupBy("visit_id")
             .agg(F.expr(f"max_by(struct(*), {_PRECEDENCE}) AS winner"))
             .select("winner.*")
@@ -110,27 +112,45 @@ def refresh_provider_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
         ),
         "provider-movements",
     )
-    metrics = stored_table(spark, output_dir, "provider_metrics")
-    stored = metrics.read()
-    totals = movements.where("total_visits > 0").select(*stored.columns)
-    metrics.merge(
-        totals.join(stored, stored.columns, "left_anti"),
-        delete=stored.join(totals, "provider_id", "left_anti"),
-    )
+    totals = movements.where("total_visits > 0").select("provider_id", "total_visits")
+    _synchronize(stored_table(spark, output_dir, "provider_metrics"), totals)
     return movements
 
 
+def refresh_dependents(
+    spark: SparkSession, output_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """Bring the tables that derive from `fact_visit` in line with it, and count what changed."""
+    fact = stored_table(spark, output_dir, "fact_visit")
+    patient = settings.patient_key
+
+    def move_labs() -> DataFrame:
+        labs = stored_table(spark, output_dir, "fact_lab")
+        owners = fact.changed().selectExpr("visit_id", f"{patient} AS _owner")
+        compared = lookup(labs.read(), owners, ["visit_id"], "inner")
+        moved = compared.where(f"NOT {patient} <=> _owner").withColumn(patient, F.col("_owner"))
+        moved = materialize(moved.drop("_owner"), "moved-labs")
+        labs.merge(moved)
+        return moved.selectExpr("count(*) AS rows_written", "0L AS rows_removed")
+
+    def recount(name: str) -> DataFrame:
+        wanted = star.VISIT_ROLLUPS[name](fact.read())
+        return _synchronize(stored_table(spark, output_dir, name), materialize(wanted, name))
+
+    steps = {"fact_lab": move_labs} | {name: partial(recount, name) for name in star.VISIT_ROLLUPS}
+    counts = zip(steps, run_together(spark, *steps.values()))
+    labelled = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in counts)
+    return reduce(DataFrame.union, labelled)
+
+
 def visit_corrections_upsert(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the visit fact, upsert the corrections, and return it with each `correction_id`."""
-    output_dir = output_or_scratch(spark, output_dir)
-    checked = validation.validate(spark, input_dir, settings)
-    with cached(checked.patients.rows):
-        _store_and_correct(checked, input_dir, output_dir)
+    """Upsert the corrections into the visit fact, and return it with each `correction_id`."""
+    output_dir = _correct(spark, input_dir, output_dir, settings)
     return stored_table(spark, output_dir, "fact_visit").read()
 
 
@@ -141,9 +161,7 @@ def quarantine_reprocess(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Correct the visits, then retry the quarantined lab results and release those that pass."""
-    output_dir = output_or_scratch(spark, output_dir)
-    with validation.validate(spark, input_dir, settings).cached() as checked:
-        _store_and_correct(checked, input_dir, output_dir, "fact_lab", "labs_quarantine")
+    output_dir = _correct(spark, input_dir, output_dir, settings, "fact_lab", "labs_quarantine")
     return reprocess_labs(spark, output_dir, settings)
 
 
@@ -154,24 +172,47 @@ def provider_metrics_refresh(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Correct the visits, bring the provider totals up to date, and show who gained and lost."""
-    output_dir = output_or_scratch(spark, output_dir)
-    checked = validation.validate(spark, input_dir, settings)
-    with cached(checked.patients.rows):
-        uncorrected = _store_and_correct(checked, input_dir, output_dir)
-    write_tables(spark, {"provider_metrics": visits_per_provider(uncorrected)}, output_dir)
+    output_dir = _correct(spark, input_dir, output_dir, settings, "provider_metrics")
     return refresh_provider_metrics(spark, output_dir)
 
 
-def _store_and_correct(
-    checked: Validation, input_dir: str, output_dir: str, *other_tables: str
+def star_corrections_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store `fact_visit` and `other_tables`, apply the corrections; return the fact as it was."""
-    spark = checked.codes.sparkSession
+    """Correct the visits and carry that on to the labs' patients, the providers and both metrics.
+
+    A correction may move a visit to another patient, provider or code. Without this step the other
+    tables would go on showing the old ones.
+    """
+    output_dir = _correct(spark, input_dir, output_dir, settings, "fact_lab", *star.VISIT_ROLLUPS)
+    return refresh_dependents(spark, output_dir, settings)
+
+
+def _correct(
+    spark: SparkSession, input_dir: str, output_dir: str | None, settings: RunSettings, *tables: str
+) -> str:
+    """See that `fact_visit` and `tables` are stored, correct the visits and return the folder."""
+    output_dir = output_or_scratch(spark, output_dir)
     corrections = read_entity(spark, input_dir, VISITS, "visit_corrections")
-    tables = PlannedStar(checked).tables(["fact_visit", *other_tables])
-    stored = write_tables(spark, tables, output_dir)
+    checked = validation.validate(spark, input_dir, settings)
+    star.store_missing(checked, output_dir, *tables)
     upsert_corrections(corrections, checked, output_dir)
-    return stored["fact_visit"]
+    return output_dir
+
+
+def _synchronize(table: KeyedTable, wanted: DataFrame) -> DataFrame:
+    """Merge into `table` just what makes it equal to the stored rows `wanted`, and count that."""
+    stored = table.read()
+    written = wanted.subtract(stored.select(*wanted.columns))
+    removed = stored.select(*table.key).subtract(wanted.select(*table.key))
+    table.merge(written, delete=removed)
+    return written.select(
+        F.count("*").alias("rows_written"),
+        removed.select(F.count("*")).scalar().alias("rows_removed"),
+    )
 
 
 def _not_superseded(corrections: DataFrame, stored: DataFrame) -> DataFrame:

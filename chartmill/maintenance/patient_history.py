@@ -24,10 +24,10 @@ TRACKED = ("first_name", "last_name", "date_of_birth", "gender")
 FIRST_INCREMENT = date(2025, 7, 1)
 
 
-def judge_extracts(extracts: DataFrame) -> Verdicts:
+def judge_extracts(extracts: DataFrame, settings: RunSettings = DEFAULTS) -> Verdicts:
     """Validate each extract alone, with the midnight of its `extract_date` as the run time."""
     rules = validation.patient_rules(F.col("extract_date").cast("timestamp_ntz"), ["extract_date"])
-    return apply_rules(standardize_patients(extracts), rules)
+    return apply_rules(standardize_patients(extracts, settings), rules)
 
 
 def observations(judged: Verdicts) -> DataFrame:
@@ -53,7 +53,9 @@ def versions(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_extracts(extracts: DataFrame, output_dir: str) -> KeyedTable:
+def merge_extracts(
+    extracts: DataFrame, output_dir: str, settings: RunSettings = DEFAULTS
+) -> KeyedTable:
     """Merge whole extracts into `dim_patient_history`, and quarantine their failing rows.
 
     Only new versions and the versions that they close are written. Extracts must come in date
@@ -64,7 +66,7 @@ def merge_extracts(extracts: DataFrame, output_dir: str) -> KeyedTable:
     key = ["patient_id_hash", "effective_from"]
     history = stored_table(spark, output_dir, "dim_patient_history", key)
     quarantine = stored_table(spark, output_dir, "patient_extracts_quarantine", ["extract_date"])
-    judged = judge_extracts(extracts)
+    judged = judge_extracts(extracts, settings)
     with cached(judged.rows):
         run_together(
             spark,
@@ -78,14 +80,15 @@ def patient_history_merge(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
     first_increment: date = FIRST_INCREMENT,
 ) -> DataFrame:
     """Load the history before `first_increment`, merge the later extracts in, and return it all."""
     output_dir = output_or_scratch(spark, output_dir)
     extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
     earlier = F.col("extract_date") < F.lit(first_increment)
-    merge_extracts(extracts.where(earlier), output_dir)
-    return merge_extracts(extracts.where(~earlier), output_dir).read()
+    merge_extracts(extracts.where(earlier), output_dir, settings)
+    return merge_extracts(extracts.where(~earlier), output_dir, settings).read()
 
 
 def visit_patient_version(
@@ -93,7 +96,7 @@ def visit_patient_version(
 ) -> DataFrame:
     """Each valid visit with the version of its patient that was in force on its day, if any."""
     extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
-    history = versions(observations(judge_extracts(extracts)))
+    history = versions(observations(judge_extracts(extracts, settings)))
     visits = validation.validate(spark, input_dir, settings).visits.kept()
     return lookup_as_of(
         visits.select("visit_id", "visit_date", hash_id(F.col("patient_id")).alias("patient")),
@@ -113,7 +116,9 @@ def visit_patient_version(
     )
 
 
-def extract_change_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def extract_change_summary(
+    spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Per extract, its rows that are quarantined, new, changed or merely sent again.
 
     It shows what a merge would do, and exposes a faulty extract by its share of changes.
@@ -122,7 +127,7 @@ def extract_change_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     tracked = F.struct(*TRACKED)
     previous = F.lag(tracked).over(Window.partitionBy("patient_id_hash").orderBy("effective_from"))
     valid = (
-        observations(judge_extracts(extracts))
+        observations(judge_extracts(extracts, settings))
         .withColumn("previous", previous)
         .groupBy(F.col("effective_from").alias("extract_date"))
         .agg(

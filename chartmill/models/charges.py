@@ -19,6 +19,7 @@ from chartmill.models.training import (
     model_path,
     pool_examples,
 )
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import Star, open_star
 from chartmill.scratch import materialize
 
@@ -48,6 +49,7 @@ def charge_model(
     spark: SparkSession,
     folder: str,
     output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
     cutoff: datetime = TRAINING_CUTOFF,
     currency: str = "USD",
 ) -> DataFrame:
@@ -56,7 +58,8 @@ def charge_model(
     The model explains the logarithm of the amount, so its effects are factors, its predictions are
     positive, and a few huge bills don't drag them up. Unseen codes and sites have a factor of 1.
     """
-    visits = materialize(billing_features(open_star(spark, folder), cutoff, currency), "bills")
+    star = open_star(spark, folder, settings)
+    visits = materialize(billing_features(star, cutoff, currency), "bills")
     training, examples = pool_examples(visits.where("training"), FEATURES)
     later = visits.where("NOT training")
     if not examples:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartmill.models.training import TRAINING_CUTOFF, before, model_path
 from chartmill.operators.joins import lookup
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
 from chartmill.scratch import materialize
 from chartmill.sinks.tables import write_table
@@ -52,10 +53,11 @@ def diagnosis_code_model(
     spark: SparkSession,
     folder: str,
     output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Learn from earlier, validly coded visits; suggest a code for every other with a reason."""
-    visits = open_star(spark, folder).fact_visit.where("reason_for_visit IS NOT NULL")
+    visits = open_star(spark, folder, settings).fact_visit.where("reason_for_visit IS NOT NULL")
     training = (F.col("icd_valid_flag") & before(cutoff)).alias("training")
     visits = materialize(
         visits.select("visit_id", "icd_code", "icd_valid_flag", "reason_for_visit", training),

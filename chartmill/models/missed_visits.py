@@ -20,6 +20,7 @@ from chartmill.models.training import (
     pool_examples,
 )
 from chartmill.operators.joins import lookup
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import Star, open_star
 from chartmill.scratch import materialize
 
@@ -67,10 +68,11 @@ def missed_visit_model(
     spark: SparkSession,
     folder: str,
     output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
     """Fit and save a logistic regression, and give each later visit its `probability` of a miss."""
-    visits = booking_features(open_star(spark, folder), cutoff)
+    visits = booking_features(open_star(spark, folder, settings), cutoff)
     training, examples = pool_examples(visits.where("training"), ["missed", *CATEGORIES, *MEASURES])
     later = visits.where("NOT training")
     if not examples:

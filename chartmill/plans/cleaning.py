@@ -7,7 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.parsing import parse_number, parse_timestamp, timestamp_literal
+from chartmill.functions.parsing import (
+    computed_once,
+    parse_number,
+    parse_timestamp,
+    timestamp_literal,
+)
 from chartmill.functions.text import clean_name, normalize_code
 from chartmill.layout import CODE_COLUMN_NAMES, LABS, PATIENTS, VISITS
 from chartmill.operators.columns import first_column, missing_to_null, require_columns
@@ -62,5 +67,4 @@ def _moment(column: str, settings: RunSettings) -> Column:
     moment = parse_timestamp(F.col(column), settings.date_formats)
     if settings.compat:
         moment = F.when(moment.between(*map(timestamp_literal, NANOSECOND_RANGE)), moment)
-    # Spark copies a plain expression into each filter that tests it, but runs a generator once.
-    return F.explode(F.array(moment))
+    return computed_once(moment)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,6 +77,14 @@ def visits_per_diagnosis(visits: DataFrame) -> DataFrame:
     return totals.orderBy("icd_code")
 
 
+# The tables that follow from the visit fact alone.
+VISIT_ROLLUPS = {
+    "dim_provider": provider_dimension,
+    "provider_metrics": visits_per_provider,
+    "diagnosis_metrics": visits_per_diagnosis,
+}
+
+
 class Star:
     """The curated and quarantine tables of a run, each opened when it is first used."""
 
@@ -132,17 +141,18 @@ class PlannedStar(Star):
     def __init__(self, checked: Validation) -> None:
         plans = {
             "dim_patient": lambda: patient_dimension(checked),
-            "dim_provider": lambda: provider_dimension(self.fact_visit),
             "dim_icd": lambda: checked.codes,
             "fact_visit": lambda: visit_fact(checked.visits, checked.settings),
             "fact_lab": lambda: lab_fact(checked.labs_in_brief(), checked.settings),
-            "provider_metrics": lambda: visits_per_provider(self.fact_visit),
-            "diagnosis_metrics": lambda: visits_per_diagnosis(self.fact_visit),
             "patients_quarantine": lambda: validation.quarantined_patients(checked.patients),
             "visits_quarantine": lambda: validation.quarantined_visits(checked.visits),
             "labs_quarantine": lambda: validation.quarantined_labs(checked.labs),
         }
-        super().__init__(lambda name: plans[name]())
+
+        def plan(name: str) -> DataFrame:
+            return VISIT_ROLLUPS[name](self.fact_visit) if name in VISIT_ROLLUPS else plans[name]()
+
+        super().__init__(plan)
         self._checked = checked
 
     def visits_with_patient(self) -> DataFrame:
@@ -161,6 +171,19 @@ def stored_star(spark: SparkSession, output_dir: str) -> Star:
     return Star(lambda name: stored_table(spark, output_dir, name).read())
 
 
+def store_missing(checked: Validation, output_dir: str, *names: str) -> None:
+    """Build `fact_visit` and the named tables, unless `output_dir` already holds them."""
+    spark = checked.codes.sparkSession
+    wanted = ("fact_visit", *names)
+    missing = [name for name in wanted if not stored_table(spark, output_dir, name).exists()]
+    judged = [name for name in missing if name not in VISIT_ROLLUPS]
+    with checked.cached() if len(judged) > 1 else nullcontext():
+        write_tables(spark, PlannedStar(checked).tables(judged), output_dir)
+    fact = stored_table(spark, output_dir, "fact_visit")
+    rollups = {name: VISIT_ROLLUPS[name](fact.snapshot()) for name in missing if name not in judged}
+    write_tables(spark, rollups, output_dir)
+
+
 def open_star(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS) -> Star:
     """The star stored in `folder` if a run wrote there, else the one its raw extracts give.
 

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.spelling import one_edit_keys
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
 from chartmill.scratch import materialize
 
 
-def invalid_code_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_code_candidates(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """For each unlisted code in use, the listed codes one edit away and the likeliest of them.
 
     A code that differs only by a dot is best, then the one used most, then the smallest.
     """
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     used = star.fact_visit.selectExpr("icd_code", "1 AS visits", "NOT icd_valid_flag AS invalid")
     mentions = used.unionByName(
         star.dim_icd.selectExpr("icd_code", "0 AS visits", "true AS listed"),

@@ -43,9 +43,11 @@ def orphan_visits(
     )
 
 
-def orphan_lab_causes(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_lab_causes(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Trace orphaned lab results back to the rule that removed their visit, if it ever came."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     orphans = (
         star.table("labs_quarantine")
         .where(F.col("quarantine_rule") == validation.ORPHAN_VISIT_ID)
@@ -76,9 +78,11 @@ def compare_duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def duplicate_key_review(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_key_review(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Tell harmless resends, which have one variant, from conflicts among repeated keys."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     reviews = []
     for entity, key in RECORD_KEYS.items():
         repeated = (
@@ -99,9 +103,11 @@ def duplicate_key_review(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, reviews)
 
 
-def quarantine_review_sample(spark: SparkSession, folder: str, size: int = 25) -> DataFrame:
+def quarantine_review_sample(
+    spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, size: int = 25
+) -> DataFrame:
     """Draw `size` quarantined ids per rule. They are taken in hash order, so anyone can redraw."""
-    star = open_star(spark, folder)
+    star = open_star(spark, folder, settings)
     failures = (
         star.table(f"{entity}_quarantine").selectExpr(
             f"'{entity}' AS entity", "quarantine_rule", f"{key[0]} AS record_id"

@@ -67,11 +67,11 @@ def build_session(
 
 def apply_runtime_settings(spark: SparkSession) -> None:
     """Give the session the library's defaults."""
+    cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        extra = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+        extra = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
     else:
-        extra = CLUSTER_SETTINGS
+        extra = CLUSTER_SETTINGS | {"spark.sql.shuffle.partitions": str(max(2 * cores, 200))}
     for name, value in (RUNTIME_SETTINGS | extra).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.parsing import split_csv
+from chartmill.functions.parsing import computed_once, split_csv
 from chartmill.functions.text import null_if_empty, null_if_missing, sql_strings, strip
 from chartmill.layout import ENTITIES, Entity, accepted_names
 from chartmill.operators.joins import lookup
@@ -84,16 +84,21 @@ def locate_columns(sheets: DataFrame) -> DataFrame:
     return sheets.selectExpr("*", f"transform({columns}, accepted -> {first_place}) AS positions")
 
 
-def read_records(rows: DataFrame, sheets: DataFrame, sheet: Sequence[str]) -> DataFrame:
+def read_records(
+    rows: DataFrame, sheets: DataFrame, sheet: Sequence[str], *, with_header: bool = False
+) -> DataFrame:
     """The non-empty rows below the headers of the described `sheets`, with their sheet's columns.
 
     `status` tells how a CSV line fits its header and is OK on ordinary sheets. `field_values` is
     padded or cut to the header's length, with empty values as null; it is null on BROKEN lines.
+    `with_header` also gives each header as a record.
     """
     filled = rows.where("exists(cells, cell -> cell != '')")
-    records = lookup(filled, sheets, sheet, "inner", where=F.expr("row_no > header_row"))
+    # In an inner join Spark could broadcast the rows, and then split a whole sheet in one task.
+    placed = lookup(filled, sheets, sheet)
+    records = placed.where(f"row_no > coalesce(header_row - {int(with_header)}, row_no)")
     return (
-        records.withColumn("found", _row_values(F.col("cells")))
+        records.withColumn("found", computed_once(_row_values(F.col("cells"))))
         .selectExpr(
             "*",
             f"""CASE WHEN NOT embedded_csv THEN '{OK}'

@@ -6,6 +6,9 @@ to columns are joins and aggregations over those rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, islice
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +31,7 @@ UNREADABLE = "UNREADABLE"
 # The faults of a readable workbook. The first that applies is reported.
 FAULTS = ("MISSING_SHEET", "HEADER_CLASH", "MISSING_COLUMN")
 
+_ROWS_PER_BATCH = 5000
 _SHEET = ("workbook_id", "sheet_no", "sheet_name")
 _UNPACKED = pa.schema(
     {
@@ -79,26 +83,26 @@ def read_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
 def unpack(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode every file once, and return the files and the rows of their sheets.
 
-    A file's `damage` says why it is unreadable, in which case it has no rows. Each sheet has a row
-    0 without cells, so that an empty sheet can be told from an absent one.
+    A file's `damage` says why it is unreadable. Rows are passed on as they are read, so such a
+    file may have some, which must be ignored. Each sheet has a row 0 without cells, so that an
+    empty sheet can be told from an absent one.
     """
     schema = _UNPACKED
 
-    def rows_of(file: dict) -> list[dict]:
+    def rows_of(workbook_id: int, file_name: str, file_bytes: bytes) -> Iterator[tuple]:
+        damage = None
         try:
-            book = xlsx.Workbook(file.pop("file_bytes")).sheets()
+            for sheet_no, (name, filled) in enumerate(xlsx.Workbook(file_bytes).sheets(), 1):
+                for row_no, cells in chain([(0, [])], filled):
+                    yield workbook_id, None, None, sheet_no, name, row_no, cells
         except xlsx.DAMAGE as error:
-            return [file | {"damage": type(error).__name__}]
-        rows = [file]
-        for sheet_no, (name, filled) in enumerate(book, 1):
-            sheet = {"workbook_id": file["workbook_id"], "sheet_no": sheet_no, "sheet_name": name}
-            rows += (sheet | {"row_no": no, "cells": cells} for no, cells in [(0, []), *filled])
-        return rows
+            damage = type(error).__name__
+        yield workbook_id, file_name, damage, None, None, None, None
 
     def decode(batches):
-        for batch in batches:
-            for file in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(rows_of(file), schema)
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(**file))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema)
 
     # Decoding costs far more than moving the bytes, so the files are first dealt out evenly.
     spark = workbooks.sparkSession

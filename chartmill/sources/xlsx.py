@@ -51,16 +51,14 @@ class Workbook:
         from_1904 = any(option.get("date1904") in ("1", "true") for option in options)
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def sheets(self) -> list[tuple[str, list[SheetRow]]]:
+    def sheets(self) -> Iterator[tuple[str, Iterator[SheetRow]]]:
         """Each sheet's name and its non-empty rows with their numbers, in workbook order."""
         if not self._book.tag.endswith("workbook"):
             raise ValueError("The file is a document of another kind.")
-        sheets = []
         for sheet in self._book.iterfind("{*}sheets/{*}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             _, path = self._parts[attributes["id"]]
-            sheets.append((attributes["name"], list(self._rows(path))))
-        return sheets
+            yield attributes["name"], self._rows(path)
 
     def _rows(self, path: str) -> Iterator[SheetRow]:
         row_no = 0
@@ -71,7 +69,7 @@ class Workbook:
             row_no = int(row.get("r", row_no + 1))
             texts, column = {}, 0
             for cell in row.findall(f"{namespace}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 if text := self._cell_text(cell, namespace):
                     texts[column] = text
             row.clear()
@@ -146,9 +144,9 @@ def _date_styles(styles: Element) -> set[str]:
     }
 
 
-def _column_number(address: str) -> int:
-    """The column of a cell address, from 1: `C7` gives 3, and no address 0."""
+def _column_number(letters: str) -> int:
+    """The column that a cell address names, from 1: `C` gives 3, and no letters 0."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + int(letter, 36) - 9
     return number

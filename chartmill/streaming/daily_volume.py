@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.layout import VISITS
 from chartmill.plans.cleaning import standardize_visits
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 from chartmill.streaming import feeds
+from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
 from chartmill.streaming.totals import add_to_totals
 
 # A visit is late when none of its rows was received within this many days.
@@ -24,7 +28,11 @@ def volume_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def start_daily_volume(
-    spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    settings: RunSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start counting the distinct and the late visits among the landed rows.
 
@@ -33,7 +41,7 @@ def start_daily_volume(
     itself off `late_visits` when it is first seen on time.
     """
     visits = (
-        standardize_visits(feeds.read_feed(spark, landing_dir, feeds.VISIT_FEED))
+        standardize_visits(feeds.read_feed(spark, landing_dir, feeds.VISIT_FEED, pace), settings)
         .dropna(subset=["visit_id", "visit_date"])
         .withColumn("visit_day", F.to_date("visit_date"))
     )
@@ -59,19 +67,23 @@ def start_daily_volume(
         volumes = volume_table(batch.sparkSession, output_dir)
         add_to_totals(volumes, batch, batch_id, maxima=["last_received_at"])
 
-    return feeds.start_stream(increments, publish, f"{output_dir}/checkpoints/daily_volume", every)
+    return feeds.start_stream(increments, publish, f"{output_dir}/checkpoints/daily_volume", pace)
 
 
 def stream_daily_volume(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Replay the visit extract through the counting stream and return the final counts."""
     output_dir = output_or_scratch(spark, output_dir)
-    landing_dir = f"{output_dir}/landing/visits"
-    feeds.replay(
-        {landing_dir: read_entity(spark, input_dir, VISITS)},
+    feeds.catch_up(
+        partial(start_daily_volume, spark, output_dir=output_dir, settings=settings),
+        {VISITS.table: read_entity(spark, input_dir, VISITS)},
         feeds.day_received(),
-        lambda: start_daily_volume(spark, landing_dir, output_dir),
+        input_dir,
+        output_dir,
     )
     return volume_table(spark, output_dir).read().drop("last_batch")
 

@@ -1,4 +1,4 @@
-"""What the streams have in common: their feeds, their start, and the replay of a stored table.
+"""What the streams have in common: their feeds, their start, and catching up with a table.
 
 No stream has a watermark. A twin or a late row counts however late it is, so nothing is dropped
 for its age, and what a stream remembers per key is kept small instead.
@@ -7,6 +7,7 @@ for its age, and what a stream remembers per key is kept small instead.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill import files
-from chartmill.layout import LABS, PATIENTS, VISITS
+from chartmill.layout import LABS, PATIENTS, QUARANTINE, VISITS
 from chartmill.parallel import run_together
 from chartmill.session import apply_runtime_settings
 from chartmill.sinks.tables import write_table
@@ -29,15 +30,33 @@ LAB_FEED = f"{_text_columns(LABS.columns)}, received_at timestamp_ntz"
 PATIENT_FEED = f"{_text_columns(PATIENTS.columns)}, extract_date date"
 WORKBOOK_FEED = "workbook_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary"
 
-# A backlog is worked off in batches of about this many bytes.
-MAX_BATCH_BYTES = 256 * 2**30
+# The least number of batches in which a stream takes a whole table, so that a failure costs little.
+MIN_BATCHES = 3
 
 
-def read_feed(spark: SparkSession, landing_dir: str, schema: str) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    Attributes:
+        every: An interval such as "1 minute" at which to look for new files for ever. Without one,
+            the stream takes what has landed and stops.
+        batch_bytes: A backlog is worked off in batches of about this size.
+    """
+
+    every: str | None = None
+    batch_bytes: int = 256 * 2**30
+
+
+UNTIL_CAUGHT_UP = Pace()
+
+
+def read_feed(spark: SparkSession, landing_dir: str, schema: str, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that land anywhere below `landing_dir`."""
     apply_runtime_settings(spark)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(landing_dir, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.batch_bytes)
+    # By default Spark would pass over a file whose time stamp is a week behind the newest.
+    return reader.option("maxFileAge", "36500d").parquet(landing_dir, recursiveFileLookup=True)
 
 
 def with_arrival(rows: DataFrame) -> DataFrame:
@@ -49,44 +68,50 @@ def start_stream(
     updates: DataFrame,
     publish: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
-    every: str | None = None,
+    pace: Pace,
 ) -> StreamingQuery:
-    """Hand each batch of `updates` to `publish`, which must be safe to repeat for a batch.
-
-    The stream takes what has landed and stops. Given an interval such as `every="1 minute"`, it
-    keeps running instead. Either way it resumes from `checkpoint_dir`.
-    """
-    writer = updates.writeStream.outputMode("update").foreachBatch(publish)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    """Hand each batch of `updates` to `publish`, which must be safe to repeat for a batch."""
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = updates.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint_dir)
 
 
-def replay(
-    feeds: dict[str, DataFrame],
+def catch_up(
+    start: Callable[..., StreamingQuery],
+    tables: dict[str, DataFrame],
     arrival: Column,
-    start: Callable[[], StreamingQuery],
-    deliveries: int = 3,
+    input_dir: str,
+    output_dir: str,
 ) -> None:
-    """Backfill a stream from stored tables, given by the folder in which each is to land.
+    """Run a stream, called as `start(*landing_dirs, pace=...)`, over named tables of `input_dir`.
 
-    The unchanged rows land in `deliveries` parts of similar size, in the order of the number
-    `arrival`. After each part the stream is started, catches up and stops. Parts that have landed
-    before are left alone, so an interrupted replay can be resumed.
+    Tables that are folders are read in place, and a later call takes only the files added since.
+    Otherwise the unchanged rows are landed in parts, in the order of the number `arrival`, and
+    the stream stops and resumes between them. Each part is only ever landed once.
     """
-    first = next(iter(feeds.values()))
+    first = next(iter(tables.values()))
     spark = first.sparkSession
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = first.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    part_of_row = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-
-    def land(landing_dir: str, part: int) -> None:
-        path = f"{landing_dir}/delivery-{part}"
+    sources = [f"{input_dir}/{name}.parquet" for name in tables]
+    if all(files.is_folder(spark, source) for source in sources):
+        share = max(files.stored_bytes(spark, source) for source in sources) // MIN_BATCHES + 1
+        pace = Pace(batch_bytes=min(share, UNTIL_CAUGHT_UP.batch_bytes))
+        start(*sources, pace=pace).awaitTermination()
+        return
+
+    landing_dirs = {name: f"{output_dir}/{QUARANTINE}/landing/{name}" for name in tables}
+    # An exact range, unlike a sketch, gives the same parts when an interrupted run is resumed.
+    low, high = (bound or 0 for bound in first.select(F.min(arrival), F.max(arrival)).first())
+    cuts = (low + (high - low) * part / MIN_BATCHES for part in range(1, MIN_BATCHES))
+    part_of_row = sum(F.when(arrival > cut, 1).otherwise(0) for cut in cuts)
+
+    def land(name: str, part: int) -> None:
+        path = f"{landing_dirs[name]}/delivery-{part}"
         if not files.exists(spark, f"{path}/_SUCCESS"):
-            write_table(feeds[landing_dir].where(part_of_row == part), path)
+            write_table(tables[name].where(part_of_row == part), path)
 
-    for part in range(deliveries):
-        run_together(spark, *(partial(land, landing_dir, part) for landing_dir in feeds))
-        start().awaitTermination()
+    for part in range(MIN_BATCHES):
+        run_together(spark, *(partial(land, name, part) for name in tables))
+        start(*landing_dirs.values(), pace=UNTIL_CAUGHT_UP).awaitTermination()
 
 
 def day_received() -> Column:

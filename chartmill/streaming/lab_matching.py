@@ -9,6 +9,8 @@ pass over that row once a later batch has matched the lab.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,7 @@ from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity
 from chartmill.streaming import feeds
+from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
 
 MATCH_WINDOW_DAYS = 7
 
@@ -66,13 +69,17 @@ def match_labs(labs: DataFrame, visits: DataFrame, how: str = "left") -> DataFra
 
 
 def start_lab_matching(
-    spark: SparkSession, labs_dir: str, visits_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    labs_dir: str,
+    visits_dir: str,
+    output_dir: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start matching the labs that land in `labs_dir` to the visits that land in `visits_dir`."""
     results_dir = table_path(output_dir, _RESULTS)
     journal_dir = f"{output_dir}/journals/lab_matching"
-    labs = standardize_labs(feeds.read_feed(spark, labs_dir, feeds.LAB_FEED))
-    visits = missing_to_null(feeds.read_feed(spark, visits_dir, feeds.VISIT_FEED))
+    labs = standardize_labs(feeds.read_feed(spark, labs_dir, feeds.LAB_FEED, pace))
+    visits = missing_to_null(feeds.read_feed(spark, visits_dir, feeds.VISIT_FEED, pace))
     arrivals = (
         labs.selectExpr("*", "true AS is_lab")
         .unionByName(
@@ -96,7 +103,7 @@ def start_lab_matching(
         ).union(of_old_labs.selectExpr("*", "true", "true"))
         write_table(results, f"{results_dir}/batch={batch_id}")
 
-    return feeds.start_stream(arrivals, publish, f"{output_dir}/checkpoints/lab_matching", every)
+    return feeds.start_stream(arrivals, publish, f"{output_dir}/checkpoints/lab_matching", pace)
 
 
 def stream_lab_visit_match(
@@ -104,14 +111,12 @@ def stream_lab_visit_match(
 ) -> DataFrame:
     """Replay both extracts through the stream; return each matching pair and each lone lab."""
     output_dir = output_or_scratch(spark, output_dir)
-    labs_dir, visits_dir = f"{output_dir}/landing/labs", f"{output_dir}/landing/visits"
-    feeds.replay(
-        {
-            visits_dir: read_entity(spark, input_dir, VISITS),
-            labs_dir: read_entity(spark, input_dir, LABS),
-        },
+    feeds.catch_up(
+        partial(start_lab_matching, spark, output_dir=output_dir),
+        {entity.table: read_entity(spark, input_dir, entity) for entity in (LABS, VISITS)},
         feeds.day_received(),
-        lambda: start_lab_matching(spark, labs_dir, visits_dir, output_dir),
+        input_dir,
+        output_dir,
     )
     return read_matches(spark, output_dir)
 

@@ -7,18 +7,22 @@ patient falls back on when a late twin invalidates their latest row.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.layout import PATIENTS
 from chartmill.plans.cleaning import standardize_patients
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import patient_attributes
 from chartmill.plans.validation import PATIENT_ESSENTIALS
 from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 from chartmill.streaming import feeds
+from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
 
 
 def current_patients(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -27,15 +31,20 @@ def current_patients(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def start_patient_upsert(
-    spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    settings: RunSettings = DEFAULTS,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start upserting the landed extract rows into the table of current patients."""
     current = current_patients(spark, output_dir)
     key = ["patient_id_hash", "extract_date"]
     sightings = stored_table(spark, output_dir, "patient_sightings", key)
     born_by_then = F.expr("date_of_birth <= CAST(extract_date AS timestamp_ntz) AS born")
+    landed = feeds.read_feed(spark, landing_dir, feeds.PATIENT_FEED, pace)
     tallies = (
-        standardize_patients(feeds.read_feed(spark, landing_dir, feeds.PATIENT_FEED))
+        standardize_patients(landed, settings)
         .dropna(subset=list(PATIENT_ESSENTIALS))
         .select(*patient_attributes(), "extract_date", born_by_then)
         .groupBy(*key)
@@ -57,18 +66,22 @@ def start_patient_upsert(
         )
         current.merge(latest.select("latest.*"), delete=touched.where("NOT valid"))
 
-    return feeds.start_stream(tallies, publish, f"{output_dir}/checkpoints/patient_upsert", every)
+    return feeds.start_stream(tallies, publish, f"{output_dir}/checkpoints/patient_upsert", pace)
 
 
 def stream_patient_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Replay `patient_extracts` through the stream in stored order, and return the final table."""
     output_dir = output_or_scratch(spark, output_dir)
-    landing_dir = f"{output_dir}/landing/patients"
-    feeds.replay(
-        {landing_dir: read_entity(spark, input_dir, PATIENTS, "patient_extracts")},
+    feeds.catch_up(
+        partial(start_patient_upsert, spark, output_dir=output_dir, settings=settings),
+        {"patient_extracts": read_entity(spark, input_dir, PATIENTS, "patient_extracts")},
         F.col("_metadata.row_index"),
-        lambda: start_patient_upsert(spark, landing_dir, output_dir),
+        input_dir,
+        output_dir,
     )
     return current_patients(spark, output_dir).read()

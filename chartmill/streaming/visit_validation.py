@@ -7,10 +7,13 @@ late twin finds its partner, and withdraws it, by reading that one batch.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartmill.layout import VISITS
 from chartmill.operators.joins import lookup
 from chartmill.operators.rules import apply_rules, not_listed
 from chartmill.parallel import run_together
@@ -22,6 +25,7 @@ from chartmill.plans.validation import DUPLICATE_RECORD, INVALID_ICD_CODE
 from chartmill.scratch import cached, materialize, output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table, write_table
 from chartmill.streaming import feeds
+from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
 
 
 def live_tables(spark: SparkSession, output_dir: str) -> tuple[KeyedTable, KeyedTable]:
@@ -39,14 +43,15 @@ def start_visit_validation(
     codes: DataFrame,
     output_dir: str,
     settings: RunSettings = DEFAULTS,
-    every: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start validating landed visits against the `births` and `codes` of a `Validation`."""
     fact, quarantine = live_tables(spark, output_dir)
     journal_dir = f"{output_dir}/quarantine/visit_journal"
     standard_rules = validation.visit_rules(births, codes)
 
-    arrivals = standardize_visits(feeds.read_feed(spark, landing_dir, feeds.VISIT_FEED), settings)
+    landed = feeds.read_feed(spark, landing_dir, feeds.VISIT_FEED, pace)
+    arrivals = standardize_visits(landed, settings)
     tallies = (
         feeds.with_arrival(arrivals.dropna(subset=list(validation.VISIT_ESSENTIALS)))
         .groupBy("visit_id")
@@ -79,7 +84,7 @@ def start_visit_validation(
                 lambda: quarantine.merge(validation.quarantined_visits(judged)),
             )
 
-    return feeds.start_stream(updates, publish, f"{output_dir}/checkpoints/visit_validation", every)
+    return feeds.start_stream(updates, publish, f"{output_dir}/checkpoints/visit_validation", pace)
 
 
 def visit_outcomes(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -103,14 +108,13 @@ def stream_visit_validation(
 ) -> DataFrame:
     """Replay the visit extract through the validating stream and return each row's outcome."""
     output_dir = output_or_scratch(spark, output_dir)
-    landing_dir = f"{output_dir}/landing/visits"
     checked = validation.validate(spark, input_dir, settings)
-    births = materialize(checked.births(), "births")
-    feeds.replay(
-        {landing_dir: checked.extracts.visits},
+    static = {"births": materialize(checked.births(), "births"), "codes": checked.codes}
+    feeds.catch_up(
+        partial(start_visit_validation, spark, **static, output_dir=output_dir, settings=settings),
+        {VISITS.table: checked.extracts.visits},
         feeds.day_received(),
-        lambda: start_visit_validation(
-            spark, landing_dir, births, checked.codes, output_dir, settings
-        ),
+        input_dir,
+        output_dir,
     )
     return visit_outcomes(spark, output_dir)

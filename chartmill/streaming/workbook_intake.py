@@ -22,6 +22,7 @@ from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table, write_table
 from chartmill.sources.workbooks import Intake, read_workbooks
 from chartmill.streaming import feeds
+from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
 from chartmill.streaming.totals import add_to_totals
 
 APPENDED_TABLES = ("dim_patient", "dim_icd", "fact_visit", "fact_lab", *QUARANTINE_KEYS)
@@ -37,7 +38,7 @@ def start_workbook_intake(
     landing_dir: str,
     output_dir: str,
     settings: RunSettings = DEFAULTS,
-    every: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start validating each landed workbook alone, skipping files whose bytes were seen before."""
     folder = f"{output_dir}/workbooks"
@@ -63,8 +64,8 @@ def start_workbook_intake(
                 *(partial(append, rows, table_path(folder, name)) for name, rows in tables.items()),
             )
 
-    landed = feeds.read_feed(spark, landing_dir, feeds.WORKBOOK_FEED)
-    return feeds.start_stream(landed, publish, f"{output_dir}/checkpoints/workbook_intake", every)
+    landed = feeds.read_feed(spark, landing_dir, feeds.WORKBOOK_FEED, pace)
+    return feeds.start_stream(landed, publish, f"{output_dir}/checkpoints/workbook_intake", pace)
 
 
 def stream_workbook_intake(
@@ -75,11 +76,12 @@ def stream_workbook_intake(
 ) -> DataFrame:
     """Replay the delivered workbooks through the stream and return the provider totals."""
     output_dir = output_or_scratch(spark, output_dir)
-    landing_dir = f"{output_dir}/landing/workbooks"
-    feeds.replay(
-        {landing_dir: read_workbooks(spark, input_dir)},
+    feeds.catch_up(
+        partial(start_workbook_intake, spark, output_dir=output_dir, settings=settings),
+        {"workbooks": read_workbooks(spark, input_dir)},
         feeds.day_received(),
-        lambda: start_workbook_intake(spark, landing_dir, output_dir, settings),
+        input_dir,
+        output_dir,
     )
     return provider_totals(spark, output_dir).read().drop("last_batch")
 

@@ -20,6 +20,7 @@ ROWS_WITHOUT_INPUT = {
     "batch_run_restart": 3,
     "column_profile": 19,
     "emr_batch_run": 10,
+    "star_corrections_refresh": 4,
     "star_integrity_check": 16,
     "validation_summary": 10,
     "validation_summary_compat": 10,

@@ -136,3 +136,19 @@ def test_the_integrity_check_finds_tables_that_were_left_behind(spark, tmp_path,
             ("diagnosis_metrics", "WRONG_TOTAL", 1, 1),
         ],
     )
+
+
+def test_corrections_add_up_in_a_stored_run_and_leave_it_sound(spark, tmp_path, output_dir):
+    known = {"raw_patients": [patient("P1"), patient("P2")], "raw_icd": [("I10",), ("J1",)]}
+    first = write_folder(
+        tmp_path / "first", raw_visits=[visit("V1"), visit("V2")], raw_labs=[lab("V1")], **known
+    )
+    emr_batch_run(spark, first, output_dir, key=KEY)
+
+    for number in (1, 2):
+        moved = visit(f"V{number}", "P2", provider_id="PR2", icd_code="J1", correction_id=number)
+        delivery = write_folder(tmp_path / f"delivery-{number}", visit_corrections=[moved], **known)
+        corrections.star_corrections_refresh(spark, delivery, output_dir)
+
+    assert_rows(stored_table(spark, output_dir, "provider_metrics").read(), [("PR2", 2)])
+    assert_rows(star_integrity_check(spark, output_dir).where("violations > 0"), [])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -134,3 +135,24 @@ def test_each_distinct_workbook_counts_once(spark, tmp_path):
     totals = workbook_intake.provider_totals(spark, out).read().drop("last_batch")
     assert_rows(totals, [("ALL", 5, 5), *((provider, 1, 1) for provider in "ABCDE")])
     assert spark.read.parquet(f"{out}/workbooks/curated/fact_visit").count() == 10
+
+
+def test_a_folder_is_read_in_place_and_later_only_its_new_files(spark, tables, input_dir, tmp_path):
+    folder, out = tmp_path / "in/raw_visits.parquet", tmp_path / "out"
+    folder.mkdir(parents=True)
+
+    def land(part: int) -> Path:
+        path = folder / f"{part}.parquet"
+        pq.write_table(arrow_table("raw_visits", tables["raw_visits"][part::4]), path)
+        return path
+
+    for part in range(3):
+        land(part)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        daily_volume.stream_daily_volume(spark, str(folder.parent), str(out))
+    os.utime(land(3), (10**9, 10**9))
+
+    counts = daily_volume.stream_daily_volume(spark, str(folder.parent), str(out))
+
+    assert_matches_sql(counts, input_dir, "stream_daily_volume")
+    assert not list(out.rglob("landing"))
