@@ -13,7 +13,8 @@ COMPLETED = "COMPLETED"
 MISSED = ("CANCELLED", "NO SHOW")
 
 # The patient's hash at half its size, for reports that shuffle it more than once.
-PACKED_PATIENT = "unhex(patient_id_hash)"
+PACKED_PATIENT = "unhex(patient_id_hash) AS patient"
+UNPACKED_PATIENT = "lower(hex(patient)) AS patient_id_hash"
 
 
 def has_status(*statuses: str) -> Column:

@@ -43,7 +43,7 @@ def diagnosis_pairs(
     diagnosed = open_star(spark, folder, settings).fact_visit.where(
         "icd_valid_flag AND patient_id_hash IS NOT NULL"
     )
-    holdings = diagnosed.selectExpr(f"{PACKED_PATIENT} AS owner", "icd_code AS item").distinct()
+    holdings = diagnosed.selectExpr(PACKED_PATIENT, "icd_code").toDF("owner", "item").distinct()
     holdings = materialize(holdings, "patient-codes")
     patients = holdings.select(F.count_distinct("owner").cast("double")).scalar()
     by_chance = F.col("owners_a").cast("double") * F.col("owners_b")

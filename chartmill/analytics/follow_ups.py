@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import completed_visits
+from chartmill.analytics.common import PACKED_PATIENT, UNPACKED_PATIENT, completed_visits
 from chartmill.functions.parsing import parse_timestamp
 from chartmill.operators.graphs import follow_links
 from chartmill.operators.joins import lookup
@@ -20,35 +20,39 @@ GRACE_DAYS = 3
 def match_follow_ups(visits: DataFrame, settings: RunSettings = DEFAULTS) -> DataFrame:
     """One row per completed visit that plans a later follow-up, with the visit that answers it.
 
-    Each plan names the few days on which it could be kept, and looks up the patient's first visit
-    of each. No patient's visits are compared with one another.
+    Each plan names the one or two weeks in which it could be kept, and meets the patient's first
+    visit of each day in them. No patient's visits are compared with one another.
     """
     due = parse_timestamp(F.col("follow_up_date"), settings.date_formats)
     completed = completed_visits(visits).select(
         "visit_id",
-        "patient_id_hash",
+        F.expr(PACKED_PATIENT),
         "visit_date",
         F.to_date("visit_date").alias("visit_day"),
         F.to_date(due).alias("due_date"),
     )
     completed = materialize(completed, "completed-visits")
-    first_of_day = completed.groupBy("patient_id_hash", F.col("visit_day").alias("day")).agg(
-        F.min(F.struct("visit_date", "visit_id")).alias("answer")
+    week_of = "floor(unix_date({}) / 7)".format
+    first_of_day = (
+        completed.groupBy("patient", F.col("visit_day").alias("day"))
+        .agg(F.min(F.struct("visit_date", "visit_id")).alias("answer"))
+        .selectExpr("*", f"{week_of('day')} AS week")
     )
-    chances = (
-        completed.where("due_date > visit_day")
-        .selectExpr("*", f"explode(sequence(-{GRACE_DAYS}, {GRACE_DAYS})) AS offset")
-        .selectExpr("*", "date_add(due_date, offset) AS day")
-        .where("day > visit_day")
+    first, last = (week_of(f"due_date {sign} {GRACE_DAYS}") for sign in "-+")
+    chances = completed.where("due_date > visit_day").selectExpr(
+        "*", f"explode(sequence({first}, {last})) AS week"
     )
+    in_time = F.expr(f"day > visit_day AND abs(datediff(day, due_date)) <= {GRACE_DAYS}")
     run_day = settings.run_time.date()
-    plan = ("visit_id", "patient_id_hash", "visit_day", "due_date")
     return (
-        lookup(chances, first_of_day, ["patient_id_hash", "day"])
-        .groupBy(*plan)
+        lookup(chances, first_of_day, ["patient", "week"], where=in_time)
+        .groupBy("visit_id", "patient", "visit_day", "due_date")
         .agg(F.min("answer").alias("answer"))
         .selectExpr(
-            *plan,
+            "visit_id",
+            UNPACKED_PATIENT,
+            "visit_day",
+            "due_date",
             "answer.visit_id AS follow_up_visit_id",
             "datediff(answer.visit_date, due_date) AS days_late",
             f"""CASE WHEN answer IS NOT NULL THEN 'KEPT'

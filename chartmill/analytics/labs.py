@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import numeric_results, visits_with_demographics
+from chartmill.analytics.common import (
+    PACKED_PATIENT,
+    UNPACKED_PATIENT,
+    numeric_results,
+    visits_with_demographics,
+)
 from chartmill.functions.parsing import parse_number
 from chartmill.functions.text import normalize_code
 from chartmill.operators.joins import lookup
@@ -95,20 +100,20 @@ def lab_value_change(
 ) -> DataFrame:
     """Each numeric result beside the patient's previous one; a `jump` often means a unit slip."""
     star = open_star(spark, folder, settings)
-    visits = star.fact_visit.select("visit_id", "patient_id_hash", "visit_date")
-    labs = star.labs_of(visits.where("patient_id_hash IS NOT NULL"))
+    visits = star.fact_visit.where("patient_id_hash IS NOT NULL")
+    labs = star.labs_of(visits.selectExpr("visit_id", PACKED_PATIENT, "visit_date"))
     compared = look_back(
         numeric_results(labs),
         "previous",
         lambda window: F.lag(F.struct("result_value", "visit_date")).over(window),
-        keys=["patient_id_hash", "test_name"],
+        keys=["patient", "test_name"],
         order=["visit_date", "visit_id"],
         block=F.to_date("visit_date"),
     )
     return compared.where("previous IS NOT NULL").selectExpr(
         "visit_id",
         "test_name",
-        "patient_id_hash",
+        UNPACKED_PATIENT,
         "result_value",
         "previous.result_value AS previous_value",
         "datediff(visit_date, previous.visit_date) AS days_between",

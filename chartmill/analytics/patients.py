@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.common import PACKED_PATIENT, completed_visits
+from chartmill.analytics.common import PACKED_PATIENT, UNPACKED_PATIENT, completed_visits
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import open_star
@@ -27,7 +27,7 @@ def patient_summary(
     tallies = (
         star.with_lab_count(star.fact_visit.where("patient_id_hash IS NOT NULL"))
         .selectExpr(
-            f"{PACKED_PATIENT} AS patient",
+            PACKED_PATIENT,
             """stack(2, provider_id, NULL, struct(visit_date, visit_id, icd_code), lab_count,
                         NULL, IF(icd_valid_flag, icd_code, NULL), NULL, NULL)
                AS (provider_id, diagnosis, visit, labs)""",
@@ -50,7 +50,7 @@ def patient_summary(
         F.expr("min(struct(-visits, provider_id)).provider_id AS main_provider_id"),
     )
     counts = ("visits", "providers", "diagnoses", "labs")
-    patients = star.dim_patient.withColumn("patient", F.expr(PACKED_PATIENT))
+    patients = star.dim_patient.selectExpr("patient_id_hash", PACKED_PATIENT)
     return patients.join(histories, "patient", "left").selectExpr(
         "patient_id_hash",
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
@@ -67,7 +67,7 @@ def patient_cohort_retention(
     """The share of each quarter's new patients who complete a visit in each later quarter."""
     quarters = (
         completed_visits(open_star(spark, folder, settings).fact_visit)
-        .selectExpr(f"{PACKED_PATIENT} AS patient", "trunc(visit_date, 'quarter') AS quarter")
+        .selectExpr(PACKED_PATIENT, "trunc(visit_date, 'quarter') AS quarter")
         .distinct()
     )
     first = F.min("quarter").over(Window.partitionBy("patient"))
@@ -103,7 +103,7 @@ def care_episodes(
     span = F.floor(F.unix_date(F.to_date("visit_date")) / (gap_days + 1))
     stints = (
         star.with_lab_count(completed_visits(star.fact_visit))
-        .groupBy(F.expr(f"{PACKED_PATIENT} AS patient"), span.alias("span"), "provider_id")
+        .groupBy(F.expr(PACKED_PATIENT), span.alias("span"), "provider_id")
         .agg(
             F.expr("min(struct(visit_date, visit_id, icd_code)) AS first"),
             F.expr("max(visit_date) AS ended_at"),
@@ -130,5 +130,5 @@ def care_episodes(
             F.expr("sum(labs) AS labs"),
             F.expr("min(first).icd_code AS first_icd_code"),
         )
-        .selectExpr("lower(hex(patient)) AS patient_id_hash", "* EXCEPT (patient)")
+        .selectExpr(UNPACKED_PATIENT, "* EXCEPT (patient)")
     )

@@ -54,7 +54,7 @@ def return_visits_72h(
 ) -> DataFrame:
     """Per provider, how often a completed visit is followed by another within 72 hours."""
     visits = completed_visits(open_star(spark, folder, settings).fact_visit).selectExpr(
-        f"{PACKED_PATIENT} AS patient",
+        PACKED_PATIENT,
         "provider_id",
         "icd_code",
         "bigint(visit_date - TIMESTAMP_NTZ '0001-01-01 00:00:00') AS second",

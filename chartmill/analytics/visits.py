@@ -48,6 +48,7 @@ def visit_cube(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT
     # visits first keeps both distinct counts to one expansion of far fewer rows.
     members = (
         lookup(visits_with_demographics(star), code_details(star.dim_icd, "chapter"), ["icd_code"])
+        .selectExpr("*", PACKED_PATIENT)
         .selectExpr(
             "year(visit_date) AS visit_year",
             """CASE WHEN age_years < 18 THEN '0-17' WHEN age_years < 40 THEN '18-39'
@@ -55,7 +56,7 @@ def visit_cube(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT
                AS age_band""",
             "gender",
             "chapter",
-            f"stack(2, true, {PACKED_PATIENT}, false, binary(provider_id)) AS (is_patient, member)",
+            "stack(2, true, patient, false, binary(provider_id)) AS (is_patient, member)",
         )
         .where("member IS NOT NULL")
         .groupBy(*dimensions, "is_patient", "member")
@@ -109,12 +110,13 @@ def billing_rollup(spark: SparkSession, folder: str, settings: RunSettings = DEF
         "billable_amount",
     )
     levels = ["currency", "location", "visit_month"]
+    # Decimal sums don't depend on the order in which tasks finish.
+    total = "sum(CAST(billable_amount AS decimal(31, 15)))"
     monthly = visits.groupBy(*levels).agg(
         F.expr("count(*) AS visits"),
         F.expr("count_if(billable_amount IS NULL) AS unpriced_visits"),
-        # Decimal sums don't depend on the order in which tasks finish.
-        F.expr("sum(CAST(greatest(billable_amount, 0) AS decimal(31, 15))) AS charges"),
-        F.expr("sum(CAST(least(billable_amount, 0) AS decimal(31, 15))) AS refunds"),
+        F.expr(f"{total} FILTER (WHERE billable_amount > 0) AS charges"),
+        F.expr(f"{total} FILTER (WHERE billable_amount < 0) AS refunds"),
     )
     totals = monthly.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
         F.grouping_id().alias("spanned"),
@@ -125,8 +127,8 @@ def billing_rollup(spark: SparkSession, folder: str, settings: RunSettings = DEF
         *levels,
         "visits",
         "unpriced_visits",
-        "double(charges) AS charges",
-        "double(refunds) AS refunds",
+        "coalesce(double(charges), 0) AS charges",
+        "coalesce(double(refunds), 0) AS refunds",
     )
 
 

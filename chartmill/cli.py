@@ -57,7 +57,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _decrypt(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    write_tables(spark, EncryptedCopy(spark, options.copy, options.key).read(), options.output_dir)
+    write_tables(EncryptedCopy(spark, options.copy, options.key).read(), options.output_dir)
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -84,7 +84,7 @@ def workbook_validation_summary(
             .agg(*(F.sum(count).alias(count) for count in ("rows_checked", "violations")))
         )
         stored = write_table(summary, f"{output_dir}/intake/validation_summary")
-        write_tables(spark, PlannedStar(checked).tables(QUARANTINE_KEYS), output_dir)
+        write_tables(PlannedStar(checked).tables(QUARANTINE_KEYS), output_dir)
     return stored
 
 

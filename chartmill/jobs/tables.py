@@ -11,14 +11,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.layout import ICD, LABS, PATIENTS, VISITS, table_path
+from chartmill.layout import LABS, PATIENTS, VISITS
 from chartmill.operators.columns import missing_to_null
 from chartmill.plans import cleaning
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import PlannedStar
+from chartmill.plans.star import store_tables
 from chartmill.plans.validation import Validation, validate
 from chartmill.scratch import output_or_scratch
-from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity, read_extracts
 
 
@@ -123,8 +122,7 @@ def dim_icd(
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
     """Store the diagnosis dimension: the whole code list, with its codes normalised."""
-    codes = cleaning.standardize_codes(read_entity(spark, input_dir, ICD), settings)
-    return write_table(codes, table_path(output_or_scratch(spark, output_dir), "dim_icd"))
+    return _rebuild("dim_icd", spark, input_dir, output_dir, settings)
 
 
 def fact_visit(
@@ -172,5 +170,5 @@ def diagnosis_metrics(
 def _rebuild(
     name: str, spark: SparkSession, input_dir: str, output_dir: str | None, settings: RunSettings
 ) -> DataFrame:
-    rows = PlannedStar(validate(spark, input_dir, settings)).table(name)
-    return write_table(rows, table_path(output_or_scratch(spark, output_dir), name))
+    checked = validate(spark, input_dir, settings)
+    return store_tables(checked, output_or_scratch(spark, output_dir), [name])[name]

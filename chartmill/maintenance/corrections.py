@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from chartmill.layout import LABS, VISITS
 from chartmill.operators.columns import quoted
 from chartmill.operators.joins import lookup
-from chartmill.operators.rules import ERROR, apply_rules
+from chartmill.operators.rules import ERROR, apply_rules, judged_once
 from chartmill.parallel import run_together
 from chartmill.plans import star, validation
 from chartmill.plans.cleaning import standardize_visits
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.validation import Validation
-from chartmill.scratch import cached, materialize, output_or_scratch
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 
@@ -43,7 +43,7 @@ def upsert_corrections(corrections: DataFrame, checked: Validation, output_dir:
     standard = validation.visit_rules(checked.births(), checked.codes)
     rules = [rule for rule in standard if rule.name != validation.DUPLICATE_RECORD]
     judged = apply_rules(standardize_visits(corrections.distinct(), checked.settings), rules)
-    with cached(judged.rows):
+    with judged_once(judged):
         winners = (
             star.visit_fact(judged, checked.settings)
             .groupBy("visit_id")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from chartmill.functions.privacy import hash_id
 from chartmill.layout import PATIENTS
 from chartmill.operators.joins import lookup_as_of
-from chartmill.operators.rules import Verdicts, apply_rules
+from chartmill.operators.rules import Verdicts, apply_rules, judged_once
 from chartmill.parallel import run_together
 from chartmill.plans import validation
 from chartmill.plans.cleaning import standardize_patients
 from chartmill.plans.settings import DEFAULTS, END_OF_TIME, RunSettings
 from chartmill.plans.star import patient_attributes
-from chartmill.scratch import cached, output_or_scratch
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table
 from chartmill.sources.extracts import read_entity
 
@@ -67,7 +67,7 @@ def merge_extracts(
     history = stored_table(spark, output_dir, "dim_patient_history", key)
     quarantine = stored_table(spark, output_dir, "patient_extracts_quarantine", ["extract_date"])
     judged = judge_extracts(extracts, settings)
-    with cached(judged.rows):
+    with judged_once(judged):
         run_together(
             spark,
             lambda: history.merge(_changed_versions(observations(judged), history)),

@@ -37,13 +37,15 @@ def lookup(
     return rows.join(other, condition, how).drop(*theirs.values())
 
 
-def mark_members(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+def mark_members(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str, *, nulls_match: bool = False
+) -> DataFrame:
     """Add `flag`, never null, which tells whether the row's `on` values occur in `table`.
 
-    Repeats in `table` add no rows, and a null is a member of nothing.
+    Repeats in `table` add no rows, and unless `nulls_match`, a null is a member of nothing.
     """
-    members = table.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, members, on).withColumn(flag, F.isnotnull(flag))
+    members = table.select(*map(quoted, on)).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, members, on, nulls_match=nulls_match).withColumn(flag, F.isnotnull(flag))
 
 
 def lookup_as_of(

@@ -6,8 +6,10 @@ the quarantine and the counts are views of that frame, so no row can be lost bet
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.text import sql_strings
 from chartmill.operators.columns import quoted
 from chartmill.operators.joins import lookup, mark_members
+from chartmill.scratch import cached
 
 ERROR = "ERROR"
 WARN = "WARN"
@@ -33,15 +36,20 @@ class Rule:
 
     A row fails where `condition`, a column or SQL text, is true; null counts as passing. A row
     that fails an ERROR rule is removed and seen by no later rule. A row that fails a WARN rule is
-    copied to the quarantine and goes on. A rule that looks beyond the row itself has a `prepare`
-    step, which takes the rows and a test for those still in play and joins on what it needs.
-    Only if the rule `collapses` repeats may that step change the number of rows.
+    copied to the quarantine and goes on.
+
+    Attributes:
+        prepare: For a rule that looks beyond the row itself, joins what it needs to the rows.
+        tally: For a rule that compares rows, aggregates those still in play. The result is the
+            second argument of `prepare`.
+        collapses: Whether `prepare` merges repeated rows. Otherwise it keeps every row.
     """
 
     name: str
     condition: Column | str
     severity: str = ERROR
-    prepare: Callable[[DataFrame, Column], DataFrame] | None = None
+    prepare: Callable[..., DataFrame] | None = None
+    tally: Callable[[DataFrame], DataFrame] | None = None
     collapses: bool = False
 
     def __post_init__(self) -> None:
@@ -56,7 +64,8 @@ class Verdicts:
     source: DataFrame
     rows: DataFrame
     rules: tuple[Rule, ...]
-    independent: bool = False
+    tallies: tuple[DataFrame, ...]
+    independent: bool
 
     def failed(self, name: str) -> Column:
         """Whether a row of `rows` reached and failed the rule called `name`."""
@@ -88,14 +97,14 @@ class Verdicts:
 
     def counts(self, by: Sequence[str] = ()) -> DataFrame:
         """The rows that each rule saw and failed, zeros included, in all or per group of `by`."""
-        tallies = ", ".join(
+        figures = ", ".join(
             f"struct({at + 1}, {sql_strings([rule.name, rule.severity])},"
             f" {self._count(self._reached(at))}, {self._count(self._failure(at))})"
             for at, rule in enumerate(self.rules)
         )
-        totals = self.rows.groupBy(*by).agg(F.expr(f"array({tallies}) AS _tallies"))
+        totals = self.rows.groupBy(*by).agg(F.expr(f"array({figures}) AS _figures"))
         return totals.selectExpr(
-            *by, "inline(_tallies) AS (rule_no, rule, severity, rows_checked, violations)"
+            *by, "inline(_figures) AS (rule_no, rule, severity, rows_checked, violations)"
         )
 
     def combinations(self) -> DataFrame:
@@ -128,7 +137,7 @@ def apply_rules(source: DataFrame, rules: Sequence[Rule], *, independent: bool =
     """Judge each row by `rules` in order or, if `independent`, by all whatever came before."""
     if not rules:
         raise ValueError("At least one rule is needed.")
-    rows = source
+    rows, tallies = source, []
     for position, rule in enumerate(rules):
         only_removals = all(r.severity == ERROR and not r.collapses for r in rules[:position])
         if rule.collapses and (independent or not only_removals):
@@ -137,12 +146,33 @@ def apply_rules(source: DataFrame, rules: Sequence[Rule], *, independent: bool =
             offends = F.expr(f"({rule.condition}) <=> true")
         else:
             offends = rule.condition.eqNullSafe(True)
-        if rule.prepare:
-            in_play = F.expr(_passed(() if independent else rules[:position]))
-            rows = rule.prepare(rows, in_play).withColumn(_tag(position), offends).drop(EVIDENCE)
-        else:
-            rows = rows.withColumn(_tag(position), offends)
-    return Verdicts(source, rows, tuple(rules), independent)
+        if rule.tally:
+            tallies.append(rule.tally(rows.where(_passed(() if independent else rules[:position]))))
+            rows = rule.prepare(rows, tallies[-1])
+        elif rule.prepare:
+            rows = rule.prepare(rows)
+        rows = rows.withColumn(_tag(position), offends).drop(EVIDENCE)
+    return Verdicts(source, rows, tuple(rules), tuple(tallies), independent)
+
+
+@contextmanager
+def tallied(*judged: Verdicts) -> Iterator[None]:
+    """Work out the rules' tallies first, so that plans within the block know their real size.
+
+    Where few keys repeat, Spark then sends those keys to the rows and spares the rows a shuffle.
+    """
+    with cached(*(tally for verdicts in judged for tally in verdicts.tallies)):
+        yield
+
+
+@contextmanager
+def judged_once(*chain: Verdicts) -> Iterator[None]:
+    """Judge each row only once, however many outputs are written within the block.
+
+    Of several verdicts, each builds on the one before.
+    """
+    with tallied(*chain), cached(chain[-1].rows, on_the_way=[link.rows for link in chain[:-1]]):
+        yield
 
 
 def not_null(name: str, columns: Sequence[str], severity: str = ERROR) -> Rule:
@@ -159,11 +189,12 @@ def unique(
     of a hot key never have to meet in one task, as they would under a window.
     """
 
-    def mark_repeats(rows: DataFrame, in_play: Column) -> DataFrame:
-        copies = rows.where(in_play).groupBy(*key).agg(F.expr(f"count(*) AS {EVIDENCE}"))
-        return lookup(rows, copies.where(f"{EVIDENCE} > 1"), key, nulls_match=nulls_match)
+    def find_repeats(rows: DataFrame) -> DataFrame:
+        keys = rows.groupBy(*map(quoted, key)).agg(F.expr(f"count(*) > 1 AS {EVIDENCE}"))
+        return keys.where(EVIDENCE).drop(EVIDENCE)
 
-    return Rule(name, f"{EVIDENCE} IS NOT NULL", severity, mark_repeats)
+    mark_repeats = partial(mark_members, on=key, flag=EVIDENCE, nulls_match=nulls_match)
+    return Rule(name, EVIDENCE, severity, mark_repeats, find_repeats)
 
 
 def unique_collapsing(name: str, key: Sequence[str]) -> Rule:
@@ -173,7 +204,7 @@ def unique_collapsing(name: str, key: Sequence[str]) -> Rule:
     where marking every row takes a second scan and a join.
     """
 
-    def collapse(rows: DataFrame, _in_play: Column) -> DataFrame:
+    def collapse(rows: DataFrame) -> DataFrame:
         group = [*key, *(column for column in rows.columns if column.startswith(_TAG_PREFIX))]
         others = (column for column in rows.columns if column not in group)
         values = (F.first(quoted(column)).alias(column) for column in others)
@@ -202,7 +233,7 @@ def not_before_parent(
     `parents` has one row per key. Its other columns stay on the rows, which saves a second join.
     """
     too_early = f"{quoted(column)} < {quoted(parent_column)}"
-    return Rule(name, too_early, severity, lambda rows, _: lookup(rows, parents, on))
+    return Rule(name, too_early, severity, lambda rows: lookup(rows, parents, on))
 
 
 def has_parent(name: str, parents: DataFrame, on: Sequence[str], severity: str = ERROR) -> Rule:
@@ -212,19 +243,19 @@ def has_parent(name: str, parents: DataFrame, on: Sequence[str], severity: str =
     """
     marked = parents.withColumn(EVIDENCE, F.lit(True))
     tests = [f"{EVIDENCE} IS NULL", *(f"{quoted(column)} IS NOT NULL" for column in on)]
-    return Rule(name, " AND ".join(tests), severity, lambda rows, _: lookup(rows, marked, on))
+    return Rule(name, " AND ".join(tests), severity, lambda rows: lookup(rows, marked, on))
 
 
 def listed(
     name: str, allowed: DataFrame, on: Sequence[str], flag: str, severity: str = WARN
 ) -> Rule:
     """Fail rows whose `on` values are null or not in `allowed`, and record membership as `flag`."""
-    return Rule(name, ~F.col(flag), severity, lambda rows, _: mark_members(rows, allowed, on, flag))
+    return Rule(name, ~F.col(flag), severity, lambda rows: mark_members(rows, allowed, on, flag))
 
 
 def not_listed(name: str, barred: DataFrame, on: Sequence[str], severity: str = ERROR) -> Rule:
     """Fail rows whose `on` values occur in `barred`."""
-    return Rule(name, EVIDENCE, severity, lambda rows, _: mark_members(rows, barred, on, EVIDENCE))
+    return Rule(name, EVIDENCE, severity, lambda rows: mark_members(rows, barred, on, EVIDENCE))
 
 
 def _tag(position: int) -> str:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from chartmill import files
 from chartmill.functions.privacy import hash_id, mask_name
 from chartmill.layout import CURATED, LABS, TABLE_KEYS
 from chartmill.operators.joins import lookup
-from chartmill.operators.rules import Verdicts
+from chartmill.operators.rules import Verdicts, tallied
 from chartmill.plans import validation
 from chartmill.plans.settings import DEFAULTS, END_OF_TIME, RunSettings
 from chartmill.plans.validation import Validation
@@ -171,17 +170,29 @@ def stored_star(spark: SparkSession, output_dir: str) -> Star:
     return Star(lambda name: stored_table(spark, output_dir, name).read())
 
 
+def store_tables(
+    checked: Validation, output_dir: str, names: Collection[str]
+) -> dict[str, DataFrame]:
+    """Replace the named tables in `output_dir`, judging each row once; return them as stored."""
+    star = PlannedStar(checked)
+    if len(names) > 1:
+        with checked.cached():
+            return write_tables(star.tables(names), output_dir)
+    tables = star.tables(names)
+    with tallied(*checked.planned):
+        return write_tables(tables, output_dir)
+
+
 def store_missing(checked: Validation, output_dir: str, *names: str) -> None:
     """Build `fact_visit` and the named tables, unless `output_dir` already holds them."""
     spark = checked.codes.sparkSession
     wanted = ("fact_visit", *names)
     missing = [name for name in wanted if not stored_table(spark, output_dir, name).exists()]
     judged = [name for name in missing if name not in VISIT_ROLLUPS]
-    with checked.cached() if len(judged) > 1 else nullcontext():
-        write_tables(spark, PlannedStar(checked).tables(judged), output_dir)
+    store_tables(checked, output_dir, judged)
     fact = stored_table(spark, output_dir, "fact_visit")
     rollups = {name: VISIT_ROLLUPS[name](fact.snapshot()) for name in missing if name not in judged}
-    write_tables(spark, rollups, output_dir)
+    write_tables(rollups, output_dir)
 
 
 def open_star(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS) -> Star:
@@ -198,11 +209,10 @@ def computed_star(
     spark: SparkSession,
     folder: str,
     settings: RunSettings = DEFAULTS,
-    names: Iterable[str] = TABLE_KEYS,
+    names: Collection[str] = TABLE_KEYS,
 ) -> Star:
     """Like `open_star`, for jobs that read many tables: raw extracts are validated only once."""
     if files.exists(spark, f"{folder}/{CURATED}"):
         return stored_star(spark, folder)
-    with validation.validate(spark, folder, settings).cached() as checked:
-        tables = write_tables(spark, PlannedStar(checked).tables(names), scratch_dir(spark, "star"))
-    return Star(tables.__getitem__)
+    checked = validation.validate(spark, folder, settings)
+    return Star(store_tables(checked, scratch_dir(spark, "star"), names).__getitem__)

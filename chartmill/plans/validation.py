@@ -20,7 +20,6 @@ from chartmill.operators import rules
 from chartmill.operators.rules import ERROR, WARN, Rule, Verdicts, apply_rules
 from chartmill.plans import cleaning
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.scratch import cached
 from chartmill.sources.extracts import Extracts, read_extracts
 
 NULL_VIOLATION = "NULL_VIOLATION"
@@ -126,6 +125,7 @@ class Validation:
     """The verdicts of the standard rules on one set of extracts, planned when first asked for.
 
     With `scope` columns, such as a workbook id, each group of rows is judged as a run of its own.
+    `planned` lists the verdicts that have been asked for so far.
     """
 
     def __init__(
@@ -134,6 +134,7 @@ class Validation:
         self.extracts = extracts
         self.settings = settings
         self.scope = tuple(scope)
+        self.planned: list[Verdicts] = []
         self._is_cached = False
 
     @cached_property
@@ -146,7 +147,7 @@ class Validation:
         """The verdicts on the patients."""
         rows = cleaning.standardize_patients(self.extracts.patients, self.settings)
         run_time = timestamp_literal(self.settings.run_time)
-        return apply_rules(rows, patient_rules(run_time, self.scope))
+        return self._judge(rows, patient_rules(run_time, self.scope))
 
     @cached_property
     def visits(self) -> Verdicts:
@@ -165,12 +166,12 @@ class Validation:
     def sound_results(self) -> DataFrame:
         """The labs that are valid if their visit is."""
         rows = cleaning.standardize_labs(self.extracts.labs, self.settings)
-        return apply_rules(rows, result_rules(self.scope, collapse=True)).kept()
+        return self._judge(rows, result_rules(self.scope, collapse=True)).kept()
 
     def visits_inheriting(self, *columns: Column) -> Verdicts:
         """The verdicts on the visits, each of which also takes `columns` of its valid patient."""
         rows = cleaning.standardize_visits(self.extracts.visits, self.settings)
-        return apply_rules(rows, visit_rules(self.births(*columns), self.codes, self.scope))
+        return self._judge(rows, visit_rules(self.births(*columns), self.codes, self.scope))
 
     def births(self, *extra: Column) -> DataFrame:
         """What visits need of each valid patient: `_born_at`, `_patient_hash` and any `extra`."""
@@ -203,18 +204,23 @@ class Validation:
     @contextmanager
     def cached(self) -> Iterator[Validation]:
         """Judge each row only once, however many outputs are written within the block."""
-        with cached(self.patients.rows, self.visits.rows, self.labs.rows):
+        with rules.judged_once(self.patients, self.visits, self.labs):
             self._is_cached = True
             try:
                 yield self
             finally:
                 self._is_cached = False
 
+    def _judge(self, rows: DataFrame, chain: Sequence[Rule]) -> Verdicts:
+        verdicts = apply_rules(rows, chain)
+        self.planned.append(verdicts)
+        return verdicts
+
     def _judge_labs(self, collapse: bool) -> Verdicts:
         rows = cleaning.standardize_labs(self.extracts.labs, self.settings)
         patient = "_patient_hash" if self.settings.hash_ids else "patient_id"
         visits = self.visits.kept().selectExpr(*self.scope, "visit_id", f"{patient} AS _patient")
-        return apply_rules(rows, lab_rules(visits, self.scope, collapse=collapse))
+        return self._judge(rows, lab_rules(visits, self.scope, collapse=collapse))
 
 
 def validate(spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS) -> Validation:

@@ -27,7 +27,7 @@ def integrity_rules(star: Star) -> dict[str, list[Rule]]:
         return Rule(
             "WRONG_TOTAL",
             f"NOT {total} <=> {EVIDENCE}",
-            prepare=lambda rows, _: lookup(rows, counts, [key], nulls_match=True),
+            prepare=lambda rows: lookup(rows, counts, [key], nulls_match=True),
         )
 
     masked = rf"(?s)\A.{re.escape(NAME_MASK)}\z"

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.parsing import parse_timestamp, timestamp_literal
 from chartmill.layout import VISITS
-from chartmill.operators.rules import WARN, Rule, apply_rules, not_after, not_null, unique
+from chartmill.operators.rules import (
+    WARN,
+    Rule,
+    apply_rules,
+    judged_once,
+    not_after,
+    not_null,
+    unique,
+)
 from chartmill.parallel import run_together
 from chartmill.plans import cleaning, validation
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.scratch import cached, output_or_scratch
+from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity
 
@@ -46,7 +54,7 @@ def custom_rule_chain(
     visits = cleaning.standardize_visits(read_entity(spark, input_dir, VISITS), settings)
     chain = scheduling_rules(settings) if rules is None else rules
     verdicts = apply_rules(visits, chain)
-    with cached(verdicts.rows):
+    with judged_once(verdicts):
         quarantine, _, _ = run_together(
             spark,
             lambda: write_table(verdicts.quarantined(), f"{folder}/quarantine"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill import files
+from chartmill.parallel import run_together
 from chartmill.session import is_local
 
 _OPEN_SPACE = "spark.chartmill.scratchSpace"
@@ -55,19 +56,21 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
 
 @contextmanager
-def cached(*chain: DataFrame) -> Iterator[None]:
-    """Compute a chain of frames, each built on the one before, once for all uses within the block.
+def cached(*frames: DataFrame, on_the_way: Sequence[DataFrame] = ()) -> Iterator[None]:
+    """Compute `frames` once for all uses within the block, and keep those `on_the_way` to them.
 
     The caches are filled on entry, or else outputs written side by side would each compute them.
     They keep their lineage, so partitions lost with an executor are recomputed.
     """
+    held = [*on_the_way, *frames]
     try:
-        for rows in chain:
+        for rows in held:
             rows.persist()
-        chain[-1].count()
+        if frames:
+            run_together(frames[0].sparkSession, *(rows.count for rows in frames))
         yield
     finally:
-        for rows in reversed(chain):
+        for rows in reversed(held):
             rows.unpersist()
 
 

@@ -31,10 +31,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
-) -> dict[str, DataFrame]:
+def write_tables(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Replace several tables of an output folder side by side, and return them as stored."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_table, tables[name], table_path(output_dir, name)) for name in tables)
     return dict(zip(tables, run_together(spark, *writes)))
 

@@ -15,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.layout import VISITS
 from chartmill.operators.joins import lookup
-from chartmill.operators.rules import apply_rules, not_listed
+from chartmill.operators.rules import apply_rules, judged_once, not_listed
 from chartmill.parallel import run_together
 from chartmill.plans import validation
 from chartmill.plans.cleaning import standardize_visits
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import visit_fact
 from chartmill.plans.validation import DUPLICATE_RECORD, INVALID_ICD_CODE
-from chartmill.scratch import cached, materialize, output_or_scratch
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table, write_table
 from chartmill.streaming import feeds
 from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
@@ -77,7 +77,7 @@ def start_visit_validation(
         repeats = not_listed(DUPLICATE_RECORD, repeated, ["visit_id"])
         rules = [repeats if rule.name == DUPLICATE_RECORD else rule for rule in standard_rules]
         judged = apply_rules(rows.where(is_new).union(partners).drop("batch"), rules)
-        with cached(judged.rows):
+        with judged_once(judged):
             run_together(
                 spark,
                 lambda: fact.merge(visit_fact(judged, settings).drop("arrival"), delete=reopened),

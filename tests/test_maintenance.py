@@ -49,7 +49,7 @@ def test_extracts_merged_singly_and_again_give_the_same_history(spark, input_dir
 
 def test_corrections_may_come_in_any_order_and_again(spark, input_dir, output_dir):
     checked = validate(spark, input_dir)
-    write_tables(spark, PlannedStar(checked).tables(["fact_visit"]), output_dir)
+    write_tables(PlannedStar(checked).tables(["fact_visit"]), output_dir)
     delivered = read_entity(spark, input_dir, VISITS, "visit_corrections")
     late = F.expr("received_at >= '2024-03-20'")
     for part in (late, ~late, ~late):
