@@ -16,7 +16,10 @@ from chartmill.scratch import materialize
 def top_diagnoses_by_location(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, places: int = 5
 ) -> DataFrame:
-    """The most frequent listed diagnoses of each site and quarter, with their share of visits."""
+    """The most frequent listed diagnoses of each site and quarter, with their share of visits.
+
+    Codes with equally many visits are placed in alphabetical order.
+    """
     star = open_star(spark, folder, settings)
     counts = (
         star.fact_visit.where("icd_valid_flag")
@@ -39,7 +42,11 @@ def top_diagnoses_by_location(
 def diagnosis_pairs(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, min_patients: int = 3
 ) -> DataFrame:
-    """Pairs of listed codes that `min_patients` or more share; a lift above 1 beats chance."""
+    """Pairs of listed codes that `min_patients` or more share; a lift above 1 beats chance.
+
+    `lift` compares the patients who have both codes, in any of their visits, with the number
+    expected if the two were unrelated.
+    """
     diagnosed = open_star(spark, folder, settings).fact_visit.where(
         "icd_valid_flag AND patient_id_hash IS NOT NULL"
     )

@@ -65,7 +65,11 @@ def match_follow_ups(visits: DataFrame, settings: RunSettings = DEFAULTS) -> Dat
 def follow_up_adherence(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Tell for each planned follow-up whether it was KEPT, was MISSED or is still PENDING."""
+    """Tell for each planned follow-up whether it was KEPT, was MISSED or is still PENDING.
+
+    It is kept by the patient's first later completed visit within three days of the due date, with
+    any provider. It is pending while those days aren't over at the run time.
+    """
     visits = open_star(spark, folder, settings).fact_visit
     return match_follow_ups(visits, settings).drop("visit_day")
 

@@ -27,7 +27,11 @@ JUMP_FACTOR = 2
 def lab_use_by_diagnosis(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """How often each test is ordered for each listed code, and its lift over all such visits."""
+    """How often each test is ordered for each listed code, and its lift over all such visits.
+
+    `order_rate` is the share of the code's visits that have the test. A `lift` well above 1 marks a
+    test that belongs to the diagnosis.
+    """
     star = open_star(spark, folder, settings)
     visits = star.fact_visit.where("icd_valid_flag")
     labs = star.labs_of(visits.select("visit_id", "icd_code"))
@@ -49,7 +53,11 @@ def lab_use_by_diagnosis(
 def lab_positivity_weekly(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """The weekly share of positive results of each test, beside that of the week before."""
+    """The weekly share of positive results of each test, beside that of the week before.
+
+    Only results that read positive or negative count, under the Monday of their visit's week. A
+    rise gives early warning of an outbreak.
+    """
     star = open_star(spark, folder, settings)
     weekly = (
         star.labs_of(star.fact_visit.select("visit_id", "visit_date"))
@@ -67,7 +75,11 @@ def lab_positivity_weekly(
 def lab_value_stats(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Range, mean, exact median and spread of the numeric results per test and gender."""
+    """Range, mean, exact median and spread of the numeric results per test and gender.
+
+    Values such as `<5` or `5 mg/dL` count among `results` but not among `numeric_results`. Outliers
+    stay in.
+    """
     star = open_star(spark, folder, settings)
     values = star.labs_of(visits_with_demographics(star).select("visit_id", "gender")).select(
         "test_name", "gender", parse_number(F.col("test_value")).alias("value")
@@ -98,7 +110,11 @@ def lab_value_stats(
 def lab_value_change(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Each numeric result beside the patient's previous one; a `jump` often means a unit slip."""
+    """Each numeric result beside the patient's previous one; a `jump` often means a unit slip.
+
+    Results of a test are ordered by visit. A jump is a positive value that has more than doubled or
+    halved.
+    """
     star = open_star(spark, folder, settings)
     visits = star.fact_visit.where("patient_id_hash IS NOT NULL")
     labs = star.labs_of(visits.selectExpr("visit_id", PACKED_PATIENT, "visit_date"))

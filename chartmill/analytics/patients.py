@@ -21,7 +21,11 @@ EPISODE_GAP_DAYS = 30
 def patient_summary(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """One row per patient, visits or not, with their visit, diagnosis and lab history."""
+    """One row per patient, visits or not, with their visit, diagnosis and lab history.
+
+    `diagnoses` counts distinct listed codes, and `main_provider_id` is the provider seen most
+    often.
+    """
     star = open_star(spark, folder, settings)
     # Each visit is tallied once under its provider and once under its code, if that is listed.
     tallies = (
@@ -64,7 +68,10 @@ def patient_summary(
 def patient_cohort_retention(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """The share of each quarter's new patients who complete a visit in each later quarter."""
+    """The share of each quarter's new patients who complete a visit in each later quarter.
+
+    A patient belongs to the quarter of their first completed visit and counts once per quarter.
+    """
     quarters = (
         completed_visits(open_star(spark, folder, settings).fact_visit)
         .selectExpr(PACKED_PATIENT, "trunc(visit_date, 'quarter') AS quarter")

@@ -25,7 +25,11 @@ RETURN_WINDOW_SECONDS = 72 * 3600
 def provider_scorecard(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Per provider and month: volume and its rank, completion, coding quality and lab use."""
+    """Per provider and month: volume and its rank, completion, coding quality and lab use.
+
+    Rates are shares of all that month's visits; missed ones are the cancelled and the no-shows.
+    Providers with equal volume share a rank.
+    """
     star = open_star(spark, folder, settings)
     visits = F.count("*")
     monthly = (
@@ -52,7 +56,11 @@ def provider_scorecard(
 def return_visits_72h(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Per provider, how often a completed visit is followed by another within 72 hours."""
+    """Per provider, how often a completed visit is followed by another within 72 hours.
+
+    An early return, to any provider, can mean that the first visit didn't settle the complaint,
+    above all when the code is the same.
+    """
     visits = completed_visits(open_star(spark, folder, settings).fact_visit).selectExpr(
         PACKED_PATIENT,
         "provider_id",

@@ -23,7 +23,11 @@ _SKETCH_PRECISION = 14
 def visit_star_view(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """The star flattened to one row per visit, with its patient, diagnosis and key lab results."""
+    """The star flattened to one row per visit, with its patient, diagnosis and key lab results.
+
+    It suits tools that cannot join. Neither repeated codes in the list nor several labs multiply a
+    visit.
+    """
     star = open_star(spark, folder, settings)
     results = (
         F.max(F.when(F.col("test_name") == test, F.col("test_value"))).alias(name)
@@ -85,7 +89,10 @@ def visit_cube(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT
 def location_daily_volume(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Each site's daily load beside its seven-day mean and the same weekday 52 weeks before."""
+    """Each site's daily load beside its seven-day mean and the same weekday 52 weeks before.
+
+    It is meant for staffing. Days without visits have no row, and count as 0 in both comparisons.
+    """
     daily = (
         open_star(spark, folder, settings)
         .fact_visit.groupBy("location", F.to_date("visit_date").alias("visit_day"))
@@ -102,7 +109,11 @@ def location_daily_volume(
 
 
 def billing_rollup(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS) -> DataFrame:
-    """Charges and refunds per currency, site and month. Currencies are never added together."""
+    """Charges and refunds per currency, site and month. Currencies are never added together.
+
+    `rollup_level` is `month`, `location` or `currency`. Refunds keep their minus sign, and
+    `unpriced_visits` counts the visits without a readable amount.
+    """
     visits = open_star(spark, folder, settings).fact_visit.select(
         normalize_code("currency").alias("currency"),
         "location",

@@ -149,13 +149,21 @@ def audit_log_load(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def audit_run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild the runs of each log, to show which ones stopped early and where."""
+    """Rebuild the runs of each log, to show which ones stopped early and where.
+
+    A run opens with its DETECT or INGEST events and is `finished` once it has exported its
+    quarantine. Order is that of the lines, since clocks can jump.
+    """
     lines = read_input(spark, input_dir, "audit_lines")
     return summarize_runs(parse_lines(lines).where("is_event"))
 
 
 def audit_rule_trend(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Spot the runs in which a rule suddenly failed far more rows than in the runs before."""
+    """Spot the runs in which a rule suddenly failed far more rows than in the runs before.
+
+    `baseline` is the mean of the rule's five previous counts in the same log. A `spike` is a count
+    of 10 or more that exceeds three times the baseline.
+    """
     lines = read_input(spark, input_dir, "audit_lines")
     return rule_trend(parse_lines(lines.where(F.col("line_text").contains(audit.VALIDATION))))
 

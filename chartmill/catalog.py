@@ -48,6 +48,7 @@ _FUNCTIONS = (
     deliveries.sheet_header_check,
     deliveries.resolve_code_column,
     deliveries.infer_column_types,
+    deliveries.delivery_batch_run,
     workbooks.workbook_cells,
     workbooks.workbook_intake_check,
     workbooks.workbook_ingest,

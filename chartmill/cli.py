@@ -10,10 +10,11 @@ from pathlib import Path
 
 from chartmill.catalog import JOBS
 from chartmill.layout import TABLE_KEYS
+from chartmill.operators.columns import SchemaError
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.scratch import scratch_space
 from chartmill.session import build_session
-from chartmill.sinks.encrypted import EncryptedCopy
+from chartmill.sinks.encrypted import DecryptionError, EncryptedCopy
 from chartmill.sinks.tables import stored_table, write_table, write_tables
 
 # The option that supplies each argument without which a job's output would be thrown away.
@@ -23,7 +24,10 @@ _NEEDED_OPTIONS = {"output_dir": "--output", "key": "--key-file", "new_key": "--
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out the command in `argv`, by default the process's arguments."""
     options = _parser().parse_args(argv)
-    options.command(options)
+    try:
+        options.command(options)
+    except (DecryptionError, SchemaError) as error:
+        raise SystemExit(str(error)) from None
 
 
 def _list(_options: argparse.Namespace) -> None:
@@ -31,6 +35,11 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    print(f"{job.__module__}.{job.__name__}\n\n{inspect.getdoc(job)}")
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
@@ -83,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs and reports").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="explain a job or report")
+    describe.set_defaults(command=_describe)
+    describe.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")
+
     run = commands.add_parser("run", help="run a job or report")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")

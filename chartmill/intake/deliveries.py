@@ -1,4 +1,4 @@
-"""Reports on the `sheet_rows` table: deliveries whose workbooks a gateway has already unpacked."""
+"""Jobs on the `sheet_rows` table: deliveries whose workbooks a gateway has already unpacked."""
 
 from __future__ import annotations
 
@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.parsing import common_type
 from chartmill.functions.text import normalize_code, null_if_missing, sql_strings
+from chartmill.intake.workbooks import run_workbook_batch
+from chartmill.jobs.batch import key_or_trial_key
 from chartmill.layout import ENTITIES, ICD
+from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.audit import AuditTrail
 from chartmill.sinks.tables import write_table
 from chartmill.sources import sheets
 from chartmill.sources.extracts import read_input
+from chartmill.sources.workbooks import Intake
 
 SHEET = ("delivery_id", "sheet_name")
 
 
 def list_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For each delivery and entity, the sheets that bear its name once padding is ignored."""
+    """For each delivery and entity, the sheets that bear its name once padding is ignored.
+
+    Every delivery has four rows, and `found` is false for a sheet that the site forgot.
+    `filled_rows` includes the header.
+    """
     _, described = _open(spark, input_dir)
     entities = sql_strings(entity.name for entity in ENTITIES)
     return (
@@ -36,7 +44,11 @@ def list_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
 def detect_embedded_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tell for every sheet whether it is CSV text in one column, and audit those that are."""
+    """Tell for every sheet whether it is CSV text in one column, and audit those that are.
+
+    That is so when nothing stands beyond column A and some cell holds a comma. Read as ordinary
+    cells, such a sheet would seem to lack all its columns.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     _, described = _open(spark, input_dir)
     layouts = described.select(*SHEET, "width", "embedded_csv")
@@ -46,14 +58,22 @@ def detect_embedded_csv(
 
 
 def parse_embedded_csv(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split the lines of each CSV sheet by its own header, exposing ragged and broken ones."""
+    """Split the lines of each CSV sheet by its own header, exposing ragged and broken ones.
+
+    SHORT and LONG lines are padded or cut to the header's length. BROKEN ones, which break the
+    quoting rules or whose header does, have no values.
+    """
     rows, described = _open(spark, input_dir)
     records = sheets.read_records(rows, described.where("embedded_csv"), SHEET)
     return records.select(*SHEET, "row_no", "status", "field_values")
 
 
 def sheet_header_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each required sheet's normalised column names, with those that clash or are absent."""
+    """Each required sheet's normalised column names, with those that clash or are absent.
+
+    Names clash when they differ only in case or padding. Either fault keeps a delivery from being
+    loaded; extra columns don't.
+    """
     _, described = _open(spark, input_dir)
     checked = sheets.check_headers(described)
     return checked.select(*SHEET, "entity", "column_names", "clashing", "absent")
@@ -87,7 +107,11 @@ def resolve_code_column(
 
 
 def infer_column_types(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The narrowest type that fits all values of each sheet column, to show where schemas drift."""
+    """The narrowest type that fits all values of each sheet column, to show where schemas drift.
+
+    `present` counts the values that aren't missing. One word among numbers makes a column a
+    `string`.
+    """
     rows, described = _open(spark, input_dir)
     # The header counts as a record without values, so that columns with no data are reported.
     cells = (
@@ -103,6 +127,27 @@ def infer_column_types(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def delivery_batch_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
+    key: bytes | None = None,
+) -> DataFrame:
+    """Pool all deliveries into one star, and report the rows of each table as stored.
+
+    Deliveries are accepted or rejected like workbooks, whose id they take in `intake/rejected`.
+    Their sheets have no order, so of several that match, the name that sorts last is used.
+    """
+    rows = read_input(spark, input_dir, "sheet_rows").selectExpr(
+        "delivery_id AS workbook_id", "sheet_name AS sheet_no", "sheet_name", "row_no", "cells"
+    )
+    listing = rows.selectExpr("workbook_id", "string(NULL) AS file_name", "string(NULL) AS damage")
+    intake = Intake(listing.distinct(), rows)
+    output_dir = output_or_scratch(spark, output_dir)
+    return run_workbook_batch(intake, output_dir, key_or_trial_key(key), settings).table_sizes()
+
+
 def _open(
     spark: SparkSession, input_dir: str, name_contains: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

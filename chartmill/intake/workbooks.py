@@ -34,8 +34,12 @@ def workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def workbook_intake_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Accept or reject each workbook, naming the fault and the first sheet that has it."""
-    return Intake(read_workbooks(spark, input_dir)).decisions
+    """Accept or reject each workbook, naming the fault and the first sheet that has it.
+
+    `status` is the first that applies of UNREADABLE, MISSING_SHEET, HEADER_CLASH and
+    MISSING_COLUMN, or else ACCEPTED.
+    """
+    return Intake(*unpack(read_workbooks(spark, input_dir))).decisions
 
 
 def workbook_ingest(
@@ -46,7 +50,7 @@ def workbook_ingest(
     Nothing is dropped or corrected, and each record says which file and row it came from.
     """
     output_dir = output_or_scratch(spark, output_dir)
-    intake = Intake(read_workbooks(spark, input_dir))
+    intake = Intake(*unpack(read_workbooks(spark, input_dir)))
     records, trail = run_together(
         spark,
         lambda: materialize(intake.records(), "records"),
@@ -74,7 +78,7 @@ def workbook_validation_summary(
     The quarantine tables name each failing row's workbook, so that it can go back to its site.
     """
     output_dir = output_or_scratch(spark, output_dir)
-    intake = Intake(read_workbooks(spark, input_dir))
+    intake = Intake(*unpack(read_workbooks(spark, input_dir)))
     extracts = intake.extracts("workbook_id", "row_no")
     with Validation(extracts, settings, scope=["workbook_id"]).cached() as checked:
         summary = (
@@ -89,15 +93,14 @@ def workbook_validation_summary(
 
 
 def run_workbook_batch(
-    workbooks: DataFrame, output_dir: str, key: bytes, settings: RunSettings = DEFAULTS
+    intake: Intake, output_dir: str, key: bytes, settings: RunSettings = DEFAULTS
 ) -> FinishedRun:
-    """Run the whole batch job on the pooled records of all accepted `workbooks`.
+    """Run the whole batch job on the pooled records of all the files that `intake` accepts.
 
     Keys are compared across files, so a file that was delivered twice is quarantined.
     """
-    intake = Intake(workbooks)
     extracts, trail = run_together(
-        workbooks.sparkSession, intake.extracts, lambda: _report_intake(intake, output_dir)
+        intake.decisions.sparkSession, intake.extracts, lambda: _report_intake(intake, output_dir)
     )
     return run_batch(extracts, output_dir, key, settings, trail=trail)
 
@@ -109,10 +112,14 @@ def workbook_batch_run(
     settings: RunSettings = DEFAULTS,
     key: bytes | None = None,
 ) -> DataFrame:
-    """Pool all sites' workbooks into one star; list its visits with surname and number of labs."""
+    """Pool all sites' workbooks into one star; list its visits with surname and number of labs.
+
+    Rejected files are listed in `intake/rejected`. Otherwise the outputs are those of
+    `emr_batch_run`.
+    """
     output_dir = output_or_scratch(spark, output_dir)
-    workbooks = read_workbooks(spark, input_dir)
-    star = run_workbook_batch(workbooks, output_dir, key_or_trial_key(key), settings).star
+    intake = Intake(*unpack(read_workbooks(spark, input_dir)))
+    star = run_workbook_batch(intake, output_dir, key_or_trial_key(key), settings).star
     visits = star.fact_visit.select(
         "visit_id",
         "provider_id",

@@ -22,14 +22,21 @@ from chartmill.sources.extracts import read_entity, read_extracts
 
 
 def normalize_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lab extract with the usual spreadsheet spellings of "no value" turned into nulls."""
+    """The lab extract with the usual spreadsheet spellings of "no value" turned into nulls.
+
+    Only exact spellings count, so `Na` for sodium, or a padded `NA`, stays a value.
+    """
     return missing_to_null(read_entity(spark, input_dir, LABS))
 
 
 def clean_patients(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Every patient row, with tidy names and a parsed day of birth."""
+    """Every patient row, with tidy names and a parsed day of birth.
+
+    Names are stripped and title-cased. A birth date in none of the accepted formats becomes null,
+    which the first rule then catches.
+    """
     patients = cleaning.standardize_patients(read_entity(spark, input_dir, PATIENTS), settings)
     return patients.withColumn("date_of_birth", F.to_date("date_of_birth"))
 
@@ -37,7 +44,10 @@ def clean_patients(
 def clean_visits(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Every visit row, with a typed date and amount and its normalised diagnosis code."""
+    """Every visit row, with a typed date and amount and its normalised diagnosis code.
+
+    Dates and amounts that don't parse become null. `icd_code` stays as sent, beside `normal_code`.
+    """
     return cleaning.standardize_visits(read_entity(spark, input_dir, VISITS), settings)
 
 
@@ -49,7 +59,11 @@ def clean_labs(spark: SparkSession, input_dir: str, settings: RunSettings = DEFA
 def validation_summary(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """How many rows each of the ten rules saw and failed, zeros included."""
+    """How many rows each of the ten rules saw and failed, zeros included.
+
+    A rule sees only the rows that no earlier ERROR rule removed, so no row is counted as removed
+    twice.
+    """
     return validate(spark, input_dir, settings).summary()
 
 
@@ -71,7 +85,10 @@ def patients_quarantine(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the patient rows that are incomplete, share an id or are born after the run time."""
+    """Store the patient rows that are incomplete, share an id or are born after the run time.
+
+    Rows stay unmasked, so that they can be repaired, and name the first rule that they failed.
+    """
     return _rebuild("patients_quarantine", spark, input_dir, output_dir, settings)
 
 
@@ -81,7 +98,11 @@ def visits_quarantine(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the visit rows that are incomplete, share an id or precede birth, and code warnings."""
+    """Store the visit rows that are incomplete, share an id or precede birth, and code warnings.
+
+    A WARN row is a copy of a visit that stays in `fact_visit`. `date_of_birth` is filled only where
+    the visit precedes it.
+    """
     return _rebuild("visits_quarantine", spark, input_dir, output_dir, settings)
 
 
@@ -91,7 +112,10 @@ def labs_quarantine(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the lab rows that are incomplete, repeat a visit's test or have no valid visit."""
+    """Store the lab rows that are incomplete, repeat a visit's test or have no valid visit.
+
+    Test names are compared without regard to case. A visit with only a code warning is valid.
+    """
     return _rebuild("labs_quarantine", spark, input_dir, output_dir, settings)
 
 
@@ -131,7 +155,10 @@ def fact_visit(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the valid visits, each with a code validity flag and the hashed patient key."""
+    """Store the valid visits, each with a code validity flag and the hashed patient key.
+
+    Visits of unknown or quarantined patients stay with a null hash, so that volumes are complete.
+    """
     return _rebuild("fact_visit", spark, input_dir, output_dir, settings)
 
 
@@ -151,7 +178,10 @@ def provider_metrics(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the number of valid visits per provider, in ascending order of provider."""
+    """Store the number of valid visits per provider, in ascending order of provider.
+
+    Visits of every status count, but quarantined ones count for nobody.
+    """
     stored = _rebuild("provider_metrics", spark, input_dir, output_dir, settings)
     return stored.orderBy("provider_id")
 
@@ -162,7 +192,10 @@ def diagnosis_metrics(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Store the number of valid visits per diagnosis code, in ascending order of code."""
+    """Store the number of valid visits per diagnosis code, in ascending order of code.
+
+    Unlisted and missing codes are counted too, so the total is that of `fact_visit`.
+    """
     stored = _rebuild("diagnosis_metrics", spark, input_dir, output_dir, settings)
     return stored.orderBy("icd_code")
 

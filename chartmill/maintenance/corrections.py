@@ -149,7 +149,11 @@ def visit_corrections_upsert(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Upsert the corrections into the visit fact, and return it with each `correction_id`."""
+    """Upsert the corrections into the visit fact, and return it with each `correction_id`.
+
+    Of a visit's valid corrections, the last received replaces the whole row, or adds it if the
+    visit was quarantined or unknown. Untouched rows have no `correction_id`.
+    """
     output_dir = _correct(spark, input_dir, output_dir, settings)
     return stored_table(spark, output_dir, "fact_visit").read()
 
@@ -160,7 +164,11 @@ def quarantine_reprocess(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Correct the visits, then retry the quarantined lab results and release those that pass."""
+    """Correct the visits, then retry the quarantined lab results and release those that pass.
+
+    A result that was merely sent twice, or whose visit has been repaired, is RELEASED into
+    `fact_lab`. For the others, `outcome` is the rule that they still fail.
+    """
     output_dir = _correct(spark, input_dir, output_dir, settings, "fact_lab", "labs_quarantine")
     return reprocess_labs(spark, output_dir, settings)
 
@@ -171,7 +179,10 @@ def provider_metrics_refresh(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Correct the visits, bring the provider totals up to date, and show who gained and lost."""
+    """Correct the visits, bring the provider totals up to date, and show who gained and lost.
+
+    A provider who is left without visits is shown with a total of 0 and leaves the stored table.
+    """
     output_dir = _correct(spark, input_dir, output_dir, settings, "provider_metrics")
     return refresh_provider_metrics(spark, output_dir)
 

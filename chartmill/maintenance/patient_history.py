@@ -58,20 +58,24 @@ def merge_extracts(
 ) -> KeyedTable:
     """Merge whole extracts into `dim_patient_history`, and quarantine their failing rows.
 
-    Only new versions and the versions that they close are written. Extracts must come in date
-    order: a row that is no later than its patient's current version is taken as already merged,
-    so repeating a merge changes nothing.
+    Only new versions and the versions that they close are written, and repeating a merge changes
+    nothing. Extracts must come in date order: a new one that is older than a merged one is refused.
     """
     spark = extracts.sparkSession
     key = ["patient_id_hash", "effective_from"]
     history = stored_table(spark, output_dir, "dim_patient_history", key)
     quarantine = stored_table(spark, output_dir, "patient_extracts_quarantine", ["extract_date"])
+    merged = stored_table(spark, output_dir, "merged_extracts", ["extract_date"])
+    dates = extracts.select("extract_date").distinct()
+    if merged.exists():
+        _refuse_late_extracts(dates, merged.read())
     judged = judge_extracts(extracts, settings)
     with judged_once(judged):
         run_together(
             spark,
             lambda: history.merge(_changed_versions(observations(judged), history)),
             lambda: quarantine.merge(validation.quarantined_patients(judged)),
+            lambda: merged.merge(dates),
         )
     return history
 
@@ -83,7 +87,11 @@ def patient_history_merge(
     settings: RunSettings = DEFAULTS,
     first_increment: date = FIRST_INCREMENT,
 ) -> DataFrame:
-    """Load the history before `first_increment`, merge the later extracts in, and return it all."""
+    """Load the history before `first_increment`, merge the later extracts in, and return it all.
+
+    A version opens when a patient's initials, birth date or gender change, and ends where the next
+    begins. Absence from an extract ends nothing.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
     earlier = F.col("extract_date") < F.lit(first_increment)
@@ -94,7 +102,11 @@ def patient_history_merge(
 def visit_patient_version(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Each valid visit with the version of its patient that was in force on its day, if any."""
+    """Each valid visit with the version of its patient that was in force on its day, if any.
+
+    This lets a report describe patients as they were then. A visit on the day of a change gets the
+    new version.
+    """
     extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
     history = versions(observations(judge_extracts(extracts, settings)))
     visits = validation.validate(spark, input_dir, settings).visits.kept()
@@ -144,7 +156,18 @@ def extract_change_summary(
     )
 
 
+def _refuse_late_extracts(dates: DataFrame, merged: DataFrame) -> None:
+    """The history keeps only changes, which isn't enough to place an extract between two others."""
+    latest = merged.select(F.max("extract_date")).scalar()
+    if late := dates.where(F.col("extract_date") < latest).subtract(merged).first():
+        raise ValueError(
+            f"The extract of {late.extract_date} is older than one that is already merged."
+            " Merge all extracts into a new folder instead."
+        )
+
+
 def _changed_versions(states: DataFrame, history: KeyedTable) -> DataFrame:
+    """The versions that `states` open or close. States up to the current version are known."""
     if not history.exists():
         return versions(states)
     current = history.read().where("is_current").selectExpr(*states.columns, "true AS stored")

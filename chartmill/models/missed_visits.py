@@ -71,7 +71,11 @@ def missed_visit_model(
     settings: RunSettings = DEFAULTS,
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Fit and save a logistic regression, and give each later visit its `probability` of a miss."""
+    """Fit and save a logistic regression, and give each later visit its `probability` of a miss.
+
+    The model learns from site, weekday, hour, age and the patient's record before `cutoff`.
+    `missed` is what really happened, for judging it.
+    """
     visits = booking_features(open_star(spark, folder, settings), cutoff)
     training, examples = pool_examples(visits.where("training"), ["missed", *CATEGORIES, *MEASURES])
     later = visits.where("NOT training")

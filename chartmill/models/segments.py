@@ -66,7 +66,11 @@ def patient_segments(
     settings: RunSettings = DEFAULTS,
     segments: int = 5,
 ) -> DataFrame:
-    """Assign each patient to a `segment`, numbered by age, and store each one's mean and size."""
+    """Assign each patient to a `segment`, numbered by age, and store each one's mean and size.
+
+    Segments come from k-means on age and on the numbers of visits and labs, and serve to plan
+    capacity by kind of patient.
+    """
     points = materialize(usage_features(open_star(spark, folder, settings), settings), "usage")
     centres = find_centres(points, segments)
     assigned = points.withColumn("segment", _nearest(centres)["segment"] if centres else F.lit(0))

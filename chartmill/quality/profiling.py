@@ -34,7 +34,11 @@ _SKETCHES_PER_MERGE = 1000
 def datatype_check(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """List the values that are present but not of their type, which cleaning turns into nulls."""
+    """List the values that are present but not of their type, which cleaning turns into nulls.
+
+    Dates and amounts are checked in all rows, valid or not, and shown as sent, so that a site can
+    see what to correct.
+    """
     value = F.col("raw_value")
     unparsable = F.when(
         F.col("expected_type") == "date", parse_timestamp(value, settings.date_formats).isNull()
@@ -96,7 +100,12 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile every text column of the patient, visit and lab extracts."""
+    """Profile every text column of the patient, visit and lab extracts.
+
+    Before trusting a new source, look at its placeholders (`token_rows`) and at how far
+    `distinct_normalised` falls below `distinct_values`, which shows spellings that differ only in
+    case or padding.
+    """
     extracts = read_extracts(spark, input_dir)
     profiles = (
         profile_columns(extracts.table(entity)).selectExpr(f"'{entity.table}' AS table_name", "*")

@@ -46,7 +46,10 @@ def orphan_visits(
 def orphan_lab_causes(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Trace orphaned lab results back to the rule that removed their visit, if it ever came."""
+    """Trace orphaned lab results back to the rule that removed their visit, if it ever came.
+
+    One row per visit id. `lab_rows` says how many results a repair of that visit would win back.
+    """
     star = open_star(spark, folder, settings)
     orphans = (
         star.table("labs_quarantine")
@@ -81,7 +84,11 @@ def compare_duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def duplicate_key_review(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Tell harmless resends, which have one variant, from conflicts among repeated keys."""
+    """Tell harmless resends, which have one variant, from conflicts among repeated keys.
+
+    `variants` counts a key's distinct rows, ignoring when they were received, and
+    `differing_columns` names what a steward has to settle.
+    """
     star = open_star(spark, folder, settings)
     reviews = []
     for entity, key in RECORD_KEYS.items():

@@ -67,7 +67,11 @@ def custom_rule_chain(
 def independent_rule_report(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Count rows by all the rules they fail, to show the defects that a first failure hides."""
+    """Count rows by all the rules they fail, to show the defects that a first failure hides.
+
+    `failed_rules` joins the names with `+`, or is NONE. Keys count as repeated among all rows,
+    while parents are still sought among the valid patients and visits.
+    """
     checked = validation.validate(spark, input_dir, settings)
     ordered = {"patients": checked.patients, "visits": checked.visits, "labs": checked.labs}
     counts = (
@@ -86,7 +90,11 @@ def independent_rule_report(
 def site_quality_scorecard(
     spark: SparkSession, input_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Per site and month of receipt, how many visit rows came and how many failed each rule."""
+    """Per site and month of receipt, how many visit rows came and how many failed each rule.
+
+    `error_rate` is the share that was removed, and points to the sites that keep sending bad data.
+    Twins count wherever and whenever each arrived.
+    """
     visits = validation.validate(spark, input_dir, settings).visits
     counted = {
         "null_rows": validation.NULL_VIOLATION,

@@ -7,6 +7,7 @@ table of file contents. Copying them out as files is then safe to repeat after a
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,7 +50,10 @@ def to_workbooks(rows: DataFrame, sheet: str, rows_per_file: int = ROWS_PER_WORK
 
 
 def save_files(contents: DataFrame, folder: str) -> None:
-    """Let the tasks write each row's `file_bytes` to `folder` under its `file_name`."""
+    """Let the tasks write each row's `file_bytes` to `folder` under its `file_name`.
+
+    A file appears only when it is whole, so a task that dies midway spoils nothing.
+    """
     address = folder if ":/" in folder else str(Path(folder).absolute())
 
     def save(batches):
@@ -57,8 +61,10 @@ def save_files(contents: DataFrame, folder: str) -> None:
         for batch in batches:
             file_system.create_dir(path)
             for file in batch.to_pylist():
-                with file_system.open_output_stream(f"{path}/{file['file_name']}") as stream:
+                unfinished = f"{path}/.{uuid.uuid4().hex}.part"
+                with file_system.open_output_stream(unfinished) as stream:
                     stream.write(file["file_bytes"])
+                file_system.move(unfinished, f"{path}/{file['file_name']}")
             yield batch.select(["file_name"])
 
     contents.select("file_name", "file_bytes").mapInArrow(save, "file_name string").count()

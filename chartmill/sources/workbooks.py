@@ -124,8 +124,9 @@ class Intake:
         sheets: The four chosen sheets of each accepted file, described and located.
     """
 
-    def __init__(self, workbooks: DataFrame) -> None:
-        listing, self._rows = unpack(workbooks)
+    def __init__(self, listing: DataFrame, rows: DataFrame) -> None:
+        """Judge the files and sheet rows that `unpack` gives."""
+        self._rows = rows
         chosen = materialize(_choose_sheets(self._rows), "sheets")
         self.decisions = _decide(listing, chosen)
         self.sheets = chosen.join(self.accepted(), "workbook_id", "left_semi")

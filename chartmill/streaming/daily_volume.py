@@ -76,7 +76,11 @@ def stream_daily_volume(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Replay the visit extract through the counting stream and return the final counts."""
+    """Count the visit feed per site and visit day, batch by batch, and return the counts so far.
+
+    A visit counts once on its own day however often and late it is sent. It is among the
+    `late_visits` if none of its rows came within three days.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     feeds.catch_up(
         partial(start_daily_volume, spark, output_dir=output_dir, settings=settings),

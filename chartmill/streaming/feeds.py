@@ -85,14 +85,14 @@ def catch_up(
 ) -> None:
     """Run a stream, called as `start(*landing_dirs, pace=...)`, over named tables of `input_dir`.
 
-    Tables that are folders are read in place, and a later call takes only the files added since.
+    Plain folders of files are read in place, and a later call takes only the files added since.
     Otherwise the unchanged rows are landed in parts, in the order of the number `arrival`, and
     the stream stops and resumes between them. Each part is only ever landed once.
     """
     first = next(iter(tables.values()))
     spark = first.sparkSession
     sources = [f"{input_dir}/{name}.parquet" for name in tables]
-    if all(files.is_folder(spark, source) for source in sources):
+    if all(map(_can_stream_in_place, sources, tables.values())):
         share = max(files.stored_bytes(spark, source) for source in sources) // MIN_BATCHES + 1
         pace = Pace(batch_bytes=min(share, UNTIL_CAUGHT_UP.batch_bytes))
         start(*sources, pace=pace).awaitTermination()
@@ -117,3 +117,11 @@ def catch_up(
 def day_received() -> Column:
     """The `arrival` of a table with a `received_at` column."""
     return F.unix_date(F.to_date("received_at"))
+
+
+def _can_stream_in_place(path: str, table: DataFrame) -> bool:
+    """Whether `table` is just the files below `path`, with no column added, renamed or cast."""
+    spark = table.sparkSession
+    if not files.is_folder(spark, path):
+        return False
+    return spark.read.parquet(path, recursiveFileLookup=True).dtypes == table.dtypes

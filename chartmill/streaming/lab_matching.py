@@ -109,7 +109,11 @@ def start_lab_matching(
 def stream_lab_visit_match(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay both extracts through the stream; return each matching pair and each lone lab."""
+    """Match the lab and visit feeds batch by batch; return each matching pair and each lone lab.
+
+    A lab and a visit row match when they share the id and were received within a week of each
+    other, in either order.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     feeds.catch_up(
         partial(start_lab_matching, spark, output_dir=output_dir),

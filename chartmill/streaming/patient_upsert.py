@@ -75,7 +75,10 @@ def stream_patient_upsert(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Replay `patient_extracts` through the stream in stored order, and return the final table."""
+    """Upsert the feed of patient extracts batch by batch, and return the current patients.
+
+    Each patient has the masked values of their latest valid row, whatever the order of arrival.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     feeds.catch_up(
         partial(start_patient_upsert, spark, output_dir=output_dir, settings=settings),

@@ -106,7 +106,11 @@ def stream_visit_validation(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Replay the visit extract through the validating stream and return each row's outcome."""
+    """Validate the visit feed batch by batch, and return the outcome of each row so far.
+
+    The outcome is PASSED or the rule that the row fails. A twin, however late, withdraws a visit
+    that was already published.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     checked = validation.validate(spark, input_dir, settings)
     static = {"births": materialize(checked.births(), "births"), "codes": checked.codes}

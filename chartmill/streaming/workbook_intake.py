@@ -20,7 +20,7 @@ from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import Validation
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table, write_table
-from chartmill.sources.workbooks import Intake, read_workbooks
+from chartmill.sources.workbooks import Intake, read_workbooks, unpack
 from chartmill.streaming import feeds
 from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
 from chartmill.streaming.totals import add_to_totals
@@ -48,7 +48,7 @@ def start_workbook_intake(
             return write_table(rows, f"{path}/batch={batch_id}")
 
         fresh = append(_first_copies(batch, batch_id, f"{folder}/seen"), f"{folder}/seen")
-        intake = Intake(batch.join(fresh, "workbook_id", "left_semi"))
+        intake = Intake(*unpack(batch.join(fresh, "workbook_id", "left_semi")))
         extracts = intake.extracts("workbook_id", "row_no")
         with Validation(extracts, settings, scope=["workbook_id"]).cached() as checked:
             tables = PlannedStar(checked).tables(APPENDED_TABLES)
@@ -74,7 +74,10 @@ def stream_workbook_intake(
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
 ) -> DataFrame:
-    """Replay the delivered workbooks through the stream and return the provider totals."""
+    """Process the delivered workbooks batch by batch, and return the provider totals so far.
+
+    Each file is validated alone, and files with the same bytes count once.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     feeds.catch_up(
         partial(start_workbook_intake, spark, output_dir=output_dir, settings=settings),

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "audit_trail": 13,
     "batch_run_restart": 3,
     "column_profile": 19,
+    "delivery_batch_run": 10,
     "emr_batch_run": 10,
     "star_corrections_refresh": 4,
     "star_integrity_check": 16,

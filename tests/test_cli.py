@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from chartmill.catalog import JOBS
 from chartmill.cli import main
 from tests.comparison import rows_of
-from tests.folders import EDGE_CASES, KEY, visit, write_folder
+from tests.folders import EDGE_CASES, KEY, OTHER_KEY, visit, write_folder
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -20,6 +21,13 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_described_and_named_in_the_guide(capsys):
+    guide = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    for name in JOBS:
+        main(["describe", name])
+        assert name in capsys.readouterr().out and name in guide
+
+
 def test_a_run_is_refused_if_its_output_would_be_lost(tmp_path):
     with pytest.raises(SystemExit, match="needs --output and --key-file"):
         main(["run", "emr_batch_run", str(tmp_path)])
@@ -39,6 +47,10 @@ def test_an_export_can_be_decrypted_with_the_same_key_file(tmp_path):
     expected = [(name, date(2021, 1, 1)) for name in ("Alice", "Di", "Mary-Jane")]
     assert rows_of(patients, "first_name", "effective_from") == expected
 
+    (tmp_path / "key").write_text(OTHER_KEY.hex())
+    with pytest.raises(SystemExit, match="key is wrong"):
+        main(["decrypt", f"{tmp_path}/out/encrypted/curated", f"{tmp_path}/refused", *key])
+
 
 @pytest.mark.usefixtures("spark")
 def test_compaction_shows_corrections_to_plain_readers(tmp_path):

@@ -47,6 +47,15 @@ def test_extracts_merged_singly_and_again_give_the_same_history(spark, input_dir
     assert quarantine.read().count() == extracts.count() - valid
 
 
+def test_an_extract_that_comes_too_late_is_refused(spark, input_dir, output_dir):
+    extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
+    history = merge_extracts(extracts.where("extract_date != '2025-03-01'"), output_dir)
+    before = rows_of(history.read())
+    with pytest.raises(ValueError, match="2025-03-01 is older"):
+        merge_extracts(extracts, output_dir)
+    assert_rows(history.read(), before)
+
+
 def test_corrections_may_come_in_any_order_and_again(spark, input_dir, output_dir):
     checked = validate(spark, input_dir)
     write_tables(PlannedStar(checked).tables(["fact_visit"]), output_dir)

@@ -156,3 +156,12 @@ def test_a_folder_is_read_in_place_and_later_only_its_new_files(spark, tables, i
 
     assert_matches_sql(counts, input_dir, "stream_daily_volume")
     assert not list(out.rglob("landing"))
+
+
+def test_a_partitioned_table_keeps_its_partition_column(spark, tables, input_dir, tmp_path):
+    extracts = arrow_table("patient_extracts", tables["patient_extracts"])
+    pq.write_to_dataset(extracts, tmp_path / "patient_extracts.parquet", ["extract_date"])
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        patient_upsert.stream_patient_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+    current = patient_upsert.stream_patient_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(current, input_dir, "stream_patient_upsert")

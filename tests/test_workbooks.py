@@ -14,11 +14,11 @@ from datetime import timedelta
 import pytest
 
 from chartmill.functions.text import MISSING_TOKENS
-from chartmill.intake import workbooks
+from chartmill.intake import deliveries, workbooks
 from chartmill.layout import ENTITIES
 from chartmill.sinks.audit import read_events
 from chartmill.streaming.workbook_intake import stream_workbook_intake
-from tests.comparison import assert_rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.folders import KEY, RECEIVED, arrow_table, write_folder
 from tests.hostile import HostileTables
 from tests.xlsx_writer import text_rows, workbook, zipped
@@ -220,3 +220,14 @@ def test_the_stream_counts_a_file_sent_twice_once(spark, sites, delivered, tmp_p
     stored = f"{tmp_path}/out/workbooks"
     assert spark.read.parquet(f"{stored}/curated/fact_visit").count() == visits.total()
     assert_rows(spark.read.parquet(f"{stored}/rejected"), [("UNREADABLE",)], "status")
+
+
+def test_unpacked_deliveries_give_the_star_of_their_records(spark, sites, delivered, tmp_path):
+    incomplete = [(99, "Lab Results", 1, ["visit_id", "test_name", "test_value"])]
+    incomplete.append((99, "Lab Results", 2, ["V1", "cbc", "1"]))
+    sheet_rows = rows_of(workbooks.workbook_cells(spark, delivered)) + incomplete
+    pooled = {table: [row for site in sites for row in site[table]] for table in sites[0]}
+
+    sizes = deliveries.delivery_batch_run(spark, write_folder(tmp_path, sheet_rows=sheet_rows))
+
+    assert_matches_sql(sizes, write_folder(tmp_path / "pooled", **pooled), "emr_batch_run")
