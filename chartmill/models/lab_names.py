@@ -112,7 +112,7 @@ def _candidates(names: DataFrame) -> DataFrame:
         return listed.selectExpr("name", "results", "rank", "explode(keys) AS key")
 
     standards = keyed(1).where(F.col("results") >= MIN_FREQUENCY_RATIO)
-    standards = standards.toDF("standard", "standard_results", "rank", "key")
+    standards = materialize(standards.toDF("standard", "standard_results", "rank", "key"), "keys")
     commoner = F.col("standard_results") >= F.col("results") * MIN_FREQUENCY_RATIO
     return (
         lookup(keyed(0), standards, ["rank", "key"], "inner", where=commoner)

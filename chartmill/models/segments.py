@@ -15,6 +15,9 @@ from chartmill.sinks.tables import write_table
 
 FEATURES = ("age_scaled", "log_visits", "log_labs")
 
+# Patients whose features agree to within this step are one weighted point for k-means.
+_GRID_STEP = 0.05
+
 Centre = tuple[float, ...]
 
 
@@ -40,12 +43,17 @@ def find_centres(points: DataFrame, segments: int) -> list[Centre]:
     """Run k-means on the `FEATURES` of `points`; the centres come in ascending order.
 
     Each centre is the nearest of some point, and there are `segments` of them unless there are
-    fewer distinct points.
+    fewer distinct points. The many passes read grid cells, whose number doesn't grow with the
+    number of patients.
     """
-    if points.isEmpty():
+    cells = points.groupBy(*(F.floor(F.col(name) / _GRID_STEP) for name in FEATURES)).agg(
+        F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("weight")
+    )
+    cells = materialize(cells.select("mean", "weight"), "cells")
+    if cells.isEmpty():
         return []
-    vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    model = KMeans(k=segments, seed=1, maxIter=60, tol=5e-3).fit(vectors)
+    vectors = cells.select(array_to_vector("mean").alias("features"), "weight")
+    model = KMeans(k=segments, weightCol="weight", seed=1, maxIter=60, tol=5e-3).fit(vectors)
     centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
     while True:
         # k-means can leave a centre without points. Move it to the point that is worst served.

@@ -26,6 +26,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A cache is read a few times and dropped; encoding its text would triple its cost.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Past 128 groups Spark would sort all of a task's rows just to fill some small sketches.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 # On one machine a table of a few megabytes should still keep every core busy.
@@ -36,6 +38,8 @@ LOCAL_SETTINGS = {
 }
 
 CLUSTER_SETTINGS = {
+    # Whether a stored table may be broadcast should go by its size in memory.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The streams remember every key they have seen, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (

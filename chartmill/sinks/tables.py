@@ -26,7 +26,9 @@ _CONSOLIDATED = "-all"
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path`, even by no rows, and return it as stored."""
-    writer = rows.write.options(**_WRITE_OPTIONS)
+    # Spark's default codec cannot shrink hex digits, and hashes make up much of every fact.
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    writer = rows.write.options(**_WRITE_OPTIONS, compression=codec)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
