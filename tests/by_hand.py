@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from chartmill.functions.text import MISSING_TOKENS
+from chartmill.layout import ENTITIES, accepted_names
+
 
 def edit_distance(a: str, b: str) -> int:
     """The fewest code points to insert, delete or replace to turn `a` into `b`."""
@@ -41,3 +44,33 @@ def components(edges) -> dict:
         touched = [group for group in groups if group & edge]
         groups = [group for group in groups if not group & edge] + [edge.union(*touched)]
     return {node: min(group) for group in groups for node in group}
+
+
+def load_workbook(sheets: list[tuple[str, list]]) -> tuple[str, str | None, list[tuple]]:
+    """The status of a readable workbook, the entity at fault, and the records if it is accepted."""
+    chosen = {name.strip(): rows for name, rows in sheets}
+    faults = {"MISSING_SHEET": [], "HEADER_CLASH": [], "MISSING_COLUMN": []}
+    records = []
+    for entity in ENTITIES:
+        rows = chosen.get(entity.sheet, [])
+        is_csv = all(len(row) == 1 for _, row in rows) and any("," in row[0] for _, row in rows)
+        rows = [(number, split_record(row[0]) if is_csv else row) for number, row in rows]
+        header = [(name or "").strip().lower() for name in (rows and rows[0][1]) or []]
+        sources = {
+            column: next((name for name in accepted_names(column) if name in header), None)
+            for column in entity.columns
+        }
+        if entity.sheet not in chosen:
+            faults["MISSING_SHEET"].append(entity.name)
+        if any(name and header.count(name) > 1 for name in header):
+            faults["HEADER_CLASH"].append(entity.name)
+        if not all(sources[column] for column in entity.required):
+            faults["MISSING_COLUMN"].append(entity.name)
+        for number, row in rows[1:]:
+            present = {n: text for n, text in zip(header, row or []) if text not in MISSING_TOKENS}
+            malformed = is_csv and len(row or []) != len(header)
+            records.append((entity.name, number, malformed, [*map(present.get, sources.values())]))
+    for status, entities in faults.items():
+        if entities:
+            return status, entities[0], []
+    return "ACCEPTED", None, records

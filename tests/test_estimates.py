@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 from chartmill.analytics.labs import USUAL_RANGE, approx_lab_quantiles
 from chartmill.analytics.visits import approx_distinct_patients
 from chartmill.functions.text import MISSING_TOKENS
+from chartmill.quality import profiling
 from chartmill.quality.profiling import KEY_COLUMNS, frequent_keys
-from tests.comparison import run_sql, sql_rows
+from tests.comparison import assert_rows, run_sql, sql_rows
 
 
 def test_distinct_patients_at_every_level(spark, sample_dir, tmp_path):
@@ -68,3 +69,16 @@ def test_dominant_keys_are_reported_and_rare_ones_are_not(spark, sample_dir):
                 else:
                     assert count < 0.01 * total
     assert not reported
+
+
+def test_sketches_of_many_tasks_are_merged_in_two_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "_SKETCHES_PER_MERGE", 2)
+    for entity in KEY_COLUMNS:
+        values = (f"IF(id % 3 = 0, 'hot', string(id)) AS {name}" for name in entity.required)
+        rows = spark.range(0, 90_000, numPartitions=8).selectExpr(*values)
+        rows.write.parquet(f"{tmp_path}/{entity.table}.parquet")
+
+    reported = frequent_keys(spark, str(tmp_path))
+
+    near = reported.selectExpr("key_value", "abs(approx_rows - 30000) <= 45", "present_rows")
+    assert_rows(near, [("hot", True, 90_000)] * 5)

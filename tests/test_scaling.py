@@ -10,6 +10,7 @@ import pytest
 
 from chartmill import scratch
 from chartmill.catalog import JOBS
+from chartmill.operators.rules import apply_rules, tallied, unique
 from chartmill.plans.star import open_star
 from chartmill.session import apply_runtime_settings, shuffle_partitions, widen_shuffles
 
@@ -61,6 +62,17 @@ def test_every_join_of_the_visit_rules_splits_its_hot_key(cramped, tmp_path, cap
     assert sorted(split) == ["normal_code", "patient_id", "visit_id"]
 
 
+def test_a_few_repeated_keys_travel_to_the_rows_once_they_are_tallied(cramped, capsys):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    rows = cramped.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    few, many = (apply_rules(some, [unique("TWIN", ["key"])]) for some in (rows, rows.union(rows)))
+    with tallied(few, many):
+        for verdicts, is_broadcast in ((few, True), (many, False)):
+            verdicts.kept().explain()
+            assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+        assert (few.kept().count(), many.kept().count()) == (20_000, 0)
+
+
 def test_a_report_pays_only_for_the_columns_and_rules_it_needs(spark, sample_dir, capsys):
     plan = final_plan(open_star(spark, sample_dir).table("dim_provider"), capsys)
     for needless in ("reason_for_visit", "diagnosis_code", "initcap", "sha2", "Window", "Python"):

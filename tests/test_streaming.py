@@ -22,7 +22,7 @@ from chartmill.streaming import (
     workbook_intake,
 )
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.folders import RECEIVED, arrow_table, write_folder
+from tests.folders import RECEIVED, arrow_table, visit, write_folder
 from tests.hostile import HostileTables
 from tests.xlsx_writer import text_rows, workbook
 
@@ -165,3 +165,21 @@ def test_a_partitioned_table_keeps_its_partition_column(spark, tables, input_dir
         patient_upsert.stream_patient_upsert(spark, str(tmp_path), f"{tmp_path}/out")
     current = patient_upsert.stream_patient_upsert(spark, str(tmp_path), f"{tmp_path}/out")
     assert_matches_sql(current, input_dir, "stream_patient_upsert")
+
+
+def test_a_running_stream_takes_a_file_that_lands_later(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    pq.write_table(arrow_table("raw_visits", [visit("V1")] * 2), tmp_path / "new.parquet")
+    pace = feeds.Pace(every="100 milliseconds")
+    stream = daily_volume.start_daily_volume(spark, str(landing), out, pace=pace)
+    try:
+        stream.processAllAvailable()
+        (tmp_path / "new.parquet").rename(landing / "new.parquet")
+        # The first wait may end with a look at the folder that began before the file landed.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert_rows(daily_volume.volume_table(spark, out).read(), [(1, 1)], "visits", "late_visits")

@@ -10,14 +10,18 @@ import io
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartmill.functions.text import MISSING_TOKENS
 from chartmill.intake import deliveries, workbooks
 from chartmill.layout import ENTITIES
 from chartmill.sinks.audit import read_events
+from chartmill.sources import xlsx
 from chartmill.streaming.workbook_intake import stream_workbook_intake
+from tests import by_hand
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.folders import KEY, RECEIVED, arrow_table, write_folder
 from tests.hostile import HostileTables
@@ -231,3 +235,22 @@ def test_unpacked_deliveries_give_the_star_of_their_records(spark, sites, delive
     sizes = deliveries.delivery_batch_run(spark, write_folder(tmp_path, sheet_rows=sheet_rows))
 
     assert_matches_sql(sizes, write_folder(tmp_path / "pooled", **pooled), "emr_batch_run")
+
+
+def test_the_sample_workbooks_load_as_they_would_one_by_one(spark, sample_dir):
+    folder = Path(sample_dir).with_name("sf0.1")
+    decisions, records = [], []
+    for file in pq.read_table(folder / "workbooks.parquet").to_pylist():
+        try:
+            book = xlsx.Workbook(file["file_bytes"])
+            sheets = [(name, list(rows)) for name, rows in book.sheets()]
+        except xlsx.DAMAGE:
+            status, entity, loaded = "UNREADABLE", None, []
+        else:
+            status, entity, loaded = by_hand.load_workbook(sheets)
+        decisions.append((file["workbook_id"], file["file_name"], status, entity))
+        records += [(file["workbook_id"], *record) for record in loaded]
+
+    assert len({status for _, _, status, _ in decisions}) == 5
+    assert_rows(workbooks.workbook_intake_check(spark, str(folder)), decisions)
+    assert_rows(workbooks.workbook_ingest(spark, str(folder)), records)
