@@ -1,4 +1,4 @@
-"""Type and analyse `audit_lines`: text logs with lines `time | user | action | entity | details`.
+"""Type and analyse text audit logs, with lines `time | user | action | entity | details`.
 
 A few logs are far longer than the rest, so order within a log is worked out in blocks of lines.
 """
@@ -15,7 +15,7 @@ from chartmill.operators.sequences import look_back
 from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks import audit
 from chartmill.sinks.tables import write_table
-from chartmill.sources.extracts import read_input
+from chartmill.sources.logs import read_log_lines
 
 TIME_FORMATS = ("yyyy-MM-ddTHH:mm:ss.SSSSSS", "yyyy-MM-ddTHH:mm:ss")
 LINES_PER_BLOCK = 100_000
@@ -143,7 +143,7 @@ def audit_log_load(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     The table is partitioned by `is_event`, which sets the damaged lines aside with their text.
     """
-    parsed = parse_lines(read_input(spark, input_dir, "audit_lines"))
+    parsed = parse_lines(read_log_lines(spark, input_dir))
     path = f"{output_or_scratch(spark, output_dir)}/audit_history"
     return write_table(parsed, path, ["is_event"]).select(*parsed.columns).drop("damaged_text")
 
@@ -154,7 +154,7 @@ def audit_run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     A run opens with its DETECT or INGEST events and is `finished` once it has exported its
     quarantine. Order is that of the lines, since clocks can jump.
     """
-    lines = read_input(spark, input_dir, "audit_lines")
+    lines = read_log_lines(spark, input_dir)
     return summarize_runs(parse_lines(lines).where("is_event"))
 
 
@@ -164,7 +164,7 @@ def audit_rule_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     `baseline` is the mean of the rule's five previous counts in the same log. A `spike` is a count
     of 10 or more that exceeds three times the baseline.
     """
-    lines = read_input(spark, input_dir, "audit_lines")
+    lines = read_log_lines(spark, input_dir)
     return rule_trend(parse_lines(lines.where(F.col("line_text").contains(audit.VALIDATION))))
 
 

@@ -13,6 +13,9 @@ from chartmill.layout import ICD, LABS, PATIENTS, VISITS, Entity, accepted_names
 from chartmill.operators.columns import first_column, normalize_headers
 from chartmill.session import apply_runtime_settings, widen_shuffles
 
+# The columns that are added on receipt. CSV has no types, so theirs are given here.
+_RECEIPT_TYPES = {"received_at": "timestamp_ntz", "correction_id": "bigint"}
+
 
 class Extracts:
     """The four source tables, with normalised headers and the values as delivered.
@@ -75,10 +78,15 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """
     apply_runtime_settings(spark)
     path, csv_path = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}.csv"
-    if not files.exists(spark, path) and files.exists(spark, csv_path):
+    is_csv = not files.exists(spark, path) and files.exists(spark, csv_path)
+    if is_csv:
         path = csv_path
         rows = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
     else:
         rows = spark.read.parquet(path)
     widen_shuffles(spark, files.stored_bytes(spark, path))
-    return normalize_headers(rows, table)
+    rows = normalize_headers(rows, table)
+    for name, kind in _RECEIPT_TYPES.items():
+        if is_csv and name in rows.columns:
+            rows = rows.withColumn(name, F.col(name).cast(kind))
+    return rows

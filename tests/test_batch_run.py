@@ -149,5 +149,4 @@ def test_csv_extracts_give_the_same_star(spark, tmp_path):
     from_csv = open_star(spark, str(tmp_path))
     from_parquet = open_star(spark, write_folder(tmp_path / "parquet", **tables))
     for name in ("dim_patient", "fact_visit", "fact_lab"):
-        expected = rows_of(from_parquet.table(name).drop("received_at"))
-        assert_rows(from_csv.table(name).drop("received_at"), expected)
+        assert_rows(from_csv.table(name), rows_of(from_parquet.table(name)))
