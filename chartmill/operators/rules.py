@@ -75,6 +75,10 @@ class Verdicts:
         """The rows that failed no ERROR rule."""
         return self.rows.where(_passed(self.rules)).drop(*self._tags(), COPIES)
 
+    def failing(self, name: str) -> DataFrame:
+        """The rows that reached and failed the rule called `name`."""
+        return self.rows.where(self.failed(name)).drop(*self._tags(), COPIES)
+
     def quarantined(self) -> DataFrame:
         """One row per failure of a row under a rule, with `quarantine_rule` and `severity`."""
         if self._is_collapsed():

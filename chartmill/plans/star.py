@@ -114,6 +114,11 @@ class Star:
         """One row per valid visit and test."""
         return self.table("fact_lab")
 
+    def failures(self, entity: str, rule: str) -> DataFrame:
+        """The rows of an entity that are quarantined under one rule."""
+        failed = self.table(f"{entity}_quarantine").where(F.col("quarantine_rule") == rule)
+        return failed.drop("quarantine_rule", "severity")
+
     def visits_with_patient(self) -> DataFrame:
         """`fact_visit` with the struct `_person`: the valid patient's birth date and gender."""
         person = F.struct("date_of_birth", "gender").alias("_person")
@@ -154,6 +159,14 @@ class PlannedStar(Star):
         super().__init__(plan)
         self._checked = checked
 
+    def failures(self, entity: str, rule: str) -> DataFrame:
+        """As for any star, but the labs are judged only as fully as this rule needs."""
+        if entity != LABS.name:
+            return super().failures(entity, rule)
+        if rule == validation.ORPHAN_VISIT_ID:
+            return self._checked.labs_in_brief().failing(rule).drop("_patient")
+        return self._checked.results(collapse=False).failing(rule)
+
     def visits_with_patient(self) -> DataFrame:
         """As for any star, but carried by the join that validation makes anyway."""
         person = F.expr("struct(date(date_of_birth) AS date_of_birth, gender) AS _person")
@@ -161,7 +174,7 @@ class PlannedStar(Star):
 
     def _results(self) -> DataFrame:
         """The caller's join to valid visits applies the last rule, so visits are judged once."""
-        return self._checked.sound_results().select(*LABS.columns)
+        return self._checked.results(collapse=True).kept().select(*LABS.columns)
 
 
 def stored_star(spark: SparkSession, output_dir: str) -> Star:

@@ -163,10 +163,10 @@ class Validation:
         """The verdicts on the labs in the cheapest form that gives the kept rows and the counts."""
         return self.labs if self._is_cached else self._judge_labs(collapse=True)
 
-    def sound_results(self) -> DataFrame:
-        """The labs that are valid if their visit is."""
+    def results(self, *, collapse: bool) -> Verdicts:
+        """The verdicts on the labs short of the last rule, for which no visit has to be judged."""
         rows = cleaning.standardize_labs(self.extracts.labs, self.settings)
-        return self._judge(rows, result_rules(self.scope, collapse=True)).kept()
+        return self._judge(rows, result_rules(self.scope, collapse=collapse))
 
     def visits_inheriting(self, *columns: Column) -> Verdicts:
         """The verdicts on the visits, each of which also takes `columns` of its valid patient."""

@@ -52,8 +52,7 @@ def orphan_lab_causes(
     """
     star = open_star(spark, folder, settings)
     orphans = (
-        star.table("labs_quarantine")
-        .where(F.col("quarantine_rule") == validation.ORPHAN_VISIT_ID)
+        star.failures("labs", validation.ORPHAN_VISIT_ID)
         .groupBy("visit_id")
         .agg(F.count("*").alias("lab_rows"), F.min("received_at").alias("first_received_at"))
     )
@@ -92,11 +91,7 @@ def duplicate_key_review(
     star = open_star(spark, folder, settings)
     reviews = []
     for entity, key in RECORD_KEYS.items():
-        repeated = (
-            star.table(f"{entity}_quarantine")
-            .where(F.col("quarantine_rule") == validation.DUPLICATE_RECORD)
-            .drop("quarantine_rule", "severity", "received_at")
-        )
+        repeated = star.failures(entity, validation.DUPLICATE_RECORD).drop("received_at")
         reviews.append(
             compare_duplicates(repeated, key).selectExpr(
                 f"'{entity}' AS entity",
