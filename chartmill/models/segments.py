@@ -53,7 +53,9 @@ def find_centres(points: DataFrame, segments: int) -> list[Centre]:
     if cells.isEmpty():
         return []
     vectors = cells.select(array_to_vector("mean").alias("features"), "weight")
-    model = KMeans(k=segments, weightCol="weight", seed=1, maxIter=60, tol=5e-3).fit(vectors)
+    # The block solver fails when there are fewer cells than segments.
+    k_means = KMeans(k=segments, weightCol="weight", solver="row", seed=1, maxIter=60, tol=5e-3)
+    model = k_means.fit(vectors)
     centres = sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
     while True:
         # k-means can leave a centre without points. Move it to the point that is worst served.
