@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -36,6 +37,13 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return inner.startswith(outer)
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """`path` as a file stream takes it: a folder as it is, and a single file as a pattern."""
+    if is_folder(spark, path):
+        return path
+    return re.sub(r"[^/]+$", r"{\g<0>}", path)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of the file at `path`, or of all files below it."""
     file_system, location = _resolve(spark, path)

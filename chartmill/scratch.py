@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill import files
@@ -18,7 +18,8 @@ _OPEN_SPACE = "spark.chartmill.scratchSpace"
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a new, unused folder below the one that `spark.checkpoint.dir` names."""
-    parent = spark.conf.get(_OPEN_SPACE, "") or f"{_shared_root(spark).rstrip('/')}/chartmill"
+    space = spark.sparkContext.getLocalProperty(_OPEN_SPACE)
+    parent = space or f"{_shared_root(spark).rstrip('/')}/chartmill"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
@@ -29,18 +30,19 @@ def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Keep the session's scratch tables in a new folder, and remove it when the block ends.
+    """Keep the block's scratch tables in a new folder, and remove it when the block ends.
 
     Scratch tables can be large and can hold unmasked records. A job's result may still read from
-    them, so it must be used within the block.
+    them, so it must be used within the block. Jobs of other threads are not affected.
     """
-    outer = spark.conf.get(_OPEN_SPACE, "")
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_OPEN_SPACE)
     with files.temporary_folder(spark, _shared_root(spark)) as folder:
-        spark.conf.set(_OPEN_SPACE, folder)
+        context.setLocalProperty(_OPEN_SPACE, folder)
         try:
             yield
         finally:
-            spark.conf.set(_OPEN_SPACE, outer)
+            context.setLocalProperty(_OPEN_SPACE, outer)
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -75,11 +77,10 @@ def cached(*frames: DataFrame, on_the_way: Sequence[DataFrame] = ()) -> Iterator
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The configured folder; without a cluster, else one that Spark removes when it stops."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chartmill-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"

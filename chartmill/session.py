@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,16 +21,22 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hot key's rows compress well, so its partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # Both limits are compared with measured shuffle sizes. Larger sides are sorted and merged.
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # The limit is compared with measured shuffle sizes. Larger sides are sorted and merged.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A cache is read a few times and dropped; encoding its text would triple its cost.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Past 128 groups Spark would sort all of a task's rows just to fill some small sketches.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor holds many state partitions; none may reserve memory or disk for itself.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# A side whose size has been measured may be larger than one whose size is only estimated.
+MEASURED_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "32m"}
+
 # On one machine a table of a few megabytes should still keep every core busy.
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
@@ -37,15 +44,18 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
 }
 
+# The streams remember every key they have seen, which outgrows an executor's heap.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 CLUSTER_SETTINGS = {
     # Whether a stored table may be broadcast should go by its size in memory.
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # The streams remember every key they have seen, which outgrows an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **ROCKSDB_STATE,
 }
 
 # Stored bytes grow about tenfold as rows in memory, so this keeps a task to some hundred megabytes.
@@ -76,11 +86,35 @@ def apply_runtime_settings(spark: SparkSession) -> None:
         extra = LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
     else:
         extra = CLUSTER_SETTINGS | {"spark.sql.shuffle.partitions": str(max(2 * cores, 200))}
-    for name, value in (RUNTIME_SETTINGS | extra).items():
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        extra |= MEASURED_BROADCAST
+    set_defaults(spark, RUNTIME_SETTINGS | extra)
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of `settings` that the session has no value for."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` within the block, and put the session's own back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name in settings if before[name] != settings[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
+
+
 def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Let shuffles start with enough partitions for a table of this size.
 

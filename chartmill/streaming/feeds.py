@@ -12,7 +12,8 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from chartmill import files
 from chartmill.layout import LABS, PATIENTS, QUARANTINE, VISITS
@@ -53,10 +54,15 @@ UNTIL_CAUGHT_UP = Pace()
 
 def read_feed(spark: SparkSession, landing_dir: str, schema: str, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that land anywhere below `landing_dir`."""
+    return file_stream(spark, schema, pace).parquet(landing_dir, recursiveFileLookup=True)
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
+    """A reader that takes every file once, however old it is."""
     apply_runtime_settings(spark)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.batch_bytes)
     # By default Spark would pass over a file whose time stamp is a week behind the newest.
-    return reader.option("maxFileAge", "36500d").parquet(landing_dir, recursiveFileLookup=True)
+    return reader.option("maxFileAge", "36500d")
 
 
 def with_arrival(rows: DataFrame) -> DataFrame:
