@@ -44,6 +44,29 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return re.sub(r"[^/]+$", r"{\g<0>}", path)
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The URI of `path`. Without a scheme it lies on Spark's default file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A name for the file at `path` that changes when the file is replaced."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The URIs of the files without any bytes anywhere below `folder`."""
+    file_system, location = _resolve(spark, folder)
+    for entry in file_system.listStatus(location):
+        if entry.isDirectory():
+            yield from empty_files(spark, entry.getPath().toString())
+        elif entry.getLen() == 0:
+            yield entry.getPath().toUri().toString()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of the file at `path`, or of all files below it."""
     file_system, location = _resolve(spark, path)

@@ -91,29 +91,37 @@ def reprocess_labs(
 def refresh_provider_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
     """Merge what corrections changed into the stored `provider_metrics`, and return what moved.
 
-    Gains and losses are counted from the last full write of `fact_visit`. What is merged are the
-    resulting totals that differ from the stored ones, so a repeat finds nothing to change.
+    The totals of the last full write are moved by the visits that have changed since; no other
+    visit is counted. What is merged are the totals that differ from the stored ones, so a repeat
+    finds nothing to change.
     """
-    fact = stored_table(spark, output_dir, "fact_visit")
-    before = fact.snapshot().selectExpr("visit_id", "provider_id AS old")
-    changed = fact.changed().selectExpr("visit_id", "provider_id AS new")
-    moved = changed.join(before, "visit_id", "left").where("NOT old <=> new")
-    tallies = before.selectExpr("old AS provider_id", "1 AS had", "0 AS gained", "0 AS lost").union(
-        moved.selectExpr("stack(2, new, 0, 1, 0, old, 0, 0, 1)")
+    metrics = stored_table(spark, output_dir, "provider_metrics")
+    versions = stored_table(spark, output_dir, "fact_visit").versions()
+    is_original = "correction_id IS NULL" if "correction_id" in versions.columns else "true"
+    latest = "(max(struct(_change, provider_id)) FILTER (WHERE {})).provider_id".format
+    providers = versions.groupBy("visit_id").agg(
+        F.expr(f"{latest('_change < 0')} AS counted"),
+        F.expr(f"{latest(is_original)} AS old"),
+        F.expr(f"{latest('true')} AS new"),
+    )
+    differences = providers.withColumn("moved", F.expr("int(NOT old <=> new)")).selectExpr(
+        "stack(3, counted, -1, 0, 0, old, 1, 0, moved, new, 0, moved, 0)"
     )
+    stored = metrics.snapshot().selectExpr("provider_id", "total_visits had", "0 gained", "0 lost")
     movements = materialize(
-        tallies.where("provider_id IS NOT NULL")
+        stored.union(differences)
         .groupBy("provider_id")
         .agg(
             F.expr("sum(had) AS visits_before"),
             F.expr("sum(gained) AS visits_gained"),
             F.expr("sum(lost) AS visits_lost"),
             F.expr("sum(had + gained - lost) AS total_visits"),
-        ),
+        )
+        .where("provider_id IS NOT NULL AND visits_before + visits_gained > 0"),
         "provider-movements",
     )
     totals = movements.where("total_visits > 0").select("provider_id", "total_visits")
-    _synchronize(stored_table(spark, output_dir, "provider_metrics"), totals)
+    _synchronize(metrics, totals)
     return movements
 
 

@@ -75,8 +75,9 @@ def merge_extracts(
             spark,
             lambda: history.merge(_changed_versions(observations(judged), history)),
             lambda: quarantine.merge(validation.quarantined_patients(judged)),
-            lambda: merged.merge(dates),
         )
+    # Only an extract that is safely merged may be exempt from the check for late ones.
+    merged.merge(dates)
     return history
 
 
@@ -90,13 +91,15 @@ def patient_history_merge(
     """Load the history before `first_increment`, merge the later extracts in, and return it all.
 
     A version opens when a patient's initials, birth date or gender change, and ends where the next
-    begins. Absence from an extract ends nothing.
+    begins. Absence from an extract ends nothing. The table is left as plain Parquet.
     """
     output_dir = output_or_scratch(spark, output_dir)
     extracts = read_entity(spark, input_dir, PATIENTS, "patient_extracts")
     earlier = F.col("extract_date") < F.lit(first_increment)
     merge_extracts(extracts.where(earlier), output_dir, settings)
-    return merge_extracts(extracts.where(~earlier), output_dir, settings).read()
+    history = merge_extracts(extracts.where(~earlier), output_dir, settings)
+    history.publish()
+    return history.read()
 
 
 def visit_patient_version(

@@ -45,10 +45,10 @@ def write_tables(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str,
 class KeyedTable:
     """A Parquet table that takes upserts and deletes at a cost proportional to their size.
 
-    The folder holds an ordinary Parquet snapshot. Each `merge` adds a numbered set of changes under
-    `_changes`, which counts once its write has succeeded, so a failed merge leaves the table as it
-    was. `read` applies the changes. Plain Parquet readers see the snapshot alone; `compact_to`
-    writes the current rows for them. A table has one writer at a time.
+    The folder holds an ordinary Parquet snapshot, which the first `merge` writes. Each later one
+    adds a numbered set of changes under `_changes`, which counts once its write has succeeded, so a
+    failed merge leaves the table as it was. `read` applies the changes. Plain Parquet readers see
+    the snapshot alone, until `publish` renews it. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
@@ -57,14 +57,16 @@ class KeyedTable:
         self.path = path
         self.key = list(key)
         self._changes_dir = f"{path}/_changes"
+        parent, _, name = path.rstrip("/").rpartition("/")
+        self._standby = f"{parent}/_standby/{name}"
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return self._is_complete(self.path) or bool(self._change_sets())
+        return self._is_complete(self.path) or self._is_complete(self._standby)
 
     def snapshot(self) -> DataFrame:
         """The rows as of the last full write, without the changes since."""
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self._standby if self._is_half_published() else self.path)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows: for each key, those of the last write that named it.
@@ -80,9 +82,8 @@ class KeyedTable:
         changes = self._changes()
         if changes is None:
             return wanted(self.snapshot())
-        rows = changes = wanted(changes)
-        if self._is_complete(self.path):
-            rows = wanted(self.snapshot()).unionByName(changes, allowMissingColumns=True)
+        changes = wanted(changes)
+        rows = wanted(self.snapshot()).unionByName(changes, allowMissingColumns=True)
         return self._current(rows, changes)
 
     def changed(self) -> DataFrame:
@@ -92,11 +93,27 @@ class KeyedTable:
             return self.snapshot().where("false")
         return self._current(changes, changes)
 
+    def versions(self) -> DataFrame:
+        """Every stored version of the keys that merges have named, numbered by `_change`.
+
+        The snapshot's has the number -1, and a removal is null in all columns but the key.
+        """
+        snapshot, changes = self.snapshot().withColumn("_change", F.lit(-1)), self._changes()
+        if changes is None:
+            return snapshot.where("false")
+        named = lookup(snapshot, changes.select(*self.key), self.key, "left_semi", nulls_match=True)
+        return named.unionByName(changes.drop("_deleted"), allowMissingColumns=True)
+
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """In one step, remove the stored rows with a key in `rows` or `delete`, and add `rows`.
 
         Null keys equal each other, and a key may have several rows.
         """
+        if not self.exists():
+            write_table(rows, self.path)
+            return
+        if self._is_half_published():
+            self.publish()
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             removals = delete.select(*self.key, F.lit(True).alias("_deleted"))
@@ -113,6 +130,16 @@ class KeyedTable:
             changes = self._changes()
             self._add_change_set(self._latest(changes, changes), _CONSOLIDATED)
 
+    def publish(self) -> None:
+        """Make the current rows the snapshot, for readers that know only plain Parquet.
+
+        They are first written to a standby copy, which stands in if replacing the snapshot fails.
+        """
+        if self._change_sets():
+            write_table(write_table(self.read(), self._standby), self.path)
+        elif self._is_half_published():
+            write_table(self.snapshot(), self.path)
+
     def compact_to(self, path: str) -> KeyedTable:
         """Write the current rows as a table without changes. This one stays as it is."""
         if files.overlap(self.spark, self.path, path):
@@ -141,6 +168,8 @@ class KeyedTable:
 
     def _change_sets(self) -> list[str]:
         """The completed change sets back to the last consolidated one."""
+        if not self._is_complete(self.path):
+            return []
         in_force = []
         for name in reversed(files.list_names(self.spark, self._changes_dir)):
             if self._is_complete(f"{self._changes_dir}/{name}"):
@@ -149,6 +178,9 @@ class KeyedTable:
                     break
         return in_force
 
+    def _is_half_published(self) -> bool:
+        return not self._is_complete(self.path) and self._is_complete(self._standby)
+
     def _is_complete(self, path: str) -> bool:
         return files.exists(self.spark, f"{path}/_SUCCESS")
 

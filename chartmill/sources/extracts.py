@@ -14,7 +14,14 @@ from chartmill.operators.columns import first_column, normalize_headers
 from chartmill.session import apply_runtime_settings, widen_shuffles
 
 # The columns that are added on receipt. CSV has no types, so theirs are given here.
-_RECEIPT_TYPES = {"received_at": "timestamp_ntz", "correction_id": "bigint"}
+_RECEIPT_TYPES = {"received_at": "timestamp_ntz", "correction_id": "bigint", "extract_date": "date"}
+_CSV_OPTIONS = {
+    "format": "csv",
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+}
 
 
 class Extracts:
@@ -77,16 +84,22 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     CSV values may hold line breaks, so a CSV file is not split: deliver large tables in many files.
     """
     apply_runtime_settings(spark)
-    path, csv_path = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}.csv"
-    is_csv = not files.exists(spark, path) and files.exists(spark, csv_path)
-    if is_csv:
-        path = csv_path
-        rows = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    else:
-        rows = spark.read.parquet(path)
+    path = input_path(spark, input_dir, table)
+    rows = spark.read.load(path, **format_options(path))
     widen_shuffles(spark, files.stored_bytes(spark, path))
     rows = normalize_headers(rows, table)
     for name, kind in _RECEIPT_TYPES.items():
-        if is_csv and name in rows.columns:
+        if path.endswith(".csv") and name in rows.columns:
             rows = rows.withColumn(name, F.col(name).cast(kind))
     return rows
+
+
+def input_path(spark: SparkSession, input_dir: str, table: str) -> str:
+    """The file or folder that holds `table`."""
+    path, csv_path = f"{input_dir}/{table}.parquet", f"{input_dir}/{table}.csv"
+    return csv_path if not files.exists(spark, path) and files.exists(spark, csv_path) else path
+
+
+def format_options(path: str) -> dict:
+    """The arguments with which a batch or stream reader loads `path`, going by its ending."""
+    return _CSV_OPTIONS if path.rstrip("/").endswith(".csv") else {"format": "parquet"}

@@ -118,6 +118,18 @@ def entity_values() -> Column:
     return F.transform("positions", lambda at: null_if_missing(F.get("field_values", at)))
 
 
+def extra_values() -> Column:
+    """A located record's other values by the name of their column, without the missing ones."""
+
+    def entry(name: Column, at: Column) -> Column:
+        is_extra = name.isNotNull() & ~F.array_contains("positions", at).eqNullSafe(True)
+        value = F.when(is_extra, null_if_missing(F.get("field_values", at)))
+        return F.struct(name.alias("key"), value.alias("value"))
+
+    entries = F.filter(F.transform("names", entry), lambda pair: pair["value"].isNotNull())
+    return F.map_from_entries(entries)
+
+
 def _row_values(cells: Column) -> Column:
     return F.when(F.col("embedded_csv"), split_csv(F.get(cells, 0))).otherwise(cells)
 

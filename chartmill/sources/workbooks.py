@@ -11,9 +11,10 @@ from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from chartmill import files
 from chartmill.functions.text import sql_strings
@@ -31,6 +32,13 @@ UNREADABLE = "UNREADABLE"
 # The faults of a readable workbook. The first that applies is reported.
 FAULTS = ("MISSING_SHEET", "HEADER_CLASH", "MISSING_COLUMN")
 
+LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+_LOOSE_FILES = {
+    "format": "binaryFile",
+    "pathGlobFilter": "*.{xlsx,XLSX}",
+    "recursiveFileLookup": True,
+}
 _ROWS_PER_BATCH = 5000
 _SHEET = ("workbook_id", "sheet_no", "sheet_name")
 _UNPACKED = pa.schema(
@@ -46,37 +54,42 @@ _UNPACKED = pa.schema(
 )
 
 
-def read_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The files of the folder's `workbooks` table or, without one, the XLSX files below it.
+def has_loose_files(spark: SparkSession, input_dir: str) -> bool:
+    """Whether the folder's workbooks are XLSX files, and not the rows of a `workbooks` table."""
+    return not files.exists(spark, f"{input_dir}/workbooks.parquet")
 
-    A loose file's `workbook_id` is a hash of its path.
-    """
-    if files.exists(spark, f"{input_dir}/workbooks.parquet"):
+
+def read_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The files of the folder's `workbooks` table or, without one, the XLSX files below it."""
+    if not has_loose_files(spark, input_dir):
         return read_input(spark, input_dir, "workbooks")
     apply_runtime_settings(spark)
     widen_shuffles(spark, files.stored_bytes(spark, input_dir))
-    loose = spark.read.load(
-        input_dir, "binaryFile", pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True
-    )
-    contents = loose.selectExpr(
-        "_metadata.file_path AS url",
-        "CAST(modificationTime AS timestamp_ntz) AS received_at",
-        "content AS file_bytes",
-    )
-    # Spark lists files of no bytes but gives no row for them, and they must be rejected visibly.
-    urls = pa.table({"url": pa.array(loose.inputFiles(), pa.string())})
-    path = F.expr("url_decode(replace(parse_url(url, 'PATH'), '+', '%2B')) AS path")
-    read = contents.select(path)
-    empty = spark.createDataFrame(urls).select(path).join(read, "path", "left_anti")
-    return (
-        contents.select(path, "received_at", "file_bytes")
-        .union(empty.selectExpr("path", "localtimestamp()", "X''"))
-        .selectExpr(
-            "xxhash64(path) AS workbook_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "received_at",
-            "file_bytes",
-        )
+    return loose_workbooks(spark.read, input_dir).union(empty_workbooks(spark, input_dir))
+
+
+def loose_workbooks(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The XLSX files below `folder` that have any bytes. `workbook_id` is a hash of the path."""
+    loose = reader.load(folder, **_LOOSE_FILES)
+    return _as_workbooks(loose, "_metadata.file_path", "modificationTime", "content")
+
+
+def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The XLSX files without bytes, which Spark lists but gives no row for."""
+    loose = spark.read.load(folder, **_LOOSE_FILES)
+    is_complete = loose.count() == len(loose._jdf.inputFiles())
+    found = () if is_complete else files.empty_files(spark, folder)
+    urls = pa.array([url for url in found if url.endswith((".xlsx", ".XLSX"))], pa.string())
+    return _as_workbooks(spark.createDataFrame(pa.table({"url": urls})), "url", "now()", "X''")
+
+
+def _as_workbooks(rows: DataFrame, url: str, modified: str, content: str) -> DataFrame:
+    path = f"url_decode(replace(parse_url({url}, 'PATH'), '+', '%2B'))"
+    return rows.selectExpr(
+        f"xxhash64({path}) AS workbook_id",
+        f"substring_index({path}, '/', -1) AS file_name",
+        f"CAST({modified} AS timestamp_ntz) AS received_at",
+        f"{content} AS file_bytes",
     )
 
 
@@ -142,16 +155,19 @@ class Intake:
     def records(self) -> DataFrame:
         """Every record, uncorrected, with `field_values` in the order of its entity's columns.
 
-        A `malformed` CSV line also keeps its `source_text`.
+        A `malformed` CSV line also keeps its `source_text`, and `extra_columns` holds the values
+        that a site sent under other names.
         """
         malformed = F.col("status") != sheets.OK
-        return sheets.read_records(self._rows, self.sheets, _SHEET).select(
+        records = sheets.read_records(self._rows, self.sheets, _SHEET)
+        return records.withColumn("extra_columns", sheets.extra_values()).select(
             "workbook_id",
             "entity",
             "row_no",
             malformed.alias("malformed"),
             sheets.entity_values().alias("field_values"),
             F.when(malformed, F.get("cells", 0)).alias("source_text"),
+            "extra_columns",
         )
 
     def extracts(self, *origin: str) -> Extracts:

@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -17,9 +19,12 @@ from pyspark.sql.types import StructType
 
 from chartmill import files
 from chartmill.layout import LABS, PATIENTS, QUARANTINE, VISITS
+from chartmill.operators.columns import normalize_headers
 from chartmill.parallel import run_together
+from chartmill.scratch import scratch_space
 from chartmill.session import apply_runtime_settings
 from chartmill.sinks.tables import write_table
+from chartmill.sources.extracts import format_options, input_path
 
 
 def _text_columns(names: Iterable[str]) -> str:
@@ -53,8 +58,23 @@ UNTIL_CAUGHT_UP = Pace()
 
 
 def read_feed(spark: SparkSession, landing_dir: str, schema: str, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below `landing_dir`."""
-    return file_stream(spark, schema, pace).parquet(landing_dir, recursiveFileLookup=True)
+    """The rows of the files that land anywhere below `landing_dir`, in the declared `schema`.
+
+    The files are Parquet, or CSV if the folder's name ends so, and the folder may be partitioned.
+    Headers may be spelt as in a batch extract if a file is there to show it when the stream starts.
+    """
+    declared = StructType.fromDDL(schema)
+    is_partitioned = any("=" in name for name in files.list_names(spark, landing_dir))
+    options = format_options(landing_dir) | {"recursiveFileLookup": not is_partitioned}
+    try:
+        stored = spark.read.load(landing_dir, **options).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = declared
+    rows = normalize_headers(file_stream(spark, stored, pace).load(landing_dir, **options))
+    values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in declared.names}
+    return rows.select(*(values[c.name].cast(c.dataType).alias(c.name) for c in declared))
 
 
 def file_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
@@ -76,10 +96,18 @@ def start_stream(
     checkpoint_dir: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Hand each batch of `updates` to `publish`, which must be safe to repeat for a batch."""
+    """Hand each batch of `updates` to `publish`, which must be safe to repeat for a batch.
+
+    The scratch tables of a batch are removed when it ends.
+    """
+
+    def publish_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(batch.sparkSession):
+            publish(batch, batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint_dir)
+    writer = updates.writeStream.outputMode("update").foreachBatch(publish_and_tidy)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint_dir)
 
 
 def catch_up(
@@ -91,33 +119,35 @@ def catch_up(
 ) -> None:
     """Run a stream, called as `start(*landing_dirs, pace=...)`, over named tables of `input_dir`.
 
-    Plain folders of files are read in place, and a later call takes only the files added since.
-    Otherwise the unchanged rows are landed in parts, in the order of the number `arrival`, and
-    the stream stops and resumes between them. Each part is only ever landed once.
+    A later call takes only what has been added since. Folders are read in place. A table that is
+    a single file is landed in parts, in the order of the number `arrival`, and the stream stops
+    and resumes between them.
     """
-    first = next(iter(tables.values()))
-    spark = first.sparkSession
-    sources = [f"{input_dir}/{name}.parquet" for name in tables]
-    if all(map(_can_stream_in_place, sources, tables.values())):
-        share = max(files.stored_bytes(spark, source) for source in sources) // MIN_BATCHES + 1
-        pace = Pace(batch_bytes=min(share, UNTIL_CAUGHT_UP.batch_bytes))
-        start(*sources, pace=pace).awaitTermination()
-        return
-
-    landing_dirs = {name: f"{output_dir}/{QUARANTINE}/landing/{name}" for name in tables}
-    # An exact range, unlike a sketch, gives the same parts when an interrupted run is resumed.
-    low, high = (bound or 0 for bound in first.select(F.min(arrival), F.max(arrival)).first())
-    cuts = (low + (high - low) * part / MIN_BATCHES for part in range(1, MIN_BATCHES))
-    part_of_row = sum(F.when(arrival > cut, 1).otherwise(0) for cut in cuts)
-
-    def land(name: str, part: int) -> None:
-        path = f"{landing_dirs[name]}/delivery-{part}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            write_table(tables[name].where(part_of_row == part), path)
-
-    for part in range(MIN_BATCHES):
-        run_together(spark, *(partial(land, name, part) for name in tables))
-        start(*landing_dirs.values(), pace=UNTIL_CAUGHT_UP).awaitTermination()
+    spark = next(iter(tables.values())).sparkSession
+    landing_dirs, folders, landings = [], [], []
+    for name, table in tables.items():
+        source = input_path(spark, input_dir, name)
+        copy = f"{output_dir}/{QUARANTINE}/landing/{name}"
+        if not files.is_folder(spark, source):
+            landing_dirs.append(copy)
+            landings.append(_landings(table, arrival, copy, files.version(spark, source)))
+        elif files.exists(spark, copy):
+            raise ValueError(f"{source} was a file when the stream began. Use a new output folder.")
+        else:
+            landing_dirs.append(source)
+            folders.append(source)
+
+    pace = pace_for(spark, folders)
+    for step in list(zip_longest(*landings)) or [()]:
+        run_together(spark, *filter(None, step))
+        start(*landing_dirs, pace=pace).awaitTermination()
+
+
+def pace_for(spark: SparkSession, folders: Iterable[str]) -> Pace:
+    """The pace at which a stream catches up with whole folders in several batches."""
+    shares = (files.stored_bytes(spark, folder) // MIN_BATCHES + 1 for folder in folders)
+    most = UNTIL_CAUGHT_UP.batch_bytes
+    return Pace(batch_bytes=min(max(shares, default=most), most))
 
 
 def day_received() -> Column:
@@ -125,9 +155,29 @@ def day_received() -> Column:
     return F.unix_date(F.to_date("received_at"))
 
 
-def _can_stream_in_place(path: str, table: DataFrame) -> bool:
-    """Whether `table` is just the files below `path`, with no column added, renamed or cast."""
+def _landings(
+    table: DataFrame, arrival: Column, landing_dir: str, version: str
+) -> list[Callable[[], None]]:
+    """The steps that land the rows that this version of a file adds, each only ever once."""
     spark = table.sparkSession
-    if not files.is_folder(spark, path):
-        return False
-    return spark.read.parquet(path, recursiveFileLookup=True).dtypes == table.dtypes
+
+    def land(part: int, rows: DataFrame) -> None:
+        path = f"{landing_dir}/{version}/delivery-{part}"
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            write_table(rows, path)
+
+    earlier = [f"{landing_dir}/{n}" for n in files.list_names(spark, landing_dir) if n != version]
+    if earlier:
+        landed = spark.read.schema(table.schema).parquet(*earlier, recursiveFileLookup=True)
+        if not landed.exceptAll(table).isEmpty():
+            raise ValueError(
+                f"The input no longer holds all rows of {landing_dir}, which the stream has taken."
+                " Use a new output folder, or deliver new rows as further files of a folder."
+            )
+        return [partial(land, 0, table.exceptAll(landed))]
+
+    # An exact range, unlike a sketch, gives the same parts when an interrupted run is resumed.
+    low, high = (bound or 0 for bound in table.select(F.min(arrival), F.max(arrival)).first())
+    cuts = (low + (high - low) * part / MIN_BATCHES for part in range(1, MIN_BATCHES))
+    part_of_row = sum(F.when(arrival > cut, 1).otherwise(0) for cut in cuts)
+    return [partial(land, part, table.where(part_of_row == part)) for part in range(MIN_BATCHES)]

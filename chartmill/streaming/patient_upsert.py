@@ -65,6 +65,7 @@ def start_patient_upsert(
             .agg(F.expr("max_by(struct(*), extract_date) AS latest"))
         )
         current.merge(latest.select("latest.*"), delete=touched.where("NOT valid"))
+        current.consolidate()
 
     return feeds.start_stream(tallies, publish, f"{output_dir}/checkpoints/patient_upsert", pace)
 
@@ -83,7 +84,7 @@ def stream_patient_upsert(
     feeds.catch_up(
         partial(start_patient_upsert, spark, output_dir=output_dir, settings=settings),
         {"patient_extracts": read_entity(spark, input_dir, PATIENTS, "patient_extracts")},
-        F.col("_metadata.row_index"),
+        F.unix_date(F.to_date("extract_date")),
         input_dir,
         output_dir,
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.scratch import materialize
 from chartmill.sinks.tables import KeyedTable
 
 
@@ -19,11 +20,13 @@ def add_to_totals(
     `last_batch` added to it, so a batch that is rerun after a failure adds nothing twice.
     """
     figures = [name for name in increments.columns if name not in totals.key]
+    sums = [(F.max if name in maxima else F.sum)(name).alias(name) for name in figures]
     rows = increments.withColumn("last_batch", F.lit(None).cast("bigint"))
     if totals.exists():
-        rows = rows.unionByName(totals.read())
+        rows = materialize(rows.groupBy(*totals.key, "last_batch").agg(*sums), "increments")
+        rows = rows.unionByName(totals.read(among=rows.select(*totals.key)))
     combined = rows.groupBy(*totals.key).agg(
-        *((F.max if name in maxima else F.sum)(name).alias(name) for name in figures),
+        *sums,
         F.expr(f"bool_or(last_batch IS NULL) AND nvl(max(last_batch), -1) < {batch_id} AS due"),
     )
     totals.merge(combined.where("due").drop("due").selectExpr("*", f"{batch_id}L AS last_batch"))

@@ -70,8 +70,9 @@ def start_visit_validation(
         reopened = repeated.where("first_arrival != arrival").selectExpr(
             "visit_id", "first_arrival AS arrival"
         )
-        earlier_batches = [row.arrival for row in reopened.select("arrival").distinct().collect()]
-        earlier = rows.where(F.col("arrival").isin(earlier_batches))
+        # As a filter on the journal's partitions, this skips the batches that nothing reopens.
+        earlier_batches = reopened.select(F.collect_set("arrival")).scalar()
+        earlier = rows.where(F.array_contains(earlier_batches, F.col("arrival")))
         partners = lookup(earlier, reopened, ["visit_id", "arrival"], "left_semi")
 
         repeats = not_listed(DUPLICATE_RECORD, repeated, ["visit_id"])
@@ -83,6 +84,8 @@ def start_visit_validation(
                 lambda: fact.merge(visit_fact(judged, settings).drop("arrival"), delete=reopened),
                 lambda: quarantine.merge(validation.quarantined_visits(judged)),
             )
+        fact.consolidate()
+        quarantine.consolidate()
 
     return feeds.start_stream(updates, publish, f"{output_dir}/checkpoints/visit_validation", pace)
 

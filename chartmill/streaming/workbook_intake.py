@@ -20,6 +20,7 @@ from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import Validation
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import KeyedTable, stored_table, write_table
+from chartmill.sources import workbooks
 from chartmill.sources.workbooks import Intake, read_workbooks, unpack
 from chartmill.streaming import feeds
 from chartmill.streaming.feeds import UNTIL_CAUGHT_UP, Pace
@@ -39,10 +40,22 @@ def start_workbook_intake(
     output_dir: str,
     settings: RunSettings = DEFAULTS,
     pace: Pace = UNTIL_CAUGHT_UP,
+    *,
+    loose: bool = False,
 ) -> StreamingQuery:
-    """Start validating each landed workbook alone, skipping files whose bytes were seen before."""
+    """Start validating each landed workbook alone, skipping files whose bytes were seen before.
+
+    What lands are Parquet files of a `workbooks` table or, if `loose`, the XLSX files themselves.
+    """
     folder = f"{output_dir}/workbooks"
 
+    def reject_empty_files() -> None:
+        """These reach no batch, so their list is kept beside those of the batches."""
+        empty = workbooks.empty_workbooks(spark, landing_dir).selectExpr(
+            "workbook_id", "file_name", f"'{workbooks.UNREADABLE}' status", "string(NULL) entity"
+        )
+        write_table(empty, f"{folder}/rejected/batch=-1")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         def append(rows: DataFrame, path: str) -> DataFrame:
             return write_table(rows, f"{path}/batch={batch_id}")
@@ -63,8 +76,15 @@ def start_workbook_intake(
                 partial(append, intake.rejected(), f"{folder}/rejected"),
                 *(partial(append, rows, table_path(folder, name)) for name, rows in tables.items()),
             )
-
-    landed = feeds.read_feed(spark, landing_dir, feeds.WORKBOOK_FEED, pace)
+        if loose and pace.every:
+            reject_empty_files()
+
+    if loose:
+        reject_empty_files()
+        reader = feeds.file_stream(spark, workbooks.LOOSE_FILE_SCHEMA, pace)
+        landed = workbooks.loose_workbooks(reader, landing_dir)
+    else:
+        landed = feeds.read_feed(spark, landing_dir, feeds.WORKBOOK_FEED, pace)
     return feeds.start_stream(landed, publish, f"{output_dir}/checkpoints/workbook_intake", pace)
 
 
@@ -79,13 +99,14 @@ def stream_workbook_intake(
     Each file is validated alone, and files with the same bytes count once.
     """
     output_dir = output_or_scratch(spark, output_dir)
-    feeds.catch_up(
-        partial(start_workbook_intake, spark, output_dir=output_dir, settings=settings),
-        {"workbooks": read_workbooks(spark, input_dir)},
-        feeds.day_received(),
-        input_dir,
-        output_dir,
-    )
+    start = partial(start_workbook_intake, spark, output_dir=output_dir, settings=settings)
+    if workbooks.has_loose_files(spark, input_dir):
+        start(input_dir, pace=feeds.pace_for(spark, [input_dir]), loose=True).awaitTermination()
+    else:
+        table = {"workbooks": read_workbooks(spark, input_dir)}
+        feeds.catch_up(start, table, feeds.day_received(), input_dir, output_dir)
+    if not provider_totals(spark, output_dir).exists():
+        return spark.createDataFrame([], "provider_id string, total_visits long, file_count long")
     return provider_totals(spark, output_dir).read().drop("last_batch")
 
 

@@ -151,3 +151,16 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.read(), before)
     table.merge(spark.sql("VALUES ('e', 0) AS t(key, value)"))
     assert_rows(table.read(), [*before, ("e", 0)])
+
+
+def test_a_table_outlives_a_failure_while_its_snapshot_is_replaced(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"])
+    table.merge(spark.range(2))
+    table.merge(spark.range(2, 3))
+    table.publish()
+    with pytest.raises(PySparkException):
+        write_table(spark.range(1).selectExpr("bigint(raise_error('made up')) id"), table.path)
+
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    table.merge(spark.range(3, 4), delete=spark.range(1))
+    assert_rows(table.read(), [(1,), (2,), (3,)])
