@@ -8,8 +8,12 @@ Whether such an agreement means anything depends on how common its values are. F
 frequencies follows the number of strangers expected to agree by `chance`. How often registrations
 truly have a second one of each kind, its `rate`, is learned without labels by
 expectation-maximisation: it is the part of the observed agreements that chance cannot explain.
-Weak evidence thus stops counting by itself as the population grows, and stand-in names or birth
-dates never count. Candidates are handled as groups and never as pairs.
+Weak evidence thus stops counting by itself as the population grows. Candidates are handled as
+groups and never as pairs.
+
+Frequencies count each combination of values once, so a person may have any number of ids. What
+marks a group as strangers is its variety: many values in the third field, both sexes, or a birth
+date that far more people have than any real day does.
 
 Registrations and groups go by 64-bit digests, which collide far more rarely than the model errs.
 """
@@ -26,7 +30,7 @@ from chartmill.functions.spelling import edit_key, edit_slots
 from chartmill.functions.text import null_if_empty
 from chartmill.layout import PATIENTS
 from chartmill.operators.graphs import connected_components
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import lookup, mark_members
 from chartmill.plans.cleaning import standardize_patients
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.scratch import materialize, output_or_scratch
@@ -35,8 +39,10 @@ from chartmill.sources.extracts import read_entity
 
 FIELDS = ("first_name", "last_name", "date_of_birth")
 
-# Agreeing records beyond this many are taken as evidence of a stand-in, not of one person.
-PLAUSIBLE_RECORDS = 8
+# A birth date is a stand-in if it has this many times the names of the average date.
+_STAND_IN_EXCESS = 20
+# The share of one person's records that may show the wrong sex.
+_SEX_SLIPS = 0.2
 
 _PATTERN = ["field", "agreement", "has_id"]
 _EM_STEPS = 200
@@ -59,12 +65,12 @@ def link_records(records: DataFrame, min_probability: float = 0.9) -> tuple[Data
     node = F.xxhash64(hash_id(F.coalesce("patient_id", content)))
     records = materialize(records.withColumn("node", node), "records")
 
-    profiles = records.selectExpr(
-        "node", "patient_id IS NOT NULL AS has_id", *(f"_{name} AS {name}" for name in FIELDS)
-    )
-    profiles = materialize(profiles.distinct(), "profiles")
+    values = (F.col(f"_{name}").alias(name) for name in FIELDS)
+    profiles = records.groupBy("node", F.isnotnull("patient_id").alias("has_id"), *values)
+    is_female = "CASE upper(left(trim(gender), 1)) WHEN 'F' THEN true WHEN 'M' THEN false END"
+    profiles = materialize(profiles.agg(F.expr(f"max({is_female}) AS female")), "profiles")
     population = dict(profiles.groupBy("has_id").agg(F.count_distinct("node")).collect())
-    candidates = materialize(_candidates(profiles, sum(population.values())), "candidates")
+    candidates = materialize(_candidates(profiles), "candidates")
     rates = materialize(_learn_rates(candidates, population), "rates")
 
     links = (
@@ -108,21 +114,25 @@ def probabilistic_patient_linkage(
     )
 
 
-def _candidates(profiles: DataFrame, population: int) -> DataFrame:
+def _candidates(profiles: DataFrame) -> DataFrame:
     """For each registration and way of agreeing with others, a `partner` and the `chance`."""
-    entries = _entries(profiles)
+    identities = materialize(profiles.select(*FIELDS).distinct(), "identities")
+    population = max(identities.count(), 1)
     shares = materialize(
-        entries.where("value IS NOT NULL")
+        identities.unpivot([], list(FIELDS), "field", "value")
+        .where("value IS NOT NULL")
         .groupBy("field", "value")
-        .agg((F.count("*") / max(profiles.count(), 1)).alias("share")),
+        .agg((F.count("*") / population).alias("share")),
         "value-shares",
     )
+    entries = _entries(_mark_stand_ins(profiles, shares))
     members = materialize(lookup(entries, _blocks(entries, shares), ["block"], "inner"), "members")
     members = _with_forms(members)
+    other_sex = f"least(count_if(female), count_if(NOT female)) - {_SEX_SLIPS}D * count(*)"
     groups = materialize(
         members.groupBy("block", "form", F.expr("agreement = 'near' AS near"))
         .agg(
-            F.expr("count(*) AS records"),
+            F.expr(f"greatest(count_if(stand_in) - 2, {other_sex} - 1) AS strangers"),
             F.expr("min(node) AS lowest"),
             F.expr("max(node) AS highest"),
             F.expr("min(hash(value)) != max(hash(value)) AS varied"),
@@ -138,8 +148,8 @@ def _candidates(profiles: DataFrame, population: int) -> DataFrame:
         "node",
         *_PATTERN,
         "IF(node = lowest, highest, lowest) AS partner",
-        f"""greatest({population} * block_share * coalesce(share, 1),
-                     records - {PLAUSIBLE_RECORDS}) AS chance""",
+        f"""greatest(greatest({population} * block_share, block_values - 2) * coalesce(share, 1),
+                     strangers) AS chance""",
     )
     # One partner per way of agreeing, the least likely by chance, bounds a registration's rows.
     strongest = found.groupBy("node", *_PATTERN).agg(F.expr("min(struct(chance, partner)) AS best"))
@@ -152,6 +162,13 @@ def _candidates(profiles: DataFrame, population: int) -> DataFrame:
     )
 
 
+def _mark_stand_ins(profiles: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add whether the birth date is a `stand_in`. Real births spread almost evenly over days."""
+    dates = shares.where("field = 'date_of_birth'").selectExpr("value AS date_of_birth", "share")
+    crowded = dates.where(F.col("share") > _STAND_IN_EXCESS * dates.select(F.avg("share")).scalar())
+    return mark_members(profiles, crowded, ["date_of_birth"], "stand_in")
+
+
 def _entries(profiles: DataFrame) -> DataFrame:
     """Each profile once per `field`, with its `value` and the `block` that the other two make."""
     views = []
@@ -159,23 +176,28 @@ def _entries(profiles: DataFrame) -> DataFrame:
         others = (name for name in FIELDS if name != field)
         digests = (f"IF({name} IS NULL, NULL, xxhash64('{name}', {name}))" for name in others)
         views += [f"'{field}'", field, *digests]
-    return profiles.selectExpr(
-        "node", "has_id", f"stack(3, {', '.join(views)}) AS (field, value, other_1, other_2)"
-    ).withColumn("block", F.expr("other_1 ^ other_2"))
+    stacked = f"stack(3, {', '.join(views)}) AS (field, value, other_1, other_2)"
+    entries = profiles.selectExpr("node", "has_id", "female", "stand_in", stacked)
+    return entries.withColumn("block", F.expr("other_1 ^ other_2"))
 
 
 def _blocks(entries: DataFrame, shares: DataFrame) -> DataFrame:
-    """The blocks of several registrations, with the `block_share` of strangers expected in each."""
+    """The blocks of several registrations.
+
+    Each has the `block_share` of strangers expected in it, and its number of `block_values`.
+    """
     blocks = (
         entries.where("block IS NOT NULL")
+        .groupBy("other_1", "other_2", F.xxhash64("value"))
+        .agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
         .groupBy("other_1", "other_2")
-        .agg(F.expr("min(node) != max(node) AS shared"))
+        .agg(F.expr("min(lowest) != max(highest) AS shared"), F.count("*").alias("block_values"))
         .where("shared")
     )
     for side in (1, 2):
         share = shares.selectExpr(f"xxhash64(field, value) AS other_{side}", f"share AS _{side}")
         blocks = lookup(blocks, share, [f"other_{side}"])
-    return blocks.selectExpr("other_1 ^ other_2 AS block", "_1 * _2 AS block_share")
+    return blocks.selectExpr("other_1 ^ other_2 AS block", "_1 * _2 AS block_share", "block_values")
 
 
 def _with_forms(values: DataFrame) -> DataFrame:

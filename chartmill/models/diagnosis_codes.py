@@ -25,9 +25,12 @@ _IMAGINED_MISSES = 3
 
 
 def fit_decision_list(examples: DataFrame) -> DataFrame:
-    """Each `word` of the examples' reasons with its `suggested_code` and `trust`."""
+    """Each `word` of the examples' reasons with its `suggested_code` and `trust`.
+
+    The empty word stands for any reason, and so holds the commonest code.
+    """
     return (
-        examples.select("icd_code", _words())
+        examples.select("icd_code", F.explode(F.array_append(_words(), "")).alias("word"))
         .groupBy("word", "icd_code")
         .count()
         .groupBy("word")
@@ -41,11 +44,13 @@ def fit_decision_list(examples: DataFrame) -> DataFrame:
 def suggest_codes(visits: DataFrame, model: DataFrame) -> DataFrame:
     """Each visit's id, code and flag, with the code that its whole reason suggests."""
     kept = ("visit_id", "icd_code", "icd_valid_flag")
-    best = "min(struct(-trust, suggested_code)) FILTER (WHERE trust IS NOT NULL)"
+    best = F.expr("min(struct(-trust, suggested_code)) FILTER (WHERE trust IS NOT NULL)")
+    default = model.where("word = ''").select(best).scalar()
     return (
-        lookup(visits.select(*kept, _words()), model, ["word"])
+        lookup(visits.select(*kept, F.explode_outer(_words()).alias("word")), model, ["word"])
         .groupBy(*kept)
-        .agg(F.expr(best)["suggested_code"].alias("suggested_code"))
+        .agg(best.alias("best"))
+        .select(*kept, F.least("best", default)["suggested_code"].alias("suggested_code"))
     )
 
 
@@ -71,6 +76,6 @@ def diagnosis_code_model(
 
 
 def _words() -> Column:
-    """Each distinct word of the reason, and the empty word, which suggests the commonest code."""
-    words = F.split(F.lower("reason_for_visit"), r"[^\p{L}\p{M}]+")
-    return F.explode(F.array_union(words, F.array(F.lit("")))).alias("word")
+    """The distinct words of the reason."""
+    words = F.regexp_extract_all(F.lower("reason_for_visit"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_distinct(words)

@@ -1,11 +1,13 @@
 """Learn which shortened, misspelt or reworded lab test names mean the same test.
 
-Spelling proposes and results decide. A name is a candidate variant of a much commoner one if it is
-cut short from it, adds words before or after it, has the same words in any order or punctuation, or
-is one edit away. Each relation is an equality of keys, so names are never compared in pairs. A
-candidate's results must then be better explained by the commoner test's distribution than by that
-of all results together. This keeps apart tests that are merely spelt alike, and settles which test
-an ambiguous abbreviation means.
+Spelling proposes and results decide. A name is a candidate variant of a commoner one if it is cut
+short from it, adds words before or after it, has the same words in any order or punctuation, or is
+one edit away. Each relation is an equality of keys, so names are never compared in pairs. A
+candidate's results must then be better explained by the commoner test's distribution than by one
+of their own, which also settles what an ambiguous abbreviation means.
+
+Sister tests such as FLU A and FLU B have like results too. They differ in a short label or a
+number and are about equally common, so these two signs are weighed against a merge.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ from chartmill.scratch import materialize
 from chartmill.sinks.tables import write_table
 from chartmill.sources.extracts import read_entity
 
-# Sister tests such as FLU A and FLU B look alike in every way but are about equally common.
-MIN_FREQUENCY_RATIO = 8
-
+# The odds that two equally common names with like results are sister tests: if one has whole words
+# more, and if they differ in a word of one letter. The latter fall with the cube of its length.
+_SISTER_ODDS_OF_ADDED_WORDS = 4
+_SISTER_ODDS_OF_A_LABEL = 90
 # The log odds that a candidate is a variant before its results have been looked at.
 _PRIOR_LOG_ODDS = 1.5
 # A test's distribution is blended with that of all results as if it had this many more.
@@ -80,11 +83,14 @@ def _result_bin(value: Column) -> Column:
     return F.coalesce(magnitude, F.when(finding.isin("POSITIVE", "NEGATIVE"), finding))
 
 
+def _words(name: str) -> Column:
+    return F.array_remove(F.split(name, r"[^\p{L}\p{N}]+"), "")
+
+
 def _candidates(names: DataFrame) -> DataFrame:
-    """Each `name` with every much commoner `standard` to which its spelling is related."""
-    words = F.array_remove(F.split("name", r"[^\p{L}\p{N}]+"), "")
+    """Each `name` with every commoner `standard` to which its spelling is related."""
     spelt = (
-        names.withColumn("words", words)
+        names.withColumn("words", _words("name"))
         .selectExpr("*", "array_join(words, ' ') AS text")
         .where("text != ''")
     )
@@ -111,42 +117,73 @@ def _candidates(names: DataFrame) -> DataFrame:
         listed = spelt.select("name", "results", lists.alias("rank", "keys"))
         return listed.selectExpr("name", "results", "rank", "explode(keys) AS key")
 
-    standards = keyed(1).where(F.col("results") >= MIN_FREQUENCY_RATIO)
-    standards = materialize(standards.toDF("standard", "standard_results", "rank", "key"), "keys")
-    commoner = F.col("standard_results") >= F.col("results") * MIN_FREQUENCY_RATIO
+    standards = materialize(keyed(1).toDF("standard", "standard_results", "rank", "key"), "keys")
+    commoner = F.expr("(standard_results, name) > (results, standard)")
     return (
         lookup(keyed(0), standards, ["rank", "key"], "inner", where=commoner)
-        .groupBy("name", "standard", "standard_results")
+        .groupBy("name", "standard", "standard_results", F.expr("results AS name_results"))
         .agg(F.get(F.lit(list(relations)), F.min("rank")).alias("relation"))
     )
 
 
 def _weigh(candidates: DataFrame, histograms: DataFrame) -> DataFrame:
-    """Add the `log_odds` that the name's results come from the standard's distribution."""
+    """Add the `fit` of the name's results to the standard's, and the `log_odds` of one test.
+
+    The fit is the log Bayes factor of one Dirichlet-multinomial for both names against one each.
+    """
     binned = histograms.where("bin IS NOT NULL")
     everything = binned.select(F.sum("results")).scalar()
     overall = binned.groupBy("bin").agg(F.sum("results").alias("all_in_bin"))
-    usual = F.col("all_in_bin") / everything
-    observed = lookup(binned, overall, ["bin"]).withColumn("usual", usual)
+    imagined = _SMOOTHING_RESULTS * F.col("all_in_bin") / everything
+    observed = lookup(binned, overall, ["bin"]).withColumn("imagined", imagined)
     compared = lookup(
         lookup(candidates, observed, ["name"]),
         binned.toDF("standard", "bin", "in_bin"),
         ["standard", "bin"],
     )
-    expected = (
-        f"(coalesce(in_bin, 0) + {_SMOOTHING_RESULTS} * usual)"
-        f" / (standard_results + {_SMOOTHING_RESULTS})"
+    summed = compared.groupBy(*candidates.columns).agg(
+        F.sum(_gain(F.col("imagined"), "in_bin", "results")).alias("in_bins"),
+        F.sum("results").alias("results"),
     )
-    evidence = f"coalesce(sum(results * ln({expected} / usual)), 0)"
-    return compared.groupBy(*candidates.columns).agg(
-        F.expr(f"{_PRIOR_LOG_ODDS} + {evidence} AS log_odds")
+    totals = binned.groupBy(F.col("name").alias("standard")).agg(F.sum("results").alias("known"))
+    in_all = _gain(F.lit(_SMOOTHING_RESULTS), "known", "results")
+    fitted = lookup(summed, totals, ["standard"])
+    fitted = fitted.withColumn("fit", F.coalesce(F.col("in_bins") - in_all, F.lit(0)))
+    unrelated = F.exp(F.least(F.greatest(-_PRIOR_LOG_ODDS - F.col("fit"), F.lit(-50)), F.lit(50)))
+    return fitted.withColumn("log_odds", -F.log(unrelated + _sister_odds()))
+
+
+def _gain(imagined: Column, known: str, new: str) -> Column:
+    """How much a count of `known` results raises the log weight of `new` ones in a Pólya urn."""
+
+    def log_gamma(x: Column) -> Column:
+        """Stirling's series, without its constant, two steps on where it is accurate."""
+        return (x + 1.5) * F.log(x + 2) - x + 1 / (12 * (x + 2)) - F.log(x * (x + 1))
+
+    def rising(start: Column) -> Column:
+        return log_gamma(start + F.col(new)) - log_gamma(start)
+
+    return rising(imagined + F.coalesce(known, F.lit(0.0))) - rising(imagined.cast("double"))
+
+
+def _sister_odds() -> Column:
+    """The odds, by spelling and frequency, that the name is another test with like results."""
+    ours, theirs = _words("name"), _words("standard")
+    added, lost = F.array_except(ours, theirs), F.array_except(theirs, ours)
+    our_digits, their_digits = (F.regexp_replace(side, r"\D", "") for side in ("name", "standard"))
+    length = F.when(our_digits == their_digits, F.length(F.array_join(lost, ""))).otherwise(1)
+    by_spelling = (
+        F.when(F.size(added) + F.size(lost) == 0, 0)
+        .when(F.size(added) * F.size(lost) == 0, _SISTER_ODDS_OF_ADDED_WORDS)
+        .otherwise(_SISTER_ODDS_OF_A_LABEL / F.pow(length, 3))
     )
+    return by_spelling * F.col("name_results") / F.col("standard_results")
 
 
 def _choose(weighed: DataFrame) -> DataFrame:
     """Each name's likeliest standard. Rivals share the confidence by their odds and frequency."""
     plausible = weighed.where("log_odds > 0").selectExpr(
-        "*", "log_odds + ln(standard_results) AS score"
+        "*", "fit + ln(standard_results) AS score"
     )
     best = plausible.groupBy("name").agg(
         F.expr("max(struct(score, standard, relation, log_odds)) AS best")

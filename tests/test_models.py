@@ -139,7 +139,8 @@ def test_every_segment_is_used_if_the_patients_differ_enough(spark, tmp_path, di
     assert len(set(rows_of(segmented, "age_scaled", "segment"))) == different
 
 
-def test_variant_names_are_merged_only_if_their_results_fit(spark, tmp_path):
+@pytest.mark.parametrize("results", [4, 270])
+def test_variant_names_are_merged_only_if_their_results_fit(spark, tmp_path, results):
     draw = random.Random(8)
 
     def numbers(name, centre, count):
@@ -161,7 +162,8 @@ def test_variant_names_are_merged_only_if_their_results_fit(spark, tmp_path):
         "CHLORIDE URINE": (20, "CHLORIDE URINE", None),
         "ZINC": (100, "ZINC", None),
     }
-    rows += [row for name, (centre, _, _) in variants.items() for row in numbers(name, centre, 4)]
+    for name, (centre, _, _) in variants.items():
+        rows += numbers(name, centre, results if name in ("CHLORYDE", "TOTAL PROTEIN") else 4)
 
     mapping = lab_name_harmonization(spark, write_folder(tmp_path, raw_labs=rows))
 
@@ -227,3 +229,27 @@ def test_people_are_found_again_under_other_ids(spark, tmp_path):
     assert len(linked) == len(records) + len(unnumbered)
     assert np.mean(right) >= 0.98
     assert sum(right) >= 0.95 * 480
+
+
+def test_a_rare_person_has_any_number_of_ids_but_a_stand_in_is_many_people(spark, tmp_path):
+    draw = random.Random(10)
+
+    def name():
+        return "".join(draw.choices("abcdefghiklmnoprstuvz", k=7))
+
+    days = [str(date(1940, 1, 1) + timedelta(draw.randrange(29_000))) for _ in range(600)]
+    groups = {
+        "nine": [("Ysolde", "Quarrie", "1961-03-04", "F")] * 9,
+        "fifty": [("Oberon", "Thwaite", "1972-05-06", "M")] * 50,
+        "undated": [("John", "Doe", "1900-01-01", "M")] * 12,
+        "mixed": [("Trauma", "Alpha", "1999-09-09", sex) for sex in "FM" * 6],
+        "others": [(name(), name(), born, "F") for born in days + ["1900-01-01"] * 40],
+    }
+    rows = [(f"{kind}-{n}", *row) for kind in groups for n, row in enumerate(groups[kind])]
+    kinds = {hashlib.sha256(key.encode()).hexdigest(): key.split("-")[0] for key, *_ in rows}
+
+    people = defaultdict(set)
+    folder = write_folder(tmp_path, raw_patients=rows)
+    for row in probabilistic_patient_linkage(spark, folder).collect():
+        people[kinds[row.patient_id_hash]].add(row.person_id)
+    assert [len(people[kind]) for kind in groups] == [1, 1, 12, 12, 640]
