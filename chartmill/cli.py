@@ -10,7 +10,7 @@ from pathlib import Path
 
 from chartmill.catalog import JOBS
 from chartmill.layout import TABLE_KEYS
-from chartmill.operators.columns import SchemaError
+from chartmill.operators.columns import SchemaError, infer_types
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.scratch import scratch_space
 from chartmill.session import build_session
@@ -58,6 +58,9 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     with scratch_space(spark):
         result = job(spark, options.input, **arguments)
+        if options.infer_types:
+            ids = [name for name in result.columns if name.endswith(("_id", "_hash", "_code"))]
+            result = infer_types(result, keep=ids)
         if options.save:
             write_table(result, options.save)
         else:
@@ -104,10 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--key-file", dest="key", type=_key_file, help="AES key in hex digits")
     run.add_argument("--new-key-file", dest="new_key", type=_key_file, help="the key to move to")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time; by default now")
-    run.add_argument("--date-format", action="append", help="such as dd.MM.yyyy; repeatable")
+    run.add_argument("--date-format", action="append", help="such as M/d/yyyy; repeatable")
     run.add_argument("--keep-names", action="store_true", help="don't mask patient names")
     run.add_argument("--keep-ids", action="store_true", help="don't hash patient ids")
     run.add_argument("--compat", action="store_true", help="clean as the older job did")
+    run.add_argument("--infer-types", action="store_true", help="turn numeric text into numbers")
     run.add_argument("--save", help="write the result to this Parquet folder")
     run.add_argument("--show", type=int, default=20, help="otherwise print this many of its rows")
 

@@ -18,7 +18,12 @@ NUMBER_PATTERN = r"\A-?[0-9]{1,15}(?:\.[0-9]{1,15})?\z"
 # From narrowest to widest. A column has the widest type that any of its values needs.
 TEXT_TYPES = ("empty", "bigint", "double", "string")
 
-# The fields that a date format may use, each with the separator before it in ISO notation.
+# The fields that a date format may use, and the sets of them that make a time of day.
+_FIELD = "yyyy|M{1,4}|dd?|HH?|hh?|mm?|ss?|S{1,6}|a"
+_TIMES_OF_DAY = [set(time) for time in ("", "H", "Hm", "Hms", "HmsS", "ha", "hma", "hmsa", "hmsSa")]
+_QUOTED = "'[^']*'"
+
+# The fields of fixed width, each with the separator before it in ISO notation.
 _ISO_FIELDS = {"yyyy": "", "MM": "-", "dd": "-", "HH": " ", "mm": ":", "ss": ":", "SSSSSS": "."}
 _ISO_FORMAT = "".join(separator + field for field, separator in _ISO_FIELDS.items())
 
@@ -40,13 +45,32 @@ def timestamp_literal(moment: datetime) -> Column:
 
 
 def parse_timestamp(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """Read `text` as a timestamp without a zone, in the first format whose shape it has.
+    """Read `text` as a timestamp without a zone, in the first of `formats` that it fits.
 
-    Formats are built from `yyyy`, `MM`, `dd`, `HH`, `mm`, `ss` and `SSSSSS`; anything else in them
-    is literal. The whole text must fit, in zero-padded ASCII digits, and name a real day and time
-    in the years 1 to 9999.
+    The whole text must fit and name a real day and time in the years 1 to 9999.
     """
-    return F.coalesce(*(_as_iso_text(text, layout) for layout in formats)).try_cast("timestamp_ntz")
+    check_date_formats(formats)
+    return F.coalesce(*(_parse_as(text, layout) for layout in formats))
+
+
+def check_date_formats(formats: Sequence[str]) -> None:
+    """Refuse formats that could not read a date.
+
+    A format is a Spark datetime pattern with `yyyy`, a month (`M` to `MMMM`, with English names),
+    a day (`d` or `dd`), and possibly a time of day. `T` and text in single quotes are literal.
+    """
+    if not formats:
+        raise ValueError("At least one date format is needed.")
+    for layout in formats:
+        bare = re.sub(f"{_QUOTED}|T", " ", layout)
+        fields = [run[0] for run in re.finditer(r"([A-Za-z'\[\]{}#])\1*", bare)]
+        letters = "".join(sorted(field[0] for field in fields))
+        if not set("yMd") <= set(letters):
+            raise ValueError(f"A date format needs yyyy, MM and dd, padded or not: {layout!r}")
+        time = re.sub("[yMd]", "", letters)
+        is_known = all(re.fullmatch(_FIELD, field) for field in fields)
+        if not is_known or len(set(letters)) < len(letters) or set(time) not in _TIMES_OF_DAY:
+            raise ValueError(f"The date format {layout!r} has unknown, repeated or stray fields.")
 
 
 def parse_number(text: Column) -> Column:
@@ -81,11 +105,22 @@ def _unquote(field: Column) -> Column:
     return null_if_empty(F.when(field.startswith('"'), inner).otherwise(field))
 
 
+def _parse_as(text: Column, layout: str) -> Column:
+    """Read `text` in one format. Digits of fixed width are rewritten and cast, which is quicker."""
+    literals = re.sub("|".join(_ISO_FIELDS), "", layout.replace("MMM", "b"))
+    if not re.search("[A-SU-Za-z']", literals):
+        return _as_iso_text(text, layout).try_cast("timestamp_ntz")
+    pattern = re.sub(f"({_QUOTED})|T", lambda found: found[1] or "'T'", layout)
+    # Read as UTC, so that no time falls into a gap of the session's zone.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    epoch = timestamp_literal(datetime(1970, 1, 1))
+    moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.when(F.year(moment).between(1, 9999), moment)
+
+
 def _as_iso_text(text: Column, layout: str) -> Column:
     """Rewrite `text` in ISO notation where it has the shape of `layout`."""
     pieces = re.split(f"({'|'.join(_ISO_FIELDS)})", layout)
-    if not {"yyyy", "MM", "dd"} <= set(pieces):
-        raise ValueError(f"A date format needs yyyy, MM and dd: {layout!r}")
     fits = text.rlike(r"\A" + "".join(map(_piece_pattern, pieces)) + r"\z")
     if _ISO_FORMAT.startswith(layout.replace("T", " ")):
         return F.when(fits, text)

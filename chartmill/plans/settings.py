@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from chartmill.functions.parsing import DATE_FORMATS
+from chartmill.functions.parsing import DATE_FORMATS, check_date_formats
 
 # The `effective_to` of a dimension row that is still in force.
 END_OF_TIME = date(2262, 4, 11)
@@ -31,6 +31,9 @@ class RunSettings:
     date_formats: tuple[str, ...] = DATE_FORMATS
     compat: bool = False
 
+    def __post_init__(self) -> None:
+        check_date_formats(self.date_formats)
+
     @property
     def patient_key(self) -> str:
         """The column that identifies a patient in the curated tables."""

@@ -100,6 +100,25 @@ def test_a_site_can_bring_its_own_date_formats(spark):
         parse_timestamp(F.col("text"), ["MM/yyyy"])
 
 
+def test_unpadded_dates_and_month_names_parse_in_the_first_format_that_fits(spark):
+    formats = ["MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "dd MMM yyyy", "MMMM d, yyyy h:mm a"]
+    cases = {
+        "1/5/2024": datetime(2024, 1, 5),
+        "02/03/2024": datetime(2024, 2, 3),
+        "31/12/2019": datetime(2019, 12, 31),
+        "05 jAN 0001": datetime(1, 1, 5),
+        "March 10, 2024 2:30 AM": datetime(2024, 3, 10, 2, 30),
+    }
+    unreal = ["2/30/2024", "1/5/24", "1/5/2024 ", "05 Jan 0000", "05 Foo 2024", None]
+    check(spark, lambda text: parse_timestamp(text, formats), cases | dict.fromkeys(unreal))
+
+
+@pytest.mark.parametrize("layout", ["d/M/yy", "yyyy-mm-dd", "yyyy-MM-dd Q", "yyyy-MM-dd hh:mm"])
+def test_an_unusable_date_format_is_refused(spark, layout):
+    with pytest.raises(ValueError, match="date format"):
+        parse_timestamp(F.col("text"), [layout])
+
+
 def test_only_plain_decimals_are_numbers(spark):
     rejected = ["$12.00", "12,00", "1e3", " 5", "5\n", ".5", "5.", "+5", "1" * 16, "NaN"]
     check(spark, parse_number, {"-0012.50": -12.5, "7": 7.0} | dict.fromkeys(rejected))
