@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartmill.layout import LABS, PATIENTS, VISITS
 from chartmill.operators.columns import missing_to_null
+from chartmill.parallel import run_together
 from chartmill.plans import cleaning
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import store_tables
@@ -64,7 +65,7 @@ def validation_summary(
     A rule sees only the rows that no earlier ERROR rule removed, so no row is counted as removed
     twice.
     """
-    return validate(spark, input_dir, settings).summary()
+    return validate(spark, input_dir, settings).by_keys().summary()
 
 
 def validation_summary_compat(
@@ -72,8 +73,9 @@ def validation_summary_compat(
 ) -> DataFrame:
     """Each rule's count under the older job's quirks beside today's, to reconcile a migration."""
     extracts = read_extracts(spark, input_dir)
-    older = Validation(extracts, replace(settings, compat=True)).summary()
-    current = Validation(extracts, replace(settings, compat=False)).summary()
+    both = (Validation(extracts, replace(settings, compat=compat)) for compat in (True, False))
+    judged = run_together(spark, *(checked.by_keys for checked in both))
+    older, current = (checked.summary() for checked in judged)
     return older.drop("rows_checked").join(
         current.selectExpr("rule_no", "violations AS default_violations"), "rule_no"
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.text import sql_strings
 from chartmill.operators.columns import quoted
 from chartmill.operators.joins import lookup, mark_members
-from chartmill.scratch import cached
+from chartmill.scratch import cached, materialize
 
 ERROR = "ERROR"
 WARN = "WARN"
@@ -119,6 +119,11 @@ class Verdicts:
             F.sum("row_count").alias("row_count")
         )
 
+    def stored(self, *columns: str) -> Verdicts:
+        """Work out the tags once and store them beside `columns`; all others read as null."""
+        narrow = materialize(self.rows.select(*map(quoted, columns), *self._tags()), "verdicts")
+        return replace(self, rows=self.rows.limit(0).unionByName(narrow, allowMissingColumns=True))
+
     def _count(self, condition: str) -> str:
         if self._is_collapsed():
             return f"coalesce(sum(IF({condition}, {COPIES}, 0)), 0)"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chartmill import files
 from chartmill.functions.privacy import hash_id, mask_name
 from chartmill.layout import CURATED, LABS, TABLE_KEYS
+from chartmill.operators.columns import SchemaError
 from chartmill.operators.joins import lookup
 from chartmill.operators.rules import Verdicts, tallied
 from chartmill.plans import validation
@@ -99,6 +100,11 @@ class Star:
         """One row per valid patient."""
         return self.table("dim_patient")
 
+    @property
+    def patient_key(self) -> str:
+        """The column by which the tables name a patient."""
+        return "patient_id" if "patient_id" in self.dim_patient.columns else "patient_id_hash"
+
     @property
     def dim_icd(self) -> DataFrame:
         """The code list, in which a code may repeat."""
@@ -122,8 +128,8 @@ class Star:
     def visits_with_patient(self) -> DataFrame:
         """`fact_visit` with the struct `_person`: the valid patient's birth date and gender."""
         person = F.struct("date_of_birth", "gender").alias("_person")
-        patients = self.dim_patient.select("patient_id_hash", person)
-        return lookup(self.fact_visit, patients, ["patient_id_hash"])
+        patients = self.dim_patient.select(self.patient_key, person)
+        return lookup(self.fact_visit, patients, [self.patient_key])
 
     def labs_of(self, visits: DataFrame) -> DataFrame:
         """Test and value of the valid labs of some valid `visits`, with their visit's columns."""
@@ -177,6 +183,11 @@ class PlannedStar(Star):
         return self._checked.results(collapse=True).kept().select(*LABS.columns)
 
 
+def holds_star(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` is the output of a run, and not a folder of raw extracts."""
+    return files.exists(spark, f"{folder}/{CURATED}")
+
+
 def stored_star(spark: SparkSession, output_dir: str) -> Star:
     """The tables that a run wrote to `output_dir`, with the changes merged into them since."""
     widen_shuffles(spark, files.stored_bytes(spark, f"{output_dir}/{CURATED}"))
@@ -191,6 +202,7 @@ def store_tables(
     if len(names) > 1:
         with checked.cached():
             return write_tables(star.tables(names), output_dir)
+    checked.is_tallied = True
     tables = star.tables(names)
     with tallied(*checked.planned):
         return write_tables(tables, output_dir)
@@ -213,11 +225,20 @@ def open_star(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
 
     Reports take either kind of folder. A run's output spares them the validation.
     """
-    if files.exists(spark, f"{folder}/{CURATED}"):
+    if holds_star(spark, folder):
         return stored_star(spark, folder)
     return PlannedStar(validation.validate(spark, folder, settings))
 
 
+def pseudonymous_star(spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS) -> Star:
+    """Like `open_star`, for the reports and models that know patients only by their hash."""
+    star = open_star(spark, folder, settings)
+    keeps_ids = holds_star(spark, folder) and "patient_id_hash" not in star.fact_visit.columns
+    if keeps_ids or not settings.hash_ids:
+        raise SchemaError("This job works on hashed patient ids, and cannot keep the raw ones.")
+    return star
+
+
 def computed_star(
     spark: SparkSession,
     folder: str,
@@ -225,7 +246,7 @@ def computed_star(
     names: Collection[str] = TABLE_KEYS,
 ) -> Star:
     """Like `open_star`, for jobs that read many tables: raw extracts are validated only once."""
-    if files.exists(spark, f"{folder}/{CURATED}"):
+    if holds_star(spark, folder):
         return stored_star(spark, folder)
     checked = validation.validate(spark, folder, settings)
     return Star(store_tables(checked, scratch_dir(spark, "star"), names).__getitem__)

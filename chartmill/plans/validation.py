@@ -125,7 +125,8 @@ class Validation:
     """The verdicts of the standard rules on one set of extracts, planned when first asked for.
 
     With `scope` columns, such as a workbook id, each group of rows is judged as a run of its own.
-    `planned` lists the verdicts that have been asked for so far.
+    `planned` lists the verdicts that have been asked for so far. Whoever tallies their repeated
+    keys ahead sets `is_tallied`, since marking repeats is then cheaper than collapsing them.
     """
 
     def __init__(
@@ -135,7 +136,7 @@ class Validation:
         self.settings = settings
         self.scope = tuple(scope)
         self.planned: list[Verdicts] = []
-        self._is_cached = False
+        self.is_tallied = False
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -161,7 +162,7 @@ class Validation:
 
     def labs_in_brief(self) -> Verdicts:
         """The verdicts on the labs in the cheapest form that gives the kept rows and the counts."""
-        return self.labs if self._is_cached else self._judge_labs(collapse=True)
+        return self.labs if self.is_tallied else self._judge_labs(collapse=True)
 
     def results(self, *, collapse: bool) -> Verdicts:
         """The verdicts on the labs short of the last rule, for which no visit has to be judged."""
@@ -183,6 +184,16 @@ class Validation:
             *extra,
         )
 
+    def by_keys(self) -> Validation:
+        """A validation for reports that need only ids and outcomes, but need them several times.
+
+        Patients and visits are judged now, once, and stored without their other columns.
+        """
+        narrow = Validation(self.extracts, self.settings, self.scope)
+        narrow.patients = narrow.patients.stored(*self.scope, "patient_id", "date_of_birth")
+        narrow.visits = narrow.visits.stored(*self.scope, "visit_id")
+        return narrow
+
     def summary(self) -> DataFrame:
         """The rows that each of the ten rules saw and failed, for each scope that has rows."""
         judged = {"patients": self.patients, "visits": self.visits, "labs": self.labs_in_brief()}
@@ -205,11 +216,11 @@ class Validation:
     def cached(self) -> Iterator[Validation]:
         """Judge each row only once, however many outputs are written within the block."""
         with rules.judged_once(self.patients, self.visits, self.labs):
-            self._is_cached = True
+            self.is_tallied = True
             try:
                 yield self
             finally:
-                self._is_cached = False
+                self.is_tallied = False
 
     def _judge(self, rows: DataFrame, chain: Sequence[Rule]) -> Verdicts:
         verdicts = apply_rules(rows, chain)

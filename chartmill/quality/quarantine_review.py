@@ -14,7 +14,7 @@ from chartmill.operators.joins import lookup
 from chartmill.operators.rules import ERROR
 from chartmill.plans import validation
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import PlannedStar, Star, open_star
+from chartmill.plans.star import PlannedStar, Star, holds_star, open_star, stored_star
 from chartmill.scratch import materialize
 
 # The key of each entity. Its first column is the id by which reports name a record.
@@ -50,7 +50,10 @@ def orphan_lab_causes(
 
     One row per visit id. `lab_rows` says how many results a repair of that visit would win back.
     """
-    star = open_star(spark, folder, settings)
+    if holds_star(spark, folder):
+        star = stored_star(spark, folder)
+    else:
+        star = PlannedStar(validation.validate(spark, folder, settings).by_keys())
     orphans = (
         star.failures("labs", validation.ORPHAN_VISIT_ID)
         .groupBy("visit_id")

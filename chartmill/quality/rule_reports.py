@@ -72,7 +72,7 @@ def independent_rule_report(
     `failed_rules` joins the names with `+`, or is NONE. Keys count as repeated among all rows,
     while parents are still sought among the valid patients and visits.
     """
-    checked = validation.validate(spark, input_dir, settings)
+    checked = validation.validate(spark, input_dir, settings).by_keys()
     ordered = {"patients": checked.patients, "visits": checked.visits, "labs": checked.labs}
     counts = (
         apply_rules(verdicts.source, verdicts.rules, independent=True)

@@ -24,8 +24,6 @@ RUNTIME_SETTINGS = {
     # The limit is compared with measured shuffle sizes. Larger sides are sorted and merged.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A cache is read a few times and dropped; encoding its text would triple its cost.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Past 128 groups Spark would sort all of a task's rows just to fill some small sketches.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -42,6 +40,8 @@ LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    # Caches fit into memory here, and encoding their text would triple their cost.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # The streams remember every key they have seen, which outgrows an executor's heap.

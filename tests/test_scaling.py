@@ -10,7 +10,9 @@ import pytest
 
 from chartmill import scratch
 from chartmill.catalog import JOBS
+from chartmill.operators import rules
 from chartmill.operators.rules import apply_rules, tallied, unique
+from chartmill.plans import star
 from chartmill.plans.star import open_star
 from chartmill.session import apply_runtime_settings, shuffle_partitions, widen_shuffles
 
@@ -86,6 +88,50 @@ def test_a_lab_report_scans_labs_and_judges_visits_only_once(spark, sample_dir,
     assert [scanned.count(table) for table in ("raw_labs", "raw_visits")] == [1, 2]
 
 
+@pytest.mark.parametrize(
+    ("name", "validations"),
+    [
+        ("validation_summary", 1),
+        ("orphan_lab_causes", 1),
+        ("validation_summary_compat", 2),
+        ("independent_rule_report", 2),
+    ],
+)
+def test_a_validation_scans_each_raw_table_twice_at_most(
+    spark, sample_dir, name, validations, capsys, monkeypatch
+):
+    def explained(rows, label):
+        rows.explain("formatted")
+        return scratch.materialize(rows, label)
+
+    monkeypatch.setattr(rules, "materialize", explained)
+    JOBS[name](spark, sample_dir).explain("formatted")
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", capsys.readouterr().out)
+    for table in ("raw_patients", "raw_visits", "raw_labs"):
+        assert 1 <= scanned.count(table) <= 2 * validations
+
+
+def test_lab_rows_are_shuffled_once_and_their_hot_visit_is_split(
+    cramped, sample_dir, tmp_path, capsys, monkeypatch
+):
+    for table in ("raw_patients", "raw_visits", "raw_icd"):
+        shutil.copy(f"{sample_dir}/{table}.parquet", tmp_path)
+    cramped.range(0, 30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 'catch-all', string(id)) AS visit_id",
+        "sha2(string(greatest(id, 9)), 256) AS test_name",
+        "'1' AS test_value",
+    ).write.parquet(f"{tmp_path}/raw_labs.parquet")
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    monkeypatch.setattr(
+        star, "write_tables", lambda tables, _: {"fact_lab": final_plan(tables["fact_lab"], capsys)}
+    )
+
+    plan = JOBS["fact_lab"](cramped, str(tmp_path))
+
+    assert "SortAggregate" not in plan and re.search(r"Join\(skew=true\) \[visit_id#", plan)
+    assert re.search(r"BroadcastHashJoin \[visit_id#\d+, test_name#", plan)
+
+
 def test_a_job_needs_only_the_tables_that_it_reads(spark, sample_dir, tmp_path):
     shutil.copy(f"{sample_dir}/raw_patients.parquet", tmp_path)
     assert not JOBS["dim_patient"](spark, str(tmp_path)).isEmpty()
@@ -124,7 +170,7 @@ def test_settings_of_the_session_owner_are_left_alone(spark):
 
 
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x/"}, sparkContext=context)
     assert scratch.scratch_dir(configured, "run").startswith("hdfs:///x/chartmill/run-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
