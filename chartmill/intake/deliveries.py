@@ -139,13 +139,14 @@ def delivery_batch_run(
     Deliveries are accepted or rejected like workbooks, whose id they take in `intake/rejected`.
     Their sheets have no order, so of several that match, the name that sorts last is used.
     """
+    key = key_or_trial_key(key, output_dir)
     rows = read_input(spark, input_dir, "sheet_rows").selectExpr(
         "delivery_id AS workbook_id", "sheet_name AS sheet_no", "sheet_name", "row_no", "cells"
     )
     listing = rows.selectExpr("workbook_id", "string(NULL) AS file_name", "string(NULL) AS damage")
     intake = Intake(listing.distinct(), rows)
     output_dir = output_or_scratch(spark, output_dir)
-    return run_workbook_batch(intake, output_dir, key_or_trial_key(key), settings).table_sizes()
+    return run_workbook_batch(intake, output_dir, key, settings).table_sizes()
 
 
 def _open(

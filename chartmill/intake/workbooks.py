@@ -47,7 +47,8 @@ def workbook_ingest(
 ) -> DataFrame:
     """Load the accepted workbooks into four tables under `staged`, and return all their records.
 
-    Nothing is dropped or corrected, and each record says which file and row it came from.
+    Nothing is dropped or corrected, and each record says which file and row it came from. The
+    staged tables also keep the `extra_columns` that a site added.
     """
     output_dir = output_or_scratch(spark, output_dir)
     intake = Intake(*unpack(read_workbooks(spark, input_dir)))
@@ -56,7 +57,7 @@ def workbook_ingest(
         lambda: materialize(intake.records(), "records"),
         lambda: _report_intake(intake, output_dir),
     )
-    origin = ("workbook_id", "row_no", "malformed", "source_text")
+    origin = ("workbook_id", "row_no", "malformed", "source_text", "extra_columns")
     staged = f"{output_dir}/staged"
     writes = (
         partial(write_table, entity_table(records, kind, *origin), f"{staged}/{kind.name}")
@@ -64,7 +65,7 @@ def workbook_ingest(
     )
     run_together(spark, *writes)
     trail.log_ingest()
-    return records.drop("source_text")
+    return records.drop("source_text", "extra_columns")
 
 
 def workbook_validation_summary(
@@ -117,9 +118,10 @@ def workbook_batch_run(
     Rejected files are listed in `intake/rejected`. Otherwise the outputs are those of
     `emr_batch_run`.
     """
+    key = key_or_trial_key(key, output_dir)
     output_dir = output_or_scratch(spark, output_dir)
     intake = Intake(*unpack(read_workbooks(spark, input_dir)))
-    star = run_workbook_batch(intake, output_dir, key_or_trial_key(key), settings).star
+    star = run_workbook_batch(intake, output_dir, key, settings).star
     visits = star.fact_visit.select(
         "visit_id",
         "provider_id",

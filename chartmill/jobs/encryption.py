@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.jobs.batch import key_or_trial_key
 from chartmill.layout import CURATED, CURATED_KEYS, ENCRYPTED, QUARANTINE, QUARANTINE_KEYS
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import PlannedStar
+from chartmill.plans.star import PlannedStar, holds_star, stored_star
 from chartmill.plans.validation import Validation, validate
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.encrypted import EncryptedCopy
@@ -17,15 +17,23 @@ from chartmill.sinks.encrypted import EncryptedCopy
 
 def encrypted_export(
     spark: SparkSession,
-    input_dir: str,
+    folder: str,
     output_dir: str | None = None,
     settings: RunSettings = DEFAULTS,
     key: bytes | None = None,
 ) -> DataFrame:
-    """Store the seven curated tables encrypted, and return `fact_visit` as restored from there."""
+    """Store the seven curated tables encrypted, and return `fact_visit` as restored from there.
+
+    `folder` holds raw extracts or a run's output. Given an output folder twice, the job renews its
+    encrypted copy from the tables as they now stand, with all changes merged into them.
+    """
+    key = key_or_trial_key(key, output_dir)
     output_dir = output_or_scratch(spark, output_dir)
-    copy = EncryptedCopy(spark, f"{output_dir}/{ENCRYPTED}/{CURATED}", key_or_trial_key(key))
-    _encrypt(validate(spark, input_dir, settings), CURATED_KEYS, copy)
+    copy = EncryptedCopy(spark, f"{output_dir}/{ENCRYPTED}/{CURATED}", key)
+    if holds_star(spark, folder):
+        copy.write(stored_star(spark, folder).tables(CURATED_KEYS))
+    else:
+        _encrypt(validate(spark, folder, settings), CURATED_KEYS, copy)
     return copy.read()["fact_visit"]
 
 
@@ -41,9 +49,10 @@ def encrypted_quarantine_rekey(
 
     Returns the quarantined patients as restored with `new_key`.
     """
+    key, new_key = key_or_trial_key(key, output_dir), key_or_trial_key(new_key, output_dir)
     folder = f"{output_or_scratch(spark, output_dir)}/{ENCRYPTED}"
-    first = EncryptedCopy(spark, f"{folder}/{QUARANTINE}", key_or_trial_key(key))
-    second = EncryptedCopy(spark, f"{folder}/{QUARANTINE}_rekeyed", key_or_trial_key(new_key))
+    first = EncryptedCopy(spark, f"{folder}/{QUARANTINE}", key)
+    second = EncryptedCopy(spark, f"{folder}/{QUARANTINE}_rekeyed", new_key)
     _encrypt(validate(spark, input_dir, settings), QUARANTINE_KEYS, first)
     first.copy_to(second)
     return second.read()["patients_quarantine"]

@@ -13,7 +13,7 @@ from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import computed_star
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import write_table
-from chartmill.sinks.workbooks import save_files, to_workbooks
+from chartmill.sinks.workbooks import require_reachable, save_files, to_workbooks
 
 
 def spreadsheet_export(
@@ -28,6 +28,7 @@ def spreadsheet_export(
     contents, with the files themselves in `_files`. Tables without rows are left out.
     """
     output_dir = output_or_scratch(spark, output_dir)
+    require_reachable(spark, f"{output_dir}/spreadsheets")
     tables = computed_star(spark, folder, settings).tables(TABLE_KEYS)
 
     def export(layer: str) -> DataFrame:

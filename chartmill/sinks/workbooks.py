@@ -8,15 +8,16 @@ table of file contents. Copying them out as files is then safe to repeat after a
 from __future__ import annotations
 
 import uuid
-from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampNTZType
 
+from chartmill import files
 from chartmill.operators.columns import quoted
 from chartmill.sinks import xlsx
 
@@ -26,6 +27,16 @@ cloudpickle.register_pickle_by_value(xlsx)
 ROWS_PER_WORKBOOK = 100_000
 
 _MAX_SHEET_ROWS = 2**20 - 1
+# The file systems that tasks can write to: Spark's name for each, and pyarrow's.
+_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
 
 
 def to_workbooks(rows: DataFrame, sheet: str, rows_per_file: int = ROWS_PER_WORKBOOK) -> DataFrame:
@@ -49,12 +60,30 @@ def to_workbooks(rows: DataFrame, sheet: str, rows_per_file: int = ROWS_PER_WORK
     return encoded.select(name.alias("file_name"), "row_count", "file_bytes")
 
 
+def require_reachable(spark: SparkSession, folder: str) -> None:
+    """Fail unless tasks that write to `folder` from Python reach the place that Spark reads."""
+    _task_address(spark, folder)
+    with files.temporary_folder(spark, folder) as probe:
+        address = _task_address(spark, probe)
+
+        def look(batches):
+            file_system, path = FileSystem.from_uri(address)
+            for _ in batches:
+                is_seen = file_system.get_file_info(path).type == FileType.Directory
+                yield pa.record_batch({"seen": [is_seen]})
+
+        tasks = spark.range(spark.sparkContext.defaultParallelism)
+        if tasks.mapInArrow(look, "seen boolean").where("NOT seen").count():
+            raise ValueError(f"{folder} is not shared by all executors.")
+
+
 def save_files(contents: DataFrame, folder: str) -> None:
     """Let the tasks write each row's `file_bytes` to `folder` under its `file_name`.
 
     A file appears only when it is whole, so a task that dies midway spoils nothing.
     """
-    address = folder if ":/" in folder else str(Path(folder).absolute())
+    require_reachable(contents.sparkSession, folder)
+    address = _task_address(contents.sparkSession, folder)
 
     def save(batches):
         file_system, path = FileSystem.from_uri(address)
@@ -70,6 +99,14 @@ def save_files(contents: DataFrame, folder: str) -> None:
     contents.select("file_name", "file_bytes").mapInArrow(save, "file_name string").count()
 
 
+def _task_address(spark: SparkSession, folder: str) -> str:
+    """The URI under which pyarrow finds what Spark calls `folder`."""
+    scheme = urlsplit(folder).scheme or urlsplit(files.address(spark, folder)).scheme
+    if scheme not in _SCHEMES:
+        raise ValueError(f"Files cannot be saved to {scheme}: paths, only to {list(_SCHEMES)}.")
+    return _SCHEMES[scheme] + files.address(spark, folder).removeprefix(scheme)
+
+
 def _cell(value: Column, kind: DataType) -> Column:
     """The XML of one cell. Whatever a sheet has no type for is written as text."""
     text = value.cast("string")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from chartmill.intake.workbooks import workbook_cells
+from chartmill.intake.workbooks import workbook_cells, workbook_ingest
 from chartmill.jobs.spreadsheets import spreadsheet_export
+from chartmill.layout import ENTITIES, LABS
 from chartmill.sinks.workbooks import save_files, to_workbooks
 from tests.comparison import assert_rows, rows_of
 from tests.folders import EDGE_CASES, patient, write_folder
+from tests.xlsx_writer import text_rows, workbook
 
 # Made-up values that a sheet cannot hold as they are.
 AWKWARD_ROWS = r"""VALUES
@@ -53,3 +55,28 @@ def test_an_export_keeps_the_quarantine_apart_and_leaves_no_stale_file(spark, tm
     clean = write_folder(tmp_path / "clean", raw_patients=[patient("P1")])
     spreadsheet_export(spark, clean, f"{tmp_path}/out")
     assert [path.name.split("-")[0] for path in tmp_path.rglob("*.xlsx")] == ["dim_patient"]
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.elsewhere.link./out", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://elsewhere/")
+    try:
+        with pytest.raises(ValueError, match="cannot be saved to viewfs"):
+            save_files(spark.range(1), "/out/files")
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+    assert not list(tmp_path.iterdir())
+
+
+def test_an_unsupported_scheme_is_refused_before_any_work(spark):
+    with pytest.raises(ValueError, match="cannot be saved to ftp"):
+        spreadsheet_export(spark, "no such input", "ftp://host/out")
+
+
+def test_staged_tables_keep_the_extra_columns_of_a_site(spark, tmp_path):
+    sheets = {entity.sheet: text_rows([entity.required]) for entity in ENTITIES}
+    sheets[LABS.sheet] = text_rows([[" Unit", *LABS.columns, "note"], ["mg", "V1", "a", "1", "N/A"]])
+    (tmp_path / "site.xlsx").write_bytes(workbook(sheets))
+    workbook_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/staged/labs").first().extra_columns == {"unit": "mg"}
