@@ -9,7 +9,7 @@ from chartmill.analytics.common import PACKED_PATIENT, code_details
 from chartmill.operators.cooccurrence import frequent_pairs
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import open_star
+from chartmill.plans.star import open_star, pseudonymous_star
 from chartmill.scratch import materialize
 
 
@@ -47,7 +47,7 @@ def diagnosis_pairs(
     `lift` compares the patients who have both codes, in any of their visits, with the number
     expected if the two were unrelated.
     """
-    diagnosed = open_star(spark, folder, settings).fact_visit.where(
+    diagnosed = pseudonymous_star(spark, folder, settings).fact_visit.where(
         "icd_valid_flag AND patient_id_hash IS NOT NULL"
     )
     holdings = diagnosed.selectExpr(PACKED_PATIENT, "icd_code").toDF("owner", "item").distinct()

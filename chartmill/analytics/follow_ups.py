@@ -10,7 +10,7 @@ from chartmill.functions.parsing import parse_timestamp
 from chartmill.operators.graphs import follow_links
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import open_star
+from chartmill.plans.star import pseudonymous_star
 from chartmill.scratch import materialize
 
 # A follow-up counts as kept this many days before or after it is due.
@@ -70,7 +70,7 @@ def follow_up_adherence(
     It is kept by the patient's first later completed visit within three days of the due date, with
     any provider. It is pending while those days aren't over at the run time.
     """
-    visits = open_star(spark, folder, settings).fact_visit
+    visits = pseudonymous_star(spark, folder, settings).fact_visit
     return match_follow_ups(visits, settings).drop("visit_day")
 
 
@@ -81,7 +81,7 @@ def follow_up_chains(
 
     A course is CLOSED when its last visit plans nothing further.
     """
-    visits = open_star(spark, folder, settings).fact_visit
+    visits = pseudonymous_star(spark, folder, settings).fact_visit
     plans = materialize(match_follow_ups(visits, settings), "follow-ups")
     links = plans.where("outcome = 'KEPT'").selectExpr(
         "visit_id AS node",

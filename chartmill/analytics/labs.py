@@ -17,7 +17,7 @@ from chartmill.operators.joins import lookup
 from chartmill.operators.medians import exact_median
 from chartmill.operators.sequences import look_back
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import open_star
+from chartmill.plans.star import open_star, pseudonymous_star
 from chartmill.scratch import materialize
 
 USUAL_RANGE = {"low_value": 0.025, "median_value": 0.5, "high_value": 0.975}
@@ -115,7 +115,7 @@ def lab_value_change(
     Results of a test are ordered by visit. A jump is a positive value that has more than doubled or
     halved.
     """
-    star = open_star(spark, folder, settings)
+    star = pseudonymous_star(spark, folder, settings)
     visits = star.fact_visit.where("patient_id_hash IS NOT NULL")
     labs = star.labs_of(visits.selectExpr("visit_id", PACKED_PATIENT, "visit_date"))
     compared = look_back(
@@ -142,10 +142,11 @@ def lab_value_change(
 def implausible_lab_values(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS, factor: float = 20
 ) -> DataFrame:
-    """The positive results over `factor` times above or below their test's median: likely slips.
+    """The results over `factor` times above or below their test's median: likely slips.
 
     No standard rule looks at a value's size, and unlike `lab_value_change` this needs no earlier
-    result of the patient. Tests whose median isn't positive have no scale and are left out.
+    result of the patient. Zero and negative results count as too small. Tests whose median isn't
+    positive have no scale and are left out.
     """
     star = open_star(spark, folder, settings)
     results = numeric_results(star.labs_of(star.fact_visit.select("visit_id"))).drop("test_value")
@@ -154,7 +155,7 @@ def implausible_lab_values(
     compared = lookup(results, medians.where("median > 0"), ["test_name"], "inner").selectExpr(
         *results.columns, "median AS median_value", "try_divide(result_value, median) AS ratio"
     )
-    return compared.where((F.col("ratio") > 0) & ~F.col("ratio").between(1 / factor, factor))
+    return compared.where(~F.col("ratio").between(1 / factor, factor))
 
 
 def approx_lab_quantiles(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartmill.analytics.common import PACKED_PATIENT, UNPACKED_PATIENT, completed_visits
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import open_star
+from chartmill.plans.star import pseudonymous_star
 from chartmill.scratch import materialize
 
 EPISODE_GAP_DAYS = 30
@@ -26,7 +26,7 @@ def patient_summary(
     `diagnoses` counts distinct listed codes, and `main_provider_id` is the provider seen most
     often.
     """
-    star = open_star(spark, folder, settings)
+    star = pseudonymous_star(spark, folder, settings)
     # Each visit is tallied once under its provider and once under its code, if that is listed.
     tallies = (
         star.with_lab_count(star.fact_visit.where("patient_id_hash IS NOT NULL"))
@@ -73,7 +73,7 @@ def patient_cohort_retention(
     A patient belongs to the quarter of their first completed visit and counts once per quarter.
     """
     quarters = (
-        completed_visits(open_star(spark, folder, settings).fact_visit)
+        completed_visits(pseudonymous_star(spark, folder, settings).fact_visit)
         .selectExpr(PACKED_PATIENT, "trunc(visit_date, 'quarter') AS quarter")
         .distinct()
     )
@@ -106,7 +106,7 @@ def care_episodes(
     The calendar is cut into spans too short to hold such a gap, so all visits of a span share an
     episode, and only one row per patient and span is ever put in order.
     """
-    star = open_star(spark, folder, settings)
+    star = pseudonymous_star(spark, folder, settings)
     span = F.floor(F.unix_date(F.to_date("visit_date")) / (gap_days + 1))
     stints = (
         star.with_lab_count(completed_visits(star.fact_visit))

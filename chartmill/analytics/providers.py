@@ -16,7 +16,7 @@ from chartmill.analytics.common import (
 )
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import open_star
+from chartmill.plans.star import pseudonymous_star
 from chartmill.scratch import materialize
 
 RETURN_WINDOW_SECONDS = 72 * 3600
@@ -30,7 +30,7 @@ def provider_scorecard(
     Rates are shares of all that month's visits; missed ones are the cancelled and the no-shows.
     Providers with equal volume share a rank.
     """
-    star = open_star(spark, folder, settings)
+    star = pseudonymous_star(spark, folder, settings)
     visits = F.count("*")
     monthly = (
         star.with_lab_count(star.fact_visit)
@@ -61,7 +61,7 @@ def return_visits_72h(
     An early return, to any provider, can mean that the first visit didn't settle the complaint,
     above all when the code is the same.
     """
-    visits = completed_visits(open_star(spark, folder, settings).fact_visit).selectExpr(
+    visits = completed_visits(pseudonymous_star(spark, folder, settings).fact_visit).selectExpr(
         PACKED_PATIENT,
         "provider_id",
         "icd_code",

@@ -9,7 +9,7 @@ from chartmill.analytics.common import PACKED_PATIENT, code_details, visits_with
 from chartmill.functions.text import normalize_code
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import open_star
+from chartmill.plans.star import open_star, pseudonymous_star
 from chartmill.scratch import output_or_scratch
 from chartmill.sinks.tables import write_table
 
@@ -28,7 +28,7 @@ def visit_star_view(
     It suits tools that cannot join. Neither repeated codes in the list nor several labs multiply a
     visit.
     """
-    star = open_star(spark, folder, settings)
+    star = pseudonymous_star(spark, folder, settings)
     results = (
         F.max(F.when(F.col("test_name") == test, F.col("test_value"))).alias(name)
         for name, test in KEY_TESTS.items()
@@ -46,7 +46,7 @@ def visit_cube(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT
 
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions, in this order, where a row spans them.
     """
-    star = open_star(spark, folder, settings)
+    star = pseudonymous_star(spark, folder, settings)
     dimensions = ("visit_year", "age_band", "gender", "chapter")
     # A visit counts once for its patient and once for its provider. Collapsing each member's
     # visits first keeps both distinct counts to one expansion of far fewer rows.
@@ -155,7 +155,7 @@ def approx_distinct_patients(
     levels merge the stored sketches, so a patient seen in several places still counts once.
     """
     sketches = (
-        open_star(spark, folder, settings)
+        pseudonymous_star(spark, folder, settings)
         .fact_visit.where("patient_id_hash IS NOT NULL")
         .groupBy("location", F.year("visit_date").alias("visit_year"))
         .agg(

@@ -41,14 +41,16 @@ def mentions(text: Column, term: Column) -> Column:
 def redact(text: Column, terms: Sequence[Column]) -> Column:
     """Mask each of the lower-case `terms` wherever `text` holds it as a word, in any case.
 
-    The result is null in the rare case that a term survives, as one with unusual case rules may.
+    As a last safeguard, a text in which a term should still be found gives null.
     """
 
     def reveals(candidate: Column) -> Column:
         return reduce(or_, (mentions(F.lower(candidate), term) for term in terms))
 
     def mask(so_far: Column, term: Column) -> Column:
-        return F.regexp_replace(so_far, F.concat(F.lit("(?iu)"), _word(term)), f"$1{NAME_MASK}")
+        # The dotted capital I is two characters in lower case, which no pattern flag accounts for.
+        word = F.replace(_word(term), F.lit("İ".lower()), F.lit(rf"\E(?:İ|{'İ'.lower()})\Q"))
+        return F.regexp_replace(so_far, F.concat(F.lit("(?iu)"), word), f"$1{NAME_MASK}")
 
     present = F.filter(F.array(*terms), lambda term: term != "")
     # Longest first, so that no term is left half masked by another that it contains.

@@ -9,7 +9,7 @@ from chartmill.functions.privacy import mentions, redact
 from chartmill.functions.text import normalize_code, sql_strings, strip
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import open_star
+from chartmill.plans.star import open_star, pseudonymous_star
 from chartmill.plans.validation import validate
 
 # What an outsider might know about a patient, as expressions over `dim_patient`.
@@ -90,7 +90,7 @@ def generalized_birth_dates(
     the patients released with the same values. Whoever is left is released with nothing but nulls.
     """
     group = ["date_of_birth", "gender"]
-    patients = open_star(spark, folder, settings).dim_patient.select(
+    patients = pseudonymous_star(spark, folder, settings).dim_patient.select(
         "patient_id_hash", "date_of_birth", normalize_code("gender").alias("gender")
     )
     periods = {f"_{name}": F.expr(start) for name, start in BIRTH_PRECISIONS.items()}

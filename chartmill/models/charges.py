@@ -20,7 +20,7 @@ from chartmill.models.training import (
     pool_examples,
 )
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import Star, open_star
+from chartmill.plans.star import Star, pseudonymous_star
 from chartmill.scratch import materialize
 
 FEATURES = ("icd_code", "location", "lab_band", "code_and_labs")
@@ -58,7 +58,7 @@ def charge_model(
     The model explains the logarithm of the amount, so its effects are factors, its predictions are
     positive, and a few huge bills don't drag them up. Unseen codes and sites have a factor of 1.
     """
-    star = open_star(spark, folder, settings)
+    star = pseudonymous_star(spark, folder, settings)
     visits = materialize(billing_features(star, cutoff, currency), "bills")
     training, examples = pool_examples(visits.where("training"), FEATURES)
     later = visits.where("NOT training")

@@ -21,7 +21,7 @@ from chartmill.models.training import (
 )
 from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import Star, open_star
+from chartmill.plans.star import Star, pseudonymous_star
 from chartmill.scratch import materialize
 
 CATEGORIES = ("location", "weekday", "hour", "age_group")
@@ -76,7 +76,7 @@ def missed_visit_model(
     The model learns from site, weekday, hour, age and the patient's record before `cutoff`.
     `missed` is what really happened, for judging it.
     """
-    visits = booking_features(open_star(spark, folder, settings), cutoff)
+    visits = booking_features(pseudonymous_star(spark, folder, settings), cutoff)
     training, examples = pool_examples(visits.where("training"), ["missed", *CATEGORIES, *MEASURES])
     later = visits.where("NOT training")
     if not examples:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.models.training import model_path
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.plans.star import Star, open_star
+from chartmill.plans.star import Star, pseudonymous_star
 from chartmill.scratch import materialize
 from chartmill.sinks.tables import write_table
 
@@ -81,7 +81,7 @@ def patient_segments(
     Segments come from k-means on age and on the numbers of visits and labs, and serve to plan
     capacity by kind of patient.
     """
-    points = materialize(usage_features(open_star(spark, folder, settings), settings), "usage")
+    points = materialize(usage_features(pseudonymous_star(spark, folder, settings), settings), "usage")
     centres = find_centres(points, segments)
     assigned = points.withColumn("segment", _nearest(centres)["segment"] if centres else F.lit(0))
     profiles = assigned.groupBy("segment").agg(

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.privacy import NAME_MASK
 from chartmill.layout import CURATED_KEYS
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import lookup, mark_members
 from chartmill.operators.rules import EVIDENCE, Rule, apply_rules, has_parent, unique
 from chartmill.plans.settings import DEFAULTS, RunSettings
 from chartmill.plans.star import Star, computed_star
@@ -30,21 +30,28 @@ def integrity_rules(star: Star) -> dict[str, list[Rule]]:
             prepare=lambda rows: lookup(rows, counts, [key], nulls_match=True),
         )
 
+    def is_counted(name: str, table: str, key: str) -> Rule:
+        mark = partial(mark_members, table=star.table(table), on=[key], nulls_match=True)
+        return Rule(name, f"NOT {EVIDENCE}", prepare=lambda rows: mark(rows, flag=EVIDENCE))
+
+    patient = star.patient_key
     masked = rf"(?s)\A.{re.escape(NAME_MASK)}\z"
     both_masked = F.col("first_name").rlike(masked) & F.col("last_name").rlike(masked)
-    owners = star.fact_visit.groupBy("visit_id").agg(F.min("patient_id_hash").alias("_owner"))
+    owners = star.fact_visit.groupBy("visit_id").agg(F.min(patient).alias("_owner"))
     return {
         "dim_patient": [Rule("UNMASKED_NAME", ~both_masked)],
         "dim_provider": [refers_to("PROVIDER_WITHOUT_VISIT", "fact_visit", "provider_id")],
         "dim_icd": [],
         "fact_visit": [
-            refers_to("UNKNOWN_PATIENT", "dim_patient", "patient_id_hash"),
+            refers_to("UNKNOWN_PATIENT", "dim_patient", patient),
             refers_to("UNKNOWN_PROVIDER", "dim_provider", "provider_id"),
             refers_to("UNKNOWN_CODE", "dim_icd", "icd_code"),
+            is_counted("PROVIDER_WITHOUT_TOTAL", "provider_metrics", "provider_id"),
+            is_counted("CODE_WITHOUT_TOTAL", "diagnosis_metrics", "icd_code"),
         ],
         "fact_lab": [
             has_parent("UNKNOWN_VISIT", owners, ["visit_id"]),
-            Rule("OTHER_PATIENT_THAN_VISIT", "NOT patient_id_hash <=> _owner"),
+            Rule("OTHER_PATIENT_THAN_VISIT", f"NOT {patient} <=> _owner"),
         ],
         "provider_metrics": [recounts("provider_id", "total_visits")],
         "diagnosis_metrics": [recounts("icd_code", "diagnosis_count")],
@@ -58,12 +65,13 @@ def star_integrity_check(
 
     After a batch run only two counts can be above 0, since repeated list entries and unlisted codes
     are kept on purpose. Any other shows a table that later changes have left behind. A null key
-    repeats nothing and links nowhere.
+    repeats nothing and links nowhere, but visits without a code must have their total too.
     """
     star = computed_star(spark, folder, settings, CURATED_KEYS)
+    keys = CURATED_KEYS | {"dim_patient": (star.patient_key,)}
     counts = []
     for name, rules in integrity_rules(star).items():
-        chain = [unique("REPEATED_KEY", CURATED_KEYS[name]), *rules]
+        chain = [unique("REPEATED_KEY", keys[name]), *rules]
         verdicts = apply_rules(star.table(name), chain, independent=True)
         counts.append(verdicts.counts().withColumn("table_name", F.lit(name)))
     shown = ("table_name", "rule", "rows_checked", "violations")

@@ -14,7 +14,8 @@ JOIN (
         ('dim_patient', ['UNMASKED_NAME']),
         ('dim_provider', ['PROVIDER_WITHOUT_VISIT']),
         ('dim_icd', []),
-        ('fact_visit', ['UNKNOWN_PATIENT', 'UNKNOWN_PROVIDER', 'UNKNOWN_CODE']),
+        ('fact_visit', ['UNKNOWN_PATIENT', 'UNKNOWN_PROVIDER', 'UNKNOWN_CODE',
+                        'PROVIDER_WITHOUT_TOTAL', 'CODE_WITHOUT_TOTAL']),
         ('fact_lab', ['UNKNOWN_VISIT', 'OTHER_PATIENT_THAN_VISIT']),
         ('provider_metrics', ['WRONG_TOTAL']),
         ('diagnosis_metrics', ['WRONG_TOTAL'])

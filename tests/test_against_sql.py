@@ -22,7 +22,7 @@ ROWS_WITHOUT_INPUT = {
     "delivery_batch_run": 10,
     "emr_batch_run": 10,
     "star_corrections_refresh": 4,
-    "star_integrity_check": 16,
+    "star_integrity_check": 18,
     "validation_summary": 10,
     "validation_summary_compat": 10,
 }

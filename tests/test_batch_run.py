@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import inspect
 import random
 from pathlib import Path
 
@@ -150,3 +151,43 @@ def test_csv_extracts_give_the_same_star(spark, tmp_path):
     from_parquet = open_star(spark, write_folder(tmp_path / "parquet", **tables))
     for name in ("dim_patient", "fact_visit", "fact_lab"):
         assert_rows(from_csv.table(name), rows_of(from_parquet.table(name)))
+
+
+def jobs_taking(*names: str) -> list[str]:
+    return [job for job in JOBS if set(names) <= set(inspect.signature(JOBS[job]).parameters)]
+
+
+@pytest.mark.parametrize("name", jobs_taking("key"))
+def test_a_call_without_a_key_leaves_the_output_as_it_was(spark, finished, name):
+    input_dir, output_dir = finished
+    before = sorted(Path(output_dir).rglob("*"))
+    with pytest.raises(ValueError, match="A key is needed"):
+        JOBS[name](spark, input_dir, output_dir)
+    assert sorted(Path(output_dir).rglob("*")) == before
+
+
+@pytest.fixture(scope="module")
+def identified_dir(spark, tmp_path_factory) -> str:
+    input_dir = write_folder(tmp_path_factory.mktemp("in"), **CLEAN_INPUT)
+    output_dir = str(tmp_path_factory.mktemp("out"))
+    emr_batch_run(spark, input_dir, output_dir, RunSettings(hash_ids=False), KEY)
+    return output_dir
+
+
+@pytest.mark.parametrize("name", jobs_taking("folder", "settings"))
+def test_a_report_takes_raw_ids_or_refuses_them_clearly(spark, identified_dir, name):
+    try:
+        assert JOBS[name](spark, identified_dir, settings=RunSettings(hash_ids=False)).columns
+    except SchemaError as refusal:
+        assert "hashed patient ids" in str(refusal)
+
+
+def test_zero_and_negative_results_are_implausible(spark, tmp_path):
+    values = ["100"] * 6 + ["1", "0", "-100", "2001"]
+    folder = write_folder(
+        tmp_path,
+        raw_visits=[visit(f"V{n}") for n in range(len(values))],
+        raw_labs=[lab(f"V{n}", test_value=value) for n, value in enumerate(values)],
+    )
+    found = JOBS["implausible_lab_values"](spark, folder)
+    assert_rows(found, zip([1.0, 0.0, -100.0, 2001.0]), "result_value")

@@ -21,7 +21,7 @@ def test_terms_are_masked_as_whole_words_in_any_case(spark):
         ("Lee-Roy and Lee", "lee", "lee-roy", "***** and *****"),
         ("a.b axb $1\\E", "a.b", "$1\\e", "***** axb *****"),
         ("x " * 20_000 + "Ян", "", "ян", "x " * 20_000 + "*****"),
-        ("İpek called", "İpek".lower(), "", None),
+        ("İpek has chest pain", "İpek".lower(), "", "***** has chest pain"),
         (None, "ann", "lee", None),
     ]
     rows = spark.createDataFrame(cases, "text string, a string, b string, expected string")

@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill.jobs.batch import emr_batch_run
+from chartmill.jobs.encryption import encrypted_export
 from chartmill.layout import PATIENTS, VISITS
 from chartmill.maintenance import corrections
 from chartmill.maintenance.code_notices import apply_code_notices, code_revalidation
-from chartmill.maintenance.patient_history import merge_extracts
+from chartmill.maintenance.patient_history import merge_extracts, patient_history_merge
 from chartmill.plans.settings import RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import validate
 from chartmill.quality.integrity import star_integrity_check
 from chartmill.sinks.tables import stored_table, write_tables
 from chartmill.sources.extracts import read_entity, read_input
+from chartmill.streaming.visit_validation import stream_visit_validation
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.folders import KEY, lab, patient, visit, write_folder
 from tests.hostile import HostileTables
@@ -139,6 +141,7 @@ def test_the_integrity_check_finds_tables_that_were_left_behind(spark, tmp_path,
             ("dim_provider", "PROVIDER_WITHOUT_VISIT", 2, 2),
             ("fact_visit", "UNKNOWN_PATIENT", 1, 1),
             ("fact_visit", "UNKNOWN_PROVIDER", 1, 1),
+            ("fact_visit", "PROVIDER_WITHOUT_TOTAL", 1, 1),
             ("fact_lab", "UNKNOWN_VISIT", 2, 1),
             ("fact_lab", "OTHER_PATIENT_THAN_VISIT", 2, 2),
             ("provider_metrics", "WRONG_TOTAL", 2, 2),
@@ -161,3 +164,17 @@ def test_corrections_add_up_in_a_stored_run_and_leave_it_sound(spark, tmp_path,
 
     assert_rows(stored_table(spark, output_dir, "provider_metrics").read(), [("PR2", 2)])
     assert_rows(star_integrity_check(spark, output_dir).where("violations > 0"), [])
+    restored = encrypted_export(spark, output_dir, output_dir, key=KEY)
+    assert_rows(restored, [("V1", "PR2"), ("V2", "PR2")], "visit_id", "provider_id")
+
+
+def test_corrections_and_totals_follow_a_stream_in_its_folder(spark, input_dir, output_dir):
+    stream_visit_validation(spark, input_dir, output_dir)
+    moved = corrections.provider_metrics_refresh(spark, input_dir, output_dir)
+    assert_matches_sql(moved, input_dir, "provider_metrics_refresh")
+
+
+def test_the_patient_history_is_left_as_plain_parquet(spark, input_dir, output_dir):
+    patient_history_merge(spark, input_dir, output_dir)
+    plain = spark.read.parquet(f"{output_dir}/curated/dim_patient_history")
+    assert_matches_sql(plain, input_dir, "patient_history_merge")
