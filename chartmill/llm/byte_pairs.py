@@ -113,18 +113,19 @@ class Vocabulary:
         self.nothing = max(spelt) + 1
         in_order = [spelt.get(number, b"") for number in range(self.nothing + 1)]
         self.spellings = pa.array(in_order, pa.large_binary())
-        self.byte_ids = np.array([id_of[sign] for sign in sorted(byte_of, key=byte_of.get)])
+        self.byte_ids = np.int32([id_of[sign] for sign in sorted(byte_of, key=byte_of.get)])
 
         listed = definition["model"]["merges"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in listed)
         self.merges = np.array([(id_of[a], id_of[b], id_of[a + b]) for a, b in pairs])
         keys = self.merges[:, 0] << 32 | self.merges[:, 1]
-        self._ranks = keys.argsort()
+        self._ranks = keys.argsort().astype(np.int32)
         self._keys = keys[self._ranks]
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which each pair of symbols merges, if it does."""
-        return arrays.look_up(self._keys, self._ranks, left << 32 | right, _NO_RANK)
+        keys = left.astype(np.int64) << 32 | right
+        return arrays.look_up(self._keys, self._ranks, keys, _NO_RANK)
 
 
 class PairIndex:
@@ -137,14 +138,15 @@ class PairIndex:
     def __init__(self, vocabulary: Vocabulary, symbols: np.ndarray, bounds: np.ndarray) -> None:
         outside = len(symbols)
         self._vocabulary = vocabulary
-        self._symbols = np.append(symbols, vocabulary.nothing)
+        self._symbols = np.append(symbols, np.int32(vocabulary.nothing))
         self._next = np.arange(1, outside + 2, dtype=np.int32)
         self._previous = np.arange(-1, outside, dtype=np.int32)
         self._next[bounds - 1] = self._previous[bounds] = outside
         self._rank_at = np.full(outside + 1, _NO_RANK, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._file(np.arange(outside, dtype=np.int32))
+        for start in range(0, outside, arrays.SLICE_BYTES):
+            self._file(np.arange(start, min(start + arrays.SLICE_BYTES, outside)))
 
     def merge_all(self) -> np.ndarray:
         """Apply every rank. A token ends up at its first position, and `nothing` at its others."""
@@ -178,8 +180,8 @@ class PairIndex:
         """Add the pairs that start at these positions to the lists of their ranks."""
         ranks = self._vocabulary.ranks(self._symbols[at], self._symbols[self._next[at]])
         self._rank_at[at] = ranks
-        order = ranks.argsort()[np.count_nonzero(ranks == _NO_RANK) :]
-        at, ranks = at[order], ranks[order]
+        entries = np.sort((ranks.astype(np.int64) << 32 | at)[ranks != _NO_RANK])
+        at, ranks = entries.astype(np.int32), entries >> 32
         starts = arrays.run_starts(ranks).nonzero()[0]
         for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), None])):
             if rank not in self._positions:
@@ -192,17 +194,11 @@ class EncodedBatch:
     """The tokens of the distinct pre-tokens of some texts, and the pre-tokens of each text."""
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array) -> None:
-        splitter = Pretokenizer(vocabulary.special)
-        parts = [splitter.split(texts[rows]) for rows in arrays.slices(texts)]
-        numbered = pa.concat_arrays([part for part, _ in parts]).dictionary_encode()
-        ends = np.cumsum([len(part) for part, _ in parts])
-        uses = np.split(numbered.indices.to_numpy(), ends[:-1])
-        self._parts = [(used, bounds) for used, (_, bounds) in zip(uses, parts)]
-
-        data, bounds = arrays.flat_bytes(numbered.dictionary)
+        distinct, self._parts = _number_pretokens(Pretokenizer(vocabulary.special), texts)
+        data, bounds = arrays.flat_bytes(distinct)
         symbols = vocabulary.byte_ids[data]
         for token, number in vocabulary.special.items():
-            found = numbered.dictionary.index(token.encode()).as_py()
+            found = distinct.index(token.encode()).as_py()
             if found >= 0:
                 symbols[bounds[found] : bounds[found + 1]] = vocabulary.nothing
                 symbols[bounds[found]] = number
@@ -223,6 +219,20 @@ class EncodedBatch:
             yield ids, arrays.bounds_of(counts)[bounds]
 
 
+def _number_pretokens(
+    splitter: Pretokenizer, texts: pa.Array
+) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct pre-tokens and, for each run of texts, the numbers and bounds of its own."""
+    runs = (splitter.split(texts[rows]) for rows in arrays.slices(texts))
+    parts = [(pretokens.dictionary_encode(), bounds) for pretokens, bounds in runs]
+    united = pa.concat_arrays([part.dictionary for part, _ in parts]).dictionary_encode()
+    firsts = arrays.bounds_of([len(part.dictionary) for part, _ in parts])
+    return united.dictionary, [
+        (united.indices[first:].take(part.indices).to_numpy(), bounds)
+        for first, (part, bounds) in zip(firsts, parts)
+    ]
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
