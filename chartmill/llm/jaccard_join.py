@@ -161,17 +161,21 @@ def _by_crowd(sets: DataFrame) -> DataFrame:
 def _search(sets: DataFrame, pairs_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The links `(a, b)` between components, within the pairs of groups that `pairs_of` picks."""
     groups = materialize(_groups(sets), "groups")
-    pairs = pairs_of(_matrix(groups))
+    pairs = pairs_of(groups)
     pairs = pairs.selectExpr("least(group, target) AS group", "greatest(group, target) AS target")
     queries = groups.selectExpr("group", "members AS queries")
     targets = groups.selectExpr("group AS target", "members", "token_union")
-    opened = lookup(lookup(pairs.distinct(), queries, ["group"]), targets, ["target"])
+    asking = lookup(pairs.distinct(), queries, ["group"], "inner")
+    opened = lookup(asking, targets, ["target"], "inner")
     links = opened.mapInArrow(lambda batches: _link(batches, percent), "a bigint, b bigint")
     return materialize(links, "links")
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """Split each `family` into groups, with their `members`, `token_union` and `probes`."""
+    """Split each `family` into groups, with their `members`, `token_union` and `probes`.
+
+    A group's `sibling` is the first group of its family.
+    """
     needed = F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_TOKENS)
     split = sets.groupBy("family").agg(F.ceil(needed).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
@@ -180,6 +184,7 @@ def _groups(sets: DataFrame) -> DataFrame:
     gathered = grouped.agg(
         F.collect_list(F.struct("component", "tokens")).alias("members"),
         F.flatten(F.collect_list(probes)).alias("probes"),
+        F.expr("xxhash64(min(family), 0L) AS sibling"),
     )
     union = F.sort_array(F.array_distinct(F.flatten("members.tokens")))
     return gathered.withColumn("token_union", union)
@@ -200,19 +205,24 @@ def _matrix(groups: DataFrame) -> DataFrame:
     )
 
 
-def _leading_pairs(matrix: DataFrame) -> DataFrame:
-    """Pair each group with one target per token: that with the smallest set, the easiest match."""
+def _leading_pairs(groups: DataFrame) -> DataFrame:
+    """Pair each group with its sibling, and per token with the target that has the smallest set.
+
+    That set is the easiest to match, unless it is a mere excerpt. Then the sibling connects.
+    """
+    matrix = _matrix(groups)
     lead = F.min_by("group", F.struct("size", "group")).alias("target")
     leads = matrix.where("is_target").groupBy("token").agg(lead, *_target_limits())
-    return lookup(matrix, leads, ["token"], "inner", where=_fits())
+    led = lookup(matrix, leads, ["token"], "inner", where=_fits())
+    return led.select("group", "target").union(groups.select("group", "sibling"))
 
 
-def _unconnected_pairs(matrix: DataFrame) -> DataFrame:
+def _unconnected_pairs(groups: DataFrame) -> DataFrame:
     """Pair each group with every target of its tokens that lies in another component.
 
     A cell meets a token's components before their groups, so a crowd never meets itself.
     """
-    matrix = materialize(matrix, "matrix")
+    matrix = materialize(_matrix(groups), "matrix")
     targets = matrix.where("is_target").withColumnRenamed("component", "theirs")
     components = targets.groupBy("token", "theirs").agg(*_target_limits())
     apart = F.expr("(component = theirs) IS NOT true")

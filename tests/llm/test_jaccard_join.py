@@ -39,8 +39,8 @@ def test_a_crowd_of_near_copies_opens_few_pairs_of_groups(spark, monkeypatch):
     opened = []
 
     def counting(pairs_of):
-        def counted(matrix):
-            pairs = pairs_of(matrix)
+        def counted(groups):
+            pairs = pairs_of(groups)
             opened.append(pairs.select("group", "target").distinct().count())
             return pairs
 
