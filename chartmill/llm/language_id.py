@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
 from chartmill.llm.frames import annotate, constant, text_or_empty
-from chartmill.llm.learning import SPARSE_FIELDS, SparseRows, descend, sigmoid
+from chartmill.llm.learning import SPARSE_FIELDS, SparseRows, descend, fit_in_task, sigmoid
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -70,20 +70,22 @@ def train_language_code(docs: DataFrame, max_examples: int = 8000) -> LanguageCo
     The languages have equal shares of the sample, which a hash of the id picks. Rows without a
     language or a letter teach nothing. If none is left, the model knows no language.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & text_or_empty().rlike(r"\p{L}"))
+    labelled = docs.withColumn("lang", F.col("lang").cast("string")).where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     chances = {lang: max_examples / len(sizes) / size for lang, size in sizes.items()}
     lot = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")) / 2.0**64 + 0.5
     turn = lot / F.element_at(constant(chances, "map<string, double>"), F.col("lang"))
-    sample = labelled.select("text", "lang", turn.alias("turn")).where("turn <= 1")
+    sample = labelled.select(turn.alias("turn"), "lang", "text").where("turn <= 1")
+    sample = sample.where(text_or_empty().rlike(r"\p{L}"))
 
     def compute(texts: pa.Array) -> Iterator[list[pa.Array]]:
         return (features.to_arrow() for features in _features(texts))
 
     examples = annotate(sample, compute, pa.schema(SPARSE_FIELDS), text_or_empty()).drop("text")
-    return _fit(examples.orderBy(*examples.columns[1:], "lang").limit(max_examples).toArrow())
+    fitted = fit_in_task(examples, max_examples, _fit)
+    return LanguageCode(*fitted) if fitted else LanguageCode((), *np.zeros((3, 0, 0)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageCode, min_lead: float = 0.2) -> DataFrame:
@@ -121,7 +123,7 @@ def codewords(languages: int) -> np.ndarray:
     of their number, and of some random balanced codes the one with the most distant rows is taken.
     """
     if languages <= 6:
-        splits = np.arange(1, max(2 ** max(languages - 1, 0), 2))
+        splits = np.arange(1, max(2 ** (languages - 1), 2))
         return 1 - 2 * (splits >> np.arange(languages)[:, None] & 1)
     random = np.random.default_rng(0)
     halves = np.tile(1 - 2 * (np.arange(languages)[:, None] % 2), 10 * languages.bit_length())
@@ -129,12 +131,11 @@ def codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (1.0 * code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _fit(examples: pa.Table) -> LanguageCode:
+def _fit(examples: pa.Table) -> tuple:
+    """The fields of a `LanguageCode`."""
     languages = pc.unique(examples["lang"]).sort()
     code = codewords(len(languages))
     weights = np.zeros((2**FEATURE_BITS, code.shape[1]), np.float32)
-    if not len(languages):
-        return LanguageCode((), code, weights, np.ones(code.shape))
     features = SparseRows.of_table(examples)
     language = pc.index_in(examples["lang"], languages).to_numpy()
     # A rare language counts as much as a common one.
@@ -152,7 +153,7 @@ def _fit(examples: pa.Table) -> LanguageCode:
         agrees = features.take(rows).times(weights) * code[language[rows]] > 0
         np.add.at(right, language[rows], agrees)
     trust = right / right.mean(axis=1, keepdims=True)
-    return LanguageCode(tuple(languages.to_pylist()), code, weights, trust)
+    return tuple(languages.to_pylist()), code, weights, trust
 
 
 def _features(texts: pa.Array) -> Iterator[SparseRows]:

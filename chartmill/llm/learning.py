@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from chartmill.llm import arrays
 
@@ -81,6 +83,22 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def fit_in_task(examples: DataFrame, limit: int, fit: Callable[[pa.Table], tuple]) -> tuple | None:
+    """The parameters that `fit` finds from the first `limit` examples; None if there is none.
+
+    Examples are ordered by all their columns, so their layout cannot matter. They meet in a task,
+    and only the parameters come back.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if len(batch)]:
+            yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(filled)))]})
+
+    sample = examples.orderBy(*examples.columns).limit(limit).coalesce(1)
+    found = sample.mapInArrow(run, "fitted binary").collect()
+    return pickle.loads(found[0].fitted) if found else None
+
+
 def descend(
     parameters: Sequence[np.ndarray],
     gradients: Callable[[np.ndarray], Sequence[np.ndarray]],
