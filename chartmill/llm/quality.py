@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm import arrays
 from chartmill.llm.frames import annotate, text_or_empty
-from chartmill.llm.learning import SPARSE_FIELDS, SparseRows, descend, sigmoid
+from chartmill.llm.learning import SPARSE_FIELDS, SparseRows, descend, fit_in_task, sigmoid
 
 WORD_FEATURES = 2**14
 METADATA_FEATURES = 2**10
@@ -72,12 +72,12 @@ class FactorizationMachine:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted machine, the `metadata` columns it reads, and the scaling of the statistics."""
+    """A fitted machine, the scaling of the statistics, and the `metadata` columns it reads."""
 
     machine: FactorizationMachine
-    metadata: tuple[str, ...]
     means: np.ndarray
     spreads: np.ndarray
+    metadata: tuple[str, ...] = ()
 
     def inputs(self, hashed: SparseRows, statistics: np.ndarray) -> SparseRows:
         """The machine's feature rows. A statistic far outside the sample counts as just outside."""
@@ -114,7 +114,9 @@ def train_quality_model(
     fields = pa.schema(SPARSE_FIELDS | {"statistics": pa.list_(pa.float64())})
     examples = annotate(chosen, compute, fields, text_or_empty(), F.col("metadata"))
     examples = examples.select("doc_id", "label", *fields.names)
-    return _fit(examples.orderBy(*examples.columns).limit(max_examples).toArrow(), metadata, rank)
+    fitted = fit_in_task(examples, max_examples, lambda table: _fit(table, rank))
+    parameters, scaling = fitted or (_zero_parameters(rank), np.ones((2, _STATISTICS)))
+    return QualityModel(FactorizationMachine(*parameters), *scaling, tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -133,15 +135,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return annotate(docs, compute, score, text_or_empty(), _metadata_columns(model.metadata))
 
 
-def _fit(examples: pa.Table, metadata: Sequence[str], rank: int) -> QualityModel:
-    bias, weights, factors = np.zeros(1), np.zeros((_WIDTH, 1)), np.zeros((_WIDTH, rank))
+def _zero_parameters(rank: int) -> list[np.ndarray]:
+    return [np.zeros(1), np.zeros((_WIDTH, 1)), np.zeros((_WIDTH, rank))]
+
+
+def _fit(examples: pa.Table, rank: int) -> tuple:
+    """The parameters of the machine and the scaling of the statistics."""
+    bias, weights, factors = parameters = _zero_parameters(rank)
     machine = FactorizationMachine(bias, weights, factors)
-    if not len(examples):
-        return QualityModel(machine, tuple(metadata), np.zeros(_STATISTICS), np.ones(_STATISTICS))
     flat, _ = arrays.flat_lists(examples["statistics"].combine_chunks())
     statistics = flat.reshape(-1, _STATISTICS)
     scaling = statistics.mean(axis=0), statistics.std(axis=0) + 0.01
-    model = QualityModel(machine, tuple(metadata), *scaling)
+    model = QualityModel(machine, *scaling)
     hashed, labels = SparseRows.of_table(examples), examples["label"].to_numpy()
 
     def gradients(rows: np.ndarray) -> list[np.ndarray]:
@@ -152,8 +157,8 @@ def _fit(examples: pa.Table, metadata: Sequence[str], rank: int) -> QualityModel
         return [of_bias, of_weights, of_factors]
 
     factors += np.random.default_rng(0).normal(0, 0.01, factors.shape)
-    descend([bias, weights, factors], gradients, np.arange(len(labels)), rate=0.03)
-    return model
+    descend(parameters, gradients, np.arange(len(labels)), rate=0.03)
+    return parameters, scaling
 
 
 def _metadata_columns(names: Sequence[str]) -> Column:
