@@ -60,7 +60,7 @@ def ring_shards(spark: SparkSession, input_dir: str, shards: int = 24) -> DataFr
     """Each document's shard and slot, with the size and checksum of its record.
 
     A record is the text and an 8-byte length. The `law` says what is balanced: shards are at most
-    one row apart. Where a row goes depends on the other rows, so no `grown_shard` can be told ahead.
+    one row apart. A shard depends on the other rows too, so no `grown_shard` can be told ahead.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     records = _texts(spark, input_dir).select(

@@ -114,7 +114,8 @@ class UnigramModel:
             edges = node * CODE_POINTS + codes[bounds[unfinished] + depth]
             edges, node = np.unique(edges, return_inverse=True)
             parent, code = np.divmod(edges, CODE_POINTS)
-            states, scores, counts = self._step(states[parent], scores[parent], counts[parent], code)
+            inherited = states[parent], scores[parent], counts[parent]
+            states, scores, counts = self._step(*inherited, code)
 
             ended = lengths[unfinished] == depth + 1
             final_counts[unfinished[ended]] = counts[node[ended], 0]

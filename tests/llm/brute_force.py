@@ -69,7 +69,8 @@ def top_products(queries: list[tuple], items: list[tuple], k: int) -> list[tuple
     found = []
     for query_id, query in usable(queries):
         products = ((sum(a * b for a, b in zip(query, item)), n) for n, item in usable(items))
-        scored = sorted((-min(max(p, -(2**63)), 2**63 - 1), n) for p, n in products if n != query_id)
+        clipped = ((min(max(product, -(2**63)), 2**63 - 1), n) for product, n in products)
+        scored = sorted((-product, n) for product, n in clipped if n != query_id)
         found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(scored[:k], 1)]
     return found
 

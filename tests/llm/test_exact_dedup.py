@@ -24,8 +24,9 @@ def corpus() -> list[tuple]:
 
 
 def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, tmp_path):
-    with_clashes(frame(spark, corpus())).write.parquet(f"{tmp_path}/docs")
-    index = CopyIndex(spark, f"{tmp_path}/docs", f"{tmp_path}/state", lambda text: F.crc32(text) % 2)
+    source = f"{tmp_path}/docs"
+    with_clashes(frame(spark, corpus())).write.parquet(source)
+    index = CopyIndex(spark, source, f"{tmp_path}/state", lambda text: F.crc32(text) % 2)
     stream = index.start()
     stream.awaitTermination()
 

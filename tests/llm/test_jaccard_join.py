@@ -23,7 +23,8 @@ def test_chains_near_misses_and_odd_rows(spark):
     texts += [" ".join(words[:length]) for length in (104, 84, 67)]
     texts += [edited(rng, template, rng.randint(1, 3)) for _ in range(300)]
     texts += [f"{template} {prose(rng, 40)}" for _ in range(20)]
-    texts += ["Few Words", "few\twords ", "few words more", "É", "é", "", None, "ha " * 9, "ha " * 6]
+    texts += ["Few Words", "few\twords ", "few words more", "É", "é", "", None]
+    texts += ["ha " * 9, "ha " * 6]
     rows = [*with_odd_rows(texts), (None, template), (None, "few words")]
     assert_rows(find_components(with_clashes(frame(spark, rows))), components(rows))
 

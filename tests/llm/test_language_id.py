@@ -23,7 +23,8 @@ def examples(spark):
     rng = random.Random(1)
     languages = ["aa"] * 900 + ["bb"] * 60 + ["cc"] * 30 + ["dd"] * 10
     rows = [(n, prose(rng, rng.randint(5, 60), lang), lang) for n, lang in enumerate(languages)]
-    return labelled(spark, [*rows, rows[0], (None, "kalo", "aa"), (-1, None, "xx"), (-2, "a", None)])
+    rows += [rows[0], (None, "kalo", "aa"), (-1, None, "xx"), (-2, "a", None)]
+    return labelled(spark, rows)
 
 
 @pytest.fixture(scope="module")

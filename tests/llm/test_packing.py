@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from chartmill.llm.packing import fill_batches, optimal_bounds, plan_batches
 from tests.llm.corpora import frame, records, with_clashes
 
+COUNTS = st.integers(1, 9) | st.just(10**15)
+
 
 def padded_size(histogram: dict[int, int], bounds) -> int:
     return sum(count * min(b for b in bounds if b >= length) for length, count in histogram.items())
@@ -25,10 +27,7 @@ def least_padded_size(histogram: dict[int, int], buckets: int) -> int:
     return min(padded_size(histogram, (*inner, longest)) for inner in choices)
 
 
-@given(
-    st.dictionaries(st.integers(1, 40), st.integers(1, 9) | st.just(10**15), min_size=1, max_size=9),
-    st.integers(1, 6),
-)
+@given(st.dictionaries(st.integers(1, 40), COUNTS, min_size=1, max_size=9), st.integers(1, 6))
 def test_no_other_bounds_pad_less(histogram, buckets):
     bounds = optimal_bounds(histogram, buckets)
     assert len(bounds) <= buckets

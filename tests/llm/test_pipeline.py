@@ -32,7 +32,7 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
     passage, before, after = prose(rng, 60), prose(rng, 70) + " x\n", "y  " + prose(rng, 70)
     sharing = [(50, before + passage, "aa"), (51, f"{passage}\n{after}", "aa")]
     removed = {
-        "language_id": [(60, None, "aa"), (61, "", "aa"), (62, "1 2 3", "bb"), (63, "αβγ δε", None)],
+        "language_id": [(60, None, "aa"), (61, "", "aa"), (62, "1 2", "bb"), (63, "αβγ δε", None)],
         "exact_dedup": [clean[0], (70, clean[1][1].strip(), "bb")],
         "jaccard_join": [(80, edited(rng, clean[2][1], 1), "aa"), (81, clean[4][1].upper(), "aa")],
         "substring_dedup": [(90, passage, "aa"), *sharing],

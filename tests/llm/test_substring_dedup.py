@@ -22,7 +22,8 @@ def corpus() -> list[tuple]:
     texts = [prose(rng, 50), long, edited(rng, long, 150), "la " * 200, "tic tac " * 18]
     for length in (34, 35, 36, 80):
         passage = prose(rng, length)
-        texts += [f"{prose(rng, 9)} a {passage}", passage.replace(" ", " \n") + f" b {prose(rng, 5)}"]
+        spaced = passage.replace(" ", " \n")
+        texts += [f"{prose(rng, 9)} a {passage}", f"{spaced} b {prose(rng, 5)}"]
     inner, halves = prose(rng, 40), [prose(rng, 20), prose(rng, 20)]
     texts += [f"{inner} between {inner}", *halves, " ".join(halves), inner.upper()]
     texts += [f"{prose(rng, n % 30)} {(common, line)[n % 2]} {prose(rng, 25)}" for n in range(120)]
@@ -39,7 +40,8 @@ def test_the_recurring_windows_are_removed(spark, window, options):
     assert in_order((row["doc_id"], row["text"]) for row in cleaned) == in_order(rows)
     for row, places in zip(cleaned, recurring_places([row["text"] for row in cleaned], window)):
         words = words_of(row["text"])
-        assert (row["n_words"], row["n_removed"], row["shard"]) == (len(words), len(places), "shard")
+        assert (row["n_words"], row["n_removed"]) == (len(words), len(places))
+        assert row["shard"] == "shard"
         assert {n for span in row["removed_spans"] for n in range(*span.values())} == places
         assert words_of(row["kept_text"]) == [w for n, w in enumerate(words) if n not in places]
         assert places or row["kept_text"] == row["text"]

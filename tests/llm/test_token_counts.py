@@ -52,7 +52,7 @@ def test_a_unigram_file_gives_the_counts_of_its_own_encoder(spark, tmp_path):
 
     rng = random.Random(2)
     spelt = "▁" + prose(rng, 200).replace(" ", "▁")
-    pieces = sorted({spelt[at : at + length] for at in range(len(spelt)) for length in (1, 2, 3, 5)})
+    pieces = sorted({spelt[at : at + size] for at in range(len(spelt)) for size in (1, 2, 3, 5)})
     path = tmp_path / "unigram.model"
     listed = (piece(text, -rng.uniform(2, 12), 1) for text in pieces)
     path.write_bytes(piece("<unk>", 0, 2) + b"".join(listed))
