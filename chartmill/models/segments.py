@@ -81,7 +81,8 @@ def patient_segments(
     Segments come from k-means on age and on the numbers of visits and labs, and serve to plan
     capacity by kind of patient.
     """
-    points = materialize(usage_features(pseudonymous_star(spark, folder, settings), settings), "usage")
+    star = pseudonymous_star(spark, folder, settings)
+    points = materialize(usage_features(star, settings), "usage")
     centres = find_centres(points, segments)
     assigned = points.withColumn("segment", _nearest(centres)["segment"] if centres else F.lit(0))
     profiles = assigned.groupBy("segment").agg(

@@ -76,7 +76,8 @@ def test_an_unsupported_scheme_is_refused_before_any_work(spark):
 
 def test_staged_tables_keep_the_extra_columns_of_a_site(spark, tmp_path):
     sheets = {entity.sheet: text_rows([entity.required]) for entity in ENTITIES}
-    sheets[LABS.sheet] = text_rows([[" Unit", *LABS.columns, "note"], ["mg", "V1", "a", "1", "N/A"]])
+    header = [" Unit", *LABS.columns, "note"]
+    sheets[LABS.sheet] = text_rows([header, ["mg", "V1", "a", "1", "N/A"]])
     (tmp_path / "site.xlsx").write_bytes(workbook(sheets))
     workbook_ingest(spark, str(tmp_path), f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/staged/labs").first().extra_columns == {"unit": "mg"}

@@ -154,10 +154,10 @@ def test_malformed_lines_are_staged_with_their_text(spark, tmp_path):
     assert_rows(
         spark.read.parquet(f"{output_dir}/staged/labs"),
         [
-            (0, 2, False, None, "007", None, "5"),
-            (0, 3, True, lines[2], "V2", None, "6"),
-            (0, 4, True, lines[3], "V3", "a", "7"),
-            (0, 5, True, lines[4], None, None, None),
+            (0, 2, False, None, [], "007", None, "5"),
+            (0, 3, True, lines[2], [], "V2", None, "6"),
+            (0, 4, True, lines[3], [], "V3", "a", "7"),
+            (0, 5, True, lines[4], [], None, None, None),
         ],
     )
     events = [("DETECT", "Lab Results", 0), ("INGEST", "ALL", None)]
