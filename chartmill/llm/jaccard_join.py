@@ -1,4 +1,4 @@
-"""Group near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
+"""Link and group near-duplicates by the Jaccard similarity of their word shingles, exactly.
 
 The search goes through a token-group matrix (Li, Yu and Koudas, 2021), where a token is the 64-bit
 hash of a shingle. Similar sets are put into small groups, each stored with the union of its tokens.
@@ -10,19 +10,21 @@ Three things keep the work in proportion to the corpus, and none of them loses a
 - A document with too many tokens of its own can match nothing, and takes no further part.
 - A set finds groups through the matrix rows of its rarest tokens, of which any match shares one.
   Boilerplate therefore brings no groups together.
-- A first search tries one group per token, which connects a crowd of near copies. The second
-  search tries all groups, but none that is already connected to the set.
+- Where only components are wanted, a first search tries one group per token, which connects a
+  crowd of near copies. The second tries all groups, but none that is already connected to the set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.llm import arrays
 from chartmill.llm.frames import annotate, in_steps, unwrap, wrap
@@ -38,6 +40,51 @@ GROUP_TOKENS = 2**16
 _ROW_KEY = ["doc_id", "text_hash"]
 _SETS = pa.schema({"size": pa.int64(), "tokens": pa.list_(pa.int64())})
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
+_PAIRS = pa.schema(dict.fromkeys(["class_a", "class_b", "n_shared", "n_union"], pa.int64()))
+
+
+class SimilarPairs(NamedTuple):
+    """The result of a similarity join, in which a class of identical texts appears once.
+
+    Attributes:
+        members: Each row's `doc_id`, `n_shingles` and `class_id`, the least id with its text.
+        pairs: Each link as `class_a` < `class_b`, with the set sizes `n_shared` and `n_union`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The `members` with `n_links`, the number of other rows that each is linked with."""
+        sizes = self.members.where("class_id IS NOT NULL").groupBy("class_id").count()
+        ends = self.pairs.selectExpr("stack(2, class_a, class_b, class_b, class_a) (own, class_id)")
+        others = lookup(ends, sizes, ["class_id"], "inner").select("own", "count")
+        reached = sizes.selectExpr("class_id", "count - 1 AS rows").union(others)
+        totals = reached.groupBy("class_id").agg(F.sum("rows").alias("n_links"))
+        return lookup(self.members, totals, ["class_id"]).fillna({"n_links": 0})
+
+
+class Matches(NamedTuple):
+    """A query's component, and for each member that it links with, theirs and the set sizes."""
+
+    ours: int
+    theirs: np.ndarray
+    n_shared: np.ndarray
+    n_union: np.ndarray
+
+
+def find_pairs(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> SimilarPairs:
+    """Every link between different texts, with sets, links and odd rows as in `find_components`.
+
+    A row with an empty set is a class of its own, and one without an id has none. Different texts
+    that have the same least id share a class, which has no link with itself. A crowd of near
+    copies has quadratically many links; `find_components` groups it without listing them.
+    """
+    members, searched = _prepare(docs, percent, shingle_words)
+    opened = _open_groups(_by_least_token(searched), _unconnected_pairs)
+    pairs = opened.mapInArrow(lambda batches: _pair(batches, percent), from_arrow_schema(_PAIRS))
+    members = members.selectExpr("doc_id", "size AS n_shingles", "component AS class_id")
+    return SimilarPairs(materialize(members, "members"), materialize(pairs, "pairs"))
 
 
 def find_components(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -58,37 +105,48 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
     """Keep the row with the least id of each component. Rows of one id and text stay once."""
     later = _components(docs, percent, shingle_words).where("component_id < doc_id")
     rows = wrap(docs, doc_id=F.col("doc_id").cast("bigint"), text_hash=F.hash("text"))
-    return unwrap(lookup(rows, later, _ROW_KEY, "left_anti").dropDuplicates(_ROW_KEY))
+    # Any number of texts may lack an id, and a short hash would take some of them for repeats.
+    kept = lookup(rows, later, _ROW_KEY, "left_anti").withColumn("digest", _digest("row.text"))
+    return unwrap(kept.dropDuplicates([*_ROW_KEY, "digest"]))
 
 
 def _components(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    if not (0 < percent <= 100 and shingle_words > 0):
-        raise ValueError("The threshold lies in 1 to 100, and a shingle has at least one word.")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("text_hash"), "text")
-
     def steps() -> DataFrame:
-        loners = materialize(_loners(rows, percent, shingle_words), "loners")
-        others = lookup(rows, loners.select(*_ROW_KEY), _ROW_KEY, "left_anti")
-        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-        others = materialize(others.withColumn("digest", digest), "texts")
-        sets = materialize(_distinct_sets(others, shingle_words), "sets")
-
-        result = lookup(others.drop("text"), sets.drop("tokens"), ["digest"]).selectExpr(
-            *_ROW_KEY, "size", "IF(doc_id IS NULL OR size = 0, doc_id, component) AS component"
-        )
-        result = result.union(loners.select(*_ROW_KEY, "size", "doc_id"))
-        searched = materialize(_with_probes(sets.where("component IS NOT NULL"), percent), "probes")
+        result, searched = _prepare(docs, percent, shingle_words)
         for family, pairs in ((_by_least_token, _leading_pairs), (_by_crowd, _unconnected_pairs)):
-            links = _search(family(searched), pairs, percent)
+            opened = _open_groups(family(searched), pairs)
+            links = opened.mapInArrow(lambda batches: _link(batches, percent), "a bigint, b bigint")
+            links = materialize(links, "links")
             if not links.isEmpty():
                 merged = connected_components(links)
                 searched, result = _relabel(searched, merged), _relabel(result, merged)
         return result.selectExpr(*_ROW_KEY, "size AS n_shingles", "component AS component_id")
 
-    apply_runtime_settings(docs.sparkSession)
     return in_steps(docs.sparkSession, "components", steps)
 
 
+def _prepare(docs: DataFrame, percent: int, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """All rows with the least id of their text as `component`, and the sets that may have links."""
+    if not (0 < percent <= 100 and shingle_words > 0):
+        raise ValueError("The threshold lies in 1 to 100, and a shingle has at least one word.")
+    apply_runtime_settings(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("text_hash"), "text")
+    loners = materialize(_loners(rows, percent, shingle_words), "loners")
+    others = lookup(rows, loners.select(*_ROW_KEY), _ROW_KEY, "left_anti")
+    others = materialize(others.withColumn("digest", _digest("text")), "texts")
+    sets = materialize(_distinct_sets(others, shingle_words), "sets")
+
+    classed = lookup(others.drop("text"), sets.drop("tokens"), ["digest"]).selectExpr(
+        *_ROW_KEY, "size", "IF(doc_id IS NULL OR size = 0, doc_id, component) AS component"
+    )
+    searched = materialize(_with_probes(sets.where("component IS NOT NULL"), percent), "probes")
+    return classed.union(loners.select(*_ROW_KEY, "size", "doc_id")), searched
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def _with_tokens(rows: DataFrame, shingle_words: int, share: float = 1.0) -> DataFrame:
     """Swap `text` for its set's `size` and its ascending `tokens` in a `share` of all hashes."""
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
@@ -158,17 +216,15 @@ def _by_crowd(sets: DataFrame) -> DataFrame:
     return lookup(sets, crowds, ["component"]).withColumn("family", family).drop("count")
 
 
-def _search(sets: DataFrame, pairs_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The links `(a, b)` between components, within the pairs of groups that `pairs_of` picks."""
+def _open_groups(sets: DataFrame, pairs_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Once for each pair of groups that `pairs_of` picks, one's `queries` beside the other."""
     groups = materialize(_groups(sets), "groups")
     pairs = pairs_of(groups)
     pairs = pairs.selectExpr("least(group, target) AS group", "greatest(group, target) AS target")
     queries = groups.selectExpr("group", "members AS queries")
     targets = groups.selectExpr("group AS target", "members", "token_union")
     asking = lookup(pairs.distinct(), queries, ["group"], "inner")
-    opened = lookup(asking, targets, ["target"], "inner")
-    links = opened.mapInArrow(lambda batches: _link(batches, percent), "a bigint, b bigint")
-    return materialize(links, "links")
+    return lookup(asking, targets, ["target"], "inner")
 
 
 def _groups(sets: DataFrame) -> DataFrame:
@@ -248,15 +304,32 @@ def _link(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         links = []
         for queries, members, union in zip(*batch.select(["queries", "members", "token_union"])):
             found = _matches(queries.values, members.values, union.values.to_numpy(), percent)
-            links += _spanning_links(found)
+            links += _spanning_links({match.ours, *match.theirs.tolist()} for match in found)
         if links:
             yield pa.record_batch(list(zip(*links)), schema=_LINKS)
 
 
+def _pair(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """All links of each pair of groups. A group that meets itself finds its links twice."""
+    for batch in batches:
+        opened = zip(*batch.select(["group", "target", "queries", "members", "token_union"]))
+        for group, target, queries, members, union in opened:
+            found = _matches(queries.values, members.values, union.values.to_numpy(), percent)
+            are_apart = group != target
+            pairs = [
+                (min(ours, theirs), max(ours, theirs), n_shared, n_union)
+                for ours, *columns in found
+                for theirs, n_shared, n_union in zip(*(column.tolist() for column in columns))
+                if ours < theirs or (are_apart and ours > theirs)
+            ]
+            if pairs:
+                yield pa.record_batch(list(zip(*pairs)), schema=_PAIRS)
+
+
 def _matches(
     queries: pa.StructArray, members: pa.StructArray, union: np.ndarray, percent: int
-) -> Iterator[set[int]]:
-    """For each query that links with members of a group, its component and theirs."""
+) -> Iterator[Matches]:
+    """The links of each query in a group, whose members it meets only if the union allows one."""
     tokens, bounds = arrays.flat_lists(queries.field("tokens"))
     member_tokens, member_bounds = arrays.flat_lists(members.field("tokens"))
     sizes, member_sizes = np.diff(bounds), np.diff(member_bounds)
@@ -272,9 +345,10 @@ def _matches(
     ours, theirs = queries.field("component").to_pylist(), members.field("component").to_numpy()
     for query in qualifying:
         shared = holds[in_union[bounds[query] : bounds[query + 1]]].sum(axis=0)
-        linked = 100 * shared >= percent * (sizes[query] + member_sizes - shared)
+        united = sizes[query] + member_sizes - shared
+        linked = 100 * shared >= percent * united
         if linked.any():
-            yield {ours[query], *theirs[linked].tolist()}
+            yield Matches(ours[query], theirs[linked], shared[linked], united[linked])
 
 
 def _spanning_links(connected: Iterable[set[int]]) -> list[tuple[int, int]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 
 def words_of(text: str | None) -> list[str]:
@@ -27,6 +28,14 @@ def shingles_of(text: str | None, length: int) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + length]) for start in starts}
 
 
+def links(rows: list[tuple], percent: int = 80, length: int = 5) -> list[tuple]:
+    """The positions of every two linked rows, with the sizes of their intersection and union."""
+    sets = [set() if doc_id is None else shingles_of(text, length) for doc_id, text in rows]
+    filled = [(n, own) for n, own in enumerate(sets) if own]
+    sizes = ((m, n, len(a & b), len(a | b)) for (m, a), (n, b) in combinations(filled, 2))
+    return [link for link in sizes if 100 * link[2] >= percent * link[3]]
+
+
 def components(rows: list[tuple], percent: int = 80, length: int = 5) -> list[tuple]:
     """Each row's id, set size and the least id that it reaches."""
     sets = [shingles_of(text, length) for _, text in rows]

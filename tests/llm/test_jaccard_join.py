@@ -1,13 +1,17 @@
-"""The components are those that comparing all pairs gives."""
+"""The links and components are those that comparing all pairs gives."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from chartmill.llm import jaccard_join
-from chartmill.llm.jaccard_join import GROUP_SETS, find_components
+from chartmill.llm.jaccard_join import GROUP_SETS, drop_near_duplicates, find_components, find_pairs
 from tests.comparison import assert_rows
-from tests.llm.brute_force import components
+from tests.llm.brute_force import components, links, words_of
 from tests.llm.corpora import edited, frame, prose, with_clashes, with_odd_rows
 
 
@@ -36,6 +40,40 @@ def test_dense_sets_over_a_small_vocabulary(spark):
     assert_rows(find_components(frame(spark, rows), 55, 1), components(rows, 55, 1))
 
 
+@pytest.mark.parametrize(("percent", "length"), [(80, 5), (55, 1)])
+def test_the_join_lists_each_link_between_different_texts_once(spark, percent, length):
+    rng = random.Random(4)
+    template, vocabulary = prose(rng, 100), [f"w{n}" for n in range(30)]
+    texts = [edited(rng, template, rng.randint(0, 3)) for _ in range(3 * GROUP_SETS)]
+    texts += [" ".join(rng.sample(vocabulary, rng.randint(1, 9))) for _ in range(200)]
+    rows = with_odd_rows([*texts, template.upper(), "", None])
+    classes = [
+        next(n for n, other in rows if other == text) if doc_id and words_of(text) else doc_id
+        for doc_id, text in rows
+    ]
+    linked = links(rows, percent, length)
+
+    found = find_pairs(with_clashes(frame(spark, rows)), percent, length)
+
+    pairs = {(*sorted([classes[m], classes[n]]), *sizes) for m, n, *sizes in linked}
+    assert_rows(found.pairs, [pair for pair in pairs if pair[0] != pair[1]])
+    counts = Counter(end for link in linked for end in link[:2])
+    expected = [(doc_id, classes[n], counts[n]) for n, (doc_id, _) in enumerate(rows)]
+    assert_rows(found.link_counts(), expected, "doc_id", "class_id", "n_links")
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    found = find_pairs(frame(spark, []))
+    assert found.pairs.isEmpty() and found.link_counts().isEmpty()
+
+
+def test_different_texts_without_an_id_stay_even_if_their_hashes_collide(spark):
+    texts = spark.range(400000).selectExpr("md5(string(id)) AS text")
+    by_hash = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    rows = [(None, text) for text in by_hash.where("a != b").select("a", "b").first()]
+    assert_rows(drop_near_duplicates(frame(spark, rows * 2)), rows)
+
+
 def test_a_crowd_of_near_copies_opens_few_pairs_of_groups(spark, monkeypatch):
     opened = []
 
