@@ -7,9 +7,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmill.llm.salting import salt_repeats
 from chartmill.session import shuffle_partitions
 
 MAX_CELL_ROWS = 2**20
+MAX_EQUAL_ROWS = 2**12
 
 
 def number_rows(
@@ -20,17 +22,19 @@ def number_rows(
     The leading bits of the hash of `identity` cut each group into cells. The cells are numbered
     side by side and shifted by the sizes of the cells before them. `group_sizes` only decides how
     many cells there are, which changes no number. Rows of equal `identity` get adjacent numbers.
+    If there are more than `MAX_EQUAL_ROWS` of them, they fill cells of their own, which come last.
     """
     even_share = sum(group_sizes) // (8 * shuffle_partitions(rows.sparkSession))
     cell_rows = max(min(even_share, MAX_CELL_ROWS), 1)
     bits = max((max(group_sizes, default=0) // cell_rows).bit_length(), 1)
-    hashed = rows.withColumn("_hash", F.xxhash64(F.lit("order"), *identity))
-    cells = hashed.withColumn("_cell", F.shiftright("_hash", 64 - bits))
-
-    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_cell"))
-    sizes = cells.groupBy(group, "_cell").count()
-    offsets = sizes.select(group, "_cell", (so_far - F.col("count")).alias("_offset"))
-    in_cell = Window.partitionBy(group, "_cell").orderBy("_hash", *identity)
+    salted = salt_repeats(rows, F.xxhash64(F.lit("order"), *identity), MAX_EQUAL_ROWS).rows
+    cells = salted.selectExpr("*", f"IF(_salt > 0, _hash, shiftright(_hash, {64 - bits})) AS _cell")
+
+    cell = [group, "_cell", "_salt"]
+    in_group = Window.partitionBy(group).orderBy(F.col("_salt") > 0, "_cell", "_salt")
+    before = F.sum("count").over(in_group) - F.col("count")
+    offsets = cells.groupBy(*cell).count().select(*cell, before.alias("_offset"))
+    in_cell = Window.partitionBy(*cell).orderBy("_hash", *identity)
     number = F.col("_offset") + F.row_number().over(in_cell) - 1
-    numbered = cells.join(offsets, [group, "_cell"]).withColumn("number", number)
-    return numbered.drop("_hash", "_cell", "_offset")
+    numbered = cells.join(offsets, cell).withColumn("number", number)
+    return numbered.drop("_hash", "_salt", "_cell", "_offset")

@@ -96,8 +96,8 @@ def assign_shards(
 
     Every row is placed, and an empty table stays empty. Null is a key like any other. Rows with
     one key start from one point and overflow like any others, in an order that the columns `ties`
-    decide; name some if a key can be very frequent. `rows` is read three times, twice only for
-    these columns.
+    decide. A key or a row may repeat any number of times. `rows` is read once in full, and three
+    times for these columns alone.
     """
     if slack < 0:
         raise ValueError("The slack cannot be negative.")

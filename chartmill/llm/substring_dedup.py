@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 from chartmill.llm import arrays
 from chartmill.llm.arrays import Words
 from chartmill.llm.frames import annotate, in_steps, unwrap, wrap
+from chartmill.llm.salting import salt_repeats
 from chartmill.operators.joins import lookup
 from chartmill.scratch import materialize
 from chartmill.session import apply_runtime_settings
@@ -89,17 +90,15 @@ def remove_repeats(
     anchor is split, bound a task's memory and change no result.
 
     A null text has no words and stays null; a text shorter than a window is unchanged. Ids only
-    spread the rows and may be null. Repeated rows are copies of each other, a long text only has
-    to fit into a task, and an empty table stays empty.
+    spread the rows and may be null. Repeated rows are copies of each other and may fill many
+    shards. A long text only has to fit into a task, and an empty table stays empty.
     """
     if window < 1 or crowd < 2:
         raise ValueError("A window has at least one word, and a crowd at least two sightings.")
     spark = docs.sparkSession
     apply_runtime_settings(spark)
     docs = docs.withColumn("text", F.col("text").cast("string"))
-    size = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
-    n_shards = max((size or 0) // shard_bytes, spark.sparkContext.defaultParallelism)
-    sharded = wrap(docs, shard=F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)))
+    sharded = deal_into_shards(docs, shard_bytes)
     suspects = in_steps(spark, "anchors", lambda: _repeated_anchors(sharded, window, crowd))
 
     # Both passes read the same shuffle of the documents.
@@ -118,6 +117,14 @@ def remove_repeats(
     return unwrap(located, *_OUTCOME.names)
 
 
+def deal_into_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each wrapped `row` with its `shard`, which holds about `shard_bytes` of text."""
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + _ROW_BYTES
+    rows, total = salt_repeats(wrap(docs), F.xxhash64("row.doc_id", "row.text"), shard_bytes, size)
+    n_shards = max(total // shard_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    return rows.selectExpr("row", f"(pmod(_hash, {n_shards}) + _salt) % {n_shards} AS shard")
+
+
 def _repeated_anchors(sharded: DataFrame, window: int, crowd: int) -> DataFrame:
     """The anchors of each `shard` that occur again anywhere, and whether they are `crowded`."""
 

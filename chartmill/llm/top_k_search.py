@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.llm import arrays
 from chartmill.llm.frames import annotate, constant
+from chartmill.llm.salting import salt_repeats
 from chartmill.scratch import materialize
 from chartmill.session import apply_runtime_settings
 
@@ -91,7 +92,9 @@ def top_products(
     asking = reachable.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
     asking = asking.withColumn("cell", F.expr("explode(sequence(0L, cells - 1))"))
     cells = F.get(F.filter(layout, lambda entry: entry.band == F.col("band")), 0).cells
-    offered = items.withColumn("cell", F.pmod(F.xxhash64("vec_id", "vector"), cells))
+    offered = salt_repeats(items, F.xxhash64("vec_id", "length"), cell_rows).rows
+    offered = offered.withColumn("cell", (F.pmod("_hash", cells) + F.col("_salt")) % cells)
+    offered = offered.drop("_hash", "_salt")
     offered = offered.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
 
     tile = ("block", "band", "cell")

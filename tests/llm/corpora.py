@@ -32,7 +32,7 @@ ODD_TEXTS = [
 # Names that the operators use for working columns or results.
 CLASHING = (
     "row shard slot size token tokens count number arc start end score n_tokens n_words digest "
-    "locator content group component ambiguous kept_text label turn _metadata _hash a.b"
+    "locator content group component ambiguous kept_text label turn _metadata _hash _salt a.b"
 ).split()
 
 

@@ -27,6 +27,13 @@ def test_tiles_of_skewed_lengths_with_a_hot_vector(spark):
     assert_rows(found, brute_force.top_products(queries, items, 5))
 
 
+def test_an_item_that_is_repeated_beyond_one_cell(spark):
+    queries = [(n, [n % 7 - 3, n % 5]) for n in range(40)]
+    items = queries + [(99, [3, 1])] * 200
+    found = top_products(vectors(spark, queries), vectors(spark, items), 5, tile_values=40)
+    assert_rows(found, brute_force.top_products(queries, items, 5))
+
+
 def test_odd_vectors(spark):
     odd = [[0, 0], [], [3], [-1, -2], [-5, -1, 7], None, [1, None], [2**31 + 1] * 2, [2**62, -1]]
     queries = [*enumerate(odd), (None, [1, 1])]
