@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from chartmill.functions.text import null_if_empty
 
 DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy")
+# The same, followed by unpadded, day-first and month-name dates.
+SITE_DATE_FORMATS = (
+    *DATE_FORMATS,
+    "yyyy-M-d",
+    "M/d/yyyy",
+    "dd/MM/yyyy",
+    "dd.MM.yyyy",
+    "dd MMM yyyy",
+)
 INTEGER_PATTERN = r"\A-?[0-9]{1,15}\z"
 NUMBER_PATTERN = r"\A-?[0-9]{1,15}(?:\.[0-9]{1,15})?\z"
 
@@ -111,13 +120,31 @@ def _parse_as(text: Column, layout: str) -> Column:
     if not re.search("[A-SU-Za-z']", literals):
         return _as_iso_text(text, layout).try_cast("timestamp_ntz")
     pattern = re.sub(f"({_QUOTED})|T", lambda found: found[1] or "'T'", layout)
+    # Spark's parser takes any number of digits for an unpadded field, and is slow to refuse a text.
+    shaped = F.when(text.rlike(_shape(pattern)), text)
     # Read as UTC, so that no time falls into a gap of the session's zone.
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    instant = F.try_to_timestamp(F.concat(shaped, F.lit(" Z")), F.lit(f"{pattern} X"))
     epoch = timestamp_literal(datetime(1970, 1, 1))
     moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
     return F.when(F.year(moment).between(1, 9999), moment)
 
 
+def _shape(pattern: str) -> str:
+    """A regular expression for the texts with the digits, letters and literals of `pattern`."""
+
+    def shape_of(piece: str) -> str:
+        if not re.fullmatch(_FIELD, piece):
+            return re.escape(piece.strip("'") or "'")
+        if piece in ("MMM", "MMMM", "a"):
+            return "[A-Za-z]+"
+        if piece.startswith("S"):
+            return rf"\d{{1,{len(piece)}}}"
+        return r"\d\d?" if len(piece) == 1 else r"\d" * len(piece)
+
+    pieces = re.findall(f"{_QUOTED}|{_FIELD}|.", pattern, re.DOTALL)
+    return rf"\A(?i){''.join(map(shape_of, pieces))}\z"
+
+
 def _as_iso_text(text: Column, layout: str) -> Column:
     """Rewrite `text` in ISO notation where it has the shape of `layout`."""
     pieces = re.split(f"({'|'.join(_ISO_FIELDS)})", layout)

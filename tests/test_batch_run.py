@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import inspect
 import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartmill.catalog import JOBS
-from chartmill.jobs.batch import RunStopped, emr_batch_run, run_batch
+from chartmill.jobs.batch import RunStopped, emr_batch_run, run_batch, site_date_formats_run
 from chartmill.layout import CURATED_KEYS, TABLE_KEYS
 from chartmill.operators.columns import SchemaError
 from chartmill.plans.settings import RunSettings
@@ -191,3 +192,20 @@ def test_zero_and_negative_results_are_implausible(spark, tmp_path):
     )
     found = JOBS["implausible_lab_values"](spark, folder)
     assert_rows(found, zip([1.0, 0.0, -100.0, 2001.0]), "result_value")
+
+
+def test_further_date_formats_rescue_rows_and_reveal_twins(spark, tmp_path):
+    written = ["02/03/2024", "2024-2-3", "2/3/2024", "03.02.2024", "03 FEB 2024"]
+    visits = [visit(f"V{n}", visit_date=text) for n, text in enumerate(written)]
+    visits += [visit("twin"), visit("twin", visit_date="1/2/2024")]
+    visits += [visit("unborn", visit_date="12 May 1980"), visit("unreal", visit_date="30.02.2024")]
+    tables = {"raw_patients": [patient("P1", born="13/05/1980")], "raw_labs": [lab("V1")]}
+    input_dir = write_folder(tmp_path / "in", raw_visits=visits, **tables)
+
+    with pytest.raises(ValueError, match="date format"):
+        site_date_formats_run(spark, input_dir, f"{tmp_path}/out", key=KEY, date_formats=["d/M/yy"])
+    assert not (tmp_path / "out").exists()
+
+    expected = [(f"V{n}", datetime(2024, 2, 3), date(1980, 5, 13), int(n == 1)) for n in range(5)]
+    result = site_date_formats_run(spark, input_dir)
+    assert_rows(result, expected, "visit_id", "visit_date", "date_of_birth", "lab_count")

@@ -110,6 +110,7 @@ def test_unpadded_dates_and_month_names_parse_in_the_first_format_that_fits(spar
         "March 10, 2024 2:30 AM": datetime(2024, 3, 10, 2, 30),
     }
     unreal = ["2/30/2024", "1/5/24", "1/5/2024 ", "05 Jan 0000", "05 Foo 2024", None]
+    unreal += ["001/5/2024", "1/5/+2024", "1/5/02024", "5 Jan 2024", "05 ſep 2024"]
     check(spark, lambda text: parse_timestamp(text, formats), cases | dict.fromkeys(unreal))
 
 
