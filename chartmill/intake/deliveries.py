@@ -9,9 +9,10 @@ from chartmill.functions.parsing import common_type
 from chartmill.functions.text import normalize_code, null_if_missing, sql_strings
 from chartmill.intake.workbooks import run_workbook_batch
 from chartmill.jobs.batch import key_or_trial_key
-from chartmill.layout import ENTITIES, ICD
+from chartmill.layout import ENTITIES, ICD, ID_COLUMNS
+from chartmill.operators.joins import lookup
 from chartmill.plans.settings import DEFAULTS, RunSettings
-from chartmill.scratch import output_or_scratch
+from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.audit import AuditTrail
 from chartmill.sinks.tables import write_table
 from chartmill.sources import sheets
@@ -127,6 +128,35 @@ def infer_column_types(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def typed_sheet_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every value that isn't missing, in the type that its column has within its own sheet.
+
+    `value_type` names the one value column that is filled. One word among numbers keeps a whole
+    column text, and ids always stay text, so that their leading zeros survive.
+    """
+    rows, described = _open(spark, input_dir)
+    named = F.zip_with("names", "field_values", lambda name, text: F.when(name.isNotNull(), text))
+    records = sheets.read_records(rows, described, SHEET).select(
+        *SHEET, "row_no", "names", F.transform(named, null_if_missing).alias("texts")
+    )
+    records = materialize(records, "records")
+    each_text = F.posexplode("texts").alias("at", "text")
+
+    # A sheet's types go to its records as one row, so that single values are never shuffled.
+    columns = records.select(*SHEET, each_text).groupBy(*SHEET, "at")
+    inferred = columns.agg(common_type(F.col("text")).alias("kind")).groupBy(*SHEET)
+    kinds = inferred.agg(F.expr("sort_array(collect_list(struct(at, kind))).kind AS kinds"))
+    cells = lookup(records, kinds, SHEET).select("*", each_text).where("text IS NOT NULL")
+    is_id = f"names[at] IN ({sql_strings(ID_COLUMNS)})"
+    typed = cells.selectExpr("*", f"IF({is_id}, 'string', kinds[at]) AS value_type")
+    values = (
+        f"{kind}(IF(value_type = '{kind}', text, NULL)) AS {kind}_value"
+        for kind in ("bigint", "double", "string")
+    )
+    place = ("row_no", "at + 1 AS column_no", "names[at] AS column_name")
+    return typed.selectExpr(*SHEET, *place, "value_type", *values)
+
+
 def delivery_batch_run(
     spark: SparkSession,
     input_dir: str,

@@ -5,14 +5,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.text import sql_strings
 from chartmill.jobs.batch import FinishedRun, key_or_trial_key, run_batch
-from chartmill.layout import ENTITIES, QUARANTINE_KEYS
+from chartmill.layout import ENTITIES, EXTRA_PREFIX, ICD, LABS, QUARANTINE_KEYS, VISITS, Entity
+from chartmill.operators.columns import quoted
 from chartmill.operators.joins import lookup
 from chartmill.parallel import run_together
 from chartmill.plans.settings import DEFAULTS, RunSettings
@@ -21,8 +22,16 @@ from chartmill.plans.validation import STANDARD_RULES, Validation
 from chartmill.scratch import materialize, output_or_scratch
 from chartmill.sinks.audit import AuditTrail
 from chartmill.sinks.tables import write_table, write_tables
+from chartmill.sources.extracts import Extracts
 from chartmill.sources.workbooks import Intake, entity_table, read_workbooks, unpack
 
+# The table that takes an entity's extra columns, and SQL for the id and the test of its rows.
+_TAKES_EXTRAS = {
+    VISITS: ("fact_visit", "visit_id", "string(NULL)"),
+    LABS: ("fact_lab", "visit_id", "test_name"),
+    ICD: ("dim_icd", "icd_code", "string(NULL)"),
+}
+
 
 def workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every non-empty row of every sheet as text. Unreadable files go to `intake/unreadable`."""
@@ -52,18 +61,8 @@ def workbook_ingest(
     """
     output_dir = output_or_scratch(spark, output_dir)
     intake = Intake(*unpack(read_workbooks(spark, input_dir)))
-    records, trail = run_together(
-        spark,
-        lambda: materialize(intake.records(), "records"),
-        lambda: _report_intake(intake, output_dir),
-    )
-    origin = ("workbook_id", "row_no", "malformed", "source_text", "extra_columns")
-    staged = f"{output_dir}/staged"
-    writes = (
-        partial(write_table, entity_table(records, kind, *origin), f"{staged}/{kind.name}")
-        for kind in ENTITIES
-    )
-    run_together(spark, *writes)
+    records, trail = _load_records(intake, output_dir)
+    _stage(records, output_dir)
     trail.log_ingest()
     return records.drop("source_text", "extra_columns")
 
@@ -135,6 +134,63 @@ def workbook_batch_run(
     return star.with_lab_count(lookup(visits, surnames, [settings.patient_key]))
 
 
+def workbook_extra_columns(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = DEFAULTS,
+    key: bytes | None = None,
+) -> DataFrame:
+    """Pool the workbooks into a star that keeps the sites' own columns, and list their values.
+
+    Further columns of the visit, lab and code sheets pass through `staged` into `fact_visit`,
+    `fact_lab` and `dim_icd` as text, and equal names form one column. They change no rule's
+    outcome. Those of the patient sheet, and any named like a patient's id or name or like a
+    derived column, stay out. The rest is not masked, so use this only where sites can be trusted.
+    """
+    key = key_or_trial_key(key, output_dir)
+    output_dir = output_or_scratch(spark, output_dir)
+    intake = Intake(*unpack(read_workbooks(spark, input_dir)))
+    extras = intake.extra_names()
+    records, trail = _load_records(intake, output_dir)
+    staged = _stage(records, output_dir)
+
+    def with_extras(entity: Entity) -> DataFrame:
+        own = {EXTRA_PREFIX + name: F.col("extra_columns")[name] for name in extras[entity.name]}
+        return staged[entity].withColumns(own).select(*entity.columns, *map(quoted, own))
+
+    star = run_batch(Extracts(with_extras), output_dir, key, settings, trail=trail).star
+    listed = []
+    for entity, (table, record_id, test_name) in _TAKES_EXTRAS.items():
+        names = extras[entity.name]
+        values = F.map_from_arrays(F.lit(names), F.array(*map(quoted, names)))
+        cells = F.explode(values.cast("map<string, string>"))
+        listed.append(star.table(table).select(F.lit(table), record_id, F.expr(test_name), cells))
+    columns = ("table_name", "record_id", "test_name", "column_name", "column_value")
+    return reduce(DataFrame.union, listed).toDF(*columns).where("column_value IS NOT NULL")
+
+
+def _load_records(intake: Intake, output_dir: str) -> tuple[DataFrame, AuditTrail]:
+    """Work out the records once, while the intake is reported."""
+    records, trail = run_together(
+        intake.decisions.sparkSession,
+        lambda: materialize(intake.records(), "records"),
+        lambda: _report_intake(intake, output_dir),
+    )
+    return records, trail
+
+
+def _stage(records: DataFrame, output_dir: str) -> dict[Entity, DataFrame]:
+    """Replace the four staged tables, and return them as stored."""
+    origin = ("workbook_id", "row_no", "malformed", "source_text", "extra_columns")
+    staged = f"{output_dir}/staged"
+    writes = (
+        partial(write_table, entity_table(records, kind, *origin), f"{staged}/{kind.name}")
+        for kind in ENTITIES
+    )
+    return dict(zip(ENTITIES, run_together(records.sparkSession, *writes)))
+
+
 def _report_intake(intake: Intake, output_dir: str) -> AuditTrail:
     """List the rejected files and open the run's audit trail with the sheets that hold CSV."""
     trail = AuditTrail(intake.decisions.sparkSession, output_dir)

@@ -61,6 +61,22 @@ ENTITIES = (PATIENTS, VISITS, LABS, ICD)
 # The names that a code list may give its code column, in order of preference.
 CODE_COLUMN_NAMES = ("code", "icd", "icd_code", "icd10", "diagnosis_code", "diag_code", "diagnosis")
 
+# Ids are text even where they look like numbers, since their leading zeros count.
+ID_COLUMNS = ("patient_id", "visit_id", "provider_id")
+
+# A site's own columns pass the rules under this prefix, so that no name can change an outcome.
+EXTRA_PREFIX = "extra:"
+# The names that a site's own column may not bring into the star: they identify or are derived.
+RESERVED_NAMES = (
+    "patient_id",
+    "first_name",
+    "last_name",
+    "patient_id_hash",
+    "icd_code",
+    "icd_description",
+    "icd_valid_flag",
+)
+
 CURATED = "curated"
 QUARANTINE = "quarantine"
 ENCRYPTED = "encrypted"

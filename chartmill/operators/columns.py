@@ -30,6 +30,13 @@ def normalize_headers(rows: DataFrame, table: str = "The table") -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def without_prefix(rows: DataFrame, prefix: str) -> DataFrame:
+    """Take `prefix` off each column name, unless another column already has the shorter one."""
+    shorter = {name: name.removeprefix(prefix) for name in rows.columns}
+    names = [name if short in shorter else short for name, short in shorter.items()]
+    return rows if names == list(shorter) else rows.toDF(*names)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], table: str = "The table") -> DataFrame:
     """Return `rows` if it has all the named columns; otherwise fail, listing those it has."""
     absent = [name for name in names if name not in rows.columns]

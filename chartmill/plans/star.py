@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from chartmill import files
 from chartmill.functions.privacy import hash_id, mask_name
-from chartmill.layout import CURATED, LABS, TABLE_KEYS
-from chartmill.operators.columns import SchemaError
+from chartmill.layout import CURATED, EXTRA_PREFIX, LABS, TABLE_KEYS
+from chartmill.operators.columns import SchemaError, without_prefix
 from chartmill.operators.joins import lookup
 from chartmill.operators.rules import Verdicts, tallied
 from chartmill.plans import validation
@@ -160,7 +160,9 @@ class PlannedStar(Star):
         }
 
         def plan(name: str) -> DataFrame:
-            return VISIT_ROLLUPS[name](self.fact_visit) if name in VISIT_ROLLUPS else plans[name]()
+            if name in VISIT_ROLLUPS:
+                return VISIT_ROLLUPS[name](self.fact_visit)
+            return without_prefix(plans[name](), EXTRA_PREFIX)
 
         super().__init__(plan)
         self._checked = checked

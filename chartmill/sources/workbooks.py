@@ -18,7 +18,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from chartmill import files
 from chartmill.functions.text import sql_strings
-from chartmill.layout import ENTITIES, Entity
+from chartmill.layout import ENTITIES, PATIENTS, RESERVED_NAMES, Entity
+from chartmill.operators.columns import SchemaError
 from chartmill.scratch import materialize
 from chartmill.session import apply_runtime_settings, shuffle_partitions, widen_shuffles
 from chartmill.sources import sheets, xlsx
@@ -32,6 +33,8 @@ UNREADABLE = "UNREADABLE"
 # The faults of a readable workbook. The first that applies is reported.
 FAULTS = ("MISSING_SHEET", "HEADER_CLASH", "MISSING_COLUMN")
 
+MAX_EXTRA_COLUMNS = 2000
+
 LOOSE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _LOOSE_FILES = {
@@ -170,6 +173,21 @@ class Intake:
             "extra_columns",
         )
 
+    def extra_names(self) -> dict[str, list[str]]:
+        """Per entity, the sorted names of the sites' own columns that may enter the star.
+
+        Those of the patient sheet never do. Fails if there are too many to be a table's columns.
+        """
+        headers = self.sheets.where(F.col("entity") != PATIENTS.name).selectExpr(
+            "entity", "positions", "posexplode(names) AS (at, name)"
+        )
+        unused = headers.where("array_contains(positions, at) IS NOT true")
+        extras = unused.where(~F.col("name").isin(*RESERVED_NAMES)).select("entity", "name")
+        found = sorted(extras.distinct().limit(MAX_EXTRA_COLUMNS + 1).collect())
+        if len(found) > MAX_EXTRA_COLUMNS:
+            raise SchemaError(f"The workbooks have over {MAX_EXTRA_COLUMNS} columns of their own.")
+        return {kind.name: [name for of, name in found if of == kind.name] for kind in ENTITIES}
+
     def extracts(self, *origin: str) -> Extracts:
         """The records as the four source tables, keeping the `origin` columns of `records`."""
         records = materialize(self.records().select("entity", "field_values", *origin), "records")

@@ -164,6 +164,51 @@ def test_malformed_lines_are_staged_with_their_text(spark, tmp_path):
     assert_rows(read_events(spark, output_dir), events, "action", "entity", "source_id")
 
 
+def test_the_sites_own_columns_reach_the_star_whatever_their_names(spark, tmp_path):
+    def site(**tables: list[str]) -> bytes:
+        sheet_of = {entity.name: entity.sheet for entity in ENTITIES}
+        filled = {sheet_of[name]: text_rows([*zip(lines)]) for name, lines in tables.items()}
+        return workbook(HEADERS_ONLY | filled)
+
+    header, valid = "visit_id,patient_id,provider_id,visit_date,icd_code", "P1,PR1,2024-01-10,I10"
+    north = site(
+        patients=[f"{','.join(ENTITIES[0].columns)},phone", "P1,Ann,Lee,1980-05-01,F,555"],
+        visits=[
+            f"{header}, Severity ,normal_code,last_name,test_name",
+            f"V1,{valid},mild,X,Lee,own",
+            f"V2,{valid},N/A,,Lee,",
+            "V3,P1,PR1,never,I10,lost,lost,Lee,lost",
+        ],
+        icd=["diagnosis,icd10,a.`b", "flu,i10,007", "cold,,"],
+    )
+    south = site(
+        visits=[f"{header},SEVERITY,_born_at,unfilled", f"V4,{valid}, bad ,2030-01-01,"],
+        labs=["visit_id,test_name,test_value,unit,patient_id", "V1,cbc,4,g,P9", "V3,cbc,4,g,P9"],
+    )
+    output_dir = f"{tmp_path}/out"
+    input_dir = deliver(tmp_path, [north, south])
+
+    assert_rows(
+        workbooks.workbook_extra_columns(spark, input_dir, output_dir, key=KEY),
+        [
+            ("fact_visit", "V1", None, "severity", "mild"),
+            ("fact_visit", "V1", None, "normal_code", "X"),
+            ("fact_visit", "V1", None, "test_name", "own"),
+            ("fact_visit", "V4", None, "severity", " bad "),
+            ("fact_visit", "V4", None, "_born_at", "2030-01-01"),
+            ("fact_lab", "V1", "CBC", "unit", "g"),
+            ("dim_icd", "I10", None, "diagnosis", "flu"),
+            ("dim_icd", "I10", None, "a.`b", "007"),
+            ("dim_icd", None, None, "diagnosis", "cold"),
+        ],
+    )
+    fact = pq.read_table(f"{output_dir}/curated/fact_visit")
+    assert_rows(fact, [("I10", True, None)] * 3, "icd_code", "icd_valid_flag", "unfilled")
+    assert "phone" not in pq.read_table(f"{output_dir}/curated/dim_patient").column_names
+    quarantine = pq.read_table(f"{output_dir}/quarantine/visits_quarantine")
+    assert_rows(quarantine, [("ERROR", "lost")], "severity", "extra:severity")
+
+
 def test_ingest_returns_the_records_that_were_packed(spark, sites, delivered):
     expected = [
         (site, entity.name, row_no, False, [None if v in MISSING_TOKENS else v for v in row])
