@@ -93,6 +93,12 @@ def lab_rules(
     return [*result_rules(scope, collapse=collapse), has_visit]
 
 
+def lab_parents(visits: Verdicts, settings: RunSettings, scope: Sequence[str] = ()) -> DataFrame:
+    """The valid visits as `lab_rules` takes them, with their curated patient key as `_patient`."""
+    patient = "_patient_hash" if settings.hash_ids else "patient_id"
+    return visits.kept().selectExpr(*scope, "visit_id", f"{patient} AS _patient")
+
+
 def valid_visits(visits: Verdicts) -> DataFrame:
     """The visits that failed no ERROR rule, with `icd_code` normalised."""
     return visits.kept().withColumn("icd_code", F.col("normal_code")).drop("normal_code")
@@ -229,8 +235,7 @@ class Validation:
 
     def _judge_labs(self, collapse: bool) -> Verdicts:
         rows = cleaning.standardize_labs(self.extracts.labs, self.settings)
-        patient = "_patient_hash" if self.settings.hash_ids else "patient_id"
-        visits = self.visits.kept().selectExpr(*self.scope, "visit_id", f"{patient} AS _patient")
+        visits = lab_parents(self.visits, self.settings, self.scope)
         return self._judge(rows, lab_rules(visits, self.scope, collapse=collapse))
 
 

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from chartmill.jobs.batch import emr_batch_run
 from chartmill.jobs.encryption import encrypted_export
-from chartmill.layout import PATIENTS, VISITS
+from chartmill.layout import CURATED_KEYS, PATIENTS, VISITS
 from chartmill.maintenance import corrections
+from chartmill.maintenance.backup import encrypted_star_backup
 from chartmill.maintenance.code_notices import apply_code_notices, code_revalidation
 from chartmill.maintenance.patient_history import merge_extracts, patient_history_merge
 from chartmill.plans.settings import RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import validate
 from chartmill.quality.integrity import star_integrity_check
+from chartmill.sinks.encrypted import EncryptedCopy
 from chartmill.sinks.tables import stored_table, write_tables
 from chartmill.sources.extracts import read_entity, read_input
 from chartmill.streaming.visit_validation import stream_visit_validation
@@ -178,3 +180,12 @@ def test_the_patient_history_is_left_as_plain_parquet(spark, input_dir, output_d
     patient_history_merge(spark, input_dir, output_dir)
     plain = spark.read.parquet(f"{output_dir}/curated/dim_patient_history")
     assert_matches_sql(plain, input_dir, "patient_history_merge")
+
+
+def test_the_backup_restores_every_table_as_it_now_stands(spark, input_dir, output_dir):
+    encrypted_star_backup(spark, input_dir, output_dir, key=KEY)
+    with pytest.raises(ValueError, match="key is needed"):
+        encrypted_star_backup(spark, input_dir, output_dir)
+    restored = EncryptedCopy(spark, f"{output_dir}/encrypted/curated", KEY).read()
+    for name in CURATED_KEYS:
+        assert_rows(restored[name], rows_of(stored_table(spark, output_dir, name).read()))
