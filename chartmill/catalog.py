@@ -7,7 +7,7 @@ from chartmill.auditing import logs
 from chartmill.identity import clusters, disclosure, linkage
 from chartmill.intake import deliveries, workbooks
 from chartmill.jobs import batch, encryption, spreadsheets, tables
-from chartmill.maintenance import code_notices, corrections, patient_history
+from chartmill.maintenance import backup, code_notices, corrections, loads, patient_history
 from chartmill.models import charges, diagnosis_codes, lab_names, missed_visits, segments
 from chartmill.quality import code_repair, integrity, profiling, quarantine_review, rule_reports
 from chartmill.streaming import (
@@ -22,6 +22,7 @@ _FUNCTIONS = (
     batch.emr_batch_run,
     batch.audit_trail,
     batch.identified_export,
+    batch.site_date_formats_run,
     batch.batch_run_restart,
     encryption.encrypted_export,
     encryption.encrypted_quarantine_rekey,
@@ -48,12 +49,14 @@ _FUNCTIONS = (
     deliveries.sheet_header_check,
     deliveries.resolve_code_column,
     deliveries.infer_column_types,
+    deliveries.typed_sheet_load,
     deliveries.delivery_batch_run,
     workbooks.workbook_cells,
     workbooks.workbook_intake_check,
     workbooks.workbook_ingest,
     workbooks.workbook_validation_summary,
     workbooks.workbook_batch_run,
+    workbooks.workbook_extra_columns,
     code_repair.invalid_code_candidates,
     profiling.datatype_check,
     profiling.date_format_profile,
@@ -81,6 +84,8 @@ _FUNCTIONS = (
     corrections.quarantine_reprocess,
     corrections.provider_metrics_refresh,
     corrections.star_corrections_refresh,
+    backup.encrypted_star_backup,
+    loads.incremental_batch_run,
     patient_history.patient_history_merge,
     patient_history.visit_patient_version,
     patient_history.extract_change_summary,

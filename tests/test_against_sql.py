@@ -21,6 +21,7 @@ ROWS_WITHOUT_INPUT = {
     "column_profile": 19,
     "delivery_batch_run": 10,
     "emr_batch_run": 10,
+    "incremental_batch_run": 30,
     "star_corrections_refresh": 4,
     "star_integrity_check": 18,
     "validation_summary": 10,
