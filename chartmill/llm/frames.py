@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chartmill.llm.memory import releasing
 from chartmill.operators.columns import quoted
 from chartmill.scratch import scratch_dir, scratch_space
 from chartmill.session import overridden, set_defaults
@@ -43,9 +44,11 @@ def annotate(
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for columns in compute(*batch.flatten()):
-                yield pa.record_batch(list(columns), added.names).cast(added).to_struct_array()
+        yield from releasing(
+            pa.record_batch(list(columns), added.names).cast(added).to_struct_array()
+            for batch in batches
+            for columns in compute(*batch.flatten())
+        )
 
     set_defaults(rows.sparkSession, _BATCH_SETTINGS)
     function = F.arrow_udf(run, from_arrow_schema(added))

@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.llm import arrays
 from chartmill.llm.frames import annotate, in_steps, unwrap, wrap
+from chartmill.llm.memory import releasing
 from chartmill.operators.graphs import connected_components
 from chartmill.operators.joins import lookup
 from chartmill.scratch import materialize
@@ -82,7 +83,9 @@ def find_pairs(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> Si
     """
     members, searched = _prepare(docs, percent, shingle_words)
     opened = _open_groups(_by_least_token(searched), _unconnected_pairs)
-    pairs = opened.mapInArrow(lambda batches: _pair(batches, percent), from_arrow_schema(_PAIRS))
+    pairs = opened.mapInArrow(
+        lambda batches: releasing(_pair(batches, percent)), from_arrow_schema(_PAIRS)
+    )
     members = members.selectExpr("doc_id", "size AS n_shingles", "component AS class_id")
     return SimilarPairs(materialize(members, "members"), materialize(pairs, "pairs"))
 
@@ -115,7 +118,9 @@ def _components(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         result, searched = _prepare(docs, percent, shingle_words)
         for family, pairs in ((_by_least_token, _leading_pairs), (_by_crowd, _unconnected_pairs)):
             opened = _open_groups(family(searched), pairs)
-            links = opened.mapInArrow(lambda batches: _link(batches, percent), "a bigint, b bigint")
+            links = opened.mapInArrow(
+                lambda batches: releasing(_link(batches, percent)), from_arrow_schema(_LINKS)
+            )
             links = materialize(links, "links")
             if not links.isEmpty():
                 merged = connected_components(links)

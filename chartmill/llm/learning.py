@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chartmill.llm import arrays
+from chartmill.llm.memory import releasing
 
 SPARSE_FIELDS = {"columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}
 
@@ -95,7 +96,7 @@ def fit_in_task(examples: DataFrame, limit: int, fit: Callable[[pa.Table], tuple
             yield pa.record_batch({"fitted": [pickle.dumps(fit(pa.Table.from_batches(filled)))]})
 
     sample = examples.orderBy(*examples.columns).limit(limit).coalesce(1)
-    found = sample.mapInArrow(run, "fitted binary").collect()
+    found = sample.mapInArrow(lambda batches: releasing(run(batches)), "fitted binary").collect()
     return pickle.loads(found[0].fitted) if found else None
 
 

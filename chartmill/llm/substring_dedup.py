@@ -34,6 +34,7 @@ from pyspark.sql.types import StructType
 from chartmill.llm import arrays
 from chartmill.llm.arrays import Words
 from chartmill.llm.frames import annotate, in_steps, unwrap, wrap
+from chartmill.llm.memory import releasing
 from chartmill.llm.salting import salt_repeats
 from chartmill.operators.joins import lookup
 from chartmill.scratch import materialize
@@ -109,7 +110,7 @@ def remove_repeats(
     )
     met = stretches.repartition(F.coalesce("anchor", F.xxhash64("words")))
     passages = met.sortWithinPartitions("anchor", "words").mapInArrow(
-        lambda batches: _confirm(batches, window, crowd), from_arrow_schema(_PASSAGES)
+        lambda batches: releasing(_confirm(batches, window, crowd)), from_arrow_schema(_PASSAGES)
     )
     located = shards.cogroup(passages.groupBy("shard")).applyInArrow(
         _remove_passages, StructType([sharded.schema["row"], *from_arrow_schema(_OUTCOME)])
