@@ -19,7 +19,7 @@ from chartmill.session import overridden, set_defaults
 from chartmill.sinks.tables import write_table
 
 # A task holds one batch of texts in Python, and arrays of several times its size.
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Spark would keep a step's shuffle files until the next garbage collection happens to find them.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

@@ -1,10 +1,10 @@
-"""Keep Python workers small between their tasks."""
+"""Keep Python workers small during and between their tasks."""
 
 from __future__ import annotations
 
 import ctypes
 import platform
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,13 +12,31 @@ import pyarrow as pa
 Batch = TypeVar("Batch")
 
 
-def releasing(results: Iterable[Batch]) -> Iterator[Batch]:
-    """Pass on the `results` of a task, and then hand its freed memory back to the system.
+class SharedHeap:
+    """Within the block Arrow allocates where numpy does; afterwards the system gets what is free.
 
-    Spark keeps idle workers for later tasks. Their allocators would each hold on to the most that
-    any task has needed, which counts against the executor while it runs other steps.
+    Two allocators would each hold on to the most that they were ever asked for. Spark keeps idle
+    workers for later tasks, so that memory would count against the executor in its other steps.
     """
-    yield from results
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
+
+    def __enter__(self) -> None:
+        self._own_pool = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+
+    def __exit__(self, *error: object) -> None:
+        pa.set_memory_pool(self._own_pool)
+        self._own_pool.release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+
+def releasing(results: Iterable[Batch]) -> Iterator[Batch]:
+    """Pass on the lazy `results` of a task, computed on a `SharedHeap`."""
+    with SharedHeap():
+        yield from results
+
+
+def released(compute: Callable[..., Batch], *arguments: object) -> Batch:
+    """The result of `compute` for one group of rows, computed on a `SharedHeap`."""
+    with SharedHeap():
+        return compute(*arguments)

@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 from chartmill.llm import arrays
 from chartmill.llm.arrays import Words
 from chartmill.llm.frames import annotate, in_steps, unwrap, wrap
-from chartmill.llm.memory import releasing
+from chartmill.llm.memory import released, releasing
 from chartmill.llm.salting import salt_repeats
 from chartmill.operators.joins import lookup
 from chartmill.scratch import materialize
@@ -105,7 +105,7 @@ def remove_repeats(
     # Both passes read the same shuffle of the documents.
     shards = sharded.groupBy("shard")
     stretches = shards.cogroup(suspects.groupBy("shard")).applyInArrow(
-        lambda shard, anchors: _suspect_stretches(shard, anchors, window),
+        lambda shard, anchors: released(_suspect_stretches, shard, anchors, window),
         from_arrow_schema(_STRETCHES),
     )
     met = stretches.repartition(F.coalesce("anchor", F.xxhash64("words")))
@@ -113,7 +113,8 @@ def remove_repeats(
         lambda batches: releasing(_confirm(batches, window, crowd)), from_arrow_schema(_PASSAGES)
     )
     located = shards.cogroup(passages.groupBy("shard")).applyInArrow(
-        _remove_passages, StructType([sharded.schema["row"], *from_arrow_schema(_OUTCOME)])
+        lambda shard, confirmed: released(_remove_passages, shard, confirmed),
+        StructType([sharded.schema["row"], *from_arrow_schema(_OUTCOME)]),
     )
     return unwrap(located, *_OUTCOME.names)
 
