@@ -58,6 +58,10 @@ CLUSTER_SETTINGS = {
     **ROCKSDB_STATE,
 }
 
+# Fetching a file's columns side by side pays off on object stores. On a mounted file system each
+# thread that does so keeps a buffer of a whole column chunk outside the executor's heap.
+MOUNTED_STORAGE = {"parquet.hadoop.vectored.io.enabled": "false"}
+
 # Stored bytes grow about tenfold as rows in memory, so this keeps a task to some hundred megabytes.
 STORED_BYTES_PER_PARTITION = 32 * 2**20
 # Beyond this, tracking the shuffle's blocks costs more than letting tasks spill.
@@ -88,6 +92,8 @@ def apply_runtime_settings(spark: SparkSession) -> None:
         extra = CLUSTER_SETTINGS | {"spark.sql.shuffle.partitions": str(max(2 * cores, 200))}
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
         extra |= MEASURED_BROADCAST
+    if (spark.conf.get("spark.checkpoint.dir", None) or "").startswith("file:"):
+        extra |= MOUNTED_STORAGE
     set_defaults(spark, RUNTIME_SETTINGS | extra)
 
 
