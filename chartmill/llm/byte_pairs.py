@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,8 @@ from chartmill.llm.pretokens import Pretokenizer
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _PACKED = np.dtype("<u4")
 _NO_RANK = -1
+# Most ranks occur at so few positions that array operations would cost more than a loop.
+_FEW_POSITIONS = 32
 
 
 def encode(docs: DataFrame, tokenizer_path: str, *, packed: bool = False) -> DataFrame:
@@ -127,6 +129,10 @@ class Vocabulary:
         keys = left.astype(np.int64) << 32 | right
         return arrays.look_up(self._keys, self._ranks, keys, _NO_RANK)
 
+    def rank_by_pair(self) -> dict[int, int]:
+        """The rank of each pair that merges, keyed by `left << 32 | right`."""
+        return dict(zip(self._keys.tolist(), self._ranks.tolist()))
+
 
 class PairIndex:
     """Words as linked lists of symbols, and the positions of the pairs of each rank.
@@ -143,7 +149,9 @@ class PairIndex:
         self._previous = np.arange(-1, outside, dtype=np.int32)
         self._next[bounds - 1] = self._previous[bounds] = outside
         self._rank_at = np.full(outside + 1, _NO_RANK, np.int32)
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._cells = [*map(memoryview, (self._symbols, self._next, self._previous, self._rank_at))]
+        self._rank_by_pair = vocabulary.rank_by_pair()
+        self._positions: dict[int, list[Sequence[int]]] = {}
         self._active_ranks: list[int] = []
         for start in range(0, outside, arrays.SLICE_BYTES):
             self._file(np.arange(start, min(start + arrays.SLICE_BYTES, outside)))
@@ -152,7 +160,11 @@ class PairIndex:
         """Apply every rank. A token ends up at its first position, and `nothing` at its others."""
         while self._active_ranks:
             rank = heapq.heappop(self._active_ranks)
-            listed = np.concatenate(self._positions.pop(rank))
+            lists = self._positions.pop(rank)
+            if sum(map(len, lists)) <= _FEW_POSITIONS:
+                self._merge_singly(rank, sorted(map(int, chain.from_iterable(lists))))
+                continue
+            listed = np.concatenate(lists)
             current = listed[self._rank_at[listed] == rank]
             if len(current):
                 self._merge(rank, current)
@@ -169,6 +181,23 @@ class PairIndex:
         self._next[at], self._previous[after] = after, at
         self._file(np.concatenate([self._previous[at], at]))
 
+    def _merge_singly(self, rank: int, ascending: list[int]) -> None:
+        symbols, following, previous, rank_at = self._cells
+        merged = int(self._vocabulary.merges[rank, 2])
+        for at in ascending:
+            if rank_at[at] != rank:
+                continue
+            absorbed = following[at]
+            after = following[absorbed]
+            symbols[at], symbols[absorbed] = merged, self._vocabulary.nothing
+            rank_at[absorbed] = _NO_RANK
+            following[at], previous[after] = after, at
+            for start in (previous[at], at):
+                pair = symbols[start] << 32 | symbols[following[start]]
+                rank_at[start] = later = self._rank_by_pair.get(pair, _NO_RANK)
+                if later != _NO_RANK:
+                    self._list(later, (start,))
+
     def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
         """In a run of one symbol, every second pair from the left."""
         steps = np.arange(len(at))
@@ -184,10 +213,13 @@ class PairIndex:
         at, ranks = entries.astype(np.int32), entries >> 32
         starts = arrays.run_starts(ranks).nonzero()[0]
         for rank, (start, end) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), None])):
-            if rank not in self._positions:
-                self._positions[rank] = []
-                heapq.heappush(self._active_ranks, rank)
-            self._positions[rank].append(at[start:end])
+            self._list(rank, at[start:end])
+
+    def _list(self, rank: int, at: Sequence[int]) -> None:
+        if rank not in self._positions:
+            self._positions[rank] = []
+            heapq.heappush(self._active_ranks, rank)
+        self._positions[rank].append(at)
 
 
 class EncodedBatch:
