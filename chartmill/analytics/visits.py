@@ -19,6 +19,19 @@ KEY_TESTS = {"glucose": "GLUCOSE", "sodium": "SODIUM", "flu_a": "FLU A"}
 # 2**14 registers take at most 16 kB per sketch and give a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
+# The cube's dimensions, each with what it adds to `rolled_up` where a row spans it.
+_DIMENSIONS = {"visit_year": 8, "age_band": 4, "gender": 2, "chapter": 1}
+_GRAND_TOTAL = sum(_DIMENSIONS.values())
+# Every subset of the dimensions stands at the start of one of these orders.
+_CELL_ORDERS = (
+    ("visit_year", "age_band", "gender", "chapter"),
+    ("visit_year", "gender", "age_band", "chapter"),
+    ("age_band", "gender", "chapter", "visit_year"),
+    ("age_band", "chapter", "gender", "visit_year"),
+    ("gender", "chapter", "visit_year", "age_band"),
+    ("chapter", "visit_year", "age_band", "gender"),
+)
+
 
 def visit_star_view(
     spark: SparkSession, folder: str, settings: RunSettings = DEFAULTS
@@ -47,9 +60,8 @@ def visit_cube(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT
     `rolled_up` adds 8, 4, 2 and 1 for those dimensions, in this order, where a row spans them.
     """
     star = pseudonymous_star(spark, folder, settings)
-    dimensions = ("visit_year", "age_band", "gender", "chapter")
     # A visit counts once for its patient and once for its provider. Collapsing each member's
-    # visits first keeps both distinct counts to one expansion of far fewer rows.
+    # visits first leaves even the busiest with no more rows than the cube has cells.
     members = (
         lookup(visits_with_demographics(star), code_details(star.dim_icd, "chapter"), ["icd_code"])
         .selectExpr("*", PACKED_PATIENT)
@@ -63,25 +75,27 @@ def visit_cube(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT
             "stack(2, true, patient, false, binary(provider_id)) AS (is_patient, member)",
         )
         .where("member IS NOT NULL")
-        .groupBy(*dimensions, "is_patient", "member")
+        .groupBy(*_DIMENSIONS, "is_patient", "member")
         .agg(F.count("*").alias("visits"))
     )
-    # With a member's rows in one partition, its sixteen subtotals need no further shuffle.
+    # Marks add up where distinct counts don't, so only the cells are repeated for each subtotal.
+    marks = (F.sum(F.getbit("marks", F.lit(level))) for level in range(_GRAND_TOTAL + 1))
+    cells = (
+        _mark_once_per_subtotal(members)
+        .groupBy(*_DIMENSIONS, "is_patient")
+        .agg(F.sum("visits").alias("visits"), F.array(*marks).alias("marked"))
+    )
     spanned = (
-        f"IF(rolled_up & {1 << bit} = 0, {name}, NULL) AS {name}"
-        for bit, name in enumerate(reversed(dimensions))
+        f"IF(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in _DIMENSIONS.items()
     )
     return (
-        members.repartition("member")
-        .selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS rolled_up")
-        .selectExpr("rolled_up", *spanned, "is_patient", "member", "visits")
-        .groupBy("rolled_up", *dimensions, "is_patient", "member")
-        .agg(F.sum("visits").alias("visits"))
-        .groupBy("rolled_up", *dimensions)
+        cells.selectExpr("*", "posexplode(marked) AS (rolled_up, members)")
+        .selectExpr("rolled_up", *spanned, "is_patient", "members", "visits")
+        .groupBy("rolled_up", *_DIMENSIONS)
         .agg(
             F.expr("sum(IF(is_patient, 0, visits)) AS visits"),
-            F.expr("count_if(is_patient) AS patients"),
-            F.expr("count_if(NOT is_patient) AS providers"),
+            F.expr("coalesce(sum(members) FILTER (WHERE is_patient), 0) AS patients"),
+            F.expr("coalesce(sum(members) FILTER (WHERE NOT is_patient), 0) AS providers"),
         )
     )
 
@@ -175,3 +189,23 @@ def approx_distinct_patients(
         )
         .select("rollup_level", "location", "visit_year", "visits", "approx_patients")
     )
+
+
+def _mark_once_per_subtotal(members: DataFrame) -> DataFrame:
+    """Add `marks`, whose bit number `rolled_up` is set on one row per member in each such subtotal.
+
+    Sorted by a subtotal's dimensions, that is the row which differs in them from the one before.
+    """
+    marked, levels_done = members.withColumn("marks", F.lit(0)), set()
+    for order in _CELL_ORDERS:
+        in_order = Window.partitionBy("member", "is_patient").orderBy(*order)
+        level, is_first = _GRAND_TOTAL, F.lag("member").over(in_order).isNull()
+        firsts = {level: is_first}
+        for name in order:
+            level -= _DIMENSIONS[name]
+            is_first |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            firsts[level] = is_first
+        bits = (firsts[at].cast("int") * 2**at for at in firsts if at not in levels_done)
+        marked = marked.withColumn("marks", sum(bits, F.col("marks")))
+        levels_done.update(firsts)
+    return marked

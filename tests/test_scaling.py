@@ -15,6 +15,8 @@ from chartmill.operators.rules import apply_rules, tallied, unique
 from chartmill.plans import star
 from chartmill.plans.star import open_star
 from chartmill.session import apply_runtime_settings, shuffle_partitions, widen_shuffles
+from tests.comparison import assert_matches_sql
+from tests.folders import patient, visit, write_folder
 
 
 def final_plan(rows, capsys) -> str:
@@ -25,6 +27,20 @@ def final_plan(rows, capsys) -> str:
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+def step_figures(rows, metric: str) -> list[int]:
+    """Compute `rows`, and return the value of `metric` for each step of the plan that has it."""
+    rows.collect()
+    figures, steps = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains(metric):
+            figures.append(step.metrics().apply(metric).value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return figures
+
+
 @pytest.fixture
 def cramped(spark):
     """A session in which kilobytes are as hard to handle as gigabytes normally are."""
@@ -132,6 +148,19 @@ def test_lab_rows_are_shuffled_once_and_their_hot_visit_is_split(
     assert re.search(r"BroadcastHashJoin \[visit_id#\d+, test_name#", plan)
 
 
+def test_the_cube_repeats_no_patient_or_provider_for_its_subtotals(spark, tmp_path):
+    patients = [patient(f"P{n}", gender=("F", "M", None)[n % 3]) for n in range(500)]
+    visits = [
+        visit(f"V{n}", f"P{n % 503}", provider_id=f"PR{n % 7}", visit_date=f"{2022 + n % 4}-05-01")
+        for n in range(1500)
+    ]
+    folder = write_folder(tmp_path, raw_patients=patients, raw_visits=visits)
+    cube = JOBS["visit_cube"](spark, folder)
+
+    assert len(visits) <= max(step_figures(cube, "numOutputRows")) <= 2 * len(visits)
+    assert_matches_sql(cube, folder, "visit_cube")
+
+
 def test_a_job_needs_only_the_tables_that_it_reads(spark, sample_dir, tmp_path):
     shutil.copy(f"{sample_dir}/raw_patients.parquet", tmp_path)
     assert not JOBS["dim_patient"](spark, str(tmp_path)).isEmpty()
