@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartmill.layout import LABS, VISITS
 from chartmill.operators.columns import quoted
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import lookup, sift
 from chartmill.operators.rules import ERROR, apply_rules, judged_once
 from chartmill.parallel import run_together
 from chartmill.plans import star, validation
@@ -69,10 +69,9 @@ def reprocess_labs(
     quarantine = stored_table(spark, output_dir, "labs_quarantine")
     visits = stored_table(spark, output_dir, "fact_visit").read()
     patient = settings.patient_key
-    judged = apply_rules(
-        materialize(_collapse_resends(quarantine.read()), "lab-retries"),
-        validation.lab_rules(visits.select("visit_id", patient)),
-    )
+    retries = materialize(_collapse_resends(quarantine.read()), "lab-retries")
+    parents, _ = sift(visits.select("visit_id", patient), retries, ["visit_id"])
+    judged = apply_rules(retries, validation.lab_rules(parents))
     outcomes = materialize(judged.outcomes("outcome", RELEASED), "lab-outcomes")
     passed = F.col("outcome") == RELEASED
     released = outcomes.where(passed).drop("outcome", "source_rows")

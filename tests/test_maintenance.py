@@ -14,6 +14,7 @@ from chartmill.maintenance import corrections
 from chartmill.maintenance.backup import encrypted_star_backup
 from chartmill.maintenance.code_notices import apply_code_notices, code_revalidation
 from chartmill.maintenance.patient_history import merge_extracts, patient_history_merge
+from chartmill.plans import validation
 from chartmill.plans.settings import RunSettings
 from chartmill.plans.star import PlannedStar
 from chartmill.plans.validation import validate
@@ -96,6 +97,24 @@ def test_labs_are_released_once(spark, input_dir, output_dir):
     )
 
 
+def test_retried_labs_are_not_joined_to_every_visit(spark, tmp_path, output_dir, monkeypatch):
+    visits = [visit(f"V{n}") for n in range(1000)]
+    input_dir = write_folder(tmp_path / "in", raw_visits=visits, raw_labs=[lab("V1"), lab("V1")])
+    stored = ["fact_visit", "fact_lab", "labs_quarantine"]
+    write_tables(PlannedStar(validate(spark, input_dir)).tables(stored), output_dir)
+    lab_rules, joined = validation.lab_rules, []
+
+    def counted(parents):
+        joined.append(parents.count())
+        return lab_rules(parents)
+
+    monkeypatch.setattr(validation, "lab_rules", counted)
+    outcomes = corrections.reprocess_labs(spark, output_dir)
+
+    assert_rows(outcomes, [("V1", 2, "RELEASED")], "visit_id", "source_rows", "outcome")
+    assert max(joined) < 10
+
+
 def test_a_provider_without_visits_leaves_the_metrics(spark, tmp_path, output_dir):
     input_dir = write_folder(
         tmp_path / "in",

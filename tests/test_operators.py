@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartmill.operators import columns
 from chartmill.operators.cooccurrence import frequent_pairs
 from chartmill.operators.graphs import connected_components, follow_links
-from chartmill.operators.joins import lookup, lookup_as_of, mark_members
+from chartmill.operators.joins import lookup, lookup_as_of, mark_members, sift
 from chartmill.operators.medians import exact_median
 from chartmill.operators.sequences import look_back
 from tests import by_hand
@@ -60,6 +60,15 @@ def test_null_keys_match_only_on_request(spark):
     assert_rows(marked, [("a", True), ("b", False), (None, False)])
 
 
+@pytest.mark.parametrize(("kind", "most"), [("bigint", 600), ("int", 5000)])
+def test_sifting_loses_no_row_and_misses_no_match(spark, kind, most):
+    rows = spark.range(5000).selectExpr("id % 2500 AS `a.b`", "nullif(string(id % 4), '0') AS c")
+    table = rows.where("`a.b` % 10 = 0").selectExpr(f"{kind}(`a.b`) AS `a.b`", "c")
+    suspects, others = sift(rows, table, rows.columns)
+    assert_rows(suspects.union(others), rows_of(rows))
+    assert others.where("`a.b` % 10 = 0").isEmpty() and suspects.count() <= most
+
+
 def test_as_of_takes_the_change_on_its_own_day(spark):
     days = [("a", date(2024, 1, day)) for day in (1, 2, 4, 5)]
     rows = spark.createDataFrame(days, "k string, d date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import sha512
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,6 +52,16 @@ def test_every_value_survives_encryption(copy, tables):
         assert rows_of(restored) == rows_of(tables[name])
 
 
+def test_repeated_texts_take_little_room_and_are_restored(spark, tmp_path):
+    rows = spark.range(0, 40_000, numPartitions=1).selectExpr(
+        "array('', 'Negative', 'тест', NULL)[int(pmod(xxhash64(id), 4))] AS result"
+    )
+    copy = EncryptedCopy(spark, str(tmp_path), KEY)
+    copy.write({"results": rows})
+    assert len(stored_bytes(tmp_path)) < 0.75 * 40_000
+    assert copy.read()["results"].toArrow().equals(rows.toArrow())
+
+
 def test_neither_values_nor_key_can_be_seen(copy, capsys):
     stored = stored_bytes(Path(copy.path))
     assert b"confidential" not in stored and b"amount" not in stored and KEY not in stored
@@ -120,6 +131,23 @@ def test_the_last_write_of_a_key_wins(spark, table):
     assert compacted.changed().isEmpty()
 
 
+@pytest.mark.parametrize("beyond", [1, 32], ids=["consolidated", "separate"])
+def test_the_last_write_also_wins_among_many_changes(spark, table, beyond):
+    many = spark.range(20_000).selectExpr("sha2(string(id), 512) AS key", "0 AS value")
+    table.merge(many.union(spark.sql("VALUES ('a', 5), ('d', 6), ('e', 7)")))
+    table.merge(
+        spark.sql("VALUES ('d', 8, 'x'), ('d', 8, 'x'), (NULL, 9, 'y') AS t(key, value, new)"),
+        delete=spark.sql("VALUES ('b'), ('d'), ('e') AS t(key)"),
+    )
+    table.consolidate(beyond)
+
+    added = [(sha512(str(n).encode()).hexdigest(), 0, None) for n in range(20_000)]
+    others = [("a", 5, None), ("c", 3, None), ("d", 8, "x"), ("d", 8, "x"), (None, 9, "y")]
+    assert_rows(table.read(), added + others)
+    replaced = table.versions().where("_change = -1")
+    assert_rows(replaced, [("a", 1), ("a", 1), ("b", 2), (None, 4)], "key", "value")
+
+
 @pytest.mark.parametrize("spelling", ["{}", "file:{}/", "{}/..", "{}/inner"])
 def test_compaction_never_overwrites_its_own_input(table, spelling):
     with pytest.raises(ValueError, match="folder of its own"):
