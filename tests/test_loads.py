@@ -9,12 +9,14 @@ from datetime import datetime
 import pytest
 
 from chartmill.layout import TABLE_KEYS
+from chartmill.maintenance import loads
 from chartmill.maintenance.loads import LOAD_STARTS, apply_load, incremental_batch_run
+from chartmill.operators.joins import lookup
 from chartmill.sinks.audit import AuditTrail, read_events
 from chartmill.sinks.tables import stored_table
 from chartmill.sources.extracts import read_extracts
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
-from tests.folders import arrow_table, write_folder
+from tests.folders import arrow_table, lab, visit, write_folder
 from tests.hostile import HostileTables
 
 ARRIVALS = [datetime(2024, 1, 1), *LOAD_STARTS]
@@ -89,3 +91,26 @@ def test_the_last_load_logs_what_a_whole_run_would(spark, so_far, loaded):
 def test_a_load_that_would_be_lost_is_refused(spark, so_far, loaded, load_no, message):
     with pytest.raises(ValueError, match=message):
         apply_load(read_extracts(spark, so_far[0]), load_no, loaded)
+
+
+def test_a_load_compares_only_the_visits_that_it_reopens(spark, tmp_path, monkeypatch):
+    early, late = ARRIVALS[:2]
+    arrivals = [(f"V{n}", early if n < 500 else late) for n in range(1000)]
+    input_dir = write_folder(
+        tmp_path,
+        raw_visits=[visit(name, received_at=at) for name, at in [*arrivals, ("V1", late)]],
+        raw_labs=[lab(name, received_at=at) for name, at in arrivals],
+        raw_icd=[("I10",)],
+    )
+    joined = []
+
+    def counted(rows, *others, **options):
+        joined.append(rows.count())
+        return lookup(rows, *others, **options)
+
+    monkeypatch.setattr(loads, "lookup", counted)
+    history = incremental_batch_run(spark, input_dir, load_starts=[late])
+
+    facts = history.where("load_no = 2 AND table_name LIKE 'fact%'")
+    assert_rows(facts, [(2, "fact_visit", 999, 500, 1), (2, "fact_lab", 999, 500, 1)])
+    assert max(joined) < 10
