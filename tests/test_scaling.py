@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import shutil
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ import pytest
 
 from chartmill import scratch
 from chartmill.catalog import JOBS
+from chartmill.maintenance.corrections import visit_corrections_upsert
 from chartmill.operators import rules
 from chartmill.operators.rules import apply_rules, tallied, unique
 from chartmill.plans import star
@@ -161,6 +163,23 @@ def test_the_cube_repeats_no_patient_or_provider_for_its_subtotals(spark, tmp_pa
     assert_matches_sql(cube, folder, "visit_cube")
 
 
+def test_visits_without_a_correction_are_read_without_a_shuffle(cramped, tmp_path):
+    # Made-up reasons that don't compress, so that few corrections make a large change set.
+    reasons = [random.Random(n).randbytes(4000).hex() for n in range(300)]
+    folder = write_folder(
+        tmp_path,
+        raw_visits=[visit(f"V{n}") for n in range(5000)],
+        visit_corrections=[
+            visit(f"V{20 * n}", correction_id=n, reason_for_visit=reason)
+            for n, reason in enumerate(reasons)
+        ],
+    )
+    fact = visit_corrections_upsert(cramped, folder)
+
+    assert max(step_figures(fact, "shuffleRecordsWritten")) <= len(reasons)
+    assert_matches_sql(fact, folder, "visit_corrections_upsert")
+
+
 def test_a_job_needs_only_the_tables_that_it_reads(spark, sample_dir, tmp_path):
     shutil.copy(f"{sample_dir}/raw_patients.parquet", tmp_path)
     assert not JOBS["dim_patient"](spark, str(tmp_path)).isEmpty()
