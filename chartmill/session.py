@@ -64,6 +64,8 @@ MOUNTED_STORAGE = {"parquet.hadoop.vectored.io.enabled": "false"}
 
 # Stored bytes grow about tenfold as rows in memory, so this keeps a task to some hundred megabytes.
 STORED_BYTES_PER_PARTITION = 32 * 2**20
+# A repeated value takes next to no room in Parquet, but about ten bytes in a shuffle.
+VALUES_PER_PARTITION = 2**22
 # Beyond this, tracking the shuffle's blocks costs more than letting tasks spill.
 MAX_SHUFFLE_PARTITIONS = 2**17
 
@@ -121,14 +123,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, before[name])
 
 
-def widen_shuffles(spark: SparkSession, stored_bytes: int) -> None:
-    """Let shuffles start with enough partitions for a table of this size.
+def widen_shuffles(spark: SparkSession, stored_bytes: int, values: int = 0) -> None:
+    """Let shuffles start with enough partitions for a table of this size and so many `values`.
 
     The number only ever grows. Adaptive execution merges the partitions of smaller shuffles again.
     """
     if spark.conf.get(_INITIAL_PARTITIONS, None) != spark.conf.get(_OWN_INITIAL_PARTITIONS, None):
         return
-    needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    wanted = max(stored_bytes // STORED_BYTES_PER_PARTITION, values // VALUES_PER_PARTITION)
+    needed = min(wanted, MAX_SHUFFLE_PARTITIONS)
     if needed > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, needed)
         spark.conf.set(_OWN_INITIAL_PARTITIONS, needed)

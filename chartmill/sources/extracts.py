@@ -23,6 +23,9 @@ _CSV_OPTIONS = {
     "enforceSchema": False,
 }
 
+# Up to this stored size, a table is not worth the job that counts its rows.
+_SMALL_TABLE_BYTES = 4 * 2**20
+
 
 class Extracts:
     """The four source tables, with normalised headers and the values as delivered.
@@ -68,7 +71,7 @@ def read_entity(
     from every source. Other columns pass through.
     """
     table = table or entity.table
-    rows = read_input(spark, input_dir, table)
+    rows = read_input(spark, input_dir, table, count_values=True)
     for column in entity.required:
         first_column(rows, accepted_names(column), table)
     known = {name for column in entity.columns for name in accepted_names(column)}
@@ -78,15 +81,21 @@ def read_entity(
     return rows.withColumns({name: F.col(name).cast("string") for name in typed})
 
 
-def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+def read_input(
+    spark: SparkSession, input_dir: str, table: str, *, count_values: bool = False
+) -> DataFrame:
     """Open `<table>.parquet`, or else `<table>.csv`; either may be a file or a folder of files.
 
     CSV values may hold line breaks, so a CSV file is not split: deliver large tables in many files.
+    Set `count_values` for a table of short, repeated values, whose size as Parquet says little
+    about its size in a shuffle. Spark takes the count from the files' footers.
     """
     apply_runtime_settings(spark)
     path = input_path(spark, input_dir, table)
     rows = spark.read.load(path, **format_options(path))
-    widen_shuffles(spark, files.stored_bytes(spark, path))
+    stored_bytes = files.stored_bytes(spark, path)
+    is_counted = count_values and path.endswith(".parquet") and stored_bytes > _SMALL_TABLE_BYTES
+    widen_shuffles(spark, stored_bytes, rows.count() * len(rows.columns) if is_counted else 0)
     rows = normalize_headers(rows, table)
     for name, kind in _RECEIPT_TYPES.items():
         if path.endswith(".csv") and name in rows.columns:

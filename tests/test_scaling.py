@@ -8,15 +8,18 @@ import shutil
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartmill import scratch
 from chartmill.catalog import JOBS
+from chartmill.layout import VISITS
 from chartmill.maintenance.corrections import visit_corrections_upsert
 from chartmill.operators import rules
 from chartmill.operators.rules import apply_rules, tallied, unique
 from chartmill.plans import star
 from chartmill.plans.star import open_star
 from chartmill.session import apply_runtime_settings, shuffle_partitions, widen_shuffles
+from chartmill.sources.extracts import read_entity
 from tests.comparison import assert_matches_sql
 from tests.folders import patient, visit, write_folder
 
@@ -197,6 +200,20 @@ def test_shuffles_widen_with_the_input_unless_the_owner_has_sized_them(spark):
     assert shuffle_partitions(session) == 50
 
 
+@pytest.mark.parametrize("count", [2_000_000, 4_000_000])
+def test_a_task_takes_a_bounded_share_of_visits_that_compress_well(cramped, tmp_path, count):
+    cramped.conf.set("spark.sql.shuffle.partitions", "2")
+    ids = [f"string(id) AS {name}" for name in VISITS.columns[:2]]
+    repeated = [f"'same' AS {name}" for name in VISITS.columns[2:]]
+    cramped.range(count).selectExpr(*ids, *repeated).write.parquet(f"{tmp_path}/raw_visits.parquet")
+
+    by_patient = read_entity(cramped, str(tmp_path), VISITS).repartition("patient_id")
+
+    shares = [share for _, share in by_patient.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == count
+    assert max(shares) < 500_000
+
+
 def test_a_scratch_space_removes_its_own_tables_and_no_others(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
